@@ -10,16 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.plans import (
     changes,
+    estimates,
     file_jobs,
+    graph,
     leagues,
     links,
+    models,
     saved_counts,
     steps,
+    streams,
     titled_pages,
     titles,
 )
 
-MODULES = (file_jobs, steps, titles, links, leagues, titled_pages, saved_counts, changes)
+MODULES = (
+    file_jobs,
+    steps,
+    titles,
+    links,
+    leagues,
+    titled_pages,
+    saved_counts,
+    changes,
+    streams,
+    graph,
+    estimates,
+    models,
+)
 
 
 class Query(NamedTuple):

@@ -93,12 +93,29 @@ class KeyedTable:
 
         A `batch` that was applied before changes nothing.
         """
+        self._commit(rows, batch, deleted, keep_others=True)
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make `rows` the whole table, unless `batch` was applied before."""
+        self._commit(rows, batch, False, keep_others=False)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither the current version nor the one before it needs."""
+        version = self.version()
+        recent = [self._manifest(number) for number in (max(version - 1, 0), version)]
+        used = {name for manifest in recent for name in (*manifest.folders, manifest.written)}
+        names = Location(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
+
+    def _commit(
+        self, rows: DataFrame, batch: Batch | None, deleted: Column | bool, keep_others: bool
+    ) -> None:
         if batch and self.has_applied(batch):
             return
         version = self.version() + 1
         current = self._manifest(version - 1)
         written = self._write(rows, version, deleted)
-        folders = [*current.folders, written]
+        folders = [*current.folders, written] if keep_others else [written]
         if len(folders) > 1 + self._max_changes:
             folders = [self._write(self._merged(folders), version, False)]
         progress = {**current.progress, **({batch.source: batch.number} if batch else {})}
@@ -106,14 +123,6 @@ class KeyedTable:
             manifest = _Manifest(folders, written, progress)
             Location(self.spark, file).write_text(json.dumps(asdict(manifest)))
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that neither the current version nor the one before it needs."""
-        version = self.version()
-        recent = [self._manifest(number) for number in (max(version - 1, 0), version)]
-        used = {name for manifest in recent for name in (*manifest.folders, manifest.written)}
-        names = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
