@@ -14,8 +14,13 @@ from pageweave.operators.ordering import number_rows
 from pageweave.operators.ranking import top_n_per_group
 from pageweave.sources.scratch import materialize
 
-# Unreturned links added to every band, so that a handful of links cannot suggest a high rate.
-PRIOR_LINKS = 10
+# A page with more targets is a list or an index. Being on it relates a page to nothing, so the
+# model does not take a path through it as a sign of closeness.
+LIST_PAGE_LINKS = 200
+# The model does not tell greater numbers of two-click paths apart.
+MANY_PATHS = 3
+# Unlinked pairs added to every kind of pair, so that a handful cannot suggest a high rate.
+PRIOR_PAIRS = 10
 
 
 class Hits(NamedTuple):
@@ -51,44 +56,56 @@ def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
     return materialize(named.select("src", "dst", "pos"))
 
 
-def _unreturned_links(graph: LinkGraph) -> DataFrame:
-    """The pages `dst` that link to a source `src` one-sidedly, with the learned `return_rate`.
-
-    The rate is the share of the dump's links that are returned, between pages of like popularity.
-    """
-    band = F.floor(F.log2(F.col("in_pages") + 1)).alias("band")
-    bands = graph.pages.where(F.col("n_lines") > 0).select("page", band)
-    directions = (
-        both_ways(graph.links)
-        .groupBy("src", "dst")
-        .agg(F.bool_or("forward").alias("returned"), F.bool_and("forward").alias("only_forward"))
+def _close_pairs(graph: LinkGraph) -> DataFrame:
+    """The pairs where `dst` links back to `src`, or lies at the end of several two-click `paths`."""
+    links = graph.links
+    ordinary = graph.pages.where(F.col("out_pages") <= LIST_PAGE_LINKS).select("page")
+    onward = side_join(links.toDF("page", "dst"), ordinary, ["page"], "left_semi")
+    ties = (
+        side_join(links.toDF("src", "page"), materialize(onward), ["page"])
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", F.lit(None).alias("forward"))
+        .unionByName(both_ways(links))
     )
-    received = materialize(label_ends(directions.where(~F.col("only_forward")), bands))
-    rates = received.groupBy("src_band", "dst_band").agg(
-        (F.count_if("returned") / (F.count("*") + PRIOR_LINKS)).alias("return_rate")
+    forward = F.col("forward")
+    pairs = ties.groupBy("src", "dst").agg(
+        F.least(F.count_if(forward.isNull()), F.lit(MANY_PATHS)).alias("paths"),
+        (F.count_if(~forward) > 0).alias("links_back"),
+        (F.count_if(forward) > 0).alias("listed"),
     )
-    unreturned = lookup_join(received.where(~F.col("returned")), rates, ["src_band", "dst_band"])
-    return unreturned.select("src", "dst", "return_rate")
+    return pairs.where(F.col("links_back") | (F.col("paths") > 1))
+
+
+def _rated_close_pairs(graph: LinkGraph) -> DataFrame:
+    """The close pairs without a link yet, with the `rate` at which pairs like them have one."""
+    band = F.floor(F.log(4.0, F.col("in_pages") + 1)).alias("band")
+    described = label_ends(_close_pairs(graph), graph.pages.select("page", "n_lines", band))
+    kind = ["links_back", "paths", "dst_band"]
+    of_sources = described.where(F.col("src_n_lines") > 0)
+    pairs = materialize(of_sources.select("src", "dst", "listed", *kind))
+    rate = F.count_if("listed") / (F.count("*") + PRIOR_PAIRS)
+    rates = pairs.groupBy(*kind).agg(rate.alias("rate"))
+    return lookup_join(pairs.where(~F.col("listed")), rates, kind).select("src", "dst", "rate")
 
 
 def suggest_links(graph: LinkGraph, popular: DataFrame, n: int = 5) -> DataFrame:
     """The `n` likeliest new links of each source, best first in `pos`.
 
-    A page gets linked because many do so, or in return for a link of its own. Both chances are
-    measured on the dump and taken as independent. A page with only the first kind of chance cannot
-    beat those in `popular`, the result of `popular_unlisted`, so no other needs a score.
+    The chance of any link is how often its target is listed per page of the graph or, if that is
+    more, the rate learned for close pairs of its kind. Outside the close pairs, no page can
+    therefore do better than those in `popular`, the result of `popular_unlisted`.
     """
     candidates = (
-        _unreturned_links(graph)
+        _rated_close_pairs(graph)
         .union(popular.select("src", "dst", F.lit(0.0)))
         .groupBy("src", "dst")
-        .agg(F.max("return_rate").alias("return_rate"))
+        .agg(F.max("rate").alias("rate"))
     )
     audiences = graph.pages.select(
-        F.col("page").alias("dst"), (F.col("in_pages") / graph.n_pages).alias("listing_rate")
+        F.col("page").alias("dst"), (F.col("in_links") / graph.n_pages).alias("share")
     )
-    chance = 1 - (1 - F.col("listing_rate")) * (1 - F.col("return_rate"))
-    best = top_n_per_group(side_join(candidates, audiences, ["dst"]), n, ["src"], [chance, "dst"])
+    order = [F.greatest("rate", "share"), "share", "dst"]
+    best = top_n_per_group(side_join(candidates, audiences, ["dst"]), n, ["src"], order)
     return best.select("src", "dst", "pos")
 
 
