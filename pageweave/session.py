@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, these timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterations and micro-batches run the same plans again; the default of 100 forgets them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,15 +7,27 @@ import pytest
 from pageweave.session import build_session, session_settings
 from tests.support.datasets import awkward_tables, write_dataset
 
+# Cuts the fixed cost of the thousands of tiny jobs that the tests run on the local disk.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        **LOCAL_SETTINGS,
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to expose any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
