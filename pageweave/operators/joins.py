@@ -26,51 +26,37 @@ _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
 def side_join(
-    rows: DataFrame,
-    side: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    null_safe: bool = False,
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `side` table with few rows per key.
 
     `side` is read once more to measure it, so it should be a file or a stored table.
     """
-    size = side.agg(_total_bytes(side)).first()[0]
-    return _join_by_size(rows, side, size, keys, how, null_safe)
+    return _join_by_size(rows, side, side.agg(_total_bytes(side)).first()[0], keys, how)
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    null_safe: bool = False,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like `side_join`, for a `lookup` that is costly to compute: it is stored as it is measured."""
+    """Like `side_join`, for a `lookup` that is costly to compute: it is stored and measured."""
     stored = store(lookup, size=_total_bytes(lookup))
-    return _join_by_size(rows, stored.rows, stored.metrics["size"], keys, how, null_safe)
+    return _join_by_size(rows, stored.rows, stored.metrics["size"], keys, how)
 
 
 def salted_join(
-    rows: DataFrame,
-    side: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    null_safe: bool = False,
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
     Finding the hot keys takes one more pass over `rows`, without a shuffle.
     """
+    _check_kind(how)
     slices = hot_key_slices(rows, keys)
-    if slices is None:
-        return _equi_join(rows, side, keys, how, null_safe)
-    left, right = scatter(rows, slices, "_salt"), replicate(side, slices, "_salt")
-    return _equi_join(left, right, [*keys, "_salt"], how, null_safe).drop("_salt")
+    if slices is not None:
+        rows, side = scatter(rows, slices, "_salt"), replicate(side, slices, "_salt")
+        keys = [*keys, "_salt"]
+    # Without the hint, an estimate that is too low could still have the side broadcast.
+    return rows.join(side.hint("merge"), list(keys), how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,23 +117,17 @@ def _total_bytes(table: DataFrame) -> Column:
 
 
 def _join_by_size(
-    rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, null_safe: bool
+    rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str
 ) -> DataFrame:
+    _check_kind(how)
     if size <= broadcast_limit(rows.sparkSession):
-        return _equi_join(rows, F.broadcast(side), keys, how, null_safe)
+        return rows.join(F.broadcast(side), list(keys), how)
     if rows.isStreaming:
         # A stream cannot be profiled ahead; the size of its micro-batches bounds every key.
-        return _equi_join(rows, side, keys, how, null_safe)
-    return salted_join(rows, side, keys, how, null_safe=null_safe)
+        return rows.join(side.hint("merge"), list(keys), how)
+    return salted_join(rows, side, keys, how)
 
 
-def _equi_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
+def _check_kind(how: str) -> None:
     if how not in _JOIN_KINDS:
         raise ValueError(f"how must be one of {_JOIN_KINDS}, not {how!r}")
-    if not null_safe:
-        return left.join(right, list(keys), how)
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
