@@ -28,7 +28,8 @@ from pageweave.jobs import (
 )
 from pageweave.plans.catalog import catalog
 from pageweave.session import build_session
-from pageweave.sources.files import staged
+from pageweave.sources.files import publish_table, staged
+from pageweave.sources.keyed_table import KeyedTable
 from pageweave.sources.scratch import scratch_scope
 
 
@@ -40,6 +41,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
         catalog()[name].run(spark, data_dir).write.parquet(folder)
 
 
+def export_table(spark: SparkSession, table: str, output: str) -> None:
+    """Write the current rows of a merged or live table as plain Parquet."""
+    publish_table(KeyedTable.open(spark, table).read(), output)
+
+
 COMMANDS = (
     title_jobs.title_count,
     title_jobs.top_titles,
@@ -50,6 +56,7 @@ COMMANDS = (
     link_jobs.in_degree,
     batch.run_all_jobs,
     query,
+    export_table,
     link_tables.load_adjacency,
     link_tables.audit_link_lines,
     link_tables.export_graph,
@@ -80,6 +87,7 @@ COMMANDS = (
     models.learn_popularity,
     models.score_popularity,
     models.suggest_new_links,
+    models.find_communities,
     models.embed_pages,
     models.discover_themes,
 )

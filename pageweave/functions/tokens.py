@@ -37,3 +37,12 @@ def lowercase(token: Column) -> Column:
     The root collation keeps the executors' locale out of it; the result compares by bytes again.
     """
     return F.collate(F.lower(F.collate(token, "UNICODE")), "UTF8_BINARY")
+
+
+def lowercase_words(line: Column) -> Column:
+    """The non-empty tokens under the default delimiters, in lower case, as one array.
+
+    A space never affects how its neighbours are lowered, so the tokens are lowered in one call.
+    Unlike `transform`, that stays in generated code.
+    """
+    return F.array_remove(F.split(lowercase(F.array_join(nonempty_tokens(line), " ")), " "), "")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pageweave.functions.hashing import weighted_choice
 from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import Progress, Step, routing
-from pageweave.operators.joins import side_join
+from pageweave.operators.joins import side_join, total_bytes
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import store
@@ -35,7 +35,7 @@ def _draw_ends(candidates: DataFrame, count: int, samples: int, forward: bool) -
     """One side's first visit for each of `samples` pairs: one of the `count` candidate pages."""
     position = F.pmod(F.xxhash64("id", F.lit(forward)), F.lit(count)) + 1
     draws = candidates.sparkSession.range(samples).select("id", position).toDF("pair", "pos")
-    drawn = side_join(number_rows(candidates, ["page"]), draws, ["pos"])
+    drawn = number_rows(candidates, ["page"]).join(draws, "pos")
     return drawn.withColumn("forward", F.lit(forward)).select(
         "pair",
         "page",
@@ -109,11 +109,14 @@ def _inner_pages_of_paths(graph: LinkGraph, ends: DataFrame) -> DataFrame:
     with routing(routes, 2 * graph.size, ["forward"]) as send:
         state = progress.save(_merge_visits(None, ends)).rows
         while True:
-            outcome = store(_assess(state), going_on=F.count("forward"))
+            assessed = _assess(state)
+            turns = assessed.select("pair", "forward")
+            outcome = store(assessed, going_on=F.count("forward"), size=total_bytes(turns))
             outcomes.append(outcome.rows)
             if not outcome.metrics["going_on"]:
                 break
-            going_on = side_join(state, outcome.rows.select("pair", "forward").dropna(), ["pair"])
+            turns = outcome.rows.select(turns.columns).dropna()
+            going_on = side_join(state, turns, ["pair"], size=outcome.metrics["size"])
             state = progress.save(_advance(going_on, send)).rows
     return reduce(DataFrame.union, outcomes).select(F.explode("inner").alias("page"))
 
@@ -138,4 +141,5 @@ def approx_betweenness(graph: LinkGraph, error: float = 0.02, risk: float = 0.00
 
     crossings = count_by_key(_inner_pages_of_paths(graph, starts.union(ends)), "page")
     estimate = F.least(F.coalesce("cnt", F.lit(0)) * (share / samples), F.lit(1.0))
-    return pages.join(crossings, "page", "left").select("page", estimate.alias("approx_betweenness"))
+    crossed = pages.join(crossings, "page", "left")
+    return crossed.select("page", estimate.alias("approx_betweenness"))

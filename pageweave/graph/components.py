@@ -18,23 +18,26 @@ from pageweave.graph.messages import (
     with_own_routes,
 )
 from pageweave.operators.joins import lookup_join, side_join
-from pageweave.sources.scratch import materialize
+from pageweave.sources.scratch import materialize, store
 
 HOPS_PER_CONTRACTION = 4
 
 
-def _first_label(label: Column, favourite: int | None) -> Column:
-    """Aggregate: the first non-null label in a random but fixed order that starts at `favourite`.
+def _priority(favourite: int | None) -> Column:
+    """A page's place in a random but fixed order that starts at `favourite`.
 
-    A random order keeps chains of rising ids from being a worst case. Favouring the most linked
-    page settles the giant component, which most likely holds it, in the first pass.
+    xxHash permutes the 64-bit integers, so no two pages share a place. A random order keeps chains
+    of rising ids from being a worst case. Favouring the most linked page settles the giant
+    component, which most likely holds it, in the first pass.
     """
-    priority = F.when(label == F.lit(favourite), -(2**63)).when(label.isNotNull(), F.xxhash64(label))
-    return F.min_by(label, priority)
+    offset = F.xxhash64(F.lit(favourite).cast("bigint")).bitwiseXOR(-(2**63))
+    return F.xxhash64("page").bitwiseXOR(offset)
 
 
 def _linked_pages(links: DataFrame) -> DataFrame:
-    return materialize(links.select(F.explode(F.array("src", "dst")).alias("page")).distinct())
+    """Every `page` of `links`, and whether it is `passable`: has a link in and a link out."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "page"))
+    return ends.groupBy("page").agg((F.min("end") < F.max("end")).alias("passable"))
 
 
 def follow_labels(levels: Sequence[DataFrame]) -> DataFrame:
@@ -60,38 +63,39 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     Each page takes the first label within a few hops, and pages with the same label are merged.
     The graph shrinks by a constant factor every time, so even a long chain takes few passes.
     """
-    label = _first_label(F.col("label"), graph.most_linked).alias("label")
+    first = F.min_by("label", "priority").alias("label"), F.min("priority").alias("priority")
+    itself = {"label": F.col("page"), "priority": _priority(graph.most_linked)}
     pages, links, size = graph.pages.select("page"), graph.links, graph.size
     levels, progress = [], Progress()
     while True:
         with routing(with_own_routes(both_ways(links), pages), 2 * size) as send:
-            labels = pages.withColumn("label", F.col("page"))
+            labels = pages.withColumns(itself)
             for _ in range(HOPS_PER_CONTRACTION):
-                labels = send(labels).groupBy("page").agg(label)
-            levels.append(materialize(labels))
+                labels = send(labels).groupBy("page").agg(*first)
+            levels.append(materialize(labels.drop("priority")))
         crossing = label_ends(links, levels[-1]).where(F.col("src_label") != F.col("dst_label"))
         merged = progress.save(crossing.select("src_label", "dst_label").distinct())
         if not merged.count:
             return name_groups(follow_labels(levels), "component").drop("label")
         links, size = merged.rows.toDF("src", "dst"), merged.count
-        pages = _linked_pages(links)
+        pages = materialize(_linked_pages(links).select("page"))
 
 
 def _first_ancestor_and_descendant(
     pages: DataFrame, links: DataFrame, size: int, favourite: int | None
 ) -> DataFrame:
-    """For each page, the first of the pages that reach it and the first of those it reaches."""
+    """For each page, the least priority of the pages that reach it and of those it reaches."""
     ancestor, descendant = F.col("ancestor"), F.col("descendant")
     along, against = F.col("own") | F.col("forward"), F.col("own") | ~F.col("forward")
     received = [
-        _first_label(F.when(along, ancestor), favourite).alias("ancestor"),
-        _first_label(F.when(against, descendant), favourite).alias("descendant"),
+        F.min(F.when(along, ancestor)).alias("ancestor"),
+        F.min(F.when(against, descendant)).alias("descendant"),
         own("ancestor").alias("old_ancestor"),
         own("descendant").alias("old_descendant"),
     ]
-    changed = (ancestor != F.col("old_ancestor")) | (descendant != F.col("old_descendant"))
-    page = F.col("page")
-    start = pages.withColumns({"ancestor": page, "descendant": page, "active": F.lit(True)})
+    changed = (ancestor < F.col("old_ancestor")) | (descendant < F.col("old_descendant"))
+    itself = _priority(favourite)
+    start = pages.withColumns({"ancestor": itself, "descendant": itself, "active": F.lit(True)})
     with routing(with_own_routes(both_ways(links), pages), 2 * size) as send:
         step = signal_step(send, received, [ancestor, descendant, changed.alias("active")])
         return until_quiet(step, start)
@@ -110,12 +114,14 @@ def _strong_labels(graph: LinkGraph) -> DataFrame:
         settled.append(firsts.where(is_settled).select("page", "ancestor"))
         undecided = label_ends(links, firsts.where(~is_settled)).where(same_labels)
         rest = progress.save(undecided.select("src", "dst"))
-        if not rest.count:
+        passable = store(_linked_pages(rest.rows).where("passable").select("page"))
+        if not passable.count:
             break
-        pages, links, size = _linked_pages(rest.rows), rest.rows, rest.count
-    # A page that lost all its links before it was settled is a component of its own.
+        pages, links, size = passable.rows, label_ends(rest.rows, passable.rows), rest.count
+    # A page that dropped out before it was settled is a component of its own.
+    label = F.coalesce("ancestor", _priority(graph.most_linked)).alias("label")
     labelled = graph.pages.join(reduce(DataFrame.union, settled), "page", "left")
-    return materialize(labelled.select("page", F.coalesce("ancestor", "page").alias("label")))
+    return materialize(labelled.select("page", label))
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -128,7 +134,8 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     labels = _strong_labels(graph)
     leaving = label_ends(graph.links, labels).where(F.col("src_label") != F.col("dst_label"))
     open_labels = leaving.select(F.col("src_label").alias("label"), F.lit(True).alias("leaves"))
-    marked = lookup_join(name_groups(labels, "component"), open_labels.distinct(), ["label"], "left")
+    named = name_groups(labels, "component")
+    marked = lookup_join(named, open_labels.distinct(), ["label"], "left")
     return marked.select(
         "page", "component", "component_size", F.col("leaves").isNull().alias("is_closed")
     )

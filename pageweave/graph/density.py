@@ -117,5 +117,6 @@ def core_numbers(graph: LinkGraph, tests: int = 11) -> DataFrame:
             return reduce(DataFrame.union, exact)
         pages = ranges.rows.where(~is_exact)
         ends = label_ends(links, pages.select("page", "low"))
-        within = progress.save(ends.where(F.col("src_low") == F.col("dst_low")).select("src", "dst"))
+        same_range = ends.where(F.col("src_low") == F.col("dst_low"))
+        within = progress.save(same_range.select("src", "dst"))
         links, size = within.rows, within.count

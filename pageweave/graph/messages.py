@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,7 +13,9 @@ from pageweave.operators.joins import hot_key_slices, replicate, scatter
 from pageweave.session import session_settings
 from pageweave.sources.scratch import Stored, store
 
-ROUTES_PER_PARTITION = 2_000_000
+# With fewer routes a task is mostly overhead; with more its sort would tend to spill.
+MIN_ROUTES_PER_PARTITION = 40_000
+MAX_ROUTES_PER_PARTITION = 2_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +37,11 @@ def own(name: str) -> Column:
     return F.max(F.when(F.col("own"), F.col(name)))
 
 
+def _partition_count(size: int, cores: int) -> int:
+    useful = min(cores, math.ceil(size / MIN_ROUTES_PER_PARTITION))
+    return max(2, useful, size // MAX_ROUTES_PER_PARTITION)
+
+
 @contextmanager
 def routing(routes: DataFrame, size: int, match: Sequence[str] = ()) -> Iterator[Step]:
     """Yield `send`, which joins a state to the routes that start at its `page`.
@@ -46,7 +54,7 @@ def routing(routes: DataFrame, size: int, match: Sequence[str] = ()) -> Iterator
     While the block runs, the session's plans keep that partitioning instead of adapting it.
     """
     spark = routes.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, size // ROUTES_PER_PARTITION)
+    partitions = _partition_count(size, spark.sparkContext.defaultParallelism)
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
@@ -55,7 +63,9 @@ def routing(routes: DataFrame, size: int, match: Sequence[str] = ()) -> Iterator
     }
     with session_settings(spark, settings):
         keys = ["src", *match]
-        slices = hot_key_slices(routes, keys)
+        # Salting costs every step a second shuffle, so only a grave imbalance is worth it.
+        is_small = size < MIN_ROUTES_PER_PARTITION
+        slices = None if is_small else hot_key_slices(routes, keys, max_load=1)
         if slices is not None:
             routes, keys = scatter(routes, slices, "_salt"), [*keys, "_salt"]
         arranged = routes.withColumnRenamed("dst", "page").repartition(partitions, *keys)

@@ -99,7 +99,7 @@ def _write_missing(
             report.kept.append(name)
             continue
         try:
-            # Where renames are not atomic a stop can leave half a folder. It is kept for inspection.
+            # Where renames are not atomic a stop can leave half a folder; keep it to look at.
             if (unfinished := Location(spark, target)).exists():
                 unfinished.rename(f"{output}/_unfinished-{name}-{uuid.uuid4().hex}")
             with staged(spark, target) as folder:

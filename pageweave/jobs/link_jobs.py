@@ -41,9 +41,9 @@ def reject_malformed(malformed: DataFrame, count: int) -> None:
     """Fail a strict run if there are malformed lines, describing one of them."""
     if count:
         example = malformed.first()
-        place = f" in field {example.field_no}" if example.field_no else ""
+        fault = example.reason + (f" in field {example.field_no}" if example.field_no else "")
         raise MalformedInputError(
-            f"{count} malformed link line(s), such as {example.line!r:.200}: {example.reason}{place}"
+            f"{count} malformed link line(s), such as {example.line!r:.200}: {fault}"
         )
 
 

@@ -52,7 +52,7 @@ class InLinkCounts:
         self._dump_path = f"{folder}/dump"
         self._fetches = link_list_table(spark, f"{folder}/fetches")
         schema = "page bigint, cnt bigint, mentions bigint"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["page"])
+        self.table = KeyedTable(spark, folder, schema, ["page"])
 
     def read(self, version: int | None = None) -> DataFrame:
         """`page` and `cnt` now, or at a version of the table; version 1 is the dump's."""
@@ -86,7 +86,7 @@ class InLinkCounts:
 
     def _follow(self, version: int) -> None:
         arrived, earlier = self._fetches.written_by(version), self._fetches.read(version - 1)
-        first_fetched = arrived.join(earlier, "page", "left_anti").select(F.col("page").alias("src"))
+        first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
         replaced = lookup_join(self._dump(), first_fetched, ["src"], "left_semi").unionByName(
             self._mentions(earlier.join(arrived, "page", "left_semi"))
         )

@@ -37,7 +37,7 @@ def publish_vocabulary(spark: SparkSession, titles: str, output: str, *, stop_wo
 def extend_stop_list(
     spark: SparkSession, titles: str, output: str, *, stop_words: str, min_percent: float = 1.0
 ) -> None:
-    """Write the words that too many titles use as `candidates`, and a `stop_list` that adds them."""
+    """Write the words that too many titles use as `candidates`, and a `stop_list` with them."""
     with staged(spark, output) as folder, scratch_scope(spark):
         rows, stop_list = read_titles(spark, titles, stop_words)
         found = stop_word_candidates(rows, stop_list, min_percent)

@@ -57,7 +57,7 @@ def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
 
 
 def _close_pairs(graph: LinkGraph) -> DataFrame:
-    """The pairs where `dst` links back to `src`, or lies at the end of several two-click `paths`."""
+    """The pairs where `dst` links back to `src`, or is the end of several two-click `paths`."""
     links = graph.links
     ordinary = graph.pages.where(F.col("out_pages") <= LIST_PAGE_LINKS).select("page")
     onward = side_join(links.toDF("page", "dst"), ordinary, ["page"], "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.dates import SECONDS_PER_DAY
-from pageweave.functions.tokens import lowercase, nonempty_tokens
+from pageweave.functions.tokens import lowercase_words
 from pageweave.learning.holdout import is_held_out
 
 # Few enough for the normal equations, which Spark sums up in a single pass over the pages.
@@ -29,11 +29,11 @@ class HeldOutError(NamedTuple):
 
 
 def _with_features(pages: DataFrame) -> DataFrame:
-    tokens = nonempty_tokens(F.coalesce("line", F.lit("")))
+    tokens = lowercase_words(F.coalesce("line", F.lit("")))
     site = F.concat_ws(":", F.lit("site"), "site")
     return pages.withColumns(
         {
-            "terms": F.array_append(F.transform(tokens, lowercase), site),
+            "terms": F.array_append(tokens, site),
             "log_tokens": F.log1p(F.size(tokens)),
             "no_tokens": F.size(tokens) == 0,
             "created_day": F.unix_seconds("created_at") / SECONDS_PER_DAY,
@@ -65,7 +65,7 @@ def fit_popularity(pages: DataFrame) -> PipelineModel:
 
 
 def predict_popularity(model: PipelineModel, pages: DataFrame) -> DataFrame:
-    """Add `predicted_log_cnt` to pages with a `line`, a `site` and `created_at`, which may be null."""
+    """Add `predicted_log_cnt` to pages with `line`, `site` and `created_at`, which may be null."""
     estimate = F.greatest("prediction", F.lit(0.0)).alias("predicted_log_cnt")
     return model.transform(_with_features(pages)).select(*pages.columns, estimate)
 

@@ -19,28 +19,59 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from pageweave.session import broadcast_limit, shuffle_partitions
 from pageweave.sources.scratch import store
 
+# Slices are kept well below a partition's size, because several of them can land in one.
+SLICE_LOAD = 1 / 8
+# Any key beyond this many heavier ones holds less than one row in this many.
 MAX_HOT_KEYS = 10_000
 _FIELD_BYTES = 8
 # The joins whose result is the same when rows of the right side are copied to several tasks.
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: the bytes that the rows of `table` take in memory."""
+    size = F.lit(_FIELD_BYTES * (1 + len(table.columns))).cast("bigint")
+    for column in table.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+        elif not isinstance(column.dataType, AtomicType):
+            raise TypeError(f"cannot measure the nested column {column.name}; use salted_join")
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
+def measure(table: DataFrame) -> int:
+    """Read `table` to find the bytes that its rows take in memory."""
+    return table.agg(total_bytes(table)).first()[0]
+
+
 def side_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: int | None = None,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `side` table with few rows per key.
 
-    `side` is read once more to measure it, so it should be a file or a stored table.
+    Unless a measured bound on its `size` is given, `side` is read once more to measure it, so it
+    should be a file or a stored table.
     """
-    return _join_by_size(rows, side, side.agg(_total_bytes(side)).first()[0], keys, how)
+    _check_kind(how)
+    if (measure(side) if size is None else size) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(side), list(keys), how)
+    if rows.isStreaming:
+        # A stream cannot be profiled ahead; the size of its micro-batches bounds every key.
+        return rows.join(side.hint("merge"), list(keys), how)
+    return salted_join(rows, side, keys, how)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like `side_join`, for a `lookup` that is costly to compute: it is stored and measured."""
-    stored = store(lookup, size=_total_bytes(lookup))
-    return _join_by_size(rows, stored.rows, stored.metrics["size"], keys, how)
+    stored = store(lookup, size=total_bytes(lookup))
+    return side_join(rows, stored.rows, keys, how, size=stored.metrics["size"])
 
 
 def salted_join(
@@ -68,22 +99,25 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return salted_join(left, right, [*keys, "_part"]).drop("_part")
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_slices(
+    rows: DataFrame, keys: Sequence[str], max_load: float = SLICE_LOAD
+) -> Column | None:
     """An expression over `keys` for the number of slices a key needs, or None if no key is hot.
 
-    A key is hot if it holds more rows than an average partition, so there are fewer hot keys than
-    partitions. They are found with a sketch of fixed size; its error can only affect the balance.
+    A key is hot if it holds more than `max_load` average partitions' worth of rows, which bounds
+    the number of hot keys. A sketch of fixed size finds them; its error only affects the balance.
     """
-    partitions = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    most = min(math.ceil(partitions / max_load), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(partitions), F.lit(32 * partitions))
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(most), F.lit(16 * most))
     total, heaviest = rows.agg(F.count("*"), sketch).first()
 
     hashes_by_slices = defaultdict(list)
     for value, count in heaviest:
         load = count * partitions / total
-        if load > 1:
-            hashes_by_slices[2 ** math.ceil(math.log2(4 * load))].append(value)
+        if load > max_load:
+            hashes_by_slices[2 ** math.ceil(math.log2(2 * load / SLICE_LOAD))].append(value)
     if not hashes_by_slices:
         return None
     cases = [F.when(key_hash.isin(hashes), slices) for slices, hashes in hashes_by_slices.items()]
@@ -105,29 +139,6 @@ def replicate(rows: DataFrame, slices: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1)))
 
 
-def _total_bytes(table: DataFrame) -> Column:
-    """Aggregate: the bytes that the rows of `table` take in memory."""
-    size = F.lit(_FIELD_BYTES * (1 + len(table.columns))).cast("bigint")
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {column.name}; use salted_join")
-    return F.coalesce(F.sum(size), F.lit(0))
-
-
-def _join_by_size(
-    rows: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str
-) -> DataFrame:
-    _check_kind(how)
-    if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(side), list(keys), how)
-    if rows.isStreaming:
-        # A stream cannot be profiled ahead; the size of its micro-batches bounds every key.
-        return rows.join(side.hint("merge"), list(keys), how)
-    return salted_join(rows, side, keys, how)
-
-
 def _check_kind(how: str) -> None:
     if how not in _JOIN_KINDS:
         raise ValueError(f"how must be one of {_JOIN_KINDS}, not {how!r}")

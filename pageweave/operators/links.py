@@ -122,7 +122,7 @@ def in_degree_summary(adjacency: DataFrame) -> DataFrame:
 
 
 def backlink_lines(adjacency: DataFrame, sources_per_line: int = 1000) -> DataFrame:
-    """The reversed graph as link lines: each page's distinct sources, ascending, in `line_no` order.
+    """The reversed graph as link lines: a page's distinct sources, ascending, by `line_no`.
 
     Sources are numbered in slices, so no task holds more than one line of a popular page at once.
     """

@@ -24,7 +24,7 @@ def word_index(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def collocations(titles: DataFrame, stop_words: DataFrame, min_count: int = 5) -> DataFrame:
-    """Pairs of consecutive words, with their `lift`: how much more frequent they are than chance."""
+    """Pairs of consecutive words, with their `lift`: their count over that expected by chance."""
     following = F.lead("word").over(Window.partitionBy("page_id").orderBy("position"))
     neighbours = positioned_words(titles, stop_words).select(
         F.col("word").alias("first_word"), following.alias("second_word")
@@ -47,8 +47,9 @@ def _extend_sets(found: DataFrame) -> DataFrame:
     The rows are spread again once each has its new prefix, so that even one very long title is
     worked on by many tasks.
     """
-    siblings = found.groupBy("page_id", "prefix").agg(
-        F.sort_array(F.collect_list("word")).alias("words")
+    last_words = F.sort_array(F.collect_list("word")).alias("words")
+    siblings = materialize(
+        found.groupBy("page_id", "prefix").agg(last_words).where(F.size("words") > 1)
     )
     size, index = F.size("words"), F.col("index")
     branches = (
@@ -82,18 +83,14 @@ def frequent_word_sets(
     pages = store(distinct_titles(titles, "line"))
     is_frequent = (F.col("cnt") >= min_pages) & (F.col("cnt") * one_page_in >= pages.count)
 
+    def frequent_among(sets: DataFrame) -> DataFrame:
+        return materialize(count_by_key(sets, "prefix", "word").where(is_frequent))
+
     candidates = distinct_title_words(pages.rows, stop_words).withColumn("prefix", F.lit(""))
-    frequent = count_by_key(candidates, "prefix", "word").where(is_frequent)
-    levels = []
+    frequent, levels = frequent_among(candidates), []
     for size in range(2, max_size + 1):
-        frequent = materialize(frequent)
-        levels.append(frequent.withColumn("set_size", F.lit(size - 1)))
         candidates = _extend_sets(side_join(candidates, frequent, ["prefix", "word"], "left_semi"))
-        frequent = count_by_key(candidates, "prefix", "word").where(is_frequent)
-    levels.append(frequent.withColumn("set_size", F.lit(max_size)))
-
-    return reduce(DataFrame.unionByName, levels[1:]).select(
-        F.concat("prefix", "word").alias("word_set"),
-        F.col("set_size").cast("bigint"),
-        F.col("cnt").alias("n_pages"),
-    )
+        frequent = frequent_among(candidates)
+        set_size = F.lit(size).cast("bigint")
+        levels.append(frequent.select(F.concat("prefix", "word"), set_size, "cnt"))
+    return reduce(DataFrame.union, levels).toDF("word_set", "set_size", "n_pages")

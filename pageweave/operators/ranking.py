@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageweave.operators.joins import lookup_join
+from pageweave.operators.ordering import number_rows
 from pageweave.sources.scratch import materialize, store
 
 # Up to this many rows, ranking them directly is cheaper than ranking their histogram.
 DIRECT_RANK_ROWS = 500
+# Up to this length, one task merges the top lists of all partitions.
+MERGED_TOP_ROWS = 10_000
 
 
 def check_top_size(n: int) -> None:
@@ -23,7 +26,10 @@ def check_top_size(n: int) -> None:
 def top_n(counts: DataFrame, n: int, key: str) -> DataFrame:
     """The `n` rows with the greatest `cnt`; among equal counts the larger key wins."""
     check_top_size(n)
-    return counts.orderBy(F.desc("cnt"), F.desc(key)).limit(n)
+    order = [F.desc("cnt"), F.desc(key)]
+    if n <= MERGED_TOP_ROWS:
+        return counts.orderBy(*order).limit(n)
+    return number_rows(counts, order, name="_place").where(F.col("_place") <= n).drop("_place")
 
 
 def top_n_per_group(

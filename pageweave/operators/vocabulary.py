@@ -89,7 +89,7 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
 
 
 def zipf_fit(counts: DataFrame) -> DataFrame:
-    """One row: the least-squares line ln(count) = intercept - exponent * ln(rank) over all words."""
+    """The least-squares line ln(count) = intercept - exponent * ln(rank) over all words."""
     ranked = number_rows(counts, [F.desc("cnt"), "word"])
     y, x = F.log("cnt"), F.log("pos")
     varies = F.max("cnt") > F.min("cnt")

@@ -7,7 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.functions.tokens import DEFAULT_DELIMITERS, all_tokens, lowercase, nonempty_tokens
+from pageweave.functions.tokens import (
+    DEFAULT_DELIMITERS,
+    all_tokens,
+    lowercase,
+    lowercase_words,
+    nonempty_tokens,
+)
 from pageweave.operators.joins import side_join
 from pageweave.operators.ranking import top_n
 from pageweave.operators.statistics import count_by_key
@@ -15,8 +21,11 @@ from pageweave.sources.line_formats import stop_entries
 
 
 def distinct_titles(titles: DataFrame, *columns: str) -> DataFrame:
-    """One row of `page_id` and `columns` per page. Title rows with the same id are copies."""
-    return titles.select("page_id", *columns).distinct()
+    """One row of `page_id` and `columns` per page. Title rows with the same id are copies.
+
+    The result is partitioned by page, so joins and windows on the page need no further shuffle.
+    """
+    return titles.select("page_id", *columns).dropDuplicates(["page_id"])
 
 
 def tokenize(
@@ -56,17 +65,16 @@ def title_words(
 
 def distinct_title_words(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row per title row and `word`, however often the title repeats the word."""
-    words = F.array_distinct(F.transform(nonempty_tokens(F.col("line")), lowercase))
+    words = F.array_distinct(lowercase_words(F.col("line")))
     return remove_stop_words(titles.withColumn("word", F.explode(words)).drop("line"), stop_words)
 
 
 def positioned_words(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """`page_id`, `word` and its `position` from 1, once per page. Stop words leave gaps."""
-    tokens = distinct_titles(titles, "line").select(
-        "page_id", F.posexplode(nonempty_tokens(F.col("line"))).alias("position", "token")
-    )
-    words = lowercase_tokens(tokens).withColumn("position", F.col("position").cast("bigint") + 1)
-    return remove_stop_words(words, stop_words)
+    numbered = F.posexplode(lowercase_words(F.col("line"))).alias("position", "word")
+    words = distinct_titles(titles, "line").select("page_id", numbered)
+    from_one = F.col("position").cast("bigint") + 1
+    return remove_stop_words(words, stop_words).withColumn("position", from_one)
 
 
 def count_words(

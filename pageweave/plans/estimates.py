@@ -11,7 +11,7 @@ from pageweave.sources.scratch import scratch_path
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words of each site and of all sites, from stored, mergeable summaries."""
+    """Estimate the distinct words of each site and of all sites, from mergeable summaries."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "vocabulary_sketches")
     titles, stop_words = data.path("title_lines"), data.path("stop_words")
     word_tables.sketch_vocabulary(spark, titles, table, stop_words=stop_words, batch="titles")

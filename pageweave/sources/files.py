@@ -22,7 +22,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -90,11 +90,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 @contextmanager
-def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden path beside `target` that becomes `target` if the block succeeds.
-
-    An existing target is refused before the block runs, and a failed block leaves nothing behind.
-    """
+def _renamed_on_success(spark: SparkSession, target: str) -> Iterator[str]:
     refuse_existing(spark, target)
     parent, slash, _ = target.rstrip("/").rpartition("/")
     staging = OwnPath(spark, parent + slash or ".", "_staging")
@@ -105,6 +101,24 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
         staging.remove()
 
 
+@contextmanager
+def staged(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a hidden folder beside `target` that becomes `target` if the block succeeds.
+
+    An existing target is refused before the block runs, and a failed block leaves nothing behind.
+    """
+    with _renamed_on_success(spark, target) as folder:
+        yield folder
+        if not is_complete(spark, folder):
+            Location(spark, f"{folder}/{SUCCESS_MARKER}").write_text("")
+
+
+def publish_text(spark: SparkSession, text: str, target: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    with _renamed_on_success(spark, target) as file:
+        Location(spark, file).write_text(text)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
     rows.write.parquet(path)

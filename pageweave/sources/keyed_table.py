@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageweave.sources.files import Location, staged
+from pageweave.sources.files import Location, publish_text
 
 _VERSION, _DELETED = "_version", "_deleted"
+_LAYOUT_FILE = "layout.json"
 
 
 class Batch(NamedTuple):
@@ -56,11 +57,20 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._layout = json.dumps({"schema": schema, "keys": self.keys})
         self._schema = StructType.fromDDL(schema)
         self._file_schema = f"{schema}, {_VERSION} bigint, {_DELETED} boolean"
         self._max_changes = max_changes
         self._version: int | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The existing table at `path`, with the columns and keys of its first commit."""
+        layout = Location(spark, f"{path}/{_LAYOUT_FILE}")
+        if not layout.exists():
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        return cls(spark, path, **json.loads(layout.read_text()))
+
     def version(self) -> int:
         """The number of commits so far."""
         if self._version is None:
@@ -113,15 +123,17 @@ class KeyedTable:
         if batch and self.has_applied(batch):
             return
         version = self.version() + 1
+        layout = f"{self.path}/{_LAYOUT_FILE}"
+        if version == 1 and not Location(self.spark, layout).exists():
+            publish_text(self.spark, self._layout, layout)
         current = self._manifest(version - 1)
         written = self._write(rows, version, deleted)
         folders = [*current.folders, written] if keep_others else [written]
         if len(folders) > 1 + self._max_changes:
             folders = [self._write(self._merged(folders), version, False)]
         progress = {**current.progress, **({batch.source: batch.number} if batch else {})}
-        with staged(self.spark, self._manifest_path(version)) as file:
-            manifest = _Manifest(folders, written, progress)
-            Location(self.spark, file).write_text(json.dumps(asdict(manifest)))
+        manifest = json.dumps(asdict(_Manifest(folders, written, progress)))
+        publish_text(self.spark, manifest, self._manifest_path(version))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"

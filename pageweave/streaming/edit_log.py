@@ -12,7 +12,7 @@ _SCHEMA = "edit_id bigint, src bigint, dst bigint, is_add boolean, micros bigint
 
 
 class EditLog:
-    """The usable edits so far, one folder per batch, with their time in `micros` since the epoch."""
+    """The usable edits so far, one folder per batch, timed in `micros` since the epoch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark

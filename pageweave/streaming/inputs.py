@@ -43,7 +43,7 @@ def _write_arrivals(rows: DataFrame, file_format: str, batches: int) -> tuple[st
 
 
 def replay_table(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stream that delivers a stored table in about `batches` batches, to backfill a live table."""
+    """A stream that delivers a stored table in about `batches` batches, for a backfill."""
     folder, files_per_batch = _write_arrivals(rows, "parquet", batches)
     return _reader(rows.sparkSession, files_per_batch).schema(rows.schema).parquet(folder)
 

@@ -37,7 +37,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, folder, self.schema, self.keys)
 
     @abstractmethod
     def sinks(self, *inputs: DataFrame) -> list[DataStreamWriter]:

@@ -58,16 +58,16 @@ class EditSessions(LiveTable):
             .select("src", "first", "last", F.lit(True).alias("is_new"))
         )
         stored = self.table.read().join(slots, "src", "left_semi")
-        spans = slots.union(
-            stored.select("src", F.unix_micros("started_at"), F.unix_micros("ended_at"), F.lit(False))
-        )
+        ends = F.unix_micros("started_at"), F.unix_micros("ended_at")
+        spans = slots.union(stored.select("src", *ends, F.lit(False)))
         in_time = Window.partitionBy("src").orderBy("first")
         reach = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = reach.isNull() | (F.col("first") - reach > self.gap_micros)
+        is_touched = F.bool_or("is_new").over(Window.partitionBy("src", "session"))
         return (
             spans.withColumn("session", F.when(opens, F.col("first")))
             .withColumn("session", F.max("session").over(in_time))
-            .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy("src", "session")))
+            .withColumn("is_touched", is_touched)
             .where("is_touched")
             .drop("is_touched")
         )

@@ -35,13 +35,13 @@ class NewWords(LiveTable):
 
     def sinks(self, titles: DataFrame, stop_words: DataFrame) -> list[DataStreamWriter]:
         """Follow a stream of title rows."""
-        use = F.struct(F.col("created_at").alias("first_seen"), F.col("page_id").alias("first_page"))
+        first = F.min(F.struct("created_at", "page_id"))
         register = (
             title_words(titles.where(F.col("created_at").isNotNull()), stop_words)
             .groupBy("word")
-            .agg(F.min(use).alias("first"))
+            .agg(first["created_at"].alias("first_seen"), first["page_id"].alias("first_page"))
         )
-        return [self._each_batch(register.select("word", "first.*"), self.table.upsert)]
+        return [self._each_batch(register, self.table.upsert)]
 
 
 class DailyTopWords(LiveTable):

@@ -3,6 +3,7 @@
 import pytest
 
 from pageweave import cli
+from tests.support.compare import assert_rows
 from tests.support.datasets import text_files, write_lines
 
 
@@ -36,3 +37,12 @@ def test_queries_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert cli.main(["query", "global_popularity_rank", small_dir, f"{tmp_path}/ranks"]) == 0
     assert "count_level" in spark.read.parquet(f"{tmp_path}/ranks").columns
     assert cli.main(["query", "no_such_query", small_dir, f"{tmp_path}/nothing"]) == 1
+
+
+def test_a_live_table_is_exported_as_plain_parquet(spark, tmp_path):
+    write_lines(tmp_path / "arrivals" / "first.txt", ["1: 2", "3:"])
+    export = ["export-table", f"{tmp_path}/live", f"{tmp_path}/orphans"]
+    assert cli.main(export) == 1
+    assert cli.main(["follow-orphan-pages", f"{tmp_path}/arrivals", f"{tmp_path}/live"]) == 0
+    assert cli.main(export) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/orphans"), [(1,), (3,)])

@@ -19,7 +19,8 @@ def folder(request):
 
 def test_vocabulary_size(spark, folder):
     sql = f"""WITH {WORDS}
-    SELECT grouping(site) = 1, site, count(*), count(DISTINCT word) FROM words GROUP BY ROLLUP (site)"""
+    SELECT grouping(site) = 1, site, count(*), count(DISTINCT word)
+    FROM words GROUP BY ROLLUP (site)"""
     found = {row[:2]: row[2:] for row in estimates.approx_vocabulary_size(spark, folder).collect()}
     assert found == {
         (all_sites, site): (tokens, pytest.approx(words, rel=0.05, abs=2))

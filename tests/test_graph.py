@@ -43,14 +43,16 @@ def build(spark, adjacency):
     return Case(graph, Graph(adjacency))
 
 
-@pytest.fixture(scope="module", params=["mixed", "star without broadcasts", "no links"])
+@pytest.fixture(scope="module", params=["mixed", "star as if large", "no links"])
 def case(request, spark):
     if request.param == "mixed":
         yield build(spark, mixed_adjacency())
     elif request.param == "no links":
         yield build(spark, [(1, []), (2, []), (9, [])])
     else:
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        with no_broadcast, pytest.MonkeyPatch.context() as patch:
+            patch.setattr("pageweave.graph.messages.MIN_ROUTES_PER_PARTITION", 1)
             yield build(spark, star_adjacency())
 
 

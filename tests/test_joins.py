@@ -16,7 +16,7 @@ def skewed(spark):
 
 @pytest.fixture
 def side(spark):
-    return spark.range(400).select(F.nullif("id", F.lit(1)).alias("key"), F.col("id").alias("value"))
+    return spark.range(400).select(F.nullif("id", F.lit(1)), "id").toDF("key", "value")
 
 
 def largest_share(result):
@@ -34,7 +34,8 @@ def sixteen_partitions(spark, no_broadcast):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, side, no_broadcast, how):
-    assert rows(joins.salted_join(skewed, side, ["key"], how)) == rows(skewed.join(side, "key", how))
+    salted = joins.salted_join(skewed, side, ["key"], how)
+    assert rows(salted) == rows(skewed.join(side, "key", how))
 
 
 def test_salted_join_accepts_keys_of_different_widths(skewed, side, no_broadcast):
@@ -48,8 +49,8 @@ def test_a_hot_key_is_spread_over_partitions(skewed, side, sixteen_partitions):
 
 
 def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(skewed, sixteen_partitions):
-    other = skewed.select(F.when(F.col("id") == 0, 0).otherwise(F.col("key") + 3).alias("key"), "id")
-    other = other.withColumnRenamed("id", "other_id")
+    shifted = F.when(F.col("id") == 0, 0).otherwise(F.col("key") + 3)
+    other = skewed.select(shifted, "id").toDF("key", "other_id")
     result = joins.many_to_many_join(skewed, other, ["key"])
     assert rows(result) == rows(skewed.join(other, "key"))
     assert largest_share(result) < 0.2

@@ -57,7 +57,11 @@ def test_every_link_line_is_either_valid_or_malformed(spark, lines):
 
 
 def test_count_lines_keep_odd_keys_and_explain_rejections(spark):
-    valid = {("word", "\t4"): ("", 4), ("word", '"Q\t-007'): ('"Q', -7), ("page", "+07\t1"): ("7", 1)}
+    valid = {
+        ("word", "\t4"): ("", 4),
+        ("word", '"Q\t-007'): ('"Q', -7),
+        ("page", "+07\t1"): ("7", 1),
+    }
     # Corrupted lines, made up for the test.
     rejected = {
         ("word", None): "missing",

@@ -1,7 +1,9 @@
 """The properties of the core plans that their behaviour on large inputs rests on."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from pageweave.graph.messages import repeat, routing
 from pageweave.operators import leagues, links, vocabulary, words
 from pageweave.sources.dataset import Dataset
 from tests.support.compare import physical_plan
@@ -32,3 +34,23 @@ def test_only_league_pages_reach_the_count(data):
 def test_top_lists_per_group_are_cut_before_the_shuffle(data):
     plan = physical_plan(vocabulary.top_words_by_site(data.titles, data.stop_words))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_a_graph_step_costs_one_shuffle(spark):
+    routes = spark.range(100).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    with routing(routes, 100) as send:
+
+        def shuffles(steps):
+            start = spark.range(100).toDF("page")
+            state = repeat(lambda pages: send(pages).groupBy("page").count(), start, steps)
+            return physical_plan(state).count("ENSURE_REQUIREMENTS")
+
+        assert (shuffles(1), shuffles(4)) == (2, 5)
+
+
+def test_the_routes_of_a_hot_source_are_spread(spark):
+    src = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("src")
+    with routing(spark.range(200_000).select(src, F.col("id").alias("dst")), 200_000) as send:
+        sent = send(spark.range(200_000).toDF("page")).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in sent.collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 80_000

@@ -1,30 +1,60 @@
-"""Every query that has a SQL statement returns what the statement says."""
+"""Every query that has a SQL statement returns what the statement says.
+
+On tables this small a query mostly waits for planning, so the selected cases run in a few threads,
+each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pageweave.plans.catalog import catalog
 from tests.support.compare import assert_matches_sql
 
-each_stated_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in catalog().items() if query.sql]
-)
-
-
-@each_stated_query
-def test_on_typical_tables(spark, small_dir, query):
-    assert_matches_sql(query.run(spark, small_dir), query.sql, small_dir)
-
-
-@each_stated_query
-def test_on_dirty_and_skewed_tables_without_broadcasts(spark, awkward_dir, no_broadcast, query):
-    assert_matches_sql(query.run(spark, awkward_dir), query.sql, awkward_dir)
-
-
-@pytest.mark.parametrize("name", catalog())
-def test_on_empty_tables(spark, empty_dir, name):
-    query = catalog()[name]
-    result = query.run(spark, empty_dir)
+QUERIES = catalog()
+# The dirty and skewed tables also take the joins' paths for large tables.
+SETTINGS = {
+    "small_dir": {},
+    "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty_dir": {},
+}
+CASES = [
+    (name, dataset)
+    for name, query in QUERIES.items()
+    for dataset in SETTINGS
+    if query.sql or dataset == "empty_dir"
+]
+
+
+def check(spark, query, folder, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = query.run(session, folder)
     if query.sql:
-        assert_matches_sql(result, query.sql, empty_dir)
+        assert_matches_sql(result, query.sql, folder)
     else:
         assert result.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(
+            check,
+            spark,
+            QUERIES[case["name"]],
+            request.getfixturevalue(case["dataset"]),
+            SETTINGS[case["dataset"]],
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query(outcomes, name, dataset):
+    outcomes[name, dataset].result()

@@ -17,7 +17,8 @@ def counts_frame(spark, values):
 def grouped(spark):
     """Half of the rows are in one group, and most counts are tied."""
     group = F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id") % 11)
-    return spark.range(5000).select(group.alias("league"), "id", F.pmod(F.hash("id"), 9).alias("cnt"))
+    count = F.pmod(F.hash("id"), 9)
+    return spark.range(5000).select(group.alias("league"), "id", count.alias("cnt"))
 
 
 @pytest.mark.parametrize("groups", [[], ["league"]])
@@ -45,10 +46,17 @@ def test_top_n_prefers_the_larger_key(spark, n, pages):
     assert_rows(top.select("page"), [(page,) for page in pages])
 
 
+def test_a_very_long_top_list_is_cut_at_the_same_row(spark):
+    n = ranking.MERGED_TOP_ROWS + 1
+    counts = spark.range(n + 50).select("id", (F.col("id") % 7).alias("cnt"))
+    expected = counts.orderBy(F.desc("cnt"), F.desc("id")).limit(n)
+    assert rows(ranking.top_n(counts, n, "id")) == rows(expected)
+
+
 @pytest.mark.parametrize("n", [3, 1100])
 def test_top_n_per_group_equals_one_window(grouped, n):
-    position = F.row_number().over(Window.partitionBy("league").orderBy(F.desc("cnt"), F.desc("id")))
-    expected = grouped.withColumn("pos", position).where(F.col("pos") <= n)
+    window = Window.partitionBy("league").orderBy(F.desc("cnt"), F.desc("id"))
+    expected = grouped.withColumn("pos", F.row_number().over(window)).where(F.col("pos") <= n)
     assert rows(ranking.top_n_per_group(grouped, n, ["league"], ["cnt", "id"])) == rows(expected)
 
 
@@ -70,7 +78,8 @@ def test_competition_rank_by_histogram_equals_one_window(grouped, groups):
 def test_true_and_as_written_ranks(spark, counts, true_ranks, written_ranks):
     table, columns = counts_frame(spark, counts), ["page", "league_rank"]
     assert_rows(ranking.competition_rank(table).select(columns), enumerate(true_ranks))
-    assert_rows(ranking.competition_rank_as_written(table).select(columns), enumerate(written_ranks))
+    as_written = ranking.competition_rank_as_written(table)
+    assert_rows(as_written.select(columns), enumerate(written_ranks))
 
 
 @pytest.mark.parametrize(

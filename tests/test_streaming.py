@@ -130,7 +130,8 @@ def test_a_late_edit_joins_two_sessions(spark, inbox):
     edits = [(1, 1, 2, "add", at(0)), (2, 1, 2, "remove", at(60)), (3, 1, 2, "add", apart)]
     streams.follow_edit_sessions(spark, inbox.edits(*edits), inbox.state)
     assert table.read().count() == 3
-    streams.follow_edit_sessions(spark, inbox.edits(edits[1], (4, 1, 3, "add", at(30))), inbox.state)
+    bridge = (4, 1, 3, "add", at(30))
+    streams.follow_edit_sessions(spark, inbox.edits(edits[1], bridge), inbox.state)
     assert_rows(table.read(), [(1, at(0), at(60), 2, 1, 2), (1, apart, apart, 1, 0, 1)])
 
 

@@ -53,10 +53,12 @@ def test_any_delimiter_stands_for_itself(spark, lines, delimiters):
 def test_tokens_are_lowered_one_by_one_by_unicode_rules(spark):
     lines = lines_frame(spark, ["ΟΔΟΣ.Α İ I É É"])
     expected = ["οδος", "α", "i̇", "i", "é", "é"]
-    assert_rows(words.title_words(lines, stop_list(spark)), [(word,) for word in expected])
+    for split in (words.title_words, words.distinct_title_words):
+        assert_rows(split(lines, stop_list(spark)), [(word,) for word in expected])
 
 
 def test_stop_entries_match_exactly_as_written(spark):
     stop_words = stop_list(spark, "the", "the", "FOX", "red ", "", None)
-    counts = words.count_words(lines_frame(spark, ["The_Red__Fox"] * 2), stop_words, keep_empty=True)
+    lines = lines_frame(spark, ["The_Red__Fox"] * 2)
+    counts = words.count_words(lines, stop_words, keep_empty=True)
     assert_rows(counts, [("red", 2), ("", 2), ("fox", 2)])
