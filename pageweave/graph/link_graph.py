@@ -9,34 +9,24 @@ from pyspark.sql import functions as F
 
 from pageweave.operators.joins import measure, side_join
 from pageweave.operators.links import link_tally, page_profile
-from pageweave.sources.scratch import materialize, store
+from pageweave.sources.scratch import Stored, materialize, store
 
 
 class LinkGraph:
-    """The graph of an adjacency table.
-
-    `edges` has `src`, `dst` and the number of listings `cnt`, self-links included. `pages` has
-    every source and target with the figures of `page_profile`. `most_linked` is the page with most
-    in-links, the larger id winning a tie, or None if there are no pages.
-    """
+    """The graph of an adjacency table. Each view of it is computed when it is first needed."""
 
     def __init__(self, adjacency: DataFrame) -> None:
-        tally = materialize(link_tally(adjacency))
-        pages = store(
-            page_profile(tally),
-            n_edges=F.sum("out_pages"),
-            most_linked=F.max_by("page", F.struct("in_links", "page")),
-        )
-        self.edges = tally.where(F.col("dst").isNotNull())
-        self.pages = pages.rows
-        self.n_pages: int = pages.count
-        self.n_edges: int = pages.metrics["n_edges"] or 0
-        self.most_linked: int | None = pages.metrics["most_linked"]
+        self._tally = store(link_tally(adjacency))
 
     @property
     def size(self) -> int:
-        """The number of pages and edges together."""
-        return self.n_pages + self.n_edges
+        """The number of sources and edges together."""
+        return self._tally.count
+
+    @property
+    def edges(self) -> DataFrame:
+        """`src`, `dst` and the number of listings, `cnt`, self-links included."""
+        return self._tally.rows.where(F.col("dst").isNotNull())
 
     @property
     def links(self) -> DataFrame:
@@ -44,17 +34,41 @@ class LinkGraph:
         return self.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
 
     @cached_property
+    def _profile(self) -> Stored:
+        most_linked = F.max_by("page", F.struct("in_links", "page"))
+        return store(page_profile(self._tally.rows), most_linked=most_linked)
+
+    @property
+    def pages(self) -> DataFrame:
+        """Every source and target, with the figures of `page_profile`."""
+        return self._profile.rows
+
+    @property
+    def n_pages(self) -> int:
+        """The number of pages."""
+        return self._profile.count
+
+    @property
+    def most_linked(self) -> int | None:
+        """The page with most in-links, the larger id winning a tie; None if there are no pages."""
+        return self._profile.metrics["most_linked"]
+
+    @cached_property
+    def _pairs(self) -> DataFrame:
+        """The pairs of linked pages in both orders, and every source paired with itself."""
+        pairs = self._tally.rows.select(F.least("src", "dst"), F.greatest("src", "dst"))
+        return both_ways(materialize(pairs.toDF("src", "dst").distinct())).drop("forward")
+
+    @property
     def neighbours(self) -> DataFrame:
         """Every pair of different pages with a link between them, once in each order."""
-        pairs = self.links.select(F.least("src", "dst"), F.greatest("src", "dst"))
-        return both_ways(materialize(pairs.toDF("src", "dst").distinct())).drop("forward")
+        return self._pairs.where(F.col("src") != F.col("dst"))
 
     @cached_property
     def degrees(self) -> DataFrame:
         """Every `page` with its number of neighbours, `degree`."""
-        ends = self.neighbours.select(F.col("src").alias("page"), F.lit(1).alias("one"))
-        everyone = ends.union(self.pages.select("page", F.lit(0)))
-        return materialize(everyone.groupBy("page").agg(F.sum("one").alias("degree")))
+        degree = F.count_if(F.col("src") != F.col("dst"))
+        return materialize(self._pairs.groupBy("src").agg(degree).toDF("page", "degree"))
 
 
 def both_ways(links: DataFrame) -> DataFrame:

@@ -17,6 +17,17 @@ from pageweave.sources.scratch import Stored, store
 MIN_ROUTES_PER_PARTITION = 40_000
 MAX_ROUTES_PER_PARTITION = 2_000_000
 
+_ITERATION_SETTINGS = {
+    # Messages must stay partitioned like the cached routes.
+    "spark.sql.adaptive.enabled": "false",
+    # Identical steps share one generated class, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # These find nothing in a chain of steps, and make a long one slow to plan.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
+}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -55,12 +66,7 @@ def routing(routes: DataFrame, size: int, match: Sequence[str] = ()) -> Iterator
     """
     spark = routes.sparkSession
     partitions = _partition_count(size, spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        # Lets identical steps share one generated class, which is then compiled only once.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
+    settings = {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(spark, settings):
         keys = ["src", *match]
         # Salting costs every step a second shuffle, so only a grave imbalance is worth it.

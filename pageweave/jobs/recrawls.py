@@ -72,8 +72,8 @@ class InLinkCounts:
             for version in range(reflected + 1, self._fetches.version() + 1):
                 self._follow(version)
 
-    def _mentions(self, adjacency: DataFrame) -> DataFrame:
-        mentions = page_weights(adjacency, F.col("page").alias("src"))
+    def _mentions(self, adjacency: DataFrame, *carried: str) -> DataFrame:
+        mentions = page_weights(adjacency, F.col("page").alias("src"), *carried)
         return mentions if self._league is None else keep_league_pages(mentions, self._league)
 
     def _dump(self) -> DataFrame:
@@ -85,14 +85,13 @@ class InLinkCounts:
         return signed.groupBy("page").agg(in_links.alias("cnt"), F.sum("sign").alias("mentions"))
 
     def _follow(self, version: int) -> None:
+        """Bring the counts from one version of the fetch table to the next, `version`."""
         arrived, earlier = self._fetches.written_by(version), self._fetches.read(version - 1)
+        outdated = earlier.join(arrived, "page", "left_semi").withColumn("sign", F.lit(-1))
+        fetched = self._mentions(arrived.withColumn("sign", F.lit(1)).unionByName(outdated), "sign")
         first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
-        replaced = lookup_join(self._dump(), first_fetched, ["src"], "left_semi").unionByName(
-            self._mentions(earlier.join(arrived, "page", "left_semi"))
-        )
-        signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
-            self._mentions(arrived).withColumn("sign", F.lit(1))
-        )
+        dumped = lookup_join(self._dump(), first_fetched, ["src"], "left_semi")
+        signed = fetched.unionByName(dumped.withColumn("sign", F.lit(-1)))
         deltas = self._totals(signed).where((F.col("cnt") != 0) | (F.col("mentions") != 0))
         updated = (
             deltas.join(self.table.read().toDF("page", "old_cnt", "old_mentions"), "page", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from pageweave.operators.heavy_hitters import heavy_hitters
 from pageweave.session import broadcast_limit, shuffle_partitions
 from pageweave.sources.scratch import store
 
@@ -79,7 +80,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
-    Finding the hot keys takes one more pass over `rows`, without a shuffle.
+    Finding the hot keys takes one more pass over `rows`, which shuffles only sketches.
     """
     _check_kind(how)
     slices = hot_key_slices(rows, keys)
@@ -110,11 +111,9 @@ def hot_key_slices(
     partitions = shuffle_partitions(rows.sparkSession)
     most = min(math.ceil(partitions / max_load), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(most), F.lit(16 * most))
-    total, heaviest = rows.agg(F.count("*"), sketch).first()
 
     hashes_by_slices = defaultdict(list)
-    for value, count in heaviest:
+    for value, count, total in heavy_hitters(rows, key_hash, most, 16 * most).collect():
         load = count * partitions / total
         if load > max_load:
             hashes_by_slices[2 ** math.ceil(math.log2(2 * load / SLICE_LOAD))].append(value)

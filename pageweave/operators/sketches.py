@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageweave.operators.heavy_hitters import heavy_hitters
 from pageweave.operators.joins import lookup_join
 from pageweave.operators.leagues import keep_league_pages
 from pageweave.operators.links import page_weights
@@ -46,18 +47,13 @@ def estimate_vocabulary(sketches: DataFrame) -> DataFrame:
 def frequent_words(titles: DataFrame, stop_words: DataFrame, share: float = 0.002) -> DataFrame:
     """Every word with at least `share` of all occurrences, and none with less than half of that.
 
-    A frequent-items sketch with m counters is off by at most 3.5 / m of all occurrences, in any
-    row order. With 16 / `share` counters that is under a quarter of `share`, so the cut can lie
-    halfway between the two bounds.
+    With 16 / `share` counters the sketch is off by less than a quarter of `share`, so the cut can
+    lie halfway between the two bounds.
     """
-    reported, counters = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(counters))
-    return (
-        title_words(titles.select("line"), stop_words)
-        .agg(sketch.alias("top"), F.count("*").alias("n_tokens"))
-        .select(F.inline("top").alias("word", "approx_cnt"), "n_tokens")
-        .where(F.col("approx_cnt") >= 0.75 * share * F.col("n_tokens"))
-    )
+    words = title_words(titles.select("line"), stop_words)
+    top = heavy_hitters(words, F.col("word"), math.ceil(2 / share), math.ceil(16 / share))
+    frequent = top.where(F.col("count") >= 0.75 * share * F.col("total"))
+    return frequent.toDF("word", "approx_cnt", "n_tokens")
 
 
 def league_audience(adjacency: DataFrame, rosters: DataFrame) -> DataFrame:
