@@ -66,6 +66,7 @@ COMMANDS = (
     word_tables.publish_vocabulary,
     word_tables.extend_stop_list,
     word_tables.build_word_index,
+    word_tables.look_up_word,
     word_tables.sketch_vocabulary,
     saved_counts.load_saved_counts,
     saved_counts.merge_saved_totals,

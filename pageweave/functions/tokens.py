@@ -22,7 +22,10 @@ def all_tokens(line: Column, delimiters: str = DEFAULT_DELIMITERS) -> Column:
     if not delimiters:
         return F.when(line.isNotNull(), F.array(line))
     trimmed = F.rtrim(line, F.lit(delimiters))
-    return F.when((line == "") | (trimmed != ""), F.split(trimmed, f"[{_escaped(delimiters)}]"))
+    # `split` would compile its pattern again for every line.
+    closed, escaped = F.concat(trimmed, F.lit(delimiters[0])), _escaped(delimiters)
+    tokens = F.regexp_extract_all(closed, F.lit(f"([^{escaped}]*+)[{escaped}]"), 1)
+    return F.when((line == "") | (trimmed != ""), tokens)
 
 
 def nonempty_tokens(line: Column, delimiters: str = DEFAULT_DELIMITERS) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.graph.link_graph import LinkGraph, both_ways, label_ends
+from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import (
     Progress,
     own,
@@ -18,6 +18,7 @@ from pageweave.graph.messages import (
     with_own_routes,
 )
 from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.links import label_ends
 from pageweave.sources.scratch import materialize, store
 
 HOPS_PER_CONTRACTION = 4

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
-from pageweave.graph.link_graph import LinkGraph, label_ends
+from pageweave.graph.link_graph import LinkGraph
 from pageweave.graph.messages import (
     Progress,
     own,
@@ -18,6 +18,7 @@ from pageweave.graph.messages import (
     with_own_routes,
 )
 from pageweave.operators.joins import salted_join
+from pageweave.operators.links import label_ends
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import materialize, store
 
@@ -41,7 +42,7 @@ def page_triangles(graph: LinkGraph) -> DataFrame:
         .select(F.explode(F.array("src", "dst", "top")).alias("page"))
     )
     degree, triangles = F.col("degree"), F.coalesce("cnt", F.lit(0))
-    clustering = F.when(degree > 1, 2.0 * triangles / degree / (degree - 1)).otherwise(0.0)
+    clustering = F.when(degree > 1, 2.0 * triangles / (degree * (degree - 1.0))).otherwise(0.0)
     return graph.degrees.join(count_by_key(corners, "page"), "page", "left").select(
         "page",
         degree.alias("n_neighbours"),

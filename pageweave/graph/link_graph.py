@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.operators.joins import measure, side_join
 from pageweave.operators.links import link_tally, page_profile
 from pageweave.sources.scratch import Stored, materialize, store
 
@@ -76,15 +75,3 @@ def both_ways(links: DataFrame) -> DataFrame:
     forward, src, dst = F.col("forward"), F.col("src"), F.col("dst")
     ends = {"src": F.when(forward, src).otherwise(dst), "dst": F.when(forward, dst).otherwise(src)}
     return links.withColumn("forward", F.explode(F.lit([True, False]))).withColumns(ends)
-
-
-def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add a stored table's columns for both ends of each link, as `src_...` and `dst_...`.
-
-    Links with an end that is not a `page` of `labels` are left out.
-    """
-    size = measure(labels)
-    for end in ("src", "dst"):
-        names = [end if name == "page" else f"{end}_{name}" for name in labels.columns]
-        links = side_join(links, labels.toDF(*names), [end], size=size)
-    return links

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageweave.errors import MalformedInputError
-from pageweave.operators.joins import side_join
+from pageweave.operators.joins import fits_broadcast
 from pageweave.operators.leagues import rank_league
 from pageweave.operators.links import filter_zero_count, page_weights
 from pageweave.operators.ranking import check_top_size, top_n
@@ -55,17 +55,22 @@ def scan_dump(lines: DataFrame, *, strict: bool, league: DataFrame | None = None
     is_malformed = F.col("page").isNull()
     parsed = parse_link_lines(lines).withColumn("line", F.when(is_malformed, F.col("line")))
     mentions = page_weights(parsed, "line")
-    if league is not None:
-        marked = side_join(mentions, league.withColumn("wanted", F.lit(True)), ["page"], "left")
-        mentions = marked.where(F.col("wanted") | is_malformed)
+    # A small league is applied first, which spares the shuffle of all other pages.
+    is_small = league is not None and fits_broadcast(league)
+    if is_small:
+        wanted = F.broadcast(league.withColumn("wanted", F.lit(True)))
+        mentions = mentions.join(wanted, "page", "left").where(F.col("wanted") | is_malformed)
     groups = mentions.groupBy("page", "line").agg(F.sum(F.coalesce("w", F.lit(1))).alias("cnt"))
-
     tally = store(groups, malformed=F.sum(F.when(is_malformed, F.col("cnt"))))
+
     rejected = tally.rows.where(is_malformed).select("line", F.col("cnt").alias("copies"))
-    scan = DumpScan(tally.rows.where(~is_malformed).drop("line"), with_faults(rejected))
+    malformed = with_faults(rejected)
     if strict:
-        reject_malformed(scan.malformed, tally.metrics["malformed"])
-    return scan
+        reject_malformed(malformed, tally.metrics["malformed"])
+    counts = tally.rows.where(~is_malformed).drop("line")
+    if league is not None and not is_small:
+        counts = counts.join(league, "page", "left_semi")
+    return DumpScan(counts, malformed)
 
 
 @contextmanager

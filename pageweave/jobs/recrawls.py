@@ -1,105 +1,15 @@
-"""Jobs that keep stored link lists and in-link counts up to date with recrawled pages.
-
-Batches of recrawls may come in any order and more than once: only a fetch that is later than the
-stored one changes anything.
-"""
+"""Jobs that apply batches of recrawled pages to stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageweave.operators.joins import lookup_join
-from pageweave.operators.leagues import keep_league_pages
-from pageweave.operators.links import page_weights
-from pageweave.operators.recrawls import (
-    FETCH_SCHEMA,
-    link_lists,
-    newer_fetches,
-    rejected_fetches,
-    usable_fetches,
-)
+from pageweave.operators.recrawled_tables import DUMP, InLinkCounts, link_list_table, upsert_newer
+from pageweave.operators.recrawls import link_lists, rejected_fetches, usable_fetches
 from pageweave.sources.dataset import read_adjacency_table, read_table
-from pageweave.sources.files import is_complete, publish_table, quarantine_batch
-from pageweave.sources.keyed_table import Batch, KeyedTable
-from pageweave.sources.scratch import scratch_scope, store
-
-_DUMP = Batch("dump")
-_FETCHES = "fetches"
-
-
-def link_list_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One link list per page, with the fetch that it came from, if any."""
-    return KeyedTable(spark, path, FETCH_SCHEMA, ["page"])
-
-
-def _upsert_newer(table: KeyedTable, fetches: DataFrame) -> None:
-    newer = store(newer_fetches(fetches, table.read()))
-    if newer.count:
-        table.upsert(newer.rows)
-
-
-class InLinkCounts:
-    """Stored in-link counts that follow recrawls without a recount; of a `league` only, if given.
-
-    The counts remember which version of the fetch table they reflect, so a run that stops between
-    the two commits is finished by the next one.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, league: DataFrame | None = None) -> None:
-        self._spark = spark
-        self._league = league
-        self._dump_path = f"{folder}/dump"
-        self._fetches = link_list_table(spark, f"{folder}/fetches")
-        schema = "page bigint, cnt bigint, mentions bigint"
-        self.table = KeyedTable(spark, folder, schema, ["page"])
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """`page` and `cnt` now, or at a version of the table; version 1 is the dump's."""
-        return self.table.read(version).drop("mentions")
-
-    def load_dump(self, adjacency: DataFrame) -> None:
-        """Start from a dump, unless that has been done."""
-        if not is_complete(self._spark, self._dump_path):
-            publish_table(self._mentions(adjacency), self._dump_path)
-        self.table.upsert(self._totals(self._dump().withColumn("sign", F.lit(1))), _DUMP)
-
-    def apply(self, fetches: DataFrame) -> None:
-        """Take in usable fetches: subtract the lines they replace and add their own."""
-        with scratch_scope(self._spark):
-            _upsert_newer(self._fetches, fetches)
-            reflected = max(self.table.progress(_FETCHES), 0)
-            for version in range(reflected + 1, self._fetches.version() + 1):
-                self._follow(version)
-
-    def _mentions(self, adjacency: DataFrame, *carried: str) -> DataFrame:
-        mentions = page_weights(adjacency, F.col("page").alias("src"), *carried)
-        return mentions if self._league is None else keep_league_pages(mentions, self._league)
-
-    def _dump(self) -> DataFrame:
-        return self._spark.read.schema("src bigint, page bigint, w bigint").parquet(self._dump_path)
-
-    @staticmethod
-    def _totals(signed: DataFrame) -> DataFrame:
-        in_links = F.sum(F.col("w") * F.col("sign"))
-        return signed.groupBy("page").agg(in_links.alias("cnt"), F.sum("sign").alias("mentions"))
-
-    def _follow(self, version: int) -> None:
-        """Bring the counts from one version of the fetch table to the next, `version`."""
-        arrived, earlier = self._fetches.written_by(version), self._fetches.read(version - 1)
-        outdated = earlier.join(arrived, "page", "left_semi").withColumn("sign", F.lit(-1))
-        fetched = self._mentions(arrived.withColumn("sign", F.lit(1)).unionByName(outdated), "sign")
-        first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
-        dumped = lookup_join(self._dump(), first_fetched, ["src"], "left_semi")
-        signed = fetched.unionByName(dumped.withColumn("sign", F.lit(-1)))
-        deltas = self._totals(signed).where((F.col("cnt") != 0) | (F.col("mentions") != 0))
-        updated = (
-            deltas.join(self.table.read().toDF("page", "old_cnt", "old_mentions"), "page", "left")
-            .fillna(0)
-            .withColumn("cnt", F.col("cnt") + F.col("old_cnt"))
-            .withColumn("mentions", F.col("mentions") + F.col("old_mentions"))
-        )
-        self.table.upsert(updated, Batch(_FETCHES, version), deleted=F.col("mentions") == 0)
+from pageweave.sources.files import quarantine_batch
+from pageweave.sources.scratch import scratch_scope
 
 
 def _screen_recrawls(spark: SparkSession, path: str, table: str, batch: str) -> DataFrame:
@@ -114,9 +24,9 @@ def merge_recrawls(
     """Upsert a named batch of recrawls into the table of link lists, which starts as the dump."""
     lists = link_list_table(spark, table)
     dump = link_lists(read_adjacency_table(spark, link_lines))
-    lists.upsert(dump.withColumns({"fetched_at": F.lit(None), "fetch_id": F.lit(None)}), _DUMP)
+    lists.upsert(dump.withColumns({"fetched_at": F.lit(None), "fetch_id": F.lit(None)}), DUMP)
     with scratch_scope(spark):
-        _upsert_newer(lists, _screen_recrawls(spark, recrawl_lines, table, batch))
+        upsert_newer(lists, _screen_recrawls(spark, recrawl_lines, table, batch))
 
 
 def refresh_in_degree(

@@ -12,9 +12,9 @@ from pageweave.sources.text import read_adjacency, read_league, read_stop_list
 from pageweave.streaming.edits import LiveLinks, TrendingPages
 from pageweave.streaming.first_links import FirstInLinks
 from pageweave.streaming.inputs import stream_lines, stream_table
-from pageweave.streaming.links import LeagueStandings, OrphanPages
+from pageweave.streaming.links import LeagueStandings, LiveOrphans
 from pageweave.streaming.sessions import EditSessions
-from pageweave.streaming.titles import DailyTopWords, NewWords, TitleCounts
+from pageweave.streaming.titles import DailyTopWords, LiveWordCounts, NewWords
 
 FILES_PER_BATCH = 1000
 
@@ -30,7 +30,7 @@ def follow_title_count(
 ) -> None:
     """Keep the word counts of arriving title text files."""
     lines = stream_lines(spark, titles, files_per_batch)
-    TitleCounts(spark, folder).run(lines, read_stop_list(spark, stop_list), every=every)
+    LiveWordCounts(spark, folder).run(lines, read_stop_list(spark, stop_list), every=every)
 
 
 def follow_new_words(
@@ -70,7 +70,7 @@ def follow_orphan_pages(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep the orphan list of arriving link text files."""
-    OrphanPages(spark, folder).run(stream_lines(spark, links, files_per_batch), every=every)
+    LiveOrphans(spark, folder).run(stream_lines(spark, links, files_per_batch), every=every)
 
 
 def follow_league_standings(

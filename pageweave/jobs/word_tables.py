@@ -12,7 +12,7 @@ from pageweave.operators.vocabulary import stop_word_candidates
 from pageweave.operators.words import count_words
 from pageweave.session import shuffle_partitions
 from pageweave.sources.dataset import read_titles
-from pageweave.sources.files import Location, staged, write_and_read
+from pageweave.sources.files import Location, publish_table, staged, write_and_read
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.line_formats import stop_entries
 from pageweave.sources.scratch import scratch_scope
@@ -82,6 +82,11 @@ def read_word_index(spark: SparkSession, index: str, word: str | None = None) ->
     return entries.drop("bucket")
 
 
+def look_up_word(spark: SparkSession, index: str, word: str, output: str) -> None:
+    """Write the pages whose title holds a lower-case word, and where in the title it stands."""
+    publish_table(read_word_index(spark, index, word), output)
+
+
 def vocabulary_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored vocabulary summary of each site."""
     return KeyedTable(spark, path, sketches.VOCABULARY_SKETCH_SCHEMA, ["site"])

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.graph.link_graph import LinkGraph, both_ways, label_ends
+from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.links import label_ends
 from pageweave.operators.links import explode_links
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.ranking import top_n_per_group

@@ -6,7 +6,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pageweave.learning.holdout import is_held_out
 
 # Few enough for the normal equations, which Spark sums up in a single pass over the pages.
 HASHED_TERMS = 1024
-_NUMBERS = ["log_tokens", "no_tokens", "created_day", "undated"]
+_NUMBERS = ["log_tokens", "no_tokens", "extra_age", "undated"]
 
 
 class HeldOutError(NamedTuple):
@@ -49,19 +49,19 @@ def fit_popularity(pages: DataFrame) -> PipelineModel:
     stands out from noise.
     """
     training = pages.where(~is_held_out("page_id"))
-    n_pages, mean_second = training.agg(F.count("*"), F.avg(F.unix_seconds("created_at"))).first()
-    # One page of average age with neither title nor links keeps the fit defined on any input.
-    created_at = F.timestamp_seconds(F.lit(int(mean_second or 0)))
-    blank = pages.sparkSession.range(1).toDF("cnt").withColumn("created_at", created_at)
-    examples = _with_features(training.unionByName(blank, allowMissingColumns=True))
-    penalty = math.sqrt(math.log(HASHED_TERMS) / (n_pages + 1))
+    examples = _with_features(training).withColumn("label", F.log1p("cnt"))
+    n_pages, mean_day = examples.agg(F.count("*"), F.avg("created_day")).first()
+    if not n_pages:
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+    age = f"SELECT *, coalesce({mean_day or 0}D - created_day, 0D) AS extra_age FROM __THIS__"
+    penalty = math.sqrt(math.log(HASHED_TERMS) / n_pages)
     stages = [
-        Imputer(inputCol="created_day", outputCol="created_day"),
+        SQLTransformer(statement=age),
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True),
         VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features"),
         LinearRegression(regParam=penalty, elasticNetParam=1.0, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.log1p("cnt")))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict_popularity(model: PipelineModel, pages: DataFrame) -> DataFrame:

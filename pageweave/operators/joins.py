@@ -45,6 +45,11 @@ def measure(table: DataFrame) -> int:
     return table.agg(total_bytes(table)).first()[0]
 
 
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether `table`, measured now unless its `size` is known, is within the broadcast limit."""
+    return (measure(table) if size is None else size) <= broadcast_limit(table.sparkSession)
+
+
 def side_join(
     rows: DataFrame,
     side: DataFrame,
@@ -52,19 +57,20 @@ def side_join(
     how: str = "inner",
     *,
     size: int | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `side` table with few rows per key.
 
     Unless a measured bound on its `size` is given, `side` is read once more to measure it, so it
-    should be a file or a stored table.
+    should be a file or a stored table. For `origin`, see `salted_join`.
     """
     _check_kind(how)
-    if (measure(side) if size is None else size) <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(side, size):
         return rows.join(F.broadcast(side), list(keys), how)
     if rows.isStreaming:
         # A stream cannot be profiled ahead; the size of its micro-batches bounds every key.
         return rows.join(side.hint("merge"), list(keys), how)
-    return salted_join(rows, side, keys, how)
+    return salted_join(rows, side, keys, how, origin=origin)
 
 
 def lookup_join(
@@ -75,15 +81,34 @@ def lookup_join(
     return side_join(rows, stored.rows, keys, how, size=stored.metrics["size"])
 
 
+def aggregate_matching(
+    rows: DataFrame, wanted: DataFrame, key: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate `rows` by `key`, for the distinct keys in `wanted` only.
+
+    Few keys are broadcast and filter the rows first. Many keys filter the groups afterwards, so
+    that in both cases only partial aggregates are shuffled.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi").groupBy(key).agg(*aggregates)
+    return rows.groupBy(key).agg(*aggregates).join(wanted.select(key).hint("merge"), key)
+
+
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
-    Finding the hot keys takes one more pass over `rows`, which shuffles only sketches.
+    Finding the hot keys takes one more pass, which shuffles only sketches. It runs over `rows`, or
+    over `origin`, a table that is cheaper to read and has at least as many rows for every key.
     """
     _check_kind(how)
-    slices = hot_key_slices(rows, keys)
+    slices = hot_key_slices(rows if origin is None else origin, keys)
     if slices is not None:
         rows, side = scatter(rows, slices, "_salt"), replicate(side, slices, "_salt")
         keys = [*keys, "_salt"]

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.operators.joins import lookup_join, many_to_many_join, side_join
-from pageweave.operators.links import explode_links, page_weights, sum_weights
+from pageweave.operators.joins import aggregate_matching, lookup_join, many_to_many_join, side_join
+from pageweave.operators.links import explode_links, label_ends, page_weights, sum_weights
 from pageweave.operators.ranking import (
     competition_rank,
     competition_rank_as_written,
@@ -27,8 +27,8 @@ def keep_league_pages(rows: DataFrame, league: DataFrame) -> DataFrame:
 
 
 def member_in_links(adjacency: DataFrame, league: DataFrame) -> DataFrame:
-    """Each member's in-links, `cnt`, in the whole graph. Other pages go before the count."""
-    return sum_weights(keep_league_pages(page_weights(adjacency), league))
+    """Each member's in-links, `cnt`, in the whole graph."""
+    return aggregate_matching(page_weights(adjacency), league, "page", F.sum("w").alias("cnt"))
 
 
 def rank_league(members: DataFrame, *, as_written: bool = False) -> DataFrame:
@@ -76,9 +76,7 @@ def _links_from_inside(edges: DataFrame, rosters: DataFrame) -> DataFrame:
     A link is tried only against the leagues of whichever end is in fewer of them, so the many
     links to a popular page are not multiplied by the many leagues that list it.
     """
-    sizes = materialize(count_by_key(rosters, "page"))
-    sized = side_join(edges, sizes.toDF("src", "src_leagues"), ["src"])
-    sized = side_join(sized, sizes.toDF("dst", "dst_leagues"), ["dst"])
+    sized = label_ends(edges, materialize(count_by_key(rosters, "page", name="leagues")))
     by_source = F.col("src_leagues") <= F.col("dst_leagues")
     rarer_end = F.when(by_source, F.col("src")).otherwise(F.col("dst")).alias("page")
     anchored = materialize(sized.select("src", "dst", "cnt", rarer_end))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
 from pageweave.functions.link_fields import format_link_line
+from pageweave.operators.joins import measure, side_join
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key, inequality_summary
 
@@ -50,6 +51,18 @@ def edge_table(adjacency: DataFrame) -> DataFrame:
     return count_by_key(explode_links(adjacency), "src", "dst")
 
 
+def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add a stored table's columns for both ends of each link, as `src_...` and `dst_...`.
+
+    Links with an end that is not a `page` of `labels` are left out.
+    """
+    labelled, size = links, measure(labels)
+    for end in ("src", "dst"):
+        names = [end if name == "page" else f"{end}_{name}" for name in labels.columns]
+        labelled = side_join(labelled, labels.toDF(*names), [end], size=size, origin=links)
+    return labelled
+
+
 def link_tally(adjacency: DataFrame) -> DataFrame:
     """The edge table, plus a row per source whose `dst` is null and whose `cnt` counts its lines.
 

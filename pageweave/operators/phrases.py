@@ -71,12 +71,12 @@ def frequent_word_sets(
     min_pages: int = 3,
     one_page_in: int = 5000,
 ) -> DataFrame:
-    """The sets of two to `max_size` words that share at least `min_pages` titles and at least one
-    title in `one_page_in`.
+    """The sets of two to `max_size` words that many titles contain.
 
-    Sets grow one word at a time, and only from frequent sets (Agrawal and Srikant, 1994). At most
-    `one_page_in` times the mean title length of words can be frequent, whatever the table's size,
-    and that bounds the work for any one title.
+    "Many" is at least `min_pages`, and at least one title in `one_page_in`. Sets grow one word at a
+    time, and only from frequent sets (Agrawal and Srikant, 1994). At most `one_page_in` times the
+    mean title length of words can be frequent, whatever the table's size, and that bounds the work
+    for any one title.
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")

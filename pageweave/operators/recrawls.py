@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.link_fields import first_fault
-from pageweave.operators.joins import lookup_join, side_join
-from pageweave.operators.leagues import keep_league_pages
+from pageweave.operators.joins import aggregate_matching, lookup_join, side_join
 from pageweave.operators.links import explode_links, page_weights
 from pageweave.operators.ranking import competition_rank
 from pageweave.sources.line_formats import parse_link_lines, valid_link_lines
@@ -100,13 +99,9 @@ def league_rank_movement(adjacency: DataFrame, fetches: DataFrame, rosters: Data
     rosters = materialize(rosters)
     mentions = page_weights(lines_before_and_after(adjacency, fetches), "before", "after")
     graphs = ["before", "after"]
-    counts = (
-        keep_league_pages(mentions, rosters.select("page").distinct())
-        .groupBy("page")
-        .agg(*[F.sum(F.when(F.col(graph), F.col("w"))).alias(graph) for graph in graphs])
-        .unpivot("page", graphs, "graph", "cnt")
-        .dropna()
-    )
+    in_links = [F.sum(F.when(F.col(graph), F.col("w"))).alias(graph) for graph in graphs]
+    both = aggregate_matching(mentions, rosters.select("page").distinct(), "page", *in_links)
+    counts = both.unpivot("page", graphs, "graph", "cnt").dropna()
     ranked = competition_rank(lookup_join(rosters, counts, ["page"]), ["league_id", "graph"])
     old, new = (F.max(F.when(F.col("graph") == graph, F.col("league_rank"))) for graph in graphs)
     return ranked.groupBy("league_id", "page").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pageweave.jobs import recrawls as recrawl_jobs
 from pageweave.jobs.link_tables import export_link_history
 from pageweave.operators import edits, recrawls
+from pageweave.operators.recrawled_tables import InLinkCounts, link_list_table
 from pageweave.plans.shared_sql import EDITS, LEAGUE, LINKS, RECRAWLS, ROSTERS
 from pageweave.sources.dataset import Dataset
 from pageweave.sources.scratch import scratch_path
@@ -17,7 +18,7 @@ def merge_recrawls(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), scratch_path(spark, "link_lists")
     dump, fetched = data.path("link_lines"), data.path("recrawl_lines")
     recrawl_jobs.merge_recrawls(spark, dump, fetched, table, batch="recrawls")
-    return recrawl_jobs.link_list_table(spark, table).read().drop("fetched_at")
+    return link_list_table(spark, table).read().drop("fetched_at")
 
 
 MERGE_RECRAWLS_SQL = f"""
@@ -48,7 +49,7 @@ def refresh_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), scratch_path(spark, "in_link_counts")
     dump, fetched = data.path("link_lines"), data.path("recrawl_lines")
     recrawl_jobs.refresh_in_degree(spark, dump, fetched, table, batch="recrawls")
-    counts = recrawl_jobs.InLinkCounts(spark, table)
+    counts = InLinkCounts(spark, table)
     return recrawls.in_degree_changes(counts.read(version=1), counts.read())
 
 

@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.plans import file_jobs
 from pageweave.plans.shared_sql import EDITS, LEAGUE, LINKS, RECRAWLS, WORDS, utc
+from pageweave.session import session_settings, shuffle_partitions
 from pageweave.sources.dataset import Dataset
 from pageweave.sources.scratch import scratch_path
 from pageweave.streaming.edits import LiveLinks, TrendingPages
 from pageweave.streaming.first_links import FirstInLinks
 from pageweave.streaming.inputs import replay_lines, replay_table
-from pageweave.streaming.links import LeagueStandings, OrphanPages
+from pageweave.streaming.links import LeagueStandings, LiveOrphans
 from pageweave.streaming.live_table import LiveTable
 from pageweave.streaming.sessions import EditSessions
-from pageweave.streaming.titles import DailyTopWords, NewWords, TitleCounts
+from pageweave.streaming.titles import DailyTopWords, LiveWordCounts, NewWords
 
 
 def _final(kind: type[LiveTable], spark: SparkSession, *inputs: DataFrame) -> DataFrame:
     table = kind(spark, scratch_path(spark, kind.__name__))
-    table.run(*inputs)
+    # The state of a replay is thrown away, so it needs no spare partitions to grow into.
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        table.run(*inputs)
     return table.read()
 
 
 def stream_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the word counts current while title files keep arriving."""
     data = Dataset(spark, data_dir)
-    return _final(TitleCounts, spark, replay_lines(data.titles), data.stop_words)
+    return _final(LiveWordCounts, spark, replay_lines(data.titles), data.stop_words)
 
 
 STREAM_TITLE_COUNT_SQL = file_jobs.TITLE_COUNT_SQL
@@ -64,7 +68,7 @@ QUALIFY pos <= 10"""
 
 def stream_orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orphan list current while link files arrive."""
-    return _final(OrphanPages, spark, replay_lines(Dataset(spark, data_dir).table("link_lines")))
+    return _final(LiveOrphans, spark, replay_lines(Dataset(spark, data_dir).table("link_lines")))
 
 
 STREAM_ORPHAN_PAGES_SQL = file_jobs.ORPHAN_PAGES_SQL

@@ -185,8 +185,8 @@ pairs AS (
                  lead(word) OVER (PARTITION BY page_id ORDER BY place) AS second_word
           FROM page_words)
     WHERE second_word IS NOT NULL GROUP BY ALL)
-SELECT *, cnt * sum(cnt) OVER () / sum(cnt) OVER (PARTITION BY first_word)
-          / sum(cnt) OVER (PARTITION BY second_word) AS lift
+SELECT *, cnt * sum(cnt) OVER () / (
+    sum(cnt) OVER (PARTITION BY first_word) * sum(cnt) OVER (PARTITION BY second_word)) AS lift
 FROM pairs QUALIFY cnt >= 5"""
 
 

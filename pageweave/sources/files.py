@@ -29,6 +29,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder that readers see, ascending; none if there is no folder."""
         if not self.exists():
@@ -38,7 +42,7 @@ class Location:
 
     def read_text(self) -> str:
         """The whole of a small UTF-8 file, such as a manifest or a delimiter file."""
-        if self._system.getFileStatus(self._path).getLen() > MAX_SMALL_FILE_BYTES:
+        if self.size() > MAX_SMALL_FILE_BYTES:
             raise ValueError(f"{self._path} is too large for a settings file")
         stream = self._system.open(self._path)
         try:

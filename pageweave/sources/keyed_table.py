@@ -42,8 +42,8 @@ class _Manifest:
 class KeyedTable:
     """The table at `path`, with one row for each value of `keys`.
 
-    After `max_changes` upserts the change folders are folded into a new base. Nothing is ever
-    deleted; `unused_folders` says what a retention job may remove.
+    More than `max_changes` change folders are merged. Nothing is ever deleted; `unused_folders`
+    says what a retention job may remove.
     """
 
     def __init__(
@@ -115,7 +115,7 @@ class KeyedTable:
         recent = [self._manifest(number) for number in (max(version - 1, 0), version)]
         used = {name for manifest in recent for name in (*manifest.folders, manifest.written)}
         names = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        return [self._folder(name) for name in names if name not in used]
 
     def _commit(
         self, rows: DataFrame, batch: Batch | None, deleted: Column | bool, keep_others: bool
@@ -130,11 +130,22 @@ class KeyedTable:
         written = self._write(rows, version, deleted)
         folders = [*current.folders, written] if keep_others else [written]
         if len(folders) > 1 + self._max_changes:
-            folders = [self._write(self._merged(folders), version, False)]
+            folders = self._compacted(folders, version)
         progress = {**current.progress, **({batch.source: batch.number} if batch else {})}
         manifest = json.dumps(asdict(_Manifest(folders, written, progress)))
         publish_text(self.spark, manifest, self._manifest_path(version))
 
+    def _compacted(self, folders: list[str], version: int) -> list[str]:
+        """Merge the changes with each other, or with the base once they are half its size."""
+        base, *changes = (Location(self.spark, self._folder(name)).size() for name in folders)
+        if 2 * sum(changes) >= base:
+            return [self._write(self._merged(folders), version, False)]
+        latest = self._latest(self._scan(folders[1:]))
+        return [folders[0], self._write(latest, version, F.col(_DELETED))]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
@@ -150,7 +161,7 @@ class KeyedTable:
             *[F.col(column.name).cast(column.dataType) for column in self._schema],
             F.lit(version).cast("bigint").alias(_VERSION),
             F.lit(deleted).alias(_DELETED),
-        ).write.parquet(f"{self.path}/data/{name}")
+        ).write.parquet(self._folder(name))
         return name
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -158,17 +169,19 @@ class KeyedTable:
             fields = StructType.fromDDL(self._file_schema)
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in fields]
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.path}/data/{name}" for name in folders]
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+        return self.spark.read.schema(self._file_schema).parquet(*map(self._folder, folders))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in changes.columns if name not in self.keys])
+        latest = changes.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_latest"))
+        return latest.select(*self.keys, "_latest.*")
 
     def _merged(self, folders: Sequence[str]) -> DataFrame:
         """The base rows that no change touches, and the last change of every other key."""
         rows = self._scan(folders[:1])
         if len(folders) > 1:
             changes = self._scan(folders[1:])
-            values = F.struct(*[name for name in changes.columns if name not in self.keys])
-            latest = changes.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_latest"))
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             untouched = rows.join(changes, same_key, "left_anti")
-            rows = untouched.unionByName(latest.select(*self.keys, "_latest.*"))
+            rows = untouched.unionByName(self._latest(changes))
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)

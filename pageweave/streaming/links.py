@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pageweave.jobs.recrawls import InLinkCounts
 from pageweave.operators.leagues import rank_league
 from pageweave.operators.links import in_degree
+from pageweave.operators.recrawled_tables import DUMP, InLinkCounts
 from pageweave.operators.recrawls import rejected_fetches, usable_fetches
 from pageweave.sources.keyed_table import Batch
 from pageweave.sources.line_formats import malformed_link_lines, valid_link_lines
 from pageweave.streaming.live_table import LiveTable
 
 
-class OrphanPages(LiveTable):
+class LiveOrphans(LiveTable):
     """The pages that nothing links to. A page is withdrawn as soon as a link to it arrives."""
 
     schema = "page bigint"
@@ -56,7 +56,7 @@ class LeagueStandings(LiveTable):
             publish(batch)
 
         if not self.table.version():
-            publish(Batch("dump"))
+            publish(DUMP)
         return [
             self._each_batch(usable_fetches(recrawl_lines), apply),
             self._set_aside(rejected_fetches(recrawl_lines)),

@@ -15,7 +15,7 @@ from pageweave.streaming.inputs import drop_copies
 from pageweave.streaming.live_table import LiveTable
 
 
-class TitleCounts(LiveTable):
+class LiveWordCounts(LiveTable):
     """The occurrences of every word, the empty word included. Repeated lines count again."""
 
     schema = "word string, cnt bigint"

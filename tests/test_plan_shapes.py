@@ -31,6 +31,11 @@ def test_only_league_pages_reach_the_count(data):
     assert plan.index("partial_sum") < plan.index("BroadcastHashJoin")
 
 
+def test_a_large_league_is_joined_after_the_count(data, no_broadcast):
+    plan = physical_plan(leagues.member_in_links(data.adjacency, data.league))
+    assert plan.index("SortMergeJoin") < plan.index("partial_sum")
+
+
 def test_top_lists_per_group_are_cut_before_the_shuffle(data):
     plan = physical_plan(vocabulary.top_words_by_site(data.titles, data.stop_words))
     assert "row_number(), 10, Partial" in plan

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pageweave.sources import files, scratch
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from tests.support.compare import assert_rows
-from tests.support.datasets import frame
+from tests.support.datasets import frame, text_files, write_lines
 
 SCHEMA = "word string, cnt bigint"
 
@@ -44,6 +44,17 @@ def test_upserts_insert_update_and_delete_across_a_compaction(table):
     assert not [file for file in table.read().inputFiles() if any(old in file for old in unused)]
 
 
+def test_small_changes_do_not_rewrite_a_large_base(table):
+    expected = {str(number): number + 1 for number in range(20_000)}
+    upsert(table, list(expected.items()))
+    base = set(table.read().inputFiles())
+    for changes in [{"1": None, "2": 7}, {"2": 8, "3": None}, {"3": 9}, {"new": 1}]:
+        upsert(table, list(changes.items()))
+        expected |= changes
+    assert table.unused_folders() and base < set(table.read().inputFiles())
+    assert_rows(table.read(), [row for row in expected.items() if row[1]])
+
+
 def test_a_batch_is_applied_once(table):
     upsert(table, [("a", 1)], Batch("feed", 1))
     upsert(table, [("a", 8)], Batch("feed", 1))
@@ -71,9 +82,17 @@ def test_a_failed_commit_leaves_the_old_table(spark, table):
 def test_a_staged_output_does_not_replace_one_that_appeared_meanwhile(spark, tmp_path):
     target = tmp_path / "output"
     with pytest.raises(FileExistsError), files.staged(spark, str(target)) as path:
-        Path(path).write_text("second")
-        target.write_text("first")
-    assert os.listdir(tmp_path) == ["output"] and target.read_text() == "first"
+        write_lines(Path(path) / "part-0", ["second"])
+        write_lines(target / "part-0", ["first"])
+    assert os.listdir(tmp_path) == ["output"] and os.listdir(target) == ["part-0"]
+    assert text_files(target) == ["first\n"]
+
+
+def test_a_published_file_is_never_replaced(spark, tmp_path):
+    files.publish_text(spark, "first", f"{tmp_path}/note")
+    with pytest.raises(FileExistsError):
+        files.publish_text(spark, "second", f"{tmp_path}/note")
+    assert (tmp_path / "note").read_text() == "first"
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -9,9 +9,9 @@ from pageweave.jobs import streams
 from pageweave.sources.keyed_table import KeyedTable
 from pageweave.streaming.edits import LiveLinks, TrendingPages
 from pageweave.streaming.first_links import FirstInLinks
-from pageweave.streaming.links import LeagueStandings, OrphanPages
+from pageweave.streaming.links import LeagueStandings, LiveOrphans
 from pageweave.streaming.sessions import EditSessions
-from pageweave.streaming.titles import DailyTopWords, NewWords, TitleCounts
+from pageweave.streaming.titles import DailyTopWords, LiveWordCounts, NewWords
 from tests.support.compare import assert_rows
 from tests.support.datasets import at, write_lines, write_table
 
@@ -62,7 +62,7 @@ def test_a_stop_neither_loses_nor_recounts_a_batch(spark, inbox, monkeypatch, co
         patch.setattr(KeyedTable, "upsert", stopping)
         follow(inbox.lines("The_Red_Fox", ""))
     follow(inbox.lines("red"))
-    assert_rows(TitleCounts(spark, inbox.state).read(), [("red", 2), ("fox", 1), ("", 1)])
+    assert_rows(LiveWordCounts(spark, inbox.state).read(), [("red", 2), ("fox", 1), ("", 1)])
 
 
 def test_a_late_title_corrects_the_register(spark, inbox):
@@ -85,7 +85,7 @@ def test_daily_lists_count_copies_once_and_set_late_rows_aside(spark, inbox, mon
 
 
 def test_an_orphan_is_withdrawn_when_a_link_arrives(spark, inbox):
-    table = OrphanPages(spark, inbox.state)
+    table = LiveOrphans(spark, inbox.state)
     # The last line is corrupted on purpose.
     streams.follow_orphan_pages(spark, inbox.lines("1: 3", "2:", "9: 2 x"), inbox.state)
     assert_rows(table.read(), [(1,), (2,)])

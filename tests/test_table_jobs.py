@@ -7,6 +7,7 @@ import pytest
 from pageweave.errors import MalformedInputError
 from pageweave.jobs import link_tables, recrawls, saved_counts, word_tables
 from pageweave.operators.links import explode_links
+from pageweave.operators.recrawled_tables import InLinkCounts, link_list_table
 from pageweave.operators.vocabulary import stop_word_candidates
 from pageweave.sources.files import read_quarantine
 from pageweave.sources.text import read_adjacency, read_stop_list
@@ -126,7 +127,7 @@ def test_an_older_fetch_never_overwrites_a_newer_one(spark, crawl, tmp_path):
     folder = f"{tmp_path}/lists"
     for number, batch in enumerate([newer, older, newer]):
         recrawls.merge_recrawls(spark, dump, batch, folder, batch=f"delivery {number}")
-    table = recrawls.link_list_table(spark, folder)
+    table = link_list_table(spark, folder)
     assert table.version() == 3
     expected = [(1, [4, 4], 1), (2, [1], 8), (4, [2], None), (5, [6], 7)]
     assert_rows(table.read().drop("fetched_at"), expected)
@@ -140,10 +141,10 @@ def test_refreshed_counts_equal_a_recount_even_after_a_stop(spark, crawl, tmp_pa
     dump, newer, older = crawl
     folder = f"{tmp_path}/counts"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(recrawls.InLinkCounts, "_follow", stop)
+        patch.setattr(InLinkCounts, "_follow", stop)
         recrawls.refresh_in_degree(spark, dump, newer, folder, batch="newer")
     for _ in range(2):
         recrawls.refresh_in_degree(spark, dump, older, folder, batch="older")
-    counts = recrawls.InLinkCounts(spark, folder)
+    counts = InLinkCounts(spark, folder)
     assert counts.table.version() == 3
     assert_rows(counts.read(), [(1, 1), (2, 1), (4, 2), (5, 0), (6, 1)])
