@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageweave.operators.saved_counts import saved_word_totals
+from pageweave.operators.saved_counts import add_to_stored, saved_word_totals
 from pageweave.operators.words import count_words
 from pageweave.sources.dataset import read_table, read_titles
 from pageweave.sources.files import publish_table, quarantine_batch
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.line_formats import malformed_count_lines, valid_count_lines
+from pageweave.sources.scratch import scratch_scope
 from pageweave.sources.text import read_run_lines
 
 
@@ -26,9 +27,9 @@ def word_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _add_counts(totals: KeyedTable, counts: DataFrame, batch: str) -> None:
-    earlier = totals.read().withColumnRenamed("cnt", "earlier")
-    total = F.col("cnt") + F.coalesce("earlier", F.lit(0))
-    totals.upsert(counts.join(earlier, "word", "left").withColumn("cnt", total), Batch(batch))
+    if not totals.has_applied(Batch(batch)):
+        with scratch_scope(totals.spark):
+            totals.upsert(add_to_stored(totals, counts), Batch(batch))
 
 
 def merge_saved_totals(spark: SparkSession, count_lines: str, table: str, *, batch: str) -> None:

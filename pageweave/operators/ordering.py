@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageweave.session import shuffle_partitions
 from pageweave.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -28,8 +27,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
     The ranges come from a sample, so they are stored: every reader must see the same cut.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(

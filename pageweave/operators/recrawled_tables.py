@@ -13,6 +13,7 @@ from pageweave.operators.joins import lookup_join
 from pageweave.operators.leagues import keep_league_pages
 from pageweave.operators.links import page_weights
 from pageweave.operators.recrawls import FETCH_SCHEMA, newer_fetches
+from pageweave.operators.saved_counts import add_to_stored
 from pageweave.sources.files import is_complete, publish_table
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.scratch import scratch_scope, store
@@ -28,7 +29,7 @@ def link_list_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_newer(table: KeyedTable, fetches: DataFrame) -> None:
     """Store the fetches that are later than their page's; if there are none, commit nothing."""
-    newer = store(newer_fetches(fetches, table.read()))
+    newer = store(newer_fetches(fetches, table.lookup(fetches.select("page"))))
     if newer.count:
         table.upsert(newer.rows)
 
@@ -80,17 +81,14 @@ class InLinkCounts:
 
     def _follow(self, version: int) -> None:
         """Bring the counts from one version of the fetch table to the next, `version`."""
-        arrived, earlier = self._fetches.written_by(version), self._fetches.read(version - 1)
-        outdated = earlier.join(arrived, "page", "left_semi").withColumn("sign", F.lit(-1))
+        arrived = self._fetches.written_by(version)
+        earlier = self._fetches.lookup(arrived.select("page"), version - 1)
+        outdated = earlier.withColumn("sign", F.lit(-1))
         fetched = self._mentions(arrived.withColumn("sign", F.lit(1)).unionByName(outdated), "sign")
         first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
         dumped = lookup_join(self._dump(), first_fetched, ["src"], "left_semi")
         signed = fetched.unionByName(dumped.withColumn("sign", F.lit(-1)))
-        deltas = self._totals(signed).where((F.col("cnt") != 0) | (F.col("mentions") != 0))
-        updated = (
-            deltas.join(self.table.read().toDF("page", "old_cnt", "old_mentions"), "page", "left")
-            .fillna(0)
-            .withColumn("cnt", F.col("cnt") + F.col("old_cnt"))
-            .withColumn("mentions", F.col("mentions") + F.col("old_mentions"))
-        )
+
+        changes = (F.col("cnt") != 0) | (F.col("mentions") != 0)
+        updated = add_to_stored(self.table, self._totals(signed).where(changes))
         self.table.upsert(updated, Batch(_FETCHES, version), deleted=F.col("mentions") == 0)

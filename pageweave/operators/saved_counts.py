@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.integers import exact_sum
 from pageweave.operators.ranking import top_n_per_group
+from pageweave.sources.keyed_table import KeyedTable
+from pageweave.sources.scratch import materialize
 
 
 def top_n_per_run(saved: DataFrame, n: int = 10) -> DataFrame:
@@ -27,3 +29,11 @@ def saved_word_totals(saved: DataFrame) -> DataFrame:
     """The sum, `cnt`, of each non-empty `word` over all runs."""
     words = saved.where((F.col("key_kind") == "word") & (F.col("item") != ""))
     return words.groupBy(F.col("item").alias("word")).agg(exact_sum(F.col("cnt")).alias("cnt"))
+
+
+def add_to_stored(table: KeyedTable, amounts: DataFrame) -> DataFrame:
+    """The rows to upsert so that `amounts`, one row per key, are added to a table of sums."""
+    amounts = materialize(amounts)
+    both = amounts.unionByName(table.lookup(amounts.select(table.keys)))
+    sums = [F.sum(name).alias(name) for name in both.columns if name not in table.keys]
+    return both.groupBy(table.keys).agg(*sums)

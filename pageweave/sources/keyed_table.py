@@ -92,6 +92,13 @@ class KeyedTable:
         """The rows as they are now, or as they were after commit number `version`."""
         return self._merged(self._manifest(self.version() if version is None else version).folders)
 
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that match `keys`, a table of some or all of the key columns.
+
+        Where Spark can tell that `keys` is small, the table is only scanned and not shuffled.
+        """
+        return self.read(version).join(keys.distinct(), keys.columns, "left_semi")
+
     def written_by(self, version: int) -> DataFrame:
         """The rows that commit number `version` inserted or updated."""
         return self._merged([self._manifest(version).written])

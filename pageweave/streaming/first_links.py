@@ -37,8 +37,7 @@ class FirstInLinks(LiveTable):
     def _match_pages(self, events: DataFrame, batch: Batch) -> None:
         log = EditLog(self.spark, f"{self.folder}/adds")
         adds = log.append(events.where(F.col("edit_id").isNotNull()), batch)
-        targets = adds.select(F.col("dst").alias("page_id")).distinct()
-        linked = self.table.read().join(targets, "page_id", "left_semi")
+        linked = self.table.lookup(adds.select(F.col("dst").alias("page_id")))
         columns = ["page_id", "created_at"]
 
         created = F.unix_micros("created_at")

@@ -57,7 +57,7 @@ class EditSessions(LiveTable):
             .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
             .select("src", "first", "last", F.lit(True).alias("is_new"))
         )
-        stored = self.table.read().join(slots, "src", "left_semi")
+        stored = self.table.lookup(arrived.select("src"))
         ends = F.unix_micros("started_at"), F.unix_micros("ended_at")
         spans = slots.union(stored.select("src", *ends, F.lit(False)))
         in_time = Window.partitionBy("src").orderBy("first")

@@ -75,6 +75,6 @@ class DailyTopWords(LiveTable):
     def _update_lists(self, changed: DataFrame, batch: Batch) -> None:
         # Counts only grow, so a new list is drawn from the old list and the changed counts.
         risers = materialize(self._top(changed))
-        listed = self.table.read().join(risers, "created_day", "left_semi")
+        listed = self.table.lookup(risers.select("created_day"))
         counts = risers.unionByName(listed).groupBy("created_day", "word")
         self.table.upsert(self._top(counts.agg(F.max("cnt").alias("cnt"))), batch)

@@ -43,6 +43,13 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles from being merged into one partition, so that groups span slices."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -12,10 +12,13 @@ from pageweave.plans.catalog import catalog
 from tests.support.compare import assert_matches_sql
 
 QUERIES = catalog()
-# The dirty and skewed tables also take the joins' paths for large tables.
+# The dirty and skewed tables are treated as if they were large: salted joins and many slices.
 SETTINGS = {
     "small_dir": {},
-    "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "awkward_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    },
     "empty_dir": {},
 }
 CASES = [

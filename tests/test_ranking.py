@@ -8,6 +8,8 @@ from pageweave.operators import ordering, ranking, statistics
 from tests.support.compare import assert_rows, rows
 from tests.support.datasets import frame
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 def counts_frame(spark, values):
     return frame(spark, "page bigint, cnt bigint", list(enumerate(values)))

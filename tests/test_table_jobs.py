@@ -36,6 +36,7 @@ def test_the_page_table_holds_sources_and_targets(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/graph/pages"), pages)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_backlink_files_read_back_as_the_reversed_graph(spark, awkward_dir, tmp_path):
     dump, output = f"{awkward_dir}/link_lines.parquet", f"{tmp_path}/backlinks"
     link_tables.export_backlinks(spark, dump, output, sources_per_line=7)
