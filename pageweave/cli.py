@@ -93,20 +93,55 @@ COMMANDS = (
     models.discover_themes,
 )
 
+PARAMETER_HELP = {
+    "as_written": "give the ranks that older league files hold",
+    "batch": "a name for this batch of input; a repeated batch changes nothing",
+    "buckets": "number of folders that the index is divided into",
+    "count_lines": "Parquet table of saved count lines",
+    "data_dir": "dataset folder with one <kind>.parquet table for each kind of input",
+    "delimiters": "text file whose characters replace the default delimiters",
+    "dimensions": "length of each vector",
+    "every": "keep running and look for new files this often, such as '1 minute'",
+    "files_per_batch": "most files in one micro-batch",
+    "folder": "folder of the live table, its side output and its checkpoints",
+    "index": "folder written by build-word-index",
+    "league": "text file with one page id per line",
+    "link_edits": "Parquet link edits",
+    "link_lines": "Parquet table of raw link lines",
+    "links": "text file or folder of link lines",
+    "min_percent": "share of all pages, in percent, from which a word is proposed",
+    "model": "the model folder of a learning job's output",
+    "n": "length of the top list",
+    "n_themes": "number of themes",
+    "name": "one of the names that list-queries prints",
+    "output": "folder for the result",
+    "page_topics": "Parquet table of the editors' topics",
+    "recrawl_lines": "Parquet recrawled lines",
+    "rosters": "Parquet table of all leagues' lines",
+    "runs": "folder of count files in run_id=.../key_kind=... subfolders",
+    "sources_per_line": "most sources in one line",
+    "stop_list": "text file with one stop word per line",
+    "stop_words": "Parquet table of stop words",
+    "strict": "fail on a malformed line instead of quarantining it",
+    "table": "folder of the stored table",
+    "titles": "file or folder of titles",
+    "word": "the word to look up",
+}
+
 
 def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., object]) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        option, default = f"--{name.replace('_', '-')}", parameter.default
+        option = f"--{name.replace('_', '-')}"
+        default, text = parameter.default, PARAMETER_HELP[name]
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(name)
-        elif default is parameter.empty:
-            parser.add_argument(option, required=True)
-        elif default is None:
-            parser.add_argument(option)
+            parser.add_argument(name, help=text)
+        elif default is None or default is parameter.empty:
+            parser.add_argument(option, required=default is parameter.empty, help=text)
         elif default is False:
-            parser.add_argument(option, action="store_true")
+            parser.add_argument(option, action="store_true", help=text)
         else:
-            parser.add_argument(option, type=type(default), default=default, help=f"({default})")
+            text = f"{text} (default: {default})"
+            parser.add_argument(option, type=type(default), default=default, help=text)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,7 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# One line expands into many rows, so even a file of a few MB is worth several tasks. By default
+# Spark makes no split smaller than 4 MB.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(512 * 1024)}
+
 DEFAULT_SETTINGS = {
+    **FINE_SPLITS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, these timestamps carry statistics that let scans skip row groups.
@@ -30,6 +35,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which the session has no choice of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core where none is configured."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageweave.session import FINE_SPLITS, where_unset
 from pageweave.sources.line_formats import league_pages, valid_link_lines
 from pageweave.sources.scratch import scratch_path
 
@@ -46,11 +47,18 @@ def read_adjacency_table(spark: SparkSession, link_lines: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in `folder`, each under the name `<kind>.parquet`."""
+    """The tables in `folder`, each under the name `<kind>.parquet`.
+
+    Opening a dataset gives the session `FINE_SPLITS`, unless it has a setting of its own.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        for key, value in where_unset(self.spark, FINE_SPLITS).items():
+            self.spark.conf.set(key, value)
+
     def path(self, kind: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{kind}.parquet"

@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pageweave.session import session_settings, shuffle_partitions
+from pageweave.session import session_settings, shuffle_partitions, where_unset
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.scratch import scratch_scope
 
@@ -57,7 +57,7 @@ class LiveTable(ABC):
         With `every`, such as "1 minute", keep looking for new files until a query fails.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        settings = where_unset(self.spark, STATE_SETTINGS)
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
         sinks = self.sinks(*inputs)
         with ExitStack() as running:

@@ -27,11 +27,12 @@ def spark():
     settings = {
         **LOCAL_SETTINGS,
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         # Far from UTC, to expose any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,6 +8,7 @@ import pytest
 
 from pageweave.graph import betweenness, communities, components, density, scores, traversal
 from pageweave.graph.link_graph import LinkGraph
+from pageweave.graph.messages import Progress
 from pageweave.session import session_settings
 from tests.support.brute_force import Graph, distances
 from tests.support.compare import assert_rows, by_key
@@ -199,3 +200,18 @@ def test_session_settings_and_cache_are_left_as_they_were(spark, case):
     traversal.orphan_cascade(case.graph)
     assert spark.conf.getAll == before
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_an_iteration_survives_losing_all_cached_and_shuffled_data(spark, case, monkeypatch):
+    environment, save = spark.sparkContext._jsc.sc().env(), Progress.save
+
+    def save_and_lose(progress, state, **metrics):
+        saved = save(progress, state, **metrics)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return saved
+
+    monkeypatch.setattr(Progress, "save", save_and_lose)
+    found = by_key(scores.league_page_rank(case.graph, league_frame(spark, LEAGUE)))
+    assert found == pytest.approx(case.truth.league_page_rank(LEAGUE), rel=1e-9)

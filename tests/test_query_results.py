@@ -44,7 +44,7 @@ def check(spark, query, folder, settings):
 def outcomes(request, spark):
     items = request.session.items
     selected = [item.callspec.params for item in items if item.parent is request.node]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["dataset"]): pool.submit(
             check,

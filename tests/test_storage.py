@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -102,3 +103,9 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         assert stored.location.path.startswith(shared) and stored.location.exists()
     assert not stored.location.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")

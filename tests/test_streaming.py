@@ -1,5 +1,7 @@
 """Live tables across restarts: every `run` is a new start on the files that have arrived."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -27,8 +29,11 @@ class Inbox:
         self.stop_list = write_lines(folder / "stop.txt", ["the"])
 
     def lines(self, *lines):
-        write_lines(self._folder / "lines" / f"{next(self._numbers)}.txt", lines)
-        return str(self._folder / "lines")
+        """Text lines, in a file that only becomes visible once it is whole."""
+        hidden = self._folder / "lines" / "_arriving"
+        write_lines(hidden, lines)
+        hidden.rename(hidden.with_name(f"{next(self._numbers)}.txt"))
+        return str(hidden.parent)
 
     def rows(self, kind, rows):
         write_table(self._folder / kind / f"{next(self._numbers)}.parquet", kind, rows)
@@ -94,6 +99,28 @@ def test_an_orphan_is_withdrawn_when_a_link_arrives(spark, inbox):
     assert_rows(table.read_set_aside(), [("9: 2 x", "not_integer", 3)])
 
 
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, inbox):
+    table = LiveOrphans(spark, inbox.state)
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while table.table.version() < number and time.monotonic() < deadline and not job.done():
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        links = inbox.lines("1:", "2:")
+        job = pool.submit(streams.follow_orphan_pages, spark, links, inbox.state, every="1 second")
+        try:
+            wait_for_version(1)
+            inbox.lines("2: 1")
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result()
+    assert_rows(table.read(), [(2,)])
+
+
 def test_standings_follow_newer_fetches_only(spark, inbox, tmp_path):
     links, league = inbox.lines("1: 2 2 3", "2:"), write_lines(tmp_path / "league.txt", "1234")
     table = LeagueStandings(spark, inbox.state)

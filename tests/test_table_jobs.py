@@ -84,6 +84,8 @@ def test_a_word_is_looked_up_in_its_own_bucket(spark, awkward_dir, tmp_path):
     found = word_tables.read_word_index(spark, index, "éclair")
     assert rows(found) == rows(word_tables.read_word_index(spark, index).where("word = 'éclair'"))
     assert rows(found) and "PartitionFilters: [isnotnull(bucket" in physical_plan(found)
+    word_tables.look_up_word(spark, index, "éclair", f"{tmp_path}/found")
+    assert rows(spark.read.parquet(f"{tmp_path}/found")) == rows(found)
 
 
 def test_saved_count_files_are_quarantined_with_their_run(spark, tmp_path):
