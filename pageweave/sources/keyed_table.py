@@ -82,7 +82,7 @@ class KeyedTable:
 
     def progress(self, source: str) -> int:
         """The number of the last batch applied from `source`, or -1."""
-        return self._manifest(self.version()).progress.get(source, -1)
+        return self._manifest().progress.get(source, -1)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether `batch` is already part of the table."""
@@ -90,14 +90,14 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after commit number `version`."""
-        return self._merged(self._manifest(self.version() if version is None else version).folders)
+        return self._merged(self._manifest(version).folders)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match `keys`, a table of some or all of the key columns.
+        """The rows that match `keys`, a table of some or all key columns without nulls.
 
         Where Spark can tell that `keys` is small, the table is only scanned and not shuffled.
         """
-        return self.read(version).join(keys.distinct(), keys.columns, "left_semi")
+        return self._merged(self._manifest(version).folders, keys.distinct())
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that commit number `version` inserted or updated."""
@@ -117,12 +117,13 @@ class KeyedTable:
         self._commit(rows, batch, False, keep_others=False)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that neither the current version nor the one before it needs."""
+        """The data folders that neither the last two versions nor a running commit need."""
         version = self.version()
         recent = [self._manifest(number) for number in (max(version - 1, 0), version)]
         used = {name for manifest in recent for name in (*manifest.folders, manifest.written)}
         names = Location(self.spark, f"{self.path}/data").names()
-        return [self._folder(name) for name in names if name not in used]
+        past = [name for name in names if int(name.partition("-")[0]) <= version]
+        return [self._folder(name) for name in past if name not in used]
 
     def _commit(
         self, rows: DataFrame, batch: Batch | None, deleted: Column | bool, keep_others: bool
@@ -156,7 +157,8 @@ class KeyedTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
-    def _manifest(self, version: int) -> _Manifest:
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
         if version == 0:
             return _Manifest()
         text = Location(self.spark, self._manifest_path(version)).read_text()
@@ -183,12 +185,17 @@ class KeyedTable:
         latest = changes.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_latest"))
         return latest.select(*self.keys, "_latest.*")
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
+    def _merged(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The base rows that no change touches, and the last change of every other key."""
-        rows = self._scan(folders[:1])
+
+        def wanted(names: Sequence[str]) -> DataFrame:
+            scan = self._scan(names)
+            return scan if keys is None else scan.join(keys, keys.columns, "left_semi")
+
+        rows = wanted(folders[:1])
         if len(folders) > 1:
-            changes = self._scan(folders[1:])
+            changes = wanted(folders[1:])
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             untouched = rows.join(changes, same_key, "left_anti")
             rows = untouched.unionByName(self._latest(changes))
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        return rows.where(~F.col(_DELETED)).select(self._schema.names)

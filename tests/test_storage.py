@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pageweave.sources import files, scratch
 from pageweave.sources.keyed_table import Batch, KeyedTable
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 from tests.support.datasets import frame, text_files, write_lines
 
 SCHEMA = "word string, cnt bigint"
@@ -56,6 +56,21 @@ def test_small_changes_do_not_rewrite_a_large_base(table):
     assert_rows(table.read(), [row for row in expected.items() if row[1]])
 
 
+def test_a_lookup_filters_the_files_before_it_merges_them(spark, table):
+    upsert(table, [("a", 1), ("b", 1), ("c", 1), ("d", 1)])
+    upsert(table, [("a", 2), ("b", None), ("e", 2)])
+    found = table.lookup(frame(spark, "word string", [("a",), ("a",), ("b",), ("c",)]))
+    plan = physical_plan(found)
+    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+    assert_rows(found, [("a", 2), ("c", 1)])
+
+
+def test_the_folder_of_a_running_commit_is_not_unused(table):
+    upsert(table, [("a", 1)])
+    Path(table.path, "data", f"{2:010d}-being-written").mkdir()
+    assert table.unused_folders() == []
+
+
 def test_a_batch_is_applied_once(table):
     upsert(table, [("a", 1)], Batch("feed", 1))
     upsert(table, [("a", 8)], Batch("feed", 1))
