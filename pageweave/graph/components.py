@@ -58,17 +58,21 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
     return lookup_join(labels, groups, ["label"])
 
 
-def weak_components(graph: LinkGraph) -> DataFrame:
-    """Every page's `component`, whatever the links' directions, and the `component_size`.
+def connected_labels(
+    links: DataFrame, size: int, pages: DataFrame | None = None, favourite: int | None = None
+) -> DataFrame:
+    """Each `page` with a `label` that it shares with exactly the pages it is connected to.
 
-    Each page takes the first label within a few hops, and pages with the same label are merged.
-    The graph shrinks by a constant factor every time, so even a long chain takes few passes.
+    `links` is a stored table of about `size` rows; `pages` defaults to the ends of the links. Each
+    page takes the first label within a few hops, and pages with the same label are merged. The
+    graph shrinks by a constant factor every time, so even a long chain takes few passes.
     """
     first = F.min_by("label", "priority").alias("label"), F.min("priority").alias("priority")
-    itself = {"label": F.col("page"), "priority": _priority(graph.most_linked)}
-    pages, links, size = graph.pages.select("page"), graph.links, graph.size
+    itself = {"label": F.col("page"), "priority": _priority(favourite)}
     levels, progress = [], Progress()
     while True:
+        if pages is None:
+            pages = materialize(_linked_pages(links).select("page"))
         with routing(with_own_routes(both_ways(links), pages), 2 * size) as send:
             labels = pages.withColumns(itself)
             for _ in range(HOPS_PER_CONTRACTION):
@@ -77,9 +81,15 @@ def weak_components(graph: LinkGraph) -> DataFrame:
         crossing = label_ends(links, levels[-1]).where(F.col("src_label") != F.col("dst_label"))
         merged = progress.save(crossing.select("src_label", "dst_label").distinct())
         if not merged.count:
-            return name_groups(follow_labels(levels), "component").drop("label")
-        links, size = merged.rows.toDF("src", "dst"), merged.count
-        pages = materialize(_linked_pages(links).select("page"))
+            return follow_labels(levels)
+        pages, links, size = None, merged.rows.toDF("src", "dst"), merged.count
+
+
+def weak_components(graph: LinkGraph) -> DataFrame:
+    """Every page's `component`, whatever the links' directions, and the `component_size`."""
+    pages = graph.pages.select("page")
+    labels = connected_labels(graph.links, graph.size, pages, graph.most_linked)
+    return name_groups(labels, "component").drop("label")
 
 
 def _first_ancestor_and_descendant(

@@ -30,23 +30,36 @@ def sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), name: str = "pos"
+def running_total(
+    rows: DataFrame,
+    value: Column,
+    order: Sequence[str | Column],
+    groups: Sequence[str] = (),
+    name: str = "total",
 ) -> DataFrame:
-    """Number the rows of each group from 1 by `order`. Group keys must not be null.
+    """Add the sum of `value` over each row and the rows before it in its group, by `order`.
 
-    Each slice is numbered on its own and shifted by the group's rows in earlier slices.
+    Each slice is summed on its own and shifted by the group's sum in earlier slices. Null is a
+    group like any other; `value` must not be null.
     """
     sliced = sorted_slices(rows, [*groups, *order])
     earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    part = F.struct(SLICE, *groups).alias("_part")
     # Only the first group of a slice can have begun earlier: at most one row per slice is left.
     offsets = (
         sliced.groupBy(SLICE, *groups)
-        .agg(F.count("*").alias("_size"))
-        .select(SLICE, *groups, F.sum("_size").over(earlier).alias("_offset"))
-        .where(F.col("_offset") > 0)
-    )
-    local = F.row_number().over(Window.partitionBy(SLICE, *groups).orderBy(*order))
-    return sliced.join(F.broadcast(offsets), [SLICE, *groups], "left").select(
-        *rows.columns, (F.coalesce("_offset", F.lit(0)) + local).alias(name)
+        .agg(F.sum(value).alias("_size"))
+        .select(part, F.sum("_size").over(earlier).alias("_offset"))
+        .where(F.col("_offset").isNotNull())
     )
+    within = Window.partitionBy(SLICE, *groups).orderBy(*order)
+    local = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    shifted = sliced.select("*", part).join(F.broadcast(offsets), "_part", "left")
+    return shifted.select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + local).alias(name))
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), name: str = "pos"
+) -> DataFrame:
+    """Number the rows of each group from 1 by `order`."""
+    return running_total(rows, F.lit(1), order, groups, name)

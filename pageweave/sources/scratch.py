@@ -7,8 +7,8 @@ size. Each application works in a folder of its own, which is removed when the a
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -41,10 +41,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pageweave-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -67,14 +66,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that a block makes as soon as it ends."""
-    folder = _new_location(spark, "scope")
-    token = _scope_folder.set(folder.path)
+def _scratch_in(folder: str | None) -> Iterator[None]:
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManager]]:
+    """Remove the scratch tables that a block makes as soon as it ends.
+
+    Yields `outside`: tables that are made `with outside():` outlive the block.
+    """
+    outer, folder = _scope_folder.get(), _new_location(spark, "scope")
+    try:
+        with _scratch_in(folder.path):
+            yield lambda: _scratch_in(outer)
+    finally:
         folder.remove()
 
 
