@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from pageweave.functions.names import quoted
 from pageweave.operators.heavy_hitters import heavy_hitters
 from pageweave.session import broadcast_limit, shuffle_partitions
 from pageweave.sources.scratch import store
@@ -29,15 +30,24 @@ _FIELD_BYTES = 8
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, size, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, size)
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if not isinstance(kind, AtomicType):
+        raise TypeError(f"cannot measure a column of {kind.simpleString()}; use salted_join")
+    return size
+
+
 def total_bytes(table: DataFrame) -> Column:
     """Aggregate: the bytes that the rows of `table` take in memory."""
-    size = F.lit(_FIELD_BYTES * (1 + len(table.columns))).cast("bigint")
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {column.name}; use salted_join")
-    return F.coalesce(F.sum(size), F.lit(0))
+    sizes = (_value_bytes(F.col(column.name), column.dataType) for column in table.schema)
+    return F.coalesce(F.sum(sum(sizes, F.lit(_FIELD_BYTES))), F.lit(0))
 
 
 def measure(table: DataFrame) -> int:
@@ -154,7 +164,8 @@ def scatter(rows: DataFrame, slices: Column, name: str) -> DataFrame:
     The choice depends on the row and its partition only, so a task that is run again repeats it,
     and exact copies are still spread as widely as the input is.
     """
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, hashable)), slices)
     return rows.withColumn(name, F.when(slices > 1, spread).otherwise(0))
 
 

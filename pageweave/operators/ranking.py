@@ -57,7 +57,8 @@ def competition_rank(rows: DataFrame, groups: Sequence[str] = (), value: str = "
     """Add `league_rank` and `count_level`: a group's rows, and distinct values, below a row's own.
 
     Values 0, 0, 2, 4 get ranks 0, 0, 2, 3 and levels 0, 0, 1, 2. The window runs over a histogram,
-    not over the rows: counts that add up to L have at most sqrt(2L) + 1 distinct values.
+    not over the rows: counts that add up to L have at most sqrt(2L) + 1 distinct values. Null is a
+    group like any other.
     """
     ascending = Window.partitionBy(*groups).orderBy(value)
 
@@ -70,8 +71,10 @@ def competition_rank(rows: DataFrame, groups: Sequence[str] = (), value: str = "
     if stored.count <= DIRECT_RANK_ROWS:
         return with_ranks(stored.rows, F.lit(1))
     histogram = stored.rows.groupBy(*groups, value).agg(F.count("*").alias("_size"))
-    ranks = with_ranks(histogram, F.col("_size")).drop("_size")
-    ranked = lookup_join(stored.rows, ranks, [*groups, value])
+    # Inside a struct, null equals null.
+    key = F.struct(*groups, value).alias("_key")
+    ranks = with_ranks(histogram, F.col("_size")).select(key, "league_rank", "count_level")
+    ranked = lookup_join(stored.rows.select("*", key), ranks, ["_key"])
     return ranked.select(*rows.columns, "league_rank", "count_level")
 
 

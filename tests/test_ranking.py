@@ -92,3 +92,17 @@ def test_variance_is_exact_and_about_the_truncated_mean(spark, values):
     variance = sum((value - mean) ** 2 for value in values) // len(values)
     expected = (len(values), sum(values), min(values), max(values), mean, variance)
     assert_rows(statistics.count_statistics(counts_frame(spark, values)), [expected])
+
+
+@pytest.mark.parametrize("size", [ranking.DIRECT_RANK_ROWS, ranking.DIRECT_RANK_ROWS + 1])
+def test_the_null_group_is_ranked_at_every_size(spark, size):
+    data = [(None if number % 2 else "a", number // 2) for number in range(size)]
+    ranked = ranking.competition_rank(frame(spark, "site string, cnt bigint", data), ["site"])
+    assert_rows(ranked, [(site, cnt, cnt, cnt) for site, cnt in data])
+
+
+def test_running_totals_cross_slices_with_null_groups_and_negative_values(spark):
+    data = [(site, place, -2) for site in (None, "a") for place in range(1, 200)]
+    table = frame(spark, "site string, place bigint, change bigint", data)
+    totals = ordering.running_total(table, F.col("change"), ["place"], ["site"])
+    assert_rows(totals, [(*row, -2 * row[1]) for row in data])
