@@ -34,6 +34,12 @@ def nonempty_tokens(line: Column, delimiters: str = DEFAULT_DELIMITERS) -> Colum
     return F.regexp_extract_all(line, F.lit(run), 0)
 
 
+def token_pattern(delimiters: Column) -> Column:
+    """The pattern of `nonempty_tokens`, for delimiters that are data rather than a setting."""
+    escaped = F.regexp_replace(delimiters, r"\p{Punct}", r"\\$0")
+    return F.when(delimiters == "", "(?s).+").otherwise(F.concat(F.lit("[^"), escaped, F.lit("]+")))
+
+
 def lowercase(token: Column) -> Column:
     """Lower case by Unicode's rules.
 

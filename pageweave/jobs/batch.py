@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pageweave.sources.scratch import materialize, scratch_scope
 from pageweave.sources.text import read_league, read_lines
 
 logger = logging.getLogger(__name__)
+Result = TypeVar("Result")
 
 MANY_FILE_JOBS = ("title_count", "orphan_pages")
 SINGLE_FILE_JOBS = ("top_titles", "top_title_statistics", "top_popular_links", "popularity_league")
@@ -42,6 +44,24 @@ class BatchFailedError(RuntimeError):
         self.report = report
 
 
+def _once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Like `cache`, but a failure is remembered too and raised again."""
+
+    @cache
+    def outcome() -> Result | Exception:
+        try:
+            return compute()
+        except Exception as error:
+            return error
+
+    def recall() -> Result:
+        if isinstance(outcome(), Exception):
+            raise outcome()
+        return outcome()
+
+    return recall
+
+
 def run_all_jobs(
     spark: SparkSession,
     titles: str,
@@ -61,12 +81,12 @@ def run_all_jobs(
     """
     check_top_size(n)
 
-    @cache
+    @_once
     def words() -> DataFrame:
         counts = title_jobs.read_word_counts(spark, titles, stop_list, delimiters, keep_empty=True)
         return materialize(counts)
 
-    @cache
+    @_once
     def dump() -> link_jobs.DumpScan:
         return link_jobs.scan_dump(read_lines(spark, links), strict=strict)
 

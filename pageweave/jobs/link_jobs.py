@@ -18,7 +18,7 @@ from pageweave.operators.joins import fits_broadcast
 from pageweave.operators.leagues import rank_league
 from pageweave.operators.links import filter_zero_count, page_weights
 from pageweave.operators.ranking import check_top_size, top_n
-from pageweave.sources.files import Location, staged, write_quarantine
+from pageweave.sources.files import is_complete, replacing, staged, write_quarantine
 from pageweave.sources.line_formats import parse_link_lines, with_faults
 from pageweave.sources.scratch import scratch_scope, store
 from pageweave.sources.text import (
@@ -130,22 +130,19 @@ def popularity_league(
         write_popularity_league(members, folder, as_written)
 
 
-def in_degree(spark: SparkSession, links: str, output: str, *, strict: bool = False) -> str:
+def in_degree(spark: SparkSession, links: str, output: str, *, strict: bool = False) -> None:
     """Save every page's in-links as text files that replace the counts of earlier runs.
 
-    Each run publishes the next numbered folder under `output`, and returns it. Readers take the
-    last one, so they see whole counts even while a run is under way or after it has failed.
+    The current counts always lie directly in `output`. A failed run leaves the earlier ones.
     """
-    runs = Location(spark, output).names()
-    current = f"{output}/{int(runs[-1]) + 1 if runs else 1:06d}"
-    with _link_job(spark, links, current, strict) as (counts, folder):
-        write_key_value(counts, folder, "page", order=["page"])
-    return current
+    with replacing(spark, output) as folder, scratch_scope(spark):
+        scan = scan_dump(read_lines(spark, links), strict=strict)
+        write_key_value(scan.counts, folder, "page", order=["page"])
+        write_quarantine(scan.malformed, folder)
 
 
 def read_in_degree(spark: SparkSession, output: str) -> DataFrame:
-    """The counts that the last successful run of `in_degree` saved under `output`."""
-    runs = Location(spark, output).names()
-    if not runs:
-        raise FileNotFoundError(f"{output} holds no saved counts")
-    return read_key_value(spark, f"{output}/{runs[-1]}", "page", integer_keys=True)
+    """The counts that the last successful run of `in_degree` saved in `output`."""
+    if not is_complete(spark, output):
+        raise FileNotFoundError(f"{output} holds no complete counts")
+    return read_key_value(spark, f"{output}/part-*", "page", integer_keys=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pageweave.functions.tokens import (
     lowercase,
     lowercase_words,
     nonempty_tokens,
+    token_pattern,
 )
-from pageweave.operators.joins import side_join
+from pageweave.operators.joins import fits_broadcast, side_join
 from pageweave.operators.ranking import top_n
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.line_formats import stop_entries
@@ -91,16 +92,14 @@ def count_words(
 
 
 def count_words_by_delimiter_set(
-    titles: DataFrame, stop_words: DataFrame, delimiter_sets: Mapping[str, str]
+    titles: DataFrame, stop_words: DataFrame, delimiter_sets: DataFrame
 ) -> DataFrame:
-    """The word counts under each named set of delimiters, from one pass over the titles."""
-    splits = F.array(
-        *[
-            F.struct(F.lit(name), nonempty_tokens(F.col("line"), delimiters))
-            for name, delimiters in delimiter_sets.items()
-        ]
-    ).cast("array<struct<set_name: string, tokens: array<string>>>")
-    tokens = titles.select(F.inline(splits)).select("set_name", F.explode("tokens").alias("token"))
+    """The word counts under each `set_name` with its `delimiters`: every title meets every set."""
+    pattern = token_pattern(F.col("delimiters")).alias("pattern")
+    patterns = delimiter_sets.select("set_name", pattern)
+    strategy = "broadcast" if fits_broadcast(patterns) else "shuffle_replicate_nl"
+    token = F.explode(F.regexp_extract_all("line", F.col("pattern"), 0)).alias("token")
+    tokens = titles.select("line").crossJoin(patterns.hint(strategy)).select("set_name", token)
     return count_by_key(remove_stop_words(lowercase_tokens(tokens), stop_words), "set_name", "word")
 
 

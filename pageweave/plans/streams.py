@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.plans import file_jobs
 from pageweave.plans.shared_sql import EDITS, LEAGUE, LINKS, RECRAWLS, WORDS, utc
-from pageweave.session import session_settings, shuffle_partitions
 from pageweave.sources.dataset import Dataset
 from pageweave.sources.scratch import scratch_path
 from pageweave.streaming.edits import LiveLinks, TrendingPages
@@ -20,10 +19,7 @@ from pageweave.streaming.titles import DailyTopWords, LiveWordCounts, NewWords
 
 def _final(kind: type[LiveTable], spark: SparkSession, *inputs: DataFrame) -> DataFrame:
     table = kind(spark, scratch_path(spark, kind.__name__))
-    # The state of a replay is thrown away, so it needs no spare partitions to grow into.
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        table.run(*inputs)
+    table.run(*inputs)
     return table.read()
 
 

@@ -15,7 +15,7 @@ from pageweave.sources.scratch import scratch_path
 def title_count_custom_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the title words under each of the dataset's own delimiter sets."""
     data = Dataset(spark, data_dir)
-    return count_words_by_delimiter_set(data.titles, data.stop_words, data.delimiter_sets())
+    return count_words_by_delimiter_set(data.titles, data.stop_words, data.table("delimiter_sets"))
 
 
 TITLE_COUNT_CUSTOM_DELIMITERS_SQL = f"""

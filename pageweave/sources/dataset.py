@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageweave.session import FINE_SPLITS, where_unset
 from pageweave.sources.line_formats import league_pages, valid_link_lines
 from pageweave.sources.scratch import scratch_path
+from pageweave.sources.text import write_lines, write_lines_by_folder
 
 SCHEMAS = {
     "title_lines": (
@@ -26,8 +26,8 @@ SCHEMAS = {
         "received_at timestamp"
     ),
     "page_topics": "page_id bigint, topic string",
+    "search_requests": "request_id bigint, match_kind string, line string",
 }
-MAX_DELIMITER_SETS = 1000
 
 
 def read_table(spark: SparkSession, kind: str, path: str) -> DataFrame:
@@ -47,18 +47,11 @@ def read_adjacency_table(spark: SparkSession, link_lines: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in `folder`, each under the name `<kind>.parquet`.
-
-    Opening a dataset gives the session `FINE_SPLITS`, unless it has a setting of its own.
-    """
+    """The tables in `folder`, each under the name `<kind>.parquet`."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        for key, value in where_unset(self.spark, FINE_SPLITS).items():
-            self.spark.conf.set(key, value)
-
     def path(self, kind: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{kind}.parquet"
@@ -92,13 +85,6 @@ class Dataset:
         """The distinct `league_id` and `page` pairs of all users' leagues."""
         return league_pages(self.table("league_rosters"))
 
-    def delimiter_sets(self) -> dict[str, str]:
-        """The delimiters of each named set. They are settings, and each becomes part of a plan."""
-        rows = self.table("delimiter_sets").take(MAX_DELIMITER_SETS + 1)
-        if len(rows) > MAX_DELIMITER_SETS:
-            raise ValueError(f"one run takes at most {MAX_DELIMITER_SETS} delimiter sets")
-        return dict(rows)
-
     def export_text(self, kind: str, *folders: str) -> str:
         """Write a table's lines as text files for the file jobs, and return their folder.
 
@@ -107,7 +93,10 @@ class Dataset:
         column = "word" if kind == "stop_words" else "line"
         path = scratch_path(self.spark, kind)
         lines = self.table(kind).select(*folders, column).dropna(subset=[column])
-        lines.write.partitionBy(*folders).text(path)
+        if folders:
+            write_lines_by_folder(lines, path, folders)
+        else:
+            write_lines(lines, path)
         return path
 
     def export_texts(self, *kinds: str) -> list[str]:

@@ -58,6 +58,10 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they are there."""
+        self._system.mkdirs(self._path)
+
     def rename(self, target: str) -> None:
         """Rename to `target`, which must not exist."""
         refuse_existing(self._spark, target)
@@ -78,7 +82,7 @@ class OwnPath(Location):
 
     def remove_at_exit(self) -> None:
         """Make the folder now and have it deleted when the application ends."""
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
 
@@ -117,6 +121,36 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
             Location(spark, f"{folder}/{SUCCESS_MARKER}").write_text("")
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files that Spark wrote into `folder`."""
+    return [name for name in Location(spark, folder).names() if name.startswith("part-")]
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a hidden folder whose output replaces the one in `target` if the block succeeds.
+
+    The earlier output is kept in a subfolder that readers skip, and foreign files stay where they
+    are. The success marker leaves first and returns last, so it is there only for a whole output.
+    """
+
+    def move(names: list[str], source: str, destination: str) -> None:
+        for name in names:
+            if (entry := Location(spark, f"{source}/{name}")).exists():
+                Location(spark, destination).make_folder()
+                entry.rename(f"{destination}/{name}")
+
+    staging = OwnPath(spark, target, "_staging")
+    try:
+        yield staging.path
+        earlier = [SUCCESS_MARKER, QUARANTINE, *data_files(spark, target)]
+        move(earlier, target, f"{target}/_replaced-{uuid.uuid4().hex}")
+        move([*data_files(spark, staging.path), QUARANTINE], staging.path, target)
+        Location(spark, f"{target}/{SUCCESS_MARKER}").write_text("")
+    finally:
+        staging.remove()
+
+
 def publish_text(spark: SparkSession, text: str, target: str) -> None:
     """Create a small file that appears whole or not at all."""
     with _renamed_on_success(spark, target) as file:

@@ -2,19 +2,27 @@
 
 Spark's CSV source is of no use here: it quotes the empty word, reads it back as null and
 misreads a word that starts with a quote.
+
+U+FEFF at the very start of a file is a byte order mark and no part of the first line; anywhere else
+it is a character like any other. So where a file's first line starts with that character, the
+writers here put a mark before it, and the line reads back whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageweave.functions.integers import parse_integer
 from pageweave.sources.files import Location
 from pageweave.sources.line_formats import cut_at_tab, league_pages, stop_entries, valid_link_lines
 
+BYTE_ORDER_MARK = "\ufeff"
+# `monotonically_increasing_id` counts each partition's rows from a multiple of this.
+_PARTITION_ROWS = 2**33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of a file or folder, blank ones included."""
@@ -57,13 +65,43 @@ def read_run_lines(spark: SparkSession, path: str) -> DataFrame:
         if not files.isEmpty():
             raise ValueError(f"{path} is not divided into run_id=.../key_kind=... folders")
         files = files.withColumns({"run_id": F.lit(None), "key_kind": F.lit(None)})
+    else:
+        files = spark.read.schema("value string, run_id bigint, key_kind string").text(path)
     return files.select(
         F.col("run_id").cast("bigint"),
-        F.col("key_kind").cast("string"),
+        # Spark gives the folder of an empty value the name for null.
+        F.coalesce("key_kind", F.lit("")).alias("key_kind"),
         F.col("value").alias("line"),
     )
 
 
+def _marked(is_first: Column) -> Column:
+    line = F.col("line")
+    needs_mark = is_first & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
+
+
+def write_lines(lines: DataFrame, path: str, lines_per_file: int = 0) -> None:
+    """Write a table's one column to a new folder, in its order, with a file for each partition.
+
+    With `lines_per_file`, a partition goes on in a new file after so many lines.
+    """
+    place = F.monotonically_increasing_id() % _PARTITION_ROWS % (lines_per_file or _PARTITION_ROWS)
+    marked = lines.toDF("line").select(_marked(place == 0))
+    marked.write.option("maxRecordsPerFile", lines_per_file).text(path)
+
+
+def write_lines_by_folder(lines: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Write each `line` to a subfolder named after its values in the columns `folders`."""
+    has_mark, seen = F.col("line").startswith(BYTE_ORDER_MARK), Observation()
+    watched = lines.observe(seen, F.count_if(has_mark).alias("marks"))
+    watched.where(~has_mark).write.partitionBy(*folders).text(path)
+    if seen.get["marks"]:
+        place = F.row_number().over(Window.partitionBy(*folders).orderBy("line"))
+        marked = lines.where(has_mark).select(*folders, _marked(place == 1))
+        marked.write.mode("append").partitionBy(*folders).text(path)
+
+
 def sort_within_files(rows: DataFrame, order: Sequence[str], single_file: bool) -> DataFrame:
     """Arrange `rows` so that each file written from them follows `order`.
 
@@ -85,9 +123,9 @@ def write_key_value(
     """Write `key<TAB>value` lines to a new folder. A null value leaves nothing after the tab."""
     text = F.coalesce(F.col(value).cast("string"), F.lit(""))
     line = F.concat(F.col(key).cast("string"), F.lit("\t"), text)
-    sort_within_files(rows, order, single_file).select(line).write.text(path)
+    write_lines(sort_within_files(rows, order, single_file).select(line), path)
 
 
 def write_keys(rows: DataFrame, path: str, key: str, *, single_file: bool = False) -> None:
     """Write one key per line to a new folder, ascending within each file."""
-    sort_within_files(rows, [key], single_file).select(F.col(key).cast("string")).write.text(path)
+    write_lines(sort_within_files(rows, [key], single_file).select(F.col(key).cast("string")), path)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pageweave.sources.dataset import SCHEMAS
 from pageweave.sources.files import Location
 from pageweave.sources.scratch import scratch_path
+from pageweave.sources.text import write_lines
 
 COPY_LANES = 64
 REPLAY_FILES_PER_BATCH = 2
@@ -38,7 +39,10 @@ def _write_arrivals(rows: DataFrame, file_format: str, batches: int) -> tuple[st
     """Write `rows` as files in their stored order; return the folder and the files per batch."""
     folder = scratch_path(rows.sparkSession, "arrivals")
     rows_per_file = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).save(folder, file_format)
+    if file_format == "text":
+        write_lines(rows, folder, rows_per_file)
+    else:
+        rows.write.option("maxRecordsPerFile", rows_per_file).save(folder, file_format)
     return folder, math.ceil(len(Location(rows.sparkSession, folder).names()) / batches)
 
 

@@ -175,6 +175,16 @@ def _edits(rng):
     return _with_copies(rng, rows)
 
 
+def _requests(rng):
+    lines = [
+        "hot", "HOT hot", "fox_hot", "the hot of red", "w398 w399 the", "w5 w3", "a b a", "the"
+    ]
+    lines += ["hto fxo", "eclair 🌻", "é", "qq", "zzzzzz", "xnternationalisation", "", "...", None]
+    kinds = ["words", "phrase", "phrase", "PHRASE", None]
+    asked = [(kind, line) for line in lines for kind in kinds]
+    return _with_copies(rng, [(MAX_ID - number, *row) for number, row in enumerate(asked)])
+
+
 def awkward_tables():
     """Made-up tables full of nulls, copies, ties, extreme ids and keys with a third of the rows."""
     rng = random.Random(1)
@@ -193,4 +203,5 @@ def awkward_tables():
         "recrawl_lines": _recrawls(rng),
         "link_edits": _edits(rng),
         "page_topics": [(rng.randrange(700), rng.choice(["a", "b", None])) for _ in range(500)],
+        "search_requests": _requests(rng),
     }

@@ -2,14 +2,17 @@
 
 import os
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from pageweave.errors import MalformedInputError, OutputExistsError
 from pageweave.jobs import batch, link_jobs, title_jobs
+from pageweave.plans.catalog import catalog
 from pageweave.sources.files import read_quarantine
+from pageweave.sources.text import read_lines
 from tests.support.compare import assert_rows, rows
-from tests.support.datasets import text_files, write_lines
+from tests.support.datasets import at, text_files, write_dataset, write_lines
 
 TITLES = ["The_Red_Fox", "Red_Fox_(film)", "red-fox:_a_story", "_RED", "", "..."]
 TITLES += ["O'Neil_&_Sons", "Éclair/éclair"]
@@ -119,7 +122,11 @@ def test_a_negative_n_is_rejected(spark, paths):
 
 def test_only_a_successful_rerun_replaces_the_saved_in_links(spark, paths, tmp_path):
     link_jobs.in_degree(spark, paths.links, paths.output)
-    link_jobs.in_degree(spark, write_lines(tmp_path / "new.txt", ["1: 2 2"]), paths.output)
+    link_jobs.in_degree(spark, write_lines(tmp_path / "new.txt", ["1: 2"]), paths.output)
+    assert_rows(spark.read.text(paths.output), [("1\t0",), ("2\t1",)])
+    note = write_lines(tmp_path / "results" / "output" / "notes.txt", ["not a count"])
+    link_jobs.in_degree(spark, write_lines(tmp_path / "newer.txt", ["1: 2 2"]), paths.output)
+    assert os.path.exists(note)
     add_malformed_links(tmp_path)
     with pytest.raises(MalformedInputError):
         link_jobs.in_degree(spark, paths.links, paths.output, strict=True)
@@ -146,3 +153,32 @@ def test_a_restarted_batch_keeps_complete_outputs_and_redoes_the_rest(spark, pat
     run(uninterrupted, paths.league)
     expected = rows(batch.read_batch_output(spark, uninterrupted))
     assert rows(batch.read_batch_output(spark, paths.output)) == expected
+
+
+def test_a_strict_batch_scans_a_bad_dump_once(spark, paths, tmp_path, monkeypatch):
+    add_malformed_links(tmp_path)
+    monkeypatch.setattr(link_jobs, "scan_dump", Mock(wraps=link_jobs.scan_dump))
+    sides = {"stop_list": paths.stop_list, "league": paths.league}
+    with pytest.raises(batch.BatchFailedError) as failure:
+        batch.run_all_jobs(spark, paths.titles, paths.links, paths.output, strict=True, **sides)
+    assert len(failure.value.report.failed) == 4 and link_jobs.scan_dump.call_count == 1
+
+
+def test_only_the_first_character_of_a_file_can_be_a_byte_order_mark(spark, tmp_path):
+    path = write_lines(tmp_path / "marked.txt", ["\ufeffa", "\ufeffb"])
+    assert_rows(read_lines(spark, path), [("a",), ("\ufeffb",)])
+
+
+@pytest.mark.parametrize("lines", [["\ufeffRed", "red red"], ["red red", "\ufeffRed"]])
+def test_own_files_keep_a_word_that_starts_like_a_byte_order_mark(spark, tmp_path, lines):
+    titles = [(page, None, line, None, at()) for page, line in enumerate(lines)]
+    folder = write_dataset(tmp_path, title_lines=titles)
+    for name in ("title_count", "top_titles", "stream_title_count"):
+        assert_rows(catalog()[name].run(spark, folder), [("red", 2), ("\ufeffred", 1)])
+
+
+def test_saved_counts_keep_odd_kinds_and_keys(spark, tmp_path):
+    expected = [(1, "", "a", 1), (1, "007", "\ufeffb", 2), (1, "007", "\ufeffc", 3)]
+    lines = [(run, kind, f"{key}\t{count}") for run, kind, key, count in expected]
+    folder = write_dataset(tmp_path, count_lines=lines)
+    assert_rows(catalog()["scan_key_value"].run(spark, folder), expected)
