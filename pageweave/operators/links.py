@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
 from pageweave.functions.link_fields import format_link_line
-from pageweave.operators.joins import measure, side_join
+from pageweave.operators.joins import lookup_join, measure, side_join
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key, inequality_summary
 
@@ -110,10 +110,15 @@ def dead_end_pages(adjacency: DataFrame) -> DataFrame:
 
 
 def wanted_pages(adjacency: DataFrame) -> DataFrame:
-    """The targets without a line of their own, with their listings and distinct sources."""
-    profile = page_profile(link_tally(adjacency))
-    return profile.where(F.col("n_lines") == 0).select(
-        "page", F.col("in_links").alias("cnt"), F.col("in_pages").alias("n_sources")
+    """The targets without a line of their own, with their listings and distinct sources.
+
+    Those targets are found first, so that only the links to them are shuffled.
+    """
+    pages = page_weights(adjacency).groupBy("page").agg(F.min("w").alias("w"))
+    wanted = pages.where(F.col("w") == 1).select(F.col("page").alias("dst"))
+    links = lookup_join(explode_links(adjacency), wanted, ["dst"], "left_semi")
+    return links.groupBy(F.col("dst").alias("page")).agg(
+        F.count("*").alias("cnt"), F.count_distinct("src").alias("n_sources")
     )
 
 

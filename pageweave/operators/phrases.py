@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.joins import lookup_join, side_join, total_bytes
+from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key
 from pageweave.operators.words import distinct_title_words, distinct_titles, positioned_words
-from pageweave.sources.scratch import materialize, store
+from pageweave.session import shuffle_partitions
+from pageweave.sources.scratch import Stored, materialize, store
+
+WORDS_PER_LANE = 64
 
 
 def word_index(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -41,27 +45,30 @@ def collocations(titles: DataFrame, stop_words: DataFrame, min_count: int = 5) -
     return frequent.select(*sides, "cnt", (observed / expected).alias("lift"))
 
 
-def _extend_sets(found: DataFrame) -> DataFrame:
-    """Combine a title's frequent sets that differ only in their last `word` into larger ones.
+def _first_words(words: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each title and frequent word, `id_0`, with the title's `later` word ids.
 
-    The rows are spread again once each has its new prefix, so that even one very long title is
-    worked on by many tasks.
+    A long title is dealt to several tasks, each of which takes some of its words as the first.
     """
-    last_words = F.sort_array(F.collect_list("word")).alias("words")
-    siblings = materialize(
-        found.groupBy("page_id", "prefix").agg(last_words).where(F.size("words") > 1)
-    )
-    size, index = F.size("words"), F.col("index")
-    branches = (
-        siblings.select("*", F.posexplode(F.slice("words", 1, size - 1)).alias("index", "word"))
-        .select(
-            "page_id",
-            F.concat("prefix", "word", F.lit(" ")).alias("prefix"),
-            F.slice("words", index + 2, size).alias("later"),
-        )
-        .repartition("page_id", "prefix")
+    baskets = side_join(words, ids.drop("cnt"), ["word"]).groupBy("page_id")
+    size = F.size("ids")
+    lanes = (
+        baskets.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .where(size > 1)
+        .select("*", F.explode(F.sequence(F.lit(1), size - 1, F.lit(WORDS_PER_LANE))).alias("lane"))
+        .select("page_id", "lane", F.slice("ids", F.col("lane"), size).alias("later"))
     )
-    return branches.select("page_id", "prefix", F.explode("later").alias("word"))
+    partitions = shuffle_partitions(words.sparkSession)
+    stored = materialize(lanes.repartition(partitions, "page_id", "lane"))
+    return _with_next_word(stored, [], F.slice("later", 1, WORDS_PER_LANE))
+
+
+def _with_next_word(sets: DataFrame, names: list[str], choices: Column) -> DataFrame:
+    """Extend each set by each of `choices`, the start of its `later` words."""
+    added = f"id_{len(names)}"
+    extended = sets.select(*names, "later", F.posexplode(choices).alias("index", added))
+    rest = F.slice("later", F.col("index") + 2, F.size("later"))
+    return extended.select(*names, added, rest.alias("later"))
 
 
 def frequent_word_sets(
@@ -74,23 +81,41 @@ def frequent_word_sets(
     """The sets of two to `max_size` words that many titles contain.
 
     "Many" is at least `min_pages`, and at least one title in `one_page_in`. Sets grow one word at a
-    time, and only from frequent sets (Agrawal and Srikant, 1994). At most `one_page_in` times the
-    mean title length of words can be frequent, whatever the table's size, and that bounds the work
-    for any one title.
+    time, and a set is only counted if all its subsets are frequent (Agrawal and Srikant, 1994).
+    Words become integers, the rarest first, which leaves a frequent set few words to be extended
+    by. The sets of a title are never stored or shuffled as such; they stream into partial counts.
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     pages = store(distinct_titles(titles, "line"))
     is_frequent = (F.col("cnt") >= min_pages) & (F.col("cnt") * one_page_in >= pages.count)
+    words = distinct_title_words(pages.rows, stop_words)
+    frequent_words = count_by_key(words, "word").where(is_frequent)
+    ids = materialize(number_rows(frequent_words, ["cnt", "word"], name="id"))
+
+    sets, names, levels = _first_words(words, ids), ["id_0"], []
+    while len(names) < max_size:
+        smaller = levels[-1] if levels else None
+        sets = _with_next_word(_among(sets, names, smaller), names, F.col("later"))
+        names = sets.columns[:-1]
+        for left_out in names[:-1]:
+            sets = _among(sets, [name for name in names if name != left_out], smaller)
+        frequent = count_by_key(sets, *names).where(is_frequent)
+        levels.append(store(frequent, size=total_bytes(frequent)))
+
+    listed = [level.rows.select(F.array(level.rows.columns[:-1]), "cnt") for level in levels]
+    found = reduce(DataFrame.union, listed).toDF("ids", "n_pages")
+    return (
+        side_join(found.withColumn("id", F.explode("ids")), ids.drop("cnt"), ["id"])
+        .groupBy("ids", "n_pages")
+        .agg(F.array_join(F.sort_array(F.collect_list("word")), " ").alias("word_set"))
+        .select("word_set", F.size("ids").cast("bigint").alias("set_size"), "n_pages")
+    )
+
 
-    def frequent_among(sets: DataFrame) -> DataFrame:
-        return materialize(count_by_key(sets, "prefix", "word").where(is_frequent))
-
-    candidates = distinct_title_words(pages.rows, stop_words).withColumn("prefix", F.lit(""))
-    frequent, levels = frequent_among(candidates), []
-    for size in range(2, max_size + 1):
-        candidates = _extend_sets(side_join(candidates, frequent, ["prefix", "word"], "left_semi"))
-        frequent = frequent_among(candidates)
-        set_size = F.lit(size).cast("bigint")
-        levels.append(frequent.select(F.concat("prefix", "word"), set_size, "cnt"))
-    return reduce(DataFrame.union, levels).toDF("word_set", "set_size", "n_pages")
+def _among(sets: DataFrame, names: list[str], frequent: Stored | None) -> DataFrame:
+    """The rows whose words in the columns `names` are a `frequent` set; single words all are."""
+    if frequent is None:
+        return sets
+    wanted = frequent.rows.drop("cnt").toDF(*names)
+    return side_join(sets, wanted, names, "left_semi", size=frequent.metrics["size"])

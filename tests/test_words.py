@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pageweave.functions.tokens import DEFAULT_DELIMITERS
-from pageweave.operators import words
+from pageweave.operators import phrases, words
 from tests.support.compare import assert_rows
 from tests.support.datasets import frame, lines_frame
 
@@ -62,3 +62,19 @@ def test_stop_entries_match_exactly_as_written(spark):
     lines = lines_frame(spark, ["The_Red__Fox"] * 2)
     counts = words.count_words(lines, stop_words, keep_empty=True)
     assert_rows(counts, [("red", 2), ("", 2), ("fox", 2)])
+
+
+def test_any_number_of_delimiter_sets(spark):
+    sets = [(str(number), "ab"[number % 2]) for number in range(1001)]
+    table = frame(spark, "set_name string, delimiters string", sets)
+    counts = words.count_words_by_delimiter_set(lines_frame(spark, ["ab"]), stop_list(spark), table)
+    assert_rows(counts, [(name, "ab".replace(delimiter, ""), 1) for name, delimiter in sets])
+
+
+def test_word_sets_of_a_title_with_thousands_of_frequent_words(spark):
+    vocabulary = [f"w{number}" for number in range(2500)]
+    lines = [" ".join(vocabulary), *vocabulary * 2, *["w1 w700 w2499", "w64 w65"] * 2]
+    titles = frame(spark, "page_id bigint, line string", list(enumerate(lines)))
+    pairs = [(pair, 2, 3) for pair in ("w1 w700", "w1 w2499", "w2499 w700", "w64 w65")]
+    found = phrases.frequent_word_sets(titles, stop_list(spark))
+    assert_rows(found, [*pairs, ("w1 w2499 w700", 3, 3)])
