@@ -14,8 +14,9 @@ from pageweave.operators.leagues import keep_league_pages
 from pageweave.operators.links import page_weights
 from pageweave.operators.recrawls import FETCH_SCHEMA, newer_fetches
 from pageweave.operators.saved_counts import add_to_stored
-from pageweave.sources.files import is_complete, publish_table
+from pageweave.sources.files import is_complete, staged
 from pageweave.sources.keyed_table import Batch, KeyedTable
+from pageweave.sources.pruning import may_match, write_sorted
 from pageweave.sources.scratch import scratch_scope, store
 
 DUMP = Batch("dump")
@@ -56,7 +57,8 @@ class InLinkCounts:
     def load_dump(self, adjacency: DataFrame) -> None:
         """Start from a dump, unless that has been done."""
         if not is_complete(self._spark, self._dump_path):
-            publish_table(self._mentions(adjacency), self._dump_path)
+            with staged(self._spark, self._dump_path) as folder:
+                write_sorted(self._mentions(adjacency), folder, ["src"])
         self.table.upsert(self._totals(self._dump().withColumn("sign", F.lit(1))), DUMP)
 
     def apply(self, fetches: DataFrame) -> None:
@@ -86,7 +88,8 @@ class InLinkCounts:
         outdated = earlier.withColumn("sign", F.lit(-1))
         fetched = self._mentions(arrived.withColumn("sign", F.lit(1)).unionByName(outdated), "sign")
         first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
-        dumped = lookup_join(self._dump(), first_fetched, ["src"], "left_semi")
+        near = self._dump().where(may_match(arrived.select("page").toDF("src"), "src"))
+        dumped = lookup_join(near, first_fetched, ["src"], "left_semi")
         signed = fetched.unionByName(dumped.withColumn("sign", F.lit(-1)))
 
         changes = (F.col("cnt") != 0) | (F.col("mentions") != 0)

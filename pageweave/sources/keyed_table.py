@@ -7,6 +7,7 @@ mixture, and an upsert costs as much as its own rows. A table has one writer at
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageweave.sources.files import Location, publish_text
+from pageweave.sources.pruning import may_match, write_sorted
 
 _VERSION, _DELETED = "_version", "_deleted"
 _LAYOUT_FILE = "layout.json"
@@ -32,7 +34,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A base folder and its change folders, the latest commit's folder, and the batches seen."""
+    """A base folder and its change folders, and the latest commit's folder and batch."""
 
     folders: list[str] = field(default_factory=list)
     written: str | None = None
@@ -82,7 +84,9 @@ class KeyedTable:
 
     def progress(self, source: str) -> int:
         """The number of the last batch applied from `source`, or -1."""
-        return self._manifest().progress.get(source, -1)
+        if (number := self._manifest().progress.get(source)) is not None:
+            return number
+        return max(map(int, Location(self.spark, self._progress_path(source)).names()), default=-1)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether `batch` is already part of the table."""
@@ -95,9 +99,11 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match `keys`, a table of some or all key columns without nulls.
 
-        Where Spark can tell that `keys` is small, the table is only scanned and not shuffled.
+        `keys` is read twice, so it should be stored. Files are sorted by key, so for a few keys
+        only a few of their pages are read, and where Spark can tell that `keys` is small, the table
+        is not shuffled.
         """
-        return self._merged(self._manifest(version).folders, keys.distinct())
+        return self._merged(self._manifest(version).folders, keys)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that commit number `version` inserted or updated."""
@@ -139,7 +145,12 @@ class KeyedTable:
         folders = [*current.folders, written] if keep_others else [written]
         if len(folders) > 1 + self._max_changes:
             folders = self._compacted(folders, version)
-        progress = {**current.progress, **({batch.source: batch.number} if batch else {})}
+        progress = {batch.source: batch.number} if batch else current.progress
+        # A manifest names one source only. The one that it displaces is noted in a folder first.
+        for source in current.progress.keys() - progress.keys():
+            note = Location(self.spark, f"{self._progress_path(source)}/{current.progress[source]}")
+            if not note.exists():
+                note.write_text("")
         manifest = json.dumps(asdict(_Manifest(folders, written, progress)))
         publish_text(self.spark, manifest, self._manifest_path(version))
 
@@ -147,13 +158,17 @@ class KeyedTable:
         """Merge the changes with each other, or with the base once they are half its size."""
         base, *changes = (Location(self.spark, self._folder(name)).size() for name in folders)
         if 2 * sum(changes) >= base:
-            return [self._write(self._merged(folders), version, False)]
+            ranges = self._merged(folders).repartitionByRange(*self.keys)
+            return [self._write(ranges, version, False)]
         latest = self._latest(self._scan(folders[1:]))
         return [folders[0], self._write(latest, version, F.col(_DELETED))]
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
+    def _progress_path(self, source: str) -> str:
+        return f"{self.path}/progress/{hashlib.sha256(source.encode()).hexdigest()}"
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
@@ -166,11 +181,12 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, deleted: Column | bool) -> str:
         name = f"{version:010d}-{uuid.uuid4().hex}"
-        rows.select(
+        typed = rows.select(
             *[F.col(column.name).cast(column.dataType) for column in self._schema],
             F.lit(version).cast("bigint").alias(_VERSION),
             F.lit(deleted).alias(_DELETED),
-        ).write.parquet(self._folder(name))
+        )
+        write_sorted(typed, self._folder(name), self.keys)
         return name
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -187,10 +203,12 @@ class KeyedTable:
 
     def _merged(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The base rows that no change touches, and the last change of every other key."""
+        is_near = may_match(keys, keys.columns[0]) if folders and keys is not None else None
 
         def wanted(names: Sequence[str]) -> DataFrame:
-            scan = self._scan(names)
-            return scan if keys is None else scan.join(keys, keys.columns, "left_semi")
+            if is_near is None:
+                return self._scan(names)
+            return self._scan(names).where(is_near).join(keys.distinct(), keys.columns, "left_semi")
 
         rows = wanted(folders[:1])
         if len(folders) > 1:

@@ -2,35 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageweave.sources.files import is_complete, publish_table
+from pageweave.functions.dates import MICROS_PER_HOUR
+from pageweave.functions.integers import quotient
+from pageweave.sources.files import is_complete, staged
 from pageweave.sources.keyed_table import Batch
+from pageweave.sources.pruning import may_match, write_sorted
 
-_SCHEMA = "edit_id bigint, src bigint, dst bigint, is_add boolean, micros bigint"
+_SCHEMA = "edit_id bigint, src bigint, dst bigint, is_add boolean, micros bigint, day bigint"
+
+
+def _day(micros: Column) -> Column:
+    return quotient(micros, F.lit(24 * MICROS_PER_HOUR))
+
+
+def days_between(first: Column, last: Column) -> Column:
+    """Generates the number of each `day` from one microsecond to another."""
+    return F.explode(F.sequence(_day(first), _day(last))).alias("day")
 
 
 class EditLog:
-    """The usable edits so far, one folder per batch, timed in `micros` since the epoch."""
+    """The usable edits so far, one folder per batch, timed in `micros` since the epoch.
+
+    Files are sorted by day and then by `key`, which is "src" or "dst", so scans skip by both.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         self._spark = spark
         self._path = path
+        self._key = key
 
     def append(self, edits: DataFrame, batch: Batch) -> DataFrame:
-        """Add a batch's edits unless they are there, and return them as they are stored.
-
-        Files are sorted by time, so that `between` can skip the row groups of other periods.
-        """
+        """Add a batch's edits unless they are there, and return them as they are stored."""
         folder = f"{self._path}/batch={batch.number}"
         if not is_complete(self._spark, folder):
-            micros = F.unix_micros("edited_at").alias("micros")
-            timed = edits.select("edit_id", "src", "dst", "is_add", micros)
-            publish_table(timed.sortWithinPartitions("micros"), folder)
+            micros = F.unix_micros("edited_at")
+            timed = edits.select(
+                "edit_id", "src", "dst", "is_add", micros.alias("micros"), _day(micros).alias("day")
+            )
+            with staged(self._spark, folder) as staging:
+                write_sorted(timed, staging, ["day", self._key])
         return self._spark.read.schema(_SCHEMA).parquet(folder)
 
-    def between(self, first: int, last: int) -> DataFrame:
-        """The edits from `first` to `last` microsecond, repeated rows included."""
-        edits = self._spark.read.schema(_SCHEMA).parquet(self._path).drop("batch")
-        return edits.where(F.col("micros").between(first, last))
+    def around(self, periods: DataFrame) -> DataFrame:
+        """At least the edits in the stored `periods`: a key with a `first` and `last` time.
+
+        Repeated rows are included.
+        """
+        days = periods.select(days_between(F.col("first"), F.col("last")))
+        edits = self._spark.read.schema(_SCHEMA).parquet(self._path)
+        is_near = may_match(days, "day") & may_match(periods, self._key)
+        return edits.where(is_near).drop("batch", "day")

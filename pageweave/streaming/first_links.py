@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pageweave.functions.dates import MICROS_PER_HOUR
 from pageweave.operators.edits import usable_edits
-from pageweave.operators.joins import side_join
+from pageweave.operators.joins import side_join, total_bytes
 from pageweave.sources.keyed_table import Batch
 from pageweave.sources.scratch import store
 from pageweave.streaming.edit_log import EditLog
@@ -19,11 +19,14 @@ class FirstInLinks(LiveTable):
     """Every dated page with the first link that another page added within `horizon_micros`.
 
     Either side may arrive first and no row is too late. A stream-stream join would therefore hold
-    all adds for ever, those of a popular page in one task. They go to a log instead, and a batch
-    matches again just the pages that it brings or links to.
+    all adds for ever, those of a popular page in one task. They go to a log instead, which is read
+    only for new pages and their first days. Known pages are held against the new adds alone.
     """
 
-    schema = "page_id bigint, created_at timestamp, first_src bigint, linked_at timestamp"
+    schema = (
+        "page_id bigint, created_at timestamp, first_src bigint, linked_at timestamp, "
+        "edit_id bigint"
+    )
     keys = ("page_id",)
     horizon_micros = 24 * MICROS_PER_HOUR
 
@@ -34,26 +37,44 @@ class FirstInLinks(LiveTable):
         events = pages.unionByName(adds, allowMissingColumns=True)
         return [self._each_batch(events, self._match_pages)]
 
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch, without the ids that decide ties."""
+        return super().read().drop("edit_id")
+
     def _match_pages(self, events: DataFrame, batch: Batch) -> None:
-        log = EditLog(self.spark, f"{self.folder}/adds")
+        log = EditLog(self.spark, f"{self.folder}/adds", "dst")
         adds = log.append(events.where(F.col("edit_id").isNotNull()), batch)
-        linked = self.table.lookup(adds.select(F.col("dst").alias("page_id")))
         columns = ["page_id", "created_at"]
+        arrived = events.select(columns).dropna()
+        known = self.table.lookup(arrived.select("page_id").union(adds.select("dst")))
 
-        created = F.unix_micros("created_at")
-        deadline = created + self.horizon_micros
-        touched = events.select(columns).dropna().union(linked.select(columns)).distinct()
-        pages = store(touched, first=F.min(created), last=F.max(deadline))
+        link = F.struct("linked_at", "edit_id", "first_src")
+        best = F.min(F.when(F.col("edit_id").isNotNull(), link)).alias("best")
+        marked = known.withColumn("is_known", F.lit(True))
+        both = marked.unionByName(arrived, allowMissingColumns=True)
+        touched = both.groupBy(columns).agg(best, (F.count("is_known") == 0).alias("is_new"))
+        size = total_bytes(touched.select(columns))
+        pages = store(touched, n_new=F.count_if("is_new"), size=size)
         if not pages.count:
             return
-        candidates = log.between(**pages.metrics).withColumnRenamed("dst", "page_id")
+
+        created = F.unix_micros("created_at")
+        deadline = created + self.horizon_micros
+        if pages.metrics["n_new"]:
+            waits = pages.rows.where("is_new").select("page_id", created, deadline)
+            adds = adds.drop("day").union(log.around(waits.toDF("dst", "first", "last")))
+        offers = adds.withColumnsRenamed({"dst": "page_id", "src": "first_src"})
         matches = (
-            side_join(candidates, pages.rows, ["page_id"])
+            side_join(offers, pages.rows.select(columns), ["page_id"], size=pages.metrics["size"])
             .where(F.col("micros").between(created, deadline))
+            .withColumn("linked_at", F.timestamp_micros("micros"))
             .groupBy("page_id")
-            .agg(
-                F.min_by("src", F.struct("micros", "edit_id")).alias("first_src"),
-                F.timestamp_micros(F.min("micros")).alias("linked_at"),
-            )
+            .agg(F.min(link).alias("offered"))
+        )
+        first = F.least("best", "offered")
+        changed = (
+            pages.rows.join(matches, "page_id", "left")
+            .where(F.col("is_new") | ~first.eqNullSafe(F.col("best")))
+            .select(*columns, first.alias("first"))
         )
-        self.table.upsert(pages.rows.join(matches, "page_id", "left"), batch)
+        self.table.upsert(changed.select(*columns, "first.*"), batch)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +12,7 @@ from pageweave.operators.recrawled_tables import DUMP, InLinkCounts
 from pageweave.operators.recrawls import rejected_fetches, usable_fetches
 from pageweave.sources.keyed_table import Batch
 from pageweave.sources.line_formats import malformed_link_lines, valid_link_lines
+from pageweave.sources.scratch import materialize
 from pageweave.streaming.live_table import LiveTable
 
 
@@ -25,12 +24,18 @@ class LiveOrphans(LiveTable):
 
     def sinks(self, lines: DataFrame) -> list[DataStreamWriter]:
         """Follow a stream of link lines."""
-        update = partial(self.table.upsert, deleted=F.col("cnt") > 0)
         return [
-            self._each_batch(in_degree(valid_link_lines(lines)), update),
+            self._each_batch(in_degree(valid_link_lines(lines)), self._update),
             self._set_aside(malformed_link_lines(lines)),
         ]
 
+    def _update(self, counts: DataFrame, batch: Batch) -> None:
+        """Add the new orphans, and delete only those linked pages that the table lists."""
+        counts, is_linked = materialize(counts), F.col("cnt") > 0
+        listed = self.table.lookup(counts.where(is_linked).select("page"))
+        changes = counts.where(~is_linked).unionByName(listed.withColumn("cnt", F.lit(1)))
+        self.table.upsert(changes, batch, deleted=is_linked)
+
 
 class LeagueStandings(LiveTable):
     """The league table, starting from a dump and published anew after each batch of recrawls.

@@ -11,7 +11,7 @@ from pageweave.operators.edits import usable_edits
 from pageweave.operators.joins import side_join
 from pageweave.sources.keyed_table import Batch
 from pageweave.sources.scratch import store
-from pageweave.streaming.edit_log import EditLog
+from pageweave.streaming.edit_log import EditLog, days_between
 from pageweave.streaming.live_table import LiveTable
 
 
@@ -39,17 +39,26 @@ class EditSessions(LiveTable):
         return F.col(micros) - F.pmod(micros, F.lit(self.gap_micros))
 
     def _update_sessions(self, edits: DataFrame, batch: Batch) -> None:
-        log = EditLog(self.spark, f"{self.folder}/edits")
+        log = EditLog(self.spark, f"{self.folder}/edits", "src")
         spans = self._touched_spans(log.append(edits, batch))
-        touched = store(spans, first=F.min("first"), last=F.max("last"))
+        touched = store(spans)
         if not touched.count:
             return
-        recounted = self._recount(log.between(**touched.metrics), touched.rows)
+        recounted = self._recount(log.around(touched.rows), touched.rows)
         absorbed = touched.rows.where(~F.col("is_new") & (F.col("first") != F.col("session")))
         gone = absorbed.select("src", F.timestamp_micros("first").alias("started_at"))
         changes = recounted.unionByName(gone, allowMissingColumns=True)
         self.table.upsert(changes, batch, deleted=F.col("ended_at").isNull())
 
+    def _sessions_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions on the days that new edits of their page can reach, and no others."""
+        reach = F.col("micros") - self.gap_micros, F.col("micros") + self.gap_micros
+        reached = arrived.select("src", days_between(*reach)).distinct()
+        ends = F.unix_micros("started_at").alias("first"), F.unix_micros("ended_at").alias("last")
+        stored = self.table.lookup(arrived.select("src")).select("src", *ends)
+        by_day = stored.select("*", days_between(F.col("first"), F.col("last")))
+        return by_day.join(reached, ["src", "day"], "left_semi").drop("day").distinct()
+
     def _touched_spans(self, arrived: DataFrame) -> DataFrame:
         """The new slots and the stored sessions that they reach, with their new `session` start."""
         slots = (
@@ -57,9 +66,7 @@ class EditSessions(LiveTable):
             .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
             .select("src", "first", "last", F.lit(True).alias("is_new"))
         )
-        stored = self.table.lookup(arrived.select("src"))
-        ends = F.unix_micros("started_at"), F.unix_micros("ended_at")
-        spans = slots.union(stored.select("src", *ends, F.lit(False)))
+        spans = slots.union(self._sessions_near(arrived).withColumn("is_new", F.lit(False)))
         in_time = Window.partitionBy("src").orderBy("first")
         reach = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = reach.isNull() | (F.col("first") - reach > self.gap_micros)

@@ -79,6 +79,14 @@ def test_a_batch_is_applied_once(table):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_manifest_does_not_grow_with_the_names_of_past_batches(table):
+    names = [f"batch/{number}" for number in range(4)]
+    for number, name in enumerate(names * 2):
+        upsert(table, [("a", number)], Batch(name))
+    assert_rows(table.read(), [("a", 3)])
+    assert Path(table.path, "manifests", f"{4:010d}.json").read_text().count("batch/") == 1
+
+
 def test_replace_drops_the_other_rows(spark, table):
     upsert(table, [("a", 1)])
     table.replace(frame(spark, SCHEMA, [("b", 2)]))
@@ -115,11 +123,19 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope(spark):
         stored = scratch.store(spark.range(4), total=F.sum("id"))
         assert (stored.count, stored.metrics) == (4, {"total": 6})
-        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+        shared = spark.conf.get("spark.checkpoint.dir")
         assert stored.location.path.startswith(shared) and stored.location.exists()
     assert not stored.location.exists()
 
 
+def test_a_table_made_outside_outlives_its_scope(spark):
+    with scratch.scratch_scope(spark) as outside:
+        inner = scratch.store(spark.range(4))
+        with outside():
+            kept = scratch.store(inner.rows)
+    assert not inner.location.exists() and kept.rows.count() == 4
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
