@@ -2,130 +2,169 @@
 
 Each path is found by a balanced search from both of its ends (Borassi and Natale, 2016), which
 visits a small part of the graph and steers clear of the long in-link lists of popular pages. All
-searches advance together. Their state has one row per `pair` and visited `page`, and for each of
-the two sides says whether the page has been seen and, on the frontier, how many shortest paths
-lead to it and one of them, drawn uniformly.
+searches advance together. A visit is a few numbers and is written once: the `pair`, the side
+(`forward` or not), the `page`, how many shortest `paths` lead to it, and its `parent` on one of
+them, drawn uniformly. When the sides meet, the parents lead back to both ends.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageweave.functions.hashing import weighted_choice
 from pageweave.graph.link_graph import LinkGraph, both_ways
-from pageweave.graph.messages import Progress, Step, routing
+from pageweave.graph.messages import Step, routing
 from pageweave.operators.joins import side_join, total_bytes
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key
-from pageweave.sources.scratch import store
+from pageweave.sources.scratch import materialize, scratch_path, store
 
+# A page on less than this share of the paths has a variance so small that it needs fewer samples.
+LIGHT_SHARE = 0.1
+# The number of heavier pages that the first sample allows for.
+EXPECTED_HEAVY_PAGES = 8
+
+_VISITS = (
+    "pair bigint, forward boolean, page bigint, paths double, parent bigint, fanout bigint, "
+    "other_paths double, other_parent bigint, step int"
+)
 # Each side of a search, and whether it follows links forwards.
 _SIDES = {"head": True, "tail": False}
 
 
 def _fanout() -> Column:
-    return F.when(F.col("forward"), F.col("out_pages")).otherwise(F.col("in_pages"))
+    return F.when(F.col("forward"), F.col("out_pages")).otherwise(F.col("in_pages")).alias("fanout")
+
+
+def _draw_ends(candidates: DataFrame, size: int, pairs: range, forward: bool) -> DataFrame:
+    """One side's first visit for each of the `pairs`: one of the `size` candidate pages."""
+    position = F.pmod(F.xxhash64("id", F.lit(forward)), F.lit(size)) + 1
+    draws = candidates.sparkSession.range(pairs.start, pairs.stop).select("id", position)
+    drawn = number_rows(candidates, ["page"]).join(draws.toDF("pair", "pos"), "pos")
+    first = {"forward": F.lit(forward), "paths": F.lit(1.0)}
+    return drawn.withColumns(first).select("pair", "page", *first, _fanout())
 
 
-def _draw_ends(candidates: DataFrame, count: int, samples: int, forward: bool) -> DataFrame:
-    """One side's first visit for each of `samples` pairs: one of the `count` candidate pages."""
-    position = F.pmod(F.xxhash64("id", F.lit(forward)), F.lit(count)) + 1
-    draws = candidates.sparkSession.range(samples).select("id", position).toDF("pair", "pos")
-    drawn = number_rows(candidates, ["page"]).join(draws, "pos")
-    return drawn.withColumn("forward", F.lit(forward)).select(
+def _new_visits(visits: DataFrame, send: Step) -> DataFrame:
+    """The first visits that one more click makes, on the side whose `turn` it is for each pair."""
+    moves = F.col("forward") == F.col("turn")
+    frontier = visits.where(moves & (F.col("step") == F.col("frontier")))
+    arrivals = send(frontier.select("pair", "forward", "page", "paths"))
+    earlier = visits.select(
         "pair",
         "page",
-        "forward",
-        _fanout().alias("fanout"),
-        F.lit(1.0).alias("paths"),
-        F.array().cast("array<bigint>").alias("trail"),
-        F.col("page").alias("src"),
+        F.when(moves, True).alias("seen"),
+        F.when(~moves, F.col("paths")).alias("other_paths"),
+        F.when(~moves, F.col("parent")).alias("other_parent"),
     )
-
-
-def _merge_visits(state: DataFrame | None, visits: DataFrame) -> DataFrame:
-    """Make the first visits to a page a frontier of their side, and forget repeated visits."""
-    columns = []
-    for side, forward in _SIDES.items():
-        paths = F.when(F.col("forward") == forward, F.col("paths"))
-        arrival = F.struct(
-            F.sum(paths).alias("paths"),
-            weighted_choice(F.col("trail"), paths, "pair", "page", "src").alias("trail"),
-            F.max(F.when(paths.isNotNull(), F.col("fanout"))).alias("fanout"),
-        )
-        visited = F.count(paths) > 0
-        seen, front = F.lit(False), F.lit(None)
-        if state is not None:
-            seen, front = F.count_if(f"{side}_seen") > 0, F.first(side, ignorenulls=True)
-        columns.append(F.when(visited & ~seen, arrival).otherwise(front).alias(side))
-        columns.append((seen | visited).alias(f"{side}_seen"))
-    rows = visits if state is None else visits.unionByName(state, allowMissingColumns=True)
-    return rows.groupBy("pair", "page").agg(*columns)
-
-
-def _assess(state: DataFrame) -> DataFrame:
-    """Per pair: the `inner` pages of a path if the sides have met, else which side goes on."""
-    head, tail = F.col("head"), F.col("tail")
-    path = F.concat(head["trail"], F.array("page"), F.reverse(tail["trail"]))
-    chosen = weighted_choice(path, head["paths"] * tail["paths"], "pair", "page")
-    head_cost, tail_cost = F.sum(head["fanout"]), F.sum(tail["fanout"])
-    goes_on = chosen.isNull() & (head_cost > 0) & (tail_cost > 0)
+    kept = ["forward", "fanout", "other_paths", "other_parent", "seen"]
     return (
-        state.where(head.isNotNull() | tail.isNotNull())
-        .groupBy("pair")
+        arrivals.unionByName(earlier, allowMissingColumns=True)
+        # Nearly every row is a group of its own, so combining before the shuffle would only cost.
+        .repartition("pair", "page")
+        .groupBy("pair", "page")
         .agg(
-            F.slice(chosen, 2, F.greatest(F.size(chosen) - 2, F.lit(0))).alias("inner"),
-            F.when(goes_on, head_cost <= tail_cost).alias("forward"),
+            F.sum("paths").alias("paths"),
+            weighted_choice(F.col("src"), F.col("paths"), "pair", "page", "src").alias("parent"),
+            *[F.max(name).alias(name) for name in kept],
         )
+        .where(F.col("paths").isNotNull() & F.col("seen").isNull())
+        .drop("seen")
     )
 
 
-def _advance(state: DataFrame, send: Step) -> DataFrame:
-    """Move one click further on the side that `forward` names for each pair."""
-    forward, head, tail = F.col("forward"), F.col("head"), F.col("tail")
-    front = F.when(forward, head).otherwise(tail)
-    senders = state.where(front.isNotNull()).select(
-        "pair",
-        "page",
-        "forward",
-        front["paths"].alias("paths"),
-        F.array_append(front["trail"], F.col("page")).alias("trail"),
+def _assess(new_visits: DataFrame, searches: DataFrame | None) -> DataFrame:
+    """Per pair: each side's last step and cost, and where they `met` or whose `turn` it is.
+
+    A side that has moved and found nothing new has no cost, which ends its search.
+    """
+    both_parents = F.struct("page", "forward", "parent", "other_parent")
+    weight = F.col("paths") * F.col("other_paths")
+    meetings = new_visits.where(weight.isNotNull()).groupBy("pair")
+    met = meetings.agg(weighted_choice(both_parents, weight, "pair", "page").alias("met"))
+
+    sides = new_visits.groupBy("pair", "forward", "step").agg(F.sum("fanout").alias("cost"))
+    if searches is not None:
+        waiting = F.when(F.col("turn"), F.col("tail")).otherwise(F.col("head"))
+        sides = sides.union(searches.select("pair", ~F.col("turn"), waiting.step, waiting.cost))
+    head, tail = (
+        F.max(F.when(F.col("forward") == forward, F.struct("step", "cost"))).alias(side)
+        for side, forward in _SIDES.items()
     )
-    waiting = state.withColumns({"head": F.when(~forward, head), "tail": F.when(forward, tail)})
-    return _merge_visits(waiting, send(senders))
+    facts = sides.unionByName(met, allowMissingColumns=True)
+    head_cost, tail_cost = F.col("head.cost"), F.col("tail.cost")
+    goes_on = F.col("met").isNull() & (head_cost > 0) & (tail_cost > 0)
+    assessed = facts.groupBy("pair").agg(head, tail, F.max("met").alias("met"))
+    return assessed.withColumn("turn", F.when(goes_on, head_cost <= tail_cost))
 
 
-def _inner_pages_of_paths(graph: LinkGraph, ends: DataFrame) -> DataFrame:
-    """One row per `page` inside a uniformly drawn shortest path of each connected pair."""
+def _search(graph: LinkGraph, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search from the `ends` of all pairs; return the visits, and where each pair's sides met."""
+    spark = ends.sparkSession
+    path = scratch_path(spark, "visits")
+
+    def append(visits: DataFrame, step: int) -> DataFrame:
+        # As a folder name the step stays out of the generated code, which all steps then share.
+        visits.write.parquet(f"{path}/step={step}")
+        return spark.read.schema(_VISITS).parquet(path)
+
     fanouts = graph.pages.select(F.col("page").alias("dst"), "out_pages", "in_pages")
     routes = side_join(both_ways(graph.links), fanouts, ["dst"])
-    routes = routes.select("src", "dst", "forward", _fanout().alias("fanout"))
-
-    outcomes, progress = [], Progress()
+    routes = routes.select("src", "dst", "forward", _fanout())
+    visits, going_on, outcomes = append(ends, 0), None, []
     with routing(routes, 2 * graph.size, ["forward"]) as send:
-        state = progress.save(_merge_visits(None, ends)).rows
-        while True:
-            assessed = _assess(state)
-            turns = assessed.select("pair", "forward")
-            outcome = store(assessed, going_on=F.count("forward"), size=total_bytes(turns))
-            outcomes.append(outcome.rows)
-            if not outcome.metrics["going_on"]:
-                break
-            turns = outcome.rows.select(turns.columns).dropna()
-            going_on = side_join(state, turns, ["pair"], size=outcome.metrics["size"])
-            state = progress.save(_advance(going_on, send)).rows
-    return reduce(DataFrame.union, outcomes).select(F.explode("inner").alias("page"))
+        for step in count():
+            assessed = _assess(visits.where(F.col("step") == step), going_on)
+            searches = store(assessed, open=F.count("turn"), size=total_bytes(assessed.drop("met")))
+            outcomes.append(searches.rows.where(F.col("met").isNotNull()).select("pair", "met.*"))
+            if not searches.metrics["open"]:
+                return visits, reduce(DataFrame.union, outcomes)
+            going_on = searches.rows.dropna(subset=["turn"])
+            frontier = F.when(F.col("turn"), F.col("head.step")).otherwise(F.col("tail.step"))
+            turns = going_on.select("pair", "turn", frontier.alias("frontier"))
+            of_open = side_join(visits, turns, ["pair"], size=searches.metrics["size"])
+            visits = append(_new_visits(of_open, send), step + 1)
+
+
+def _inner_pages(visits: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One row for each `page` strictly inside a pair's path. Only its two ends have no parent."""
+    keys, forward = ["pair", "forward", "page"], F.col("forward")
+    meetings = materialize(meetings)
+    inner = [meetings.dropna().select("page")]
+    cursors = meetings.select("pair", forward, "parent").union(
+        meetings.select("pair", ~forward, "other_parent")
+    )
+    children, size = visits.select(*keys, "parent").dropna(), None
+    while True:
+        found = side_join(children, cursors.toDF(*keys), keys, "left_semi", size=size)
+        level = store(found, size=total_bytes(found))
+        if not level.count:
+            return reduce(DataFrame.union, inner)
+        inner.append(level.rows.select("page"))
+        cursors, size = level.rows.drop("page"), level.metrics["size"]
+
+
+def paths_needed(error: float, risk: float, n_pages: int, n_heavy: int) -> int:
+    """So many paths put all pages' shares within `error` at once, but for the `risk`.
+
+    Half of the risk goes to the `n_heavy` pages, by Hoeffding's bound. The other half goes to all
+    lighter pages by Bernstein's, and to a heavy page seeming less than half as heavy by Chernoff's.
+    """
+    for_heavy = math.log(4 * max(n_heavy, 1) / risk) / (2 * error**2)
+    per_light = max((2 * LIGHT_SHARE + 2 * error / 3) / error**2, 8 / LIGHT_SHARE)
+    return math.ceil(max(for_heavy, per_light * math.log(4 * n_pages / risk)))
 
 
 def approx_betweenness(graph: LinkGraph, error: float = 0.02, risk: float = 0.001) -> DataFrame:
     """Estimate each page's mean share of the shortest paths between two other pages.
 
-    By Hoeffding's bound, a page's estimate is off by more than `error` with a probability below
-    `risk`. The number of paths needed for that does not grow with the graph.
+    The chance that any page at all is off by more than `error` is below `risk`. The number of paths
+    needed for that grows with the logarithm of the graph at most.
     """
     pages = graph.pages.select("page", "out_pages", "in_pages")
     can_start, can_end = F.col("out_pages") > 0, F.col("in_pages") > 0
@@ -135,11 +174,17 @@ def approx_betweenness(graph: LinkGraph, error: float = 0.02, risk: float = 0.00
 
     # Only these pairs can have a path, so only they are drawn, and the result is scaled down.
     share = n_starts * n_ends / (graph.n_pages * (graph.n_pages - 1))
-    samples = math.ceil(share**2 * math.log(2 / risk) / (2 * error**2))
-    starts = _draw_ends(pages.where(can_start), n_starts, samples, forward=True)
-    ends = _draw_ends(pages.where(can_end), n_ends, samples, forward=False)
-
-    crossings = count_by_key(_inner_pages_of_paths(graph, starts.union(ends)), "page")
-    estimate = F.least(F.coalesce("cnt", F.lit(0)) * (share / samples), F.lit(1.0))
-    crossed = pages.join(crossings, "page", "left")
+    drawn, n_heavy, inner = 0, EXPECTED_HEAVY_PAGES, []
+    while pairs := range(drawn, paths_needed(error / share, risk, graph.n_pages, n_heavy)):
+        starts = _draw_ends(pages.where(can_start), n_starts, pairs, forward=True)
+        ends = starts.union(_draw_ends(pages.where(can_end), n_ends, pairs, forward=False))
+        differ = F.count("*").over(Window.partitionBy("pair", "page")) == 1
+        apart = ends.withColumn("differ", differ).where("differ").drop("differ")
+        inner.append(_inner_pages(*_search(graph, apart)))
+        drawn, counted = pairs.stop, count_by_key(reduce(DataFrame.union, inner), "page")
+        crossings = store(counted, heavy=F.count_if(F.col("cnt") >= drawn * LIGHT_SHARE / 2))
+        n_heavy = crossings.metrics["heavy"]
+
+    estimate = F.least(F.coalesce("cnt", F.lit(0)) * (share / drawn), F.lit(1.0))
+    crossed = pages.join(crossings.rows, "page", "left")
     return crossed.select("page", estimate.alias("approx_betweenness"))

@@ -9,14 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.graph.link_graph import LinkGraph, both_ways
-from pageweave.graph.messages import (
-    Progress,
-    own,
-    routing,
-    signal_step,
-    until_quiet,
-    with_own_routes,
-)
+from pageweave.graph.messages import Progress, own, routing, with_own_routes
+from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import lookup_join, side_join
 from pageweave.operators.links import label_ends
 from pageweave.sources.scratch import materialize, store
@@ -107,9 +101,8 @@ def _first_ancestor_and_descendant(
     changed = (ancestor < F.col("old_ancestor")) | (descendant < F.col("old_descendant"))
     itself = _priority(favourite)
     start = pages.withColumns({"ancestor": itself, "descendant": itself, "active": F.lit(True)})
-    with routing(with_own_routes(both_ways(links), pages), 2 * size) as send:
-        step = signal_step(send, received, [ancestor, descendant, changed.alias("active")])
-        return until_quiet(step, start)
+    rule = Rule(received, [ancestor, descendant, changed.alias("active")])
+    return propagate(rule, start, both_ways(links), pages, 2 * size)
 
 
 def _strong_labels(graph: LinkGraph) -> DataFrame:

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
 from pageweave.graph.link_graph import LinkGraph
-from pageweave.graph.messages import (
-    Progress,
-    own,
-    routing,
-    signal_step,
-    until_quiet,
-    with_own_routes,
-)
+from pageweave.graph.messages import Progress, own
+from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import salted_join
 from pageweave.operators.links import label_ends
 from pageweave.operators.statistics import count_by_key
@@ -72,9 +66,8 @@ def _peel(pages: DataFrame, links: DataFrame, size: int, tests: int) -> DataFram
     room = F.col("support") - F.col("low")
     slacks = {name: room - j * F.col("stride") for j, name in enumerate(names, 1)}
     start = pages.withColumns({**slacks, "former": F.lit(tests)}).select("page", *updated)
-    with routing(with_own_routes(links, pages), size) as send:
-        step = signal_step(send, [*received, own("level").alias("former")], updated)
-        final = until_quiet(step, start, steps_per_check=8)
+    rule = Rule([*received, own("level").alias("former")], updated)
+    final = propagate(rule, start, links, pages, size, steps_per_check=8)
     return final.select("page", "level", F.get(F.array(*names), level - 1).alias("spare"))
 
 

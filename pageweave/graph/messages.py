@@ -109,29 +109,3 @@ class Progress:
             self._last.discard()
         self._last = saved
         return saved
-
-
-def until_quiet(step: Step, state: DataFrame, steps_per_check: int = 5) -> DataFrame:
-    """Apply `step` until no page is `active`, however long that takes, and return the state."""
-    progress = Progress()
-    while True:
-        saved = progress.save(repeat(step, state, steps_per_check), active=F.count_if("active"))
-        state = saved.rows
-        if not saved.metrics["active"]:
-            return state.drop("active")
-
-
-def signal_step(
-    send: Step, received: Sequence[Column], updated: Sequence[Column], keys: Sequence[str] = ()
-) -> Step:
-    """A step, on routes from `with_own_routes`, in which only the `active` pages speak.
-
-    `received` aggregates a page's own state and its messages; `updated` makes the new state.
-    """
-    speaks = F.col("own") | F.col("active")
-
-    def step(state: DataFrame) -> DataFrame:
-        heard = send(state).where(speaks).groupBy("page", *keys).agg(*received)
-        return heard.select("page", *keys, *updated)
-
-    return step

@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
 from pageweave.graph.link_graph import LinkGraph, both_ways
-from pageweave.graph.messages import (
-    own,
-    repeat,
-    routing,
-    signal_step,
-    until_quiet,
-    with_own_routes,
-)
+from pageweave.graph.messages import own, repeat, routing, with_own_routes
+from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import side_join
 from pageweave.operators.leagues import keep_league_pages
 from pageweave.operators.ordering import number_rows
@@ -47,8 +41,7 @@ def click_depth(graph: LinkGraph) -> DataFrame:
     start = _most_linked(graph).withColumns(
         {"depth": F.lit(0).cast("bigint"), "via_page": F.lit(None).cast("bigint")}
     )
-    with routing(with_own_routes(graph.links, graph.pages), graph.size) as send:
-        reached = until_quiet(signal_step(send, received, updated), start)
+    reached = propagate(Rule(received, updated), start, graph.links, graph.pages, graph.size)
     return graph.pages.select("page").join(reached, "page", "left")
 
 
@@ -68,8 +61,8 @@ def bow_tie_regions(graph: LinkGraph) -> DataFrame:
     updated = [marks, (~marks.eqNullSafe(F.col("known"))).alias("active")]
 
     start = _most_linked(graph).withColumn("marks", F.lit(everything))
-    with routing(with_own_routes(both_ways(graph.links), graph.pages), 2 * graph.size) as send:
-        reached = until_quiet(signal_step(send, received, updated), start)
+    links = both_ways(graph.links)
+    reached = propagate(Rule(received, updated), start, links, graph.pages, 2 * graph.size)
     region = (
         F.when(marks == everything, "core")
         .when(marks == _ATTACHED | _UPSTREAM, "in")
@@ -99,8 +92,7 @@ def orphan_cascade(graph: LinkGraph) -> DataFrame:
         F.when(is_orphan, 1).cast("bigint").alias("wave"),
         is_orphan.alias("active"),
     )
-    with routing(with_own_routes(graph.links, graph.pages), graph.size) as send:
-        final = until_quiet(signal_step(send, received, updated), start)
+    final = propagate(Rule(received, updated), start, graph.links, graph.pages, graph.size)
     return final.where(F.col("wave").isNotNull()).select("page", "wave")
 
 
@@ -117,21 +109,27 @@ def _arrivals_at_members(graph: LinkGraph, members: DataFrame, n_masks: int) ->
         "page",
         "mask",
         F.when(mask == F.col("mask"), own_bit).otherwise(0).alias("seen"),
-        F.array().cast("array<bigint>").alias("history"),
+        F.lit(0).cast("bigint").alias("hops"),
+        F.array().cast("array<struct<bits: bigint, hops: bigint>>").alias("history"),
         F.lit(True).alias("active"),
     )
     received = [
         F.bit_or("seen").alias("seen"),
         F.coalesce(own("seen"), F.lit(0)).alias("known"),
+        (F.max("hops") + 1).alias("hops"),
         own("history").alias("history"),
     ]
     arrived = F.col("seen").bitwiseXOR(F.col("known"))
-    history = F.array_append("history", arrived).alias("history")
-    updated = [F.col("seen"), history, (arrived != 0).alias("active")]
-    with routing(with_own_routes(graph.links, graph.pages), graph.size) as send:
-        final = until_quiet(signal_step(send, received, updated, ["mask"]), start)
-    steps = final.select("page", "mask", F.posexplode("history").alias("step", "bits"))
-    return steps.select("page", "mask", "bits", (F.col("step") + 1).cast("bigint").alias("hops"))
+    longer = F.array_append("history", F.struct(arrived.alias("bits"), "hops"))
+    updated = [
+        F.col("seen"),
+        F.when(arrived != 0, F.col("hops")).alias("hops"),
+        F.when(arrived != 0, longer).otherwise(F.col("history")).alias("history"),
+        (arrived != 0).alias("active"),
+    ]
+    rule = Rule(received, updated, ["mask"])
+    final = propagate(rule, start, graph.links, graph.pages, graph.size)
+    return final.select("page", "mask", F.inline("history"))
 
 
 def league_distances(graph: LinkGraph, league: DataFrame) -> DataFrame:

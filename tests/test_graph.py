@@ -57,6 +57,16 @@ def case(request, spark):
             yield build(spark, star_adjacency())
 
 
+@pytest.fixture
+def broom(spark, monkeypatch):
+    """A chain that fans out and narrows again, so searches take dense and sparse steps."""
+    monkeypatch.setattr("pageweave.graph.propagation.MIN_SPARSE_ROUTES", 0)
+    monkeypatch.setattr("pageweave.graph.propagation.SPARSE_SHARE", 0.08)
+    monkeypatch.setattr("pageweave.graph.propagation.repeat", lambda step, state, _: step(state))
+    fan = [(page, [20]) for page in range(10, 16)]
+    return build(spark, [(0, [1] * 9), (1, [2]), (2, [3]), (3, list(range(10, 16))), *fan])
+
+
 def league_frame(spark, pages):
     return frame(spark, "page bigint", [(page,) for page in pages])
 
@@ -153,6 +163,17 @@ def test_core_numbers_beyond_the_first_range(spark):
     assert by_key(density.core_numbers(graph, tests=2)) == truth.core_numbers()
 
 
+@pytest.mark.parametrize(
+    "check", [test_click_depth, test_orphan_cascade, test_strong_components, test_core_numbers]
+)
+def test_sparse_steps_give_the_same_results(broom, check):
+    check(broom)
+
+
+def test_sparse_steps_give_the_same_league_distances(spark, broom):
+    test_league_distances(spark, broom)
+
+
 def test_communities_stay_connected_and_report_their_modularity(case):
     result = communities.link_communities(case.graph)
     found = by_key(result.pages)
