@@ -67,6 +67,7 @@ COMMANDS = (
     word_tables.extend_stop_list,
     word_tables.build_word_index,
     word_tables.look_up_word,
+    word_tables.search_titles,
     word_tables.sketch_vocabulary,
     saved_counts.load_saved_counts,
     saved_counts.merge_saved_totals,
@@ -117,6 +118,7 @@ PARAMETER_HELP = {
     "output": "folder for the result",
     "page_topics": "Parquet table of the editors' topics",
     "recrawl_lines": "Parquet recrawled lines",
+    "requests": "Parquet table of search requests",
     "rosters": "Parquet table of all leagues' lines",
     "runs": "folder of count files in run_id=.../key_kind=... subfolders",
     "sources_per_line": "most sources in one line",

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pageweave.operators import sketches
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.phrases import word_index
+from pageweave.operators.search import search_index
 from pageweave.operators.vocabulary import stop_word_candidates
 from pageweave.operators.words import count_words
 from pageweave.session import shuffle_partitions
-from pageweave.sources.dataset import read_titles
+from pageweave.sources.dataset import read_table, read_titles
 from pageweave.sources.files import Location, publish_table, staged, write_and_read
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.line_formats import stop_entries
@@ -87,6 +88,16 @@ def look_up_word(spark: SparkSession, index: str, word: str, output: str) -> Non
     publish_table(read_word_index(spark, index, word), output)
 
 
+def search_titles(
+    spark: SparkSession, index: str, requests: str, output: str, *, stop_words: str
+) -> None:
+    """Answer a table of search requests from a stored index, without reading any title."""
+    with staged(spark, output) as folder, scratch_scope(spark):
+        asked = read_table(spark, "search_requests", requests)
+        stop_list = read_table(spark, "stop_words", stop_words)
+        search_index(asked, read_word_index(spark, index), stop_list).write.parquet(folder)
+
+
 def vocabulary_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored vocabulary summary of each site."""
     return KeyedTable(spark, path, sketches.VOCABULARY_SKETCH_SCHEMA, ["site"])

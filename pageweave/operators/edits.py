@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageweave.functions.dates import utc_week
+from pageweave.operators.joins import side_join
 from pageweave.operators.leagues import keep_league_pages
-from pageweave.operators.ordering import SLICE, sorted_slices
+from pageweave.operators.links import explode_links
+from pageweave.operators.ordering import SLICE, number_rows, running_total, sorted_slices
 from pageweave.operators.ranking import competition_rank
+from pageweave.operators.words import distinct_titles
+from pageweave.sources.scratch import materialize
 
 
 def _flaw() -> Column:
@@ -101,3 +105,58 @@ def league_weekly_standings(edits: DataFrame, league: DataFrame) -> DataFrame:
         .agg(F.sum(F.sum("change")).over(to_date).alias("cnt"))
     )
     return competition_rank(counts, ["week_start"]).drop("count_level")
+
+
+def dump_feed_mismatches(adjacency: DataFrame, edits: DataFrame) -> DataFrame:
+    """The links that the dump lists or whose last usable edit is an add, but not both.
+
+    `mismatch` is "feed_only", "removed_in_feed" or, without any edit, "dump_only". Listings and
+    edits meet in one aggregation, so there is no join for a hot link to unbalance.
+    """
+    both = edits.unionByName(explode_links(adjacency), allowMissingColumns=True)
+    is_edit = F.col("edit_id").isNotNull()
+    links = both.groupBy("src", "dst").agg(
+        F.count_if(~is_edit).alias("dump_cnt"),
+        F.max(F.when(is_edit, F.struct("edited_at", "edit_id", "is_add"))).alias("last"),
+    )
+    is_listed, is_live = F.col("dump_cnt") > 0, F.col("last.is_add")
+    mismatch = (
+        F.when(is_live & ~is_listed, "feed_only")
+        .when(~is_live & is_listed, "removed_in_feed")
+        .when(is_live.isNull(), "dump_only")
+    )
+    return links.where(mismatch.isNotNull()).select(
+        "src", "dst", mismatch.alias("mismatch"), "dump_cnt", "last.edit_id", "last.edited_at"
+    )
+
+
+def orphan_periods(titles: DataFrame, edits: DataFrame) -> DataFrame:
+    """The longest periods from each dated page's creation on in which no link to it was live.
+
+    Each link's lifetime adds one to its target's live links and takes it away again. Only the
+    instants at which that number reaches or leaves zero are paired up, in range slices, so a page
+    with a third of the edits spans many tasks. `orphan_to` is null while a period is open.
+    """
+    dated = distinct_titles(titles, "created_at").dropna().toDF("page", "created_at")
+    pages = materialize(dated)
+    changes = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias("at", "change")
+    events = link_lifetimes(edits).select(F.col("dst").alias("page"), changes).dropna()
+    # What happens before a page exists counts as happening at its creation.
+    of_pages = side_join(events, pages, ["page"])
+    since_creation = of_pages.withColumn("at", F.greatest("at", "created_at"))
+    creations = pages.withColumns({"at": F.col("created_at"), "change": F.lit(0)})
+    instants = (
+        since_creation.unionByName(creations)
+        .groupBy("page", "at", (F.col("at") == F.col("created_at")).alias("is_creation"))
+        .agg(F.sum("change").alias("change"))
+    )
+    live, change = F.col("live"), F.col("change")
+    was_orphan = ~F.col("is_creation") & (live == change)
+    counted = running_total(instants, change, ["at"], ["page"], "live")
+    turns = number_rows(counted.where((live == 0) != was_orphan), ["at"], ["page"])
+    linked_at = F.when(live > 0, F.col("at"))
+    return (
+        turns.groupBy("page", F.expr("(pos + 1) div 2"))
+        .agg(F.min("at").alias("orphan_from"), F.max(linked_at).alias("orphan_to"))
+        .select("page", "orphan_from", "orphan_to")
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageweave.functions.integers import exact_sum
+from pageweave.functions.integers import exact_sum, wide
+from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.ordering import number_rows, running_total
 from pageweave.operators.ranking import top_n_per_group
 from pageweave.sources.keyed_table import KeyedTable
 from pageweave.sources.scratch import materialize
@@ -31,6 +33,66 @@ def saved_word_totals(saved: DataFrame) -> DataFrame:
     return words.groupBy(F.col("item").alias("word")).agg(exact_sum(F.col("cnt")).alias("cnt"))
 
 
+def _with_double_ranks(pairs: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Replace `value` by twice its rank in its group, less one; each row stands for `n` keys.
+
+    Ties have their mean rank, which doubling keeps an integer.
+    """
+    histogram = pairs.groupBy(*groups, value).agg(F.sum("n").alias("n"))
+    summed = running_total(histogram, F.col("n"), [value], groups)
+    ranks = summed.select(*groups, value, (2 * F.col("total") - F.col("n")).alias("rank"))
+    ranked = lookup_join(pairs, ranks, [*groups, value])
+    return ranked.drop(value).withColumnRenamed("rank", value)
+
+
+def compare_runs(saved: DataFrame) -> DataFrame:
+    """Hold each run's totals against those of the run before it with the same kind of key.
+
+    Counts the keys that are new, gone, shared and changed, and gives Spearman's `rank_correlation`
+    of the shared keys, or null if either side is constant. Keys are reduced to one row for each
+    pair of totals before anything is ranked.
+    """
+    groups, n, old, new = ["key_kind", "pos"], F.col("n"), F.col("old"), F.col("new")
+    summed = saved.groupBy("key_kind", "run_id", "item").agg(F.sum(wide(F.col("cnt"))).alias("cnt"))
+    totals = materialize(summed)
+    listed = totals.select("key_kind", "run_id").distinct()
+    runs = materialize(number_rows(listed, ["run_id"], ["key_kind"]))
+
+    # A total is the new side of its own run's comparison, and the old side of the next one's.
+    ahead = F.col("ahead")
+    pairs = materialize(
+        side_join(totals, runs, ["key_kind", "run_id"])
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("key_kind", (F.col("pos") + ahead).alias("pos"), "item")
+        .agg(
+            F.max(F.when(ahead == 1, F.col("cnt"))).alias("old"),
+            F.max(F.when(ahead == 0, F.col("cnt"))).alias("new"),
+        )
+        .groupBy(*groups, "old", "new")
+        .agg(F.count("*").alias("n"))
+    )
+    kinds = {
+        "n_new": old.isNull(),
+        "n_gone": new.isNull(),
+        "n_shared": old.isNotNull() & new.isNotNull(),
+        "n_changed": old != new,
+    }
+    counts = pairs.groupBy(groups).agg(
+        *[F.sum(F.when(holds, n).otherwise(0)).alias(name) for name, holds in kinds.items()]
+    )
+
+    def spread(left: Column, right: Column) -> Column:
+        """The sum of products about the mean, exactly. Of m such ranks, the mean is m."""
+        return (F.sum(wide(left) * right * n) - wide(F.sum(n)) * F.sum(n) * F.sum(n)).cast("double")
+
+    ranked = _with_double_ranks(_with_double_ranks(pairs.dropna(), groups, "old"), groups, "new")
+    correlation = F.try_divide(spread(old, new), F.sqrt(spread(old, old) * spread(new, new)))
+    correlations = ranked.groupBy(groups).agg(correlation.alias("rank_correlation"))
+    earlier = runs.withColumn("pos", F.col("pos") + 1).withColumnRenamed("run_id", "prev_run_id")
+    compared = runs.join(earlier, groups).join(counts, groups).join(correlations, groups, "left")
+    return compared.drop("pos")
+
+
 def add_to_stored(table: KeyedTable, amounts: DataFrame) -> DataFrame:
     """The rows to upsert so that `amounts`, one row per key, are added to a table of sums."""
     amounts = materialize(amounts)

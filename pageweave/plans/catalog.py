@@ -17,6 +17,7 @@ from pageweave.plans import (
     links,
     models,
     saved_counts,
+    search,
     steps,
     streams,
     titled_pages,
@@ -27,6 +28,7 @@ MODULES = (
     file_jobs,
     steps,
     titles,
+    search,
     links,
     leagues,
     titled_pages,

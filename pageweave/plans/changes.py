@@ -112,3 +112,28 @@ counts AS (
     SELECT week_start, page, count(*) FILTER (is_add) AS cnt
     FROM (SELECT * FROM weeks, league) LEFT JOIN deciding USING (week_start, page) GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY week_start ORDER BY cnt) - 1 AS league_rank FROM counts"""
+
+
+def dump_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links on which the dump and the live links of the edit feed disagree."""
+    data = Dataset(spark, data_dir)
+    return edits.dump_feed_mismatches(data.adjacency, edits.usable_edits(data.table("link_edits")))
+
+
+DUMP_FEED_RECONCILIATION_SQL = f"""
+WITH {LINKS}, {EDITS},
+deciding AS (
+    FROM edits
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT src, dst,
+       CASE is_add WHEN true THEN 'feed_only' WHEN false THEN 'removed_in_feed' ELSE 'dump_only' END
+           AS mismatch,
+       coalesce(cnt, 0) AS dump_cnt, edit_id, edited_at
+FROM edges FULL JOIN deciding USING (src, dst)
+WHERE coalesce(is_add, false) <> (cnt IS NOT NULL)"""
+
+
+def orphan_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct from the edit feed every period in which a page was an orphan."""
+    data = Dataset(spark, data_dir)
+    return edits.orphan_periods(data.titles, edits.usable_edits(data.table("link_edits")))

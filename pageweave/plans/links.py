@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.jobs import link_tables
-from pageweave.operators import links
+from pageweave.operators import links, similar_lists
 from pageweave.operators.ranking import competition_rank
 from pageweave.plans.shared_sql import LINKS, statistics, with_ids
 from pageweave.sources.dataset import Dataset
@@ -149,3 +149,8 @@ SELECT n_counts AS n_pages, coalesce(sum_cnt, 0) AS n_links, max_cnt, mean_cnt,
        (SELECT sum(a.n * b.n * abs(a.cnt - b.cnt)) FROM levels a, levels b)
            / nullif(2 * n_counts * sum_cnt, 0) AS gini
 FROM ({statistics("degrees")})"""
+
+
+def similar_link_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all pairs of pages with largely the same link list, such as copies and link farms."""
+    return similar_lists.similar_link_lists(Dataset(spark, data_dir).adjacency)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.jobs import saved_counts
-from pageweave.operators.saved_counts import top_n_per_run
+from pageweave.operators.saved_counts import compare_runs, top_n_per_run
 from pageweave.plans.shared_sql import SAVED, WORDS
 from pageweave.sources.dataset import Dataset
 from pageweave.sources.line_formats import valid_count_lines
@@ -60,3 +60,8 @@ totals AS (
 SELECT word, coalesce(total, 0) AS saved_cnt, coalesce(w.cnt, 0) AS new_cnt,
        saved_cnt + new_cnt AS cnt
 FROM totals FULL JOIN word_counts w USING (word)"""
+
+
+def saved_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each run's saved counts against the run before: keys that came, went or changed."""
+    return compare_runs(valid_count_lines(Dataset(spark, data_dir).table("count_lines")))
