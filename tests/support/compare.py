@@ -51,19 +51,27 @@ def sql_rows(sql, folder):
     return _tuples(_run_sql(sql, folder))
 
 
-def assert_matches_sql(result, sql, folder):
-    """Check a DataFrame's columns and rows against a statement; floats may differ by rounding."""
+def assert_close_rows(result, expected):
+    """Like `assert_rows`, but values must be of the same kind, and floats may differ a bit."""
 
     def exact_part(row):
         return repr([value for value in row if not isinstance(value, float)])
 
-    expected = _run_sql(sql, folder)
-    assert result.columns == expected.column_names
-    wanted = [
+    found = sorted(_tuples(result.toArrow()), key=exact_part)
+    wanted = sorted((tuple(map(_plain, row)) for row in expected), key=exact_part)
+    assert list(map(exact_part, found)) == list(map(exact_part, wanted))
+    assert found == [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
-        for row in sorted(_tuples(expected), key=exact_part)
+        for row in wanted
     ]
-    assert sorted(_tuples(result.toArrow()), key=exact_part) == wanted
+
+
+def assert_matches_sql(result, sql, folder):
+    """Check a DataFrame's columns and rows against a statement; return the number of rows."""
+    expected = _run_sql(sql, folder)
+    assert result.columns == expected.column_names
+    assert_close_rows(result, _tuples(expected))
+    return expected.num_rows
 
 
 def physical_plan(result):
