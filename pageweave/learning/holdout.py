@@ -11,8 +11,6 @@ from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import materialize
 
 HOLD_OUT_EVERY = 5
-# Each topic is a column of the models' tables.
-MAX_TOPICS = 256
 
 
 def is_held_out(page: str) -> Column:
@@ -31,7 +29,7 @@ class Accuracy(NamedTuple):
 class TopicLabels:
     """The pages that editors gave exactly one topic, split into training and held-out pages.
 
-    `topics` lists the training topics, the commonest first.
+    `commonest` is the topic of most training pages, or None if there are none.
     """
 
     def __init__(self, page_topics: DataFrame) -> None:
@@ -43,25 +41,11 @@ class TopicLabels:
         )
         self.training = self._labels.where(~is_held_out("page_id"))
         by_size = count_by_key(self.training, "topic").orderBy(F.desc("cnt"), "topic")
-        self.topics = [row.topic for row in by_size.take(MAX_TOPICS + 1)]
-        if len(self.topics) > MAX_TOPICS:
-            raise ValueError(f"the topic models take at most {MAX_TOPICS} topics")
+        self.commonest = next((row.topic for row in by_size.take(1)), None)
 
     def evaluate(self, predictions: DataFrame) -> Accuracy:
         """Measure a table of `page_id` and `predicted_topic` against the held-out labels."""
-        topic, commonest = F.col("topic"), F.lit(self.topics[0] if self.topics else None)
+        topic, commonest = F.col("topic"), F.lit(self.commonest)
         judged = self._labels.where(is_held_out("page_id")).join(predictions, "page_id")
         right = [(topic == answer).cast("int") for answer in (F.col("predicted_topic"), commonest)]
         return Accuracy(*judged.agg(F.count("*"), *map(F.avg, right)).first())
-
-
-def class_columns(count: int) -> list[str]:
-    """The names of the columns that hold one number for each topic or theme."""
-    return [f"class_{index}" for index in range(count)]
-
-
-def best_topic(topics: list[str]) -> Column:
-    """The topic with the greatest value in `class_columns`; the earlier one wins a tie."""
-    scores = F.array(*class_columns(len(topics))).cast("array<double>")
-    index = F.array_position(scores, F.array_max(scores)).cast("int") - 1
-    return F.get(F.lit(topics).cast("array<string>"), index)

@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.operators.joins import lookup_join, side_join
-from pageweave.operators.links import label_ends
-from pageweave.operators.links import explode_links
+from pageweave.operators.links import explode_links, label_ends
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.ranking import top_n_per_group
+from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import materialize
 
-# A page with more targets is a list or an index. Being on it relates a page to nothing, so the
-# model does not take a path through it as a sign of closeness.
-LIST_PAGE_LINKS = 200
-# The model does not tell greater numbers of two-click paths apart.
-MANY_PATHS = 3
 # Unlinked pairs added to every kind of pair, so that a handful cannot suggest a high rate.
 PRIOR_PAIRS = 10
+# Below the logarithm of any weight.
+_NOT_RECOMMENDED = -64
 
 
 class Hits(NamedTuple):
@@ -57,31 +54,37 @@ def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
     return materialize(named.select("src", "dst", "pos"))
 
 
-def _close_pairs(graph: LinkGraph) -> DataFrame:
-    """The pairs where `dst` links back to `src`, or is the end of several two-click `paths`."""
-    links = graph.links
-    ordinary = graph.pages.where(F.col("out_pages") <= LIST_PAGE_LINKS).select("page")
-    onward = side_join(links.toDF("page", "dst"), ordinary, ["page"], "left_semi")
+def _close_pairs(graph: LinkGraph, n: int) -> DataFrame:
+    """The pairs where `dst` links back to `src`, or where targets of `src` recommend `dst`.
+
+    Every page recommends its `n` most linked targets, as many as a source is given, to each page
+    that lists it. The work is thus `n` times the links, whatever the degrees. A recommendation's
+    `weight` is the chance of clicking it, and the weights of a pair add up.
+    """
+    described = label_ends(graph.links, graph.pages.select("page", "in_links", "out_pages"))
+    favourites = top_n_per_group(described, n, ["src"], ["dst_in_links", "dst"])
+    weight = (1 / F.col("src_out_pages")).alias("weight")
+    offers = favourites.select(F.col("src").alias("page"), "dst", weight)
     ties = (
-        side_join(links.toDF("src", "page"), materialize(onward), ["page"])
+        lookup_join(graph.links.toDF("src", "page"), offers, ["page"])
         .where(F.col("src") != F.col("dst"))
-        .select("src", "dst", F.lit(None).alias("forward"))
-        .unionByName(both_ways(links))
+        .drop("page")
+        .unionByName(both_ways(graph.links), allowMissingColumns=True)
     )
     forward = F.col("forward")
-    pairs = ties.groupBy("src", "dst").agg(
-        F.least(F.count_if(forward.isNull()), F.lit(MANY_PATHS)).alias("paths"),
+    return ties.groupBy("src", "dst").agg(
+        F.floor(F.log2(F.sum("weight"))).alias("closeness"),
         (F.count_if(~forward) > 0).alias("links_back"),
         (F.count_if(forward) > 0).alias("listed"),
     )
-    return pairs.where(F.col("links_back") | (F.col("paths") > 1))
 
 
-def _rated_close_pairs(graph: LinkGraph) -> DataFrame:
+def _rated_close_pairs(graph: LinkGraph, n: int) -> DataFrame:
     """The close pairs without a link yet, with the `rate` at which pairs like them have one."""
     band = F.floor(F.log(4.0, F.col("in_pages") + 1)).alias("band")
-    described = label_ends(_close_pairs(graph), graph.pages.select("page", "n_lines", band))
-    kind = ["links_back", "paths", "dst_band"]
+    pairs = _close_pairs(graph, n).fillna(_NOT_RECOMMENDED, ["closeness"])
+    described = label_ends(pairs, graph.pages.select("page", "n_lines", band))
+    kind = ["links_back", "closeness", "dst_band"]
     of_sources = described.where(F.col("src_n_lines") > 0)
     pairs = materialize(of_sources.select("src", "dst", "listed", *kind))
     rate = F.count_if("listed") / (F.count("*") + PRIOR_PAIRS)
@@ -89,18 +92,31 @@ def _rated_close_pairs(graph: LinkGraph) -> DataFrame:
     return lookup_join(pairs.where(~F.col("listed")), rates, kind).select("src", "dst", "rate")
 
 
-def suggest_links(graph: LinkGraph, popular: DataFrame, n: int = 5) -> DataFrame:
+def _site_favourites(graph: LinkGraph, sites: DataFrame, n: int) -> DataFrame:
+    """The `n` pages that each source's site lists most, if new to it, and the `rate` of listing."""
+    members = materialize(sites.select(F.col("page").alias("src"), "site").dropna())
+    listings = count_by_key(side_join(graph.links, members, ["src"]), "site", "dst")
+    favourites = top_n_per_group(listings, n, ["site"], ["cnt", "dst"])
+    rate = (F.col("cnt") / (F.col("size") + PRIOR_PAIRS)).alias("rate")
+    sized = favourites.join(count_by_key(members, "site", name="size"), "site")
+    offered = lookup_join(members, sized.select("site", "dst", rate), ["site"]).drop("site")
+    return offered.join(graph.links, ["src", "dst"], "left_anti")
+
+
+def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int = 5) -> DataFrame:
     """The `n` likeliest new links of each source, best first in `pos`.
 
-    The chance of any link is how often its target is listed per page of the graph or, if that is
-    more, the rate learned for close pairs of its kind. Outside the close pairs, no page can
-    therefore do better than those in `popular`, the result of `popular_unlisted`.
+    `sites` has the `site` of each source `page`. The chance of any link is how often its target is
+    listed per page of the graph or, if that is more, the rates learned for close pairs of its kind
+    and for the favourites of its site. Outside those, no page can therefore do better than the ones
+    in `popular`, the result of `popular_unlisted`.
     """
     candidates = (
-        _rated_close_pairs(graph)
+        _rated_close_pairs(graph, n)
+        .union(_site_favourites(graph, sites, n))
         .union(popular.select("src", "dst", F.lit(0.0)))
         .groupBy("src", "dst")
-        .agg(F.max("rate").alias("rate"))
+        .agg(F.sum("rate").alias("rate"))
     )
     audiences = graph.pages.select(
         F.col("page").alias("dst"), (F.col("in_links") / graph.n_pages).alias("share")

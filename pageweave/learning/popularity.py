@@ -2,22 +2,50 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageweave.functions.dates import SECONDS_PER_DAY
 from pageweave.functions.tokens import lowercase_words
 from pageweave.learning.holdout import is_held_out
+from pageweave.operators.joins import side_join
+from pageweave.sources.scratch import materialize
 
-# Few enough for the normal equations, which Spark sums up in a single pass over the pages.
-HASHED_TERMS = 1024
-_NUMBERS = ["log_tokens", "no_tokens", "extra_age", "undated"]
+# A term's effect is how far its pages' mean lies from that of all, less so many standard errors.
+NOISE_ERRORS = 3.0
+# Keeps the regression solvable when a feature is constant or follows from the others.
+_RIDGE = 1e-6
+_FEATURES = ["log_tokens", "no_tokens", "extra_age", "undated", "word_effect", "site_effect"]
+# A colon is a delimiter, so no word starts like this.
+_SITE = "site:"
+
+
+@dataclass(frozen=True)
+class PopularityModel:
+    """A table with the `effect` of each `term`, word or site, and a regression on their sums.
+
+    Every term has a row of its own, so the model grows with the vocabulary.
+    """
+
+    effects: DataFrame
+    regression: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PopularityModel:
+        """Read a model that `save` wrote."""
+        effects = spark.read.parquet(f"{folder}/effects")
+        return cls(effects, PipelineModel.load(f"{folder}/regression"))
+
+    def save(self, folder: str) -> None:
+        """Write the model into a new folder."""
+        self.effects.write.parquet(f"{folder}/effects")
+        self.regression.save(f"{folder}/regression")
 
 
 class HeldOutError(NamedTuple):
@@ -28,46 +56,62 @@ class HeldOutError(NamedTuple):
     baseline: float | None
 
 
-def _with_features(pages: DataFrame) -> DataFrame:
-    tokens = lowercase_words(F.coalesce("line", F.lit("")))
-    site = F.concat_ws(":", F.lit("site"), "site")
-    return pages.withColumns(
+def _terms(pages: DataFrame) -> DataFrame:
+    words = F.array_distinct(lowercase_words(F.coalesce("line", F.lit(""))))
+    site = F.concat_ws(":", F.lit(_SITE), "site")
+    return pages.withColumn("term", F.explode(F.array_append(words, site)))
+
+
+def _with_features(pages: DataFrame, effects: DataFrame) -> DataFrame:
+    is_site = F.col("term").startswith(_SITE)
+    sums = (
+        side_join(_terms(pages).select("page_id", "term"), effects, ["term"])
+        .groupBy("page_id")
+        .agg(
+            F.sum(F.when(~is_site, F.col("effect"))).alias("word_effect"),
+            F.sum(F.when(is_site, F.col("effect"))).alias("site_effect"),
+        )
+    )
+    n_tokens = F.size(lowercase_words(F.coalesce("line", F.lit(""))))
+    described = pages.join(sums, "page_id", "left").fillna(0.0, ["word_effect", "site_effect"])
+    return described.withColumns(
         {
-            "terms": F.array_append(tokens, site),
-            "log_tokens": F.log1p(F.size(tokens)),
-            "no_tokens": F.size(tokens) == 0,
+            "log_tokens": F.log1p(n_tokens),
+            "no_tokens": n_tokens == 0,
             "created_day": F.unix_seconds("created_at") / SECONDS_PER_DAY,
             "undated": F.col("created_at").isNull(),
         }
     )
 
 
-def fit_popularity(pages: DataFrame) -> PipelineModel:
-    """Fit a lasso regression to the training pages of a stored table with their in-links, `cnt`.
-
-    The penalty shrinks with the number of pages, so a word or site only counts once its effect
-    stands out from noise.
-    """
-    training = pages.where(~is_held_out("page_id"))
-    examples = _with_features(training).withColumn("label", F.log1p("cnt"))
-    n_pages, mean_day = examples.agg(F.count("*"), F.avg("created_day")).first()
-    if not n_pages:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+def fit_popularity(pages: DataFrame) -> PopularityModel:
+    """Learn from the training pages of a stored table with their in-links, `cnt`."""
+    training = pages.where(~is_held_out("page_id")).withColumn("label", F.log1p("cnt"))
+    day = F.unix_seconds("created_at") / SECONDS_PER_DAY
+    summary = training.agg(F.avg("label"), F.stddev_pop("label"), F.avg(day))
+    mean, deviation, mean_day = summary.first()
+    departure = F.avg("label") - (mean or 0.0)
+    excess = F.abs(departure) - NOISE_ERRORS * (deviation or 0.0) / F.sqrt(F.count("*"))
+    effect = (F.signum(departure) * F.greatest(excess, F.lit(0.0))).alias("effect")
+    effects = materialize(_terms(training).groupBy("term").agg(effect).where("effect <> 0"))
+    if not deviation:
+        constant = f"SELECT *, {mean or 0}D AS prediction FROM __THIS__"
+        return PopularityModel(effects, PipelineModel([SQLTransformer(statement=constant)]))
     age = f"SELECT *, coalesce({mean_day or 0}D - created_day, 0D) AS extra_age FROM __THIS__"
-    penalty = math.sqrt(math.log(HASHED_TERMS) / n_pages)
     stages = [
         SQLTransformer(statement=age),
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True),
-        VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features"),
-        LinearRegression(regParam=penalty, elasticNetParam=1.0, solver="normal"),
+        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+        LinearRegression(regParam=_RIDGE, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    examples = materialize(_with_features(training, effects).drop("line", "site"))
+    return PopularityModel(effects, Pipeline(stages=stages).fit(examples))
 
 
-def predict_popularity(model: PipelineModel, pages: DataFrame) -> DataFrame:
+def predict_popularity(model: PopularityModel, pages: DataFrame) -> DataFrame:
     """Add `predicted_log_cnt` to pages with `line`, `site` and `created_at`, which may be null."""
     estimate = F.greatest("prediction", F.lit(0.0)).alias("predicted_log_cnt")
-    return model.transform(_with_features(pages)).select(*pages.columns, estimate)
+    predicted = model.regression.transform(_with_features(pages, model.effects))
+    return predicted.select(*pages.columns, estimate)
 
 
 def held_out_error(predictions: DataFrame) -> HeldOutError:

@@ -2,48 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.graph.link_graph import LinkGraph
-from pageweave.graph.smoothing import smooth
-from pageweave.learning.holdout import TopicLabels, best_topic, class_columns, is_held_out
+from pageweave.graph.messages import own
+from pageweave.graph.propagation import Rule, propagate
+from pageweave.graph.smoothing import smooth_labels
+from pageweave.learning.holdout import TopicLabels, is_held_out
 from pageweave.learning.word_model import WordModel
 from pageweave.operators.words import distinct_title_words, distinct_titles
 
 
-def _one_hot(topics: list[str]) -> list[Column]:
-    pairs = zip(topics, class_columns(len(topics)))
-    return [(F.col("topic") == topic).cast("double").alias(column) for topic, column in pairs]
-
-
 def fit_title_topics(titles: DataFrame, stop_words: DataFrame, labels: TopicLabels) -> WordModel:
     """Learn each topic's words from the titles of the training pages."""
     examples = distinct_titles(titles, "line").join(labels.training, "page_id")
-    uses = distinct_title_words(examples.select("line", *_one_hot(labels.topics)), stop_words)
-    return WordModel.fit(labels.topics, uses)
+    uses = distinct_title_words(examples.select("line", "topic"), stop_words)
+    return WordModel.fit(uses, labels.commonest)
 
 
 def predict_title_topics(model: WordModel, titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every titled page's `predicted_topic`; the commonest topic if none of its words is known."""
     words = distinct_title_words(distinct_titles(titles, "line"), stop_words)
-    scores = distinct_titles(titles).join(model.log_scores(words), "page_id", "left")
-    return scores.fillna(0.0).select(
+    answers = distinct_titles(titles).join(model.best_topics(words), "page_id", "left")
+    return answers.select(
         "page_id",
         is_held_out("page_id").alias("held_out"),
-        best_topic(model.names).alias("predicted_topic"),
+        F.coalesce("topic", F.lit(model.fallback)).alias("predicted_topic"),
     )
 
 
-def spread_topics(graph: LinkGraph, labels: TopicLabels, steps: int = 3) -> DataFrame:
+def spread_topics(graph: LinkGraph, labels: TopicLabels, voting_steps: int = 3) -> DataFrame:
     """Every page's `predicted_topic`, by spreading training labels along links in both directions.
 
-    A training page keeps its editors' topic, and a page that no label reaches gets the commonest.
+    The labels within `voting_steps` links of a page vote on it. A page farther from all labels
+    takes the topic of a neighbour that is nearer, however long the way. A training page keeps its
+    editors' topic, and only a page that is not connected to any gets the commonest.
     """
-    seeds = labels.training.withColumnRenamed("page_id", "page")
-    spread = smooth(graph, seeds.select("page", *_one_hot(labels.topics)), steps)
-    return spread.join(seeds, "page", "left").select(
+    seeds = labels.training.toDF("page", "label")
+    voted = smooth_labels(graph, seeds, voting_steps).withColumn("active", F.lit(True))
+    adopt = Rule(
+        received=[own("label").alias("known"), F.min_by("label", "src").alias("offered")],
+        updated=[F.coalesce("known", "offered").alias("label"), F.isnull("known").alias("active")],
+    )
+    spread = propagate(adopt, voted, graph.neighbours, graph.degrees, 2 * graph.size, 2)
+    answers = graph.degrees.join(seeds.toDF("page", "given"), "page", "left")
+    return answers.join(spread, "page", "left").select(
         "page",
         is_held_out("page").alias("held_out"),
-        F.coalesce("topic", best_topic(labels.topics)).alias("predicted_topic"),
+        F.coalesce("given", "label", F.lit(labels.commonest)).alias("predicted_topic"),
     )

@@ -1,18 +1,17 @@
-"""A naive Bayes model of title words. It is a table, so the vocabulary needs no limit."""
+"""A naive Bayes model of title words. It is a table, so neither words nor topics need a limit."""
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pageweave.learning.holdout import class_columns
-from pageweave.operators.joins import side_join
+from pageweave.operators.joins import lookup_join
+from pageweave.operators.statistics import count_by_key
 from pageweave.sources.files import Location
-from pageweave.sources.scratch import store
+from pageweave.sources.scratch import materialize
 
 SMOOTHING = 0.5
 # Multiples of this add up exactly in doubles, so equal titles score the same in any row order.
@@ -21,58 +20,53 @@ _GRAIN = 2.0**-20
 
 @dataclass(frozen=True)
 class WordModel:
-    """How often each `word` occurs in each of the named classes, and the classes' totals."""
+    """How often, `cnt`, each `word` was seen in each `topic`, and that topic's `total` of words.
+
+    The `fallback` is the answer for a title without a known word.
+    """
 
-    names: list[str]
     counts: DataFrame
-    totals: list[float]
     n_words: int
+    fallback: str | None
 
     @classmethod
-    def fit(cls, names: list[str], uses: DataFrame) -> WordModel:
-        """Learn from one row per use of a `word`, with its title's share in each class."""
-        columns = class_columns(len(names))
-        sums = [F.sum(column).alias(column) for column in columns]
-        counts = store(
-            uses.groupBy("word").agg(F.count("*").alias("n_pages"), *sums),
-            **{column: F.sum(column) for column in columns},
-        )
-        totals = [counts.metrics[column] or 0.0 for column in columns]
-        return cls(names, counts.rows, totals, counts.count)
+    def fit(cls, uses: DataFrame, fallback: str | None) -> WordModel:
+        """Learn from one row per use of a `word` in a title of a `topic`."""
+        counts = materialize(count_by_key(uses, "word", "topic"))
+        totals = counts.groupBy("topic").agg(F.sum("cnt").alias("total"))
+        n_words = counts.select("word").distinct().count()
+        return cls(lookup_join(counts, totals, ["topic"]), n_words, fallback)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WordModel:
         """Read a model that `save` wrote."""
-        summary = json.loads(Location(spark, f"{folder}/classes.json").read_text())
-        return cls(counts=spark.read.parquet(f"{folder}/words"), **summary)
+        summary = json.loads(Location(spark, f"{folder}/summary.json").read_text())
+        schema = "word string, topic string, cnt bigint, total bigint"
+        return cls(spark.read.schema(schema).parquet(f"{folder}/words"), **summary)
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.counts.write.parquet(f"{folder}/words")
-        summary = {"names": self.names, "totals": self.totals, "n_words": self.n_words}
-        Location(self.counts.sparkSession, f"{folder}/classes.json").write_text(json.dumps(summary))
-
-    @property
-    def columns(self) -> list[str]:
-        """The column of each class."""
-        return class_columns(len(self.names))
+        summary = {"n_words": self.n_words, "fallback": self.fallback}
+        Location(self.counts.sparkSession, f"{folder}/summary.json").write_text(json.dumps(summary))
 
-    def log_scores(self, words: DataFrame) -> DataFrame:
-        """Per `page_id` that has a known `word`: each class's log probability, up to a constant."""
-        weights = self.counts.select("word", *map(_log_weight, self.columns))
-        # The constants stay out of the aggregation, so its code is the same for every model.
-        scores = [
-            (
-                F.col(column)
-                - F.col("n_known") * math.log(total + SMOOTHING * max(self.n_words, 1))
-                + math.log(total + SMOOTHING)
-            ).alias(column)
-            for column, total in zip(self.columns, self.totals)
-        ]
-        sums = [F.sum(column).alias(column) for column in self.columns]
-        known = side_join(words, weights, ["word"]).groupBy("page_id")
-        return known.agg(F.count("*").alias("n_known"), *sums).select("page_id", *scores)
+    def best_topics(self, words: DataFrame) -> DataFrame:
+        """The likeliest `topic` of each `page_id` among those in which one of its words was seen.
 
-
-def _log_weight(column: str) -> Column:
-    return (F.rint(F.log(F.col(column) + SMOOTHING) / _GRAIN) * _GRAIN).alias(column)
+        Only such topics have rows, and a word that a topic lacks adds nothing to its sum.
+        """
+        weight = F.rint(F.log1p(F.col("cnt") / SMOOTHING) / _GRAIN) * _GRAIN
+        # A row without a topic for every known word, through which a title counts its known words.
+        entries = self.counts.select("word", "topic", "total", weight.alias("weight")).unionByName(
+            self.counts.select("word").distinct(), allowMissingColumns=True
+        )
+        sums = (
+            lookup_join(words, entries, ["word"])
+            .groupBy("page_id", "topic", "total")
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_words"))
+        )
+        total, n_known = F.col("total"), F.max("n_words").over(Window.partitionBy("page_id"))
+        score = F.col("weight") + F.log(total) - n_known * F.log(total + SMOOTHING * self.n_words)
+        scored = sums.withColumn("score", score).where(F.col("topic").isNotNull())
+        best = F.max_by("topic", F.struct("score", "topic"))
+        return scored.groupBy("page_id").agg(best.alias("topic"))
