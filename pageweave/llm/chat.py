@@ -1,4 +1,4 @@
-"""Formatting conversations for training: marked turns, and a loss mask over the assistant's text."""
+"""Formatting conversations for training: marked turns, and a loss mask over the answers."""
 
 from __future__ import annotations
 
@@ -62,7 +62,9 @@ class Escaper:
         heads = {control[:1].lower() for control in control_strings} | {"\\"}
         for control in control_strings:
             if len(control) < 2 or control[0] == "\\" or heads & set(control[1:].lower()):
-                raise ValueError(f"{control!r} is too short, has a backslash or can overlap another")
+                raise ValueError(
+                    f"{control!r} is too short, has a backslash or can overlap another"
+                )
         starts = [rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in control_strings]
         start = "|".join(starts) or "(?!)"
         self._plain = re.compile(f"({start})", re.IGNORECASE)
@@ -128,8 +130,8 @@ def format_conversations(
     `turns_per_part` turns; then the texts of its parts, in order, make up the whole.
 
     A null role or text is empty, and texts are never cut. Null turns come last, and ties go by role
-    and text. Repeated rows are all rendered. Rows without an id form one conversation. Other columns
-    are ignored, and an empty table gives no rows.
+    and text. Repeated rows are all rendered. Rows without an id form one conversation. Other
+    columns are ignored, and an empty table gives no rows.
     """
     compiled = Template(template, {**CHATML_CONSTANTS, **(constants or {})})
     escaper = Escaper(control_strings)
@@ -169,9 +171,10 @@ def _digest_conversations(parts: Iterator[dict]) -> Iterator[dict]:
 def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read conversations in the default format back, to check them against their source.
 
-    Each `conv_id` gets `n_turns`, `turns_sha256` (of each role and text, both ended by a line feed),
-    `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. A
-    digest is sequential, so a conversation's parts stream through one task, a batch at a time.
+    Each `conv_id` gets `n_turns`, `turns_sha256` (of each role and text, both ended by a line
+    feed), `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and
+    `formatted_chars`. A digest is sequential, so a conversation's parts stream through one task, a
+    batch at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)

@@ -106,7 +106,8 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     count = max(1, math.ceil((size or 0) / block_bytes))
     for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).distinct().toArrow()
+        in_block = F.pmod(F.xxhash64("item_id", "text"), count) == block
+        yield items.where(in_block).distinct().toArrow()
 
 
 def _search(docs: DataFrame, items: pa.Table, window: int, shard_bytes: int) -> Column:
@@ -170,7 +171,9 @@ def find_contamination(
         if earlier:
             earlier.discard()
         found = _search(docs, items, window, shard_bytes)
-        both = saved.rows.withColumn("spans", F.struct(F.col("spans").alias("old"), found.alias("new")))
+        both = saved.rows.withColumn(
+            "spans", F.struct(F.col("spans").alias("old"), found.alias("new"))
+        )
         marked = both.withColumns(
             {
                 "item_ids": F.concat("item_ids", "spans.new.item_ids"),
@@ -178,7 +181,9 @@ def find_contamination(
             }
         )
     zero = F.lit(0).cast("bigint")
-    n_hit = F.aggregate("spans", zero, lambda hit, span: hit + span["end_word"] - span["first_word"])
+    n_hit = F.aggregate(
+        "spans", zero, lambda hit, span: hit + span["end_word"] - span["first_word"]
+    )
     return marked.withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),

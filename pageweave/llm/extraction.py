@@ -78,7 +78,9 @@ def block_spreads(pages: Sequence[Sequence[Block]], rule: RepeatRule) -> np.ndar
     return ascending[offsets[1:] - np.ceil(rule.coverage * (sizes - 2)).astype(int)] % base
 
 
-def _main_text(blocks: Sequence[Block], spreads: Sequence[int], n_pages: int, rule: RepeatRule) -> str:
+def _main_text(
+    blocks: Sequence[Block], spreads: Sequence[int], n_pages: int, rule: RepeatRule
+) -> str:
     """Find the article, where most of the page's own text is, and drop the covered blocks."""
 
     def heaviest(part: str) -> int:
@@ -100,11 +102,12 @@ def _main_text(blocks: Sequence[Block], spreads: Sequence[int], n_pages: int, ru
     def in_article(block: Block) -> bool:
         return zone == ARTICLE or block.container == container or block.element == "h1"
 
-    kept = [
-        block
-        for block, spread in candidates
-        if (spread < article_pages if in_article(block) else spread < rule.pages and not block.is_link)
-    ]
+    def stays(block: Block, spread: int) -> bool:
+        if in_article(block):
+            return spread < article_pages
+        return spread < rule.pages and not block.is_link
+
+    kept = [block for block, spread in candidates if stays(block, spread)]
     # An article of which next to nothing is unique is a copy, not boilerplate.
     article = [block for block, _ in candidates if in_article(block)]
     kept_chars, article_chars = (sum(len(block.text) for block in part) for part in (kept, article))
@@ -152,9 +155,9 @@ def extract_main_text(
 
     `n_blocks` and `n_repeated_blocks` count the page's blocks and those it shares with other pages.
 
-    The pages are shuffled once, by host. A host with more than `group_bytes` is dealt at random into
-    groups of that size, each with its own suffix array. Every page is indexed, and boilerplate has
-    the same share in each group, but two pages are only compared if they are in the same one.
+    The pages are shuffled once, by host. A host with more than `group_bytes` is dealt at random
+    into groups of that size, each with its own suffix array. Every page is indexed, and boilerplate
+    has the same share in each group, but two pages are only compared if they are in the same one.
 
     Null, empty and textless pages give the empty text, and long pages are read whole. Pages without
     a host form one host. Copies of a page, like repeated rows, all keep their text. Of two equally

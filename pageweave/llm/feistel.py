@@ -42,9 +42,7 @@ class Feistel:
             if value < size:
                 return value
 
-    def symbols(
-        self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str
-    ) -> list:
+    def symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
         """Permute all sequences that have, in each place, a symbol of that place's alphabet."""
         value = 0
         for symbol, alphabet in zip(symbols, alphabets, strict=True):

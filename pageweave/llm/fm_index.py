@@ -61,7 +61,7 @@ class FMIndex:
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search: the first row and the number of the suffixes that begin with each phrase.
+        """Backward search: the first row and number of the suffixes that start with each phrase.
 
         A phrase is a range of `symbols`, all of which must be in the text's alphabet.
         """
@@ -81,7 +81,8 @@ class FMIndex:
         positions, pending = np.empty(len(rows), np.int64), np.arange(len(rows))
         for steps in range(SAMPLE_RATE):
             found = self._sampled.at(rows)
-            positions[pending[found]] = self._samples[self._sampled.ones_before(rows[found])] + steps
+            sampled = self._samples[self._sampled.ones_before(rows[found])]
+            positions[pending[found]] = sampled + steps
             pending, rows = pending[~found], self._step_back(rows[~found])
         return positions
 

@@ -142,12 +142,13 @@ def mix_sources(
 
     Sources share the words by their `weights` (`source`, `weight`). None gives more than
     `max_epochs` times its size; what it lacks is shared among the others. Each source's target is
-    met to the word, by cutting its last block short. The result depends only on the rows and `seed`.
+    met to the word, by cutting its last block short. The result depends only on the rows and
+    `seed`.
 
-    The null source is a source like any other, and one without a positive weight gives nothing. Null
-    and empty texts have size 0 and are not taken. A long text spans several blocks. Repeated rows
-    and rows without an id each count as a document. Other columns are ignored, and an empty table
-    gives an empty mix.
+    The null source is a source like any other, and one without a positive weight gives nothing.
+    Null and empty texts have size 0 and are not taken. A long text spans several blocks. Repeated
+    rows and rows without an id each count as a document. Other columns are ignored, and an empty
+    table gives an empty mix.
     """
     if block_words < 1 or volume < 0 or max_epochs < 0:
         raise ValueError("block_words must be positive, volume and max_epochs not negative")

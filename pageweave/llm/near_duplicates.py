@@ -178,7 +178,9 @@ def _verify_with_leaders(followers: DataFrame, vectors: DataFrame, threshold: fl
 
     @F.arrow_udf("boolean")
     def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = ((_weighted_set(a.as_py()), _weighted_set(b.as_py())) for a, b in zip(lefts, rights))
+        pairs = (
+            (_weighted_set(a.as_py()), _weighted_set(b.as_py())) for a, b in zip(lefts, rights)
+        )
         return pa.array([weighted_jaccard(*pair) >= threshold for pair in pairs], pa.bool_())
 
     sets = vectors.select("text_id", F.struct(*_VECTOR))
@@ -207,7 +209,11 @@ def _link_tile(hosts: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
 
 
 def _verify_the_rest(
-    followers: DataFrame, failed: DataFrame, vectors: DataFrame, threshold: float, tile_shingles: int
+    followers: DataFrame,
+    failed: DataFrame,
+    vectors: DataFrame,
+    threshold: float,
+    tile_shingles: int,
 ) -> DataFrame | None:
     """Links of the members that are not similar to their leader, or None if there are no such.
 
@@ -218,12 +224,15 @@ def _verify_the_rest(
     strays = store_phase(larger.join(failed.hint("merge"), ["text_id", "leader"], "left_semi"))
     if not strays.count:
         return None
-    sized = vectors.select("text_id", (F.octet_length("members") / 8).alias("shingles")).hint("merge")
+    n_shingles = (F.octet_length("members") / 8).alias("shingles")
+    sized = vectors.select("text_id", n_shingles).hint("merge")
     open_buckets = strays.rows.select("bucket").distinct()
     neighbours = lookup_join(larger, open_buckets, ["bucket"])
     related = neighbours.groupBy("text_id").agg(F.max_by("leader", "size").alias("near"))
     filled = running_total(related.join(sized, "text_id"), F.col("shingles"), ["near", "text_id"])
-    chunks = materialize(filled.select("text_id", F.floor(F.col("total") / tile_shingles).alias("chunk")))
+    chunks = materialize(
+        filled.select("text_id", F.floor(F.col("total") / tile_shingles).alias("chunk"))
+    )
 
     reached = neighbours.join(chunks.hint("merge"), "text_id").select("bucket", "chunk").distinct()
     asked = lookup_join(strays.rows.select("text_id", "bucket"), reached, ["bucket"])
@@ -265,7 +274,9 @@ def _classes(
     labelled = texts.rows.drop("text").join(labels.hint("merge"), "text_id", "left")
     members = materialize(labelled.withColumn("label", F.coalesce("label", "text_id")))
     order = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest")
-    classes = members.groupBy("label").agg(F.min(order).alias("first"), F.sum("copies").alias("size"))
+    classes = members.groupBy("label").agg(
+        F.min(order).alias("first"), F.sum("copies").alias("size")
+    )
     named = classes.select("label", "first.doc_id", "first.digest", "size")
     return lookup_join(
         members.select("label", "digest"),
@@ -281,15 +292,16 @@ def near_duplicate_classes(
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """For each row (`doc_id`, `text`): `doc_id`, `class_id`, the class's least id, and `class_size`.
+    """Give each `doc_id` with a `text` its `class_id`, the least id in it, and `class_size`.
 
     A class holds the texts that are equal or connected by links, see `Similarity`. A shingle weighs
-    its count in the text times `1 + ln((1 + N) / (1 + n))`, where n of all N distinct texts have it.
-    Exact copies thus do not make each other's shingles count for less.
+    its count in the text times `1 + ln((1 + N) / (1 + n))`, where n of all N distinct texts have
+    it. Exact copies thus do not make each other's shingles count for less.
 
-    Texts are shingled whole. Null equals the empty text, and a text without words is only in a class
-    with its exact copies. Repeated rows each get a row; a class of rows without ids has a null id.
-    Other columns are ignored, and an empty table gives no rows. The two sizes change no result.
+    Texts are shingled whole. Null equals the empty text, and a text without words is only in a
+    class with its exact copies. Repeated rows each get a row; a class of rows without ids has a
+    null id. Other columns are ignored, and an empty table gives no rows. The two sizes change no
+    result.
     """
     classes = _classes(docs, similarity, block_bytes, tile_shingles)
     rows = materialize(docs.select("doc_id", digest(text_or_empty()).alias("digest")))

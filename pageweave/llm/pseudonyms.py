@@ -193,7 +193,9 @@ def _apply(docs: DataFrame, key: bytes, inverse: bool) -> DataFrame:
     def rewrite_slice(texts: pa.Array) -> pa.Array:
         has_clue = pc.match_substring_regex(texts, _CLUE).to_pylist()
         rows = zip(texts.to_pylist(), has_clue)
-        return pa.array([rewrite(text, cipher) if has else (text, []) for text, has in rows], _RESULT)
+        return pa.array(
+            [rewrite(text, cipher) if has else (text, []) for text, has in rows], _RESULT
+        )
 
     @F.arrow_udf(from_arrow_type(_RESULT))
     def rewrite_texts(texts: pa.Array) -> pa.Array:
@@ -214,7 +216,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     | `ip_address` | octets up to 255 | the number of digits of each octet |
     | `date` | the calendar, 1900 to 2099 | the layout; slashes mean month first |
     | `email` | its syntax | the domain, and where letters, capitals and digits are |
-    | `secret` | a known prefix, or a name such as `token =` and a digit | prefix, name and alphabet |
+    | `secret` | a known prefix, or a name like `token =` and a digit | its name and alphabet |
 
     A value has the same pseudonym in every layout, and pseudonyms are valid too. What fails its
     check is left alone. Like in any permutation, a value may by chance be its own image.
@@ -226,5 +228,5 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`. Only the leading zeros of days and months may differ from the original."""
+    """Undo `pseudonymize`. Only the leading zeros of days and months may come back changed."""
     return _apply(docs, key, inverse=True)

@@ -6,13 +6,13 @@ Measures, rules and even the timing of the rules are built-in expressions. Nothi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.llm.tables import SPACED_WORD, word_count
+from pageweave.llm.tables import SPACED_WORD, let, word_count
 from pageweave.sources.scratch import store
 
 SAMPLE_ROWS = 2000
@@ -20,25 +20,20 @@ REPEAT_WINDOW = 3
 
 
 class RuleEstimate(NamedTuple):
-    """A rule's nanoseconds per document, and the share it rejects of the documents that reach it."""
+    """A rule's nanoseconds per document, and the share it rejects of those that reach it."""
 
     name: str
     cost: float
     rejection: float
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. Named inside a lambda, it would be evaluated for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    return _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(text: Column) -> Column:
@@ -65,7 +60,7 @@ def _repeated_words(text: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
     words = F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
-    return F.coalesce(_let(_let(_let(words, sorted_windows), repeated_starts), covered), F.lit(0))
+    return F.coalesce(let(let(let(words, sorted_windows), repeated_starts), covered), F.lit(0))
 
 
 def text_measures(text: Column) -> dict[str, Column]:
@@ -104,7 +99,7 @@ def standard_rules(measures: Mapping[str, Column]) -> dict[str, Column]:
     return {
         "too_short": words < 50,
         "repeated_words": 2 * measures["n_repeat_words"] > words,
-        "odd_word_length": _let(word_length, lambda length: ~length.between(2, 15)),
+        "odd_word_length": let(word_length, lambda length: ~length.between(2, 15)),
         "symbols": _exceeds(measures["n_symbols"], 10, words),
         "duplicate_lines": _exceeds(measures["n_dup_lines"], 30, lines),
         "shouting": _exceeds(measures["n_shouted_words"], 50, words),
@@ -116,7 +111,7 @@ def standard_rules(measures: Mapping[str, Column]) -> dict[str, Column]:
 
 def _exceeds(count: Column, percent: int, total: Column) -> Column:
     """Whether `count` is over `percent` of `total`, which is not evaluated for a count of zero."""
-    return _let(count, lambda count: (count > 0) & (100 * count > percent * total))
+    return let(count, lambda count: (count > 0) & (100 * count > percent * total))
 
 
 def order_rules(
@@ -155,7 +150,7 @@ def plan_cascade(
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
     def trial(rejects: Column) -> Column:
-        return _let(clock, lambda t: F.struct(rejects.alias("rejects"), (clock - t).alias("nanos")))
+        return let(clock, lambda t: F.struct(rejects.alias("rejects"), (clock - t).alias("nanos")))
 
     trials = sample.rows.select(F.array(*map(trial, rules.values())).alias("trials"))
     nanos = F.array(*[F.sum(F.col("trials")[i]["nanos"]) for i in range(len(rules))])
@@ -179,9 +174,9 @@ def apply_cascade(
 ) -> DataFrame:
     """Add `rejected_by`, the first rule to reject a row, and `kept`, which is that none does.
 
-    Later rules are not evaluated for a rejected row. `rules` default to the standard ones on `text`,
-    and their `order` to that of `plan_cascade`. That order rests on timings, so pass one if reruns
-    must agree in `rejected_by`; they always agree in `kept`.
+    Later rules are not evaluated for a rejected row. `rules` default to the standard ones on
+    `text`, and their `order` to that of `plan_cascade`. That order rests on timings, so pass one if
+    reruns must agree in `rejected_by`; they always agree in `kept`.
 
     The two columns replace input columns of the same names; other columns and repeated rows pass
     through. A rule that gives null does not reject. Null and empty texts are too short, long texts

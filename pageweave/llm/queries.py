@@ -82,7 +82,9 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and say whether the cascade of standard rules keeps it."""
     measures = text_measures(F.col("text"))
-    measured = _texts(spark, folder).withColumns({name: measures[name] for name in REPORTED_MEASURES})
+    measured = _texts(spark, folder).withColumns(
+        {name: measures[name] for name in REPORTED_MEASURES}
+    )
     rules = standard_rules({**measures, **{name: F.col(name) for name in REPORTED_MEASURES}})
     base_failed = rules["too_short"] | rules["repeated_words"]
     return apply_cascade(measured, rules).select(

@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.llm.arrays import (
@@ -122,19 +122,12 @@ def _segments(texts: DataFrame, length: int, choices: int, group_bytes: int) ->
     shared = lookup_join(all_runs, buckets.where("is_shared").drop("is_shared"), ["bucket"])
     run = F.struct("bucket", "is_too_large", "start", size.alias("size"))
     wanted = shared.groupBy("id").agg(F.collect_list(run).alias("runs"))
-    return (
-        long_enough.join(wanted.hint("merge"), "id")
-        .select("id", "copies", F.inline(F.transform("runs", _with_text)))
-        .drop("size")
-    )
-
-
-def _with_text(run: Column) -> Column:
-    return run.withField("data", F.substring(F.col("data"), run["start"] + 1, run["size"]))
+    each = long_enough.join(wanted.hint("merge"), "id").select(*texts.columns, F.inline("runs"))
+    return each.withColumn("data", F.expr("substring(data, start + 1, size)")).drop("size")
 
 
 def _sort_group(segments: pa.Table, length: int) -> pa.Table:
-    """Sort the suffixes of distinct segments, and give the ranges of those with a repeated window."""
+    """Sort the suffixes of distinct segments, and give the ranges of repeated windows."""
     data, sizes = unpack(segments["data"])
     offsets, counts = offsets_of(sizes), sizes - length + 1
     starts = ranges(offsets[:-1], counts)
@@ -163,13 +156,14 @@ def _repeated_ranges(texts: DataFrame, length: int, choices: int, group_bytes: i
     Equal segments are merged before they are shuffled. The distinct segments of buckets that are
     still too large are texts in their turn, bucketed with fewer choices and thus longer substrings.
     """
-    cut = _segments(texts, length, choices, group_bytes).withColumn("segment", digest(F.col("data")))
+    cut = _segments(texts, length, choices, group_bytes).withColumn(
+        "segment", digest(F.col("data"))
+    )
     segments = store_phase(
         cut, size=F.sum(F.octet_length("data")), too_large=F.count_if("is_too_large")
     )
-    distinct = segments.rows.groupBy(F.col("segment").alias("id"), "bucket", "is_too_large", "data").agg(
-        F.sum("copies").alias("copies")
-    )
+    same = [F.col("segment").alias("id"), "bucket", "is_too_large", "data"]
+    distinct = segments.rows.groupBy(same).agg(F.sum("copies").alias("copies"))
     n_groups = max(1, math.ceil((segments.metrics["size"] or 0) / group_bytes))
     found = (
         distinct.where(~F.col("is_too_large"))
@@ -194,7 +188,7 @@ def _repeated_ranges(texts: DataFrame, length: int, choices: int, group_bytes: i
 
 
 def _merge_ranges(by_text: DataFrame) -> DataFrame:
-    """Merge each row's `ranges`. With starts and ends sorted apart, a gap shows between neighbours."""
+    """Merge each row's `ranges`. Sorted apart, starts and ends still show every gap."""
     apart = by_text.select(
         "id", F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends")
     )
@@ -224,7 +218,9 @@ def remove_repeats(
     # Substrings of a third of the window rarely recur by chance, yet leave long runs.
     choices = length - length // 3
     found = _repeated_ranges(as_bytes.toDF("id", "data", "copies"), length, choices, group_bytes)
-    named = found.join(texts.rows.select(F.col("text_id").alias("id"), "digest").hint("merge"), "id")
+    named = found.join(
+        texts.rows.select(F.col("text_id").alias("id"), "digest").hint("merge"), "id"
+    )
     spans = store_phase(named.select("digest", "ranges")).rows
     texts.discard()
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from pageweave.llm.tables import quoted
+from pageweave.functions.names import quoted
 from pageweave.operators.ordering import number_rows
 
 VIRTUAL_NODES = 256
@@ -59,8 +59,10 @@ def ring_nodes(shards: int, virtual_nodes: int) -> list[Node]:
     return sorted(Node(position(shard, replica), replica, shard) for shard, replica in pairs)
 
 
-def _allot(nodes: Sequence[Node], counts: Mapping[int, int], room: Sequence[int]) -> list[Allotment]:
-    """Move the unplaced rows of all arcs one node at a time, so that a shard's own rows go first."""
+def _allot(
+    nodes: Sequence[Node], counts: Mapping[int, int], room: Sequence[int]
+) -> list[Allotment]:
+    """Move all arcs' unplaced rows one node at a time, so that a shard's own rows go first."""
     loads, placed, allotments = [0] * len(room), dict.fromkeys(counts, 0), []
     waiting, distance = sorted(counts, key=lambda arc: (nodes[arc].replica, nodes[arc].shard)), 0
     while waiting:

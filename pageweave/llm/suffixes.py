@@ -96,7 +96,9 @@ class BlockwiseSorter:
         period, remainder = np.divmod(positions, PERIOD)
         return self._ranks[self._row_of_remainder[remainder] * self._periods + period]
 
-    def _break_ties(self, suffixes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _break_ties(
+        self, suffixes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         """Quicksort all groups of suffixes with an equal first block at once, by cover ranks."""
         chance = np.random.default_rng(0)
         while (is_tied := sizes > 1).any():

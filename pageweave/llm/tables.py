@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +46,6 @@ def unused_name(table: DataFrame, name: str) -> str:
     return name
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def with_fields(table: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names."""
     name = unused_name(table, "fields")
@@ -67,12 +64,20 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(SPACED_WORD)).cast("bigint")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once. Named inside a lambda, it would be evaluated for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def cut_out(data: Column, starts: Column, ends: Column) -> Column:
-    """The bytes outside ascending ranges. Casts between bytes and text do not check the encoding."""
-    after = F.array_prepend(ends, F.lit(0).cast("bigint"))
-    before = F.array_append(starts, F.octet_length(data).cast("bigint"))
-    between = F.zip_with(after, before, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(between, "").cast("binary")
+    """The bytes outside ascending ranges. A cast from bytes to text checks no encoding."""
+
+    def between(whole: Column) -> Column:
+        after = F.array_prepend(ends, F.lit(0).cast("bigint"))
+        before = F.array_append(starts, F.octet_length(whole).cast("bigint"))
+        return F.zip_with(after, before, lambda a, b: F.substring(whole, a + 1, b - a))
+
+    return F.array_join(let(data, between).cast("array<string>"), "").cast("binary")
 
 
 def digest(value: Column) -> Column:

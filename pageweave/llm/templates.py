@@ -10,9 +10,9 @@ The language is the part of Jinja that chat templates need:
 Expressions have strings, integers, true, false, none, lists, `a.b` and `a['b']`, `+ - % ~`,
 comparisons, `in`, `not`, `and`, `or`, `a if b else c`, and the `FILTERS` after a `|`.
 
-It is a sandbox. Nothing is evaluated as Python, a dot only looks into a dict, and there are no calls
-or assignments. The one loop, over the messages, stands at the top level. Output is therefore linear
-in the conversation, and any stretch of turns can be rendered without the others.
+It is a sandbox. Nothing is evaluated as Python, a dot only looks into a dict, and there are no
+calls or assignments. The one loop, over the messages, stands at the top level. Output is therefore
+linear in the conversation, and any stretch of turns can be rendered without the others.
 """
 
 from __future__ import annotations

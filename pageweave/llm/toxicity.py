@@ -59,7 +59,7 @@ def _terms(words: Words) -> list[np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of each term by class, with a bitmap of the neighbours that it stood between."""
+    """Partial counts of each term by class, with a bitmap of the words around it."""
     for batch in batches:
         for toxic in (False, True):
             texts = batch["text"].filter(np.asarray(batch["toxic"]) == toxic)
@@ -96,7 +96,9 @@ def _evidence(in_class: Column) -> Column:
 
 def _fit_log_odds(examples: DataFrame) -> ToxicityModel:
     """Keep the terms whose likelihood ratio exceeds the number of terms, and pool all others."""
-    partial = examples.mapInArrow(_count_terms, "term long, toxic boolean, uses long, contexts long")
+    partial = examples.mapInArrow(
+        _count_terms, "term long, toxic boolean, uses long, contexts long"
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
     by_term = partial.groupBy("term").agg(
         _evidence(toxic).alias("toxic"), _evidence(~toxic).alias("clean")
@@ -129,7 +131,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     totals = np.concatenate(([0.0], np.cumsum(scores)))
     places = np.flatnonzero(scores > 0)
     candidates: list[tuple[int, int, float, float, int]] = []
-    for place, low, high in zip(*(a.tolist() for a in (places, totals[places], totals[places + 1]))):
+    lows, highs = totals[places].tolist(), totals[places + 1].tolist()
+    for place, low, high in zip(places.tolist(), lows, highs):
         start, lower = place, len(candidates) - 1
         while lower >= 0:
             its_start, _, its_low, its_high, its_lower = candidates[lower]

@@ -15,7 +15,7 @@ _TILE = 256
 
 
 class Shingles(NamedTuple):
-    """Each text's distinct shingle `hashes`, ascending, with their `counts` in it and its number."""
+    """The distinct shingle `hashes` of each text, ascending, their `counts` and their texts."""
 
     hashes: np.ndarray
     counts: np.ndarray

@@ -23,7 +23,7 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into consecutive slices of whole texts, each beyond `size` by one text at most."""
+    """Cut a column into slices of whole texts, each beyond `size` by one text at most."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, count in zip(*runs(offsets_of(lengths)[:-1] // size)):
         yield slice(start, start + count)

@@ -11,8 +11,8 @@ DOCUMENTS = "doc_id long, text string"
 def vocabulary(size=3000, seed=0):
     """Distinct nonsense words."""
     chance = random.Random(seed)
-    words = {"".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 11))) for _ in range(size)}
-    return sorted(words)
+    lengths = (chance.randint(3, 11) for _ in range(size))
+    return sorted({"".join(chance.choices(string.ascii_lowercase, k=n)) for n in lengths})
 
 
 WORDS = vocabulary()

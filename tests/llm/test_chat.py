@@ -23,7 +23,7 @@ def each(body):
     [
         ("{{ '<' + m.content | trim | upper + '>' }}", "<HI><YES?>"),
         ("{{ loop.index ~ '/' ~ loop.length }}{{ ',' if not loop.last }}", "1/2,2/2"),
-        ("{% if loop.first %}a{% elif m['role'] in ['x', 'assistant'] %}b{% else %}c{% endif %}", "ab"),
+        ("{% if loop.last %}a{% elif m['role'] in [1, 'user'] %}b{% else %}c{% endif %}", "ba"),
         ("{{ m.missing or (loop.index0 % 2 == 0 and 'even') or 'odd' }}", "evenodd"),
         (" {#- note -#} {{- '}}\\n' -}} ", "}}\n}}\n"),
         ("{{ m.__class__ }}{{ m.content.upper }}", ""),

@@ -36,7 +36,9 @@ def test_spans_match_brute_force_in_any_shards_and_blocks(spark, sizes):
     chance = random.Random(0)
 
     def text(most):
-        return "".join(chance.choices(["a ", "A,", "b_", "É ", "é\n", "c "], k=chance.randint(3, most)))
+        return "".join(
+            chance.choices(["a ", "A,", "b_", "É ", "é\n", "c "], k=chance.randint(3, most))
+        )
 
     items = [(i, text(12)) for i in range(14)] + [(20, None), (21, "?"), (None, "c c"), (3, "zz a")]
     items.append((100, items[0][1]))
@@ -67,7 +69,9 @@ def test_empty_tables(spark):
 
 
 def test_the_report_matches_brute_force(spark, small_dir):
-    items = [(item["item_id"], words_of(item["text"])) for item in table_rows(small_dir, "benchmark")]
+    items = [
+        (item["item_id"], words_of(item["text"])) for item in table_rows(small_dir, "benchmark")
+    ]
     expected = []
     for doc in table_rows(small_dir, "documents"):
         n_words, hit, ids = expected_hits(doc["text"], items, 13)

@@ -50,13 +50,15 @@ def test_spreads_match_a_count_of_all_substrings():
 @pytest.mark.parametrize("options", [{}, {"group_bytes": 40_000}])
 def test_repeats_alone_strip_a_site_without_telling_markup(spark, options):
     quoted = prose(20, "quoted")
-    articles = [[prose(6, i), prose(60, -i - 1), quoted if i < 9 else f"No. {i}"] for i in range(90)]
+    articles = [
+        [prose(6, i), prose(60, -i - 1), quoted if i < 9 else f"No. {i}"] for i in range(90)
+    ]
     articles[1] = articles[0]
 
     def page(i, paragraphs):
         body = "".join(f"<p>{text}</p>" for text in [*paragraphs, prose(12, "subscribe")])
         chrome = [prose(9, "menu"), prose(8, f"advert {i % 2}"), f"{prose(15, 'footer')} {i}"]
-        return f"<div>{chrome[0]}</div><div>{chrome[1]}</div><div>{body}</div><div>{chrome[2]}</div>"
+        return "".join(f"<div>{part}</div>" for part in (*chrome[:2], body, chrome[2]))
 
     urls = ["https://WWW.site.example:8080/a", "http://site.example?b"]
     pages = [(urls[i % 2], page(i, paragraphs)) for i, paragraphs in enumerate(articles)]
@@ -74,7 +76,8 @@ def test_near_copies_keep_their_article(spark):
 def test_odd_pages(spark):
     long = prose(200_000, 0)
     commented = "<article>Story</article><div>Nice one</div><article>Next</article>"
-    pages = [(None, None), ("x", ""), ("y", "<nav>only a menu</nav>"), ("", f"<p>{long}"), ("z", commented)]
+    pages = [(None, None), ("x", ""), ("y", "<nav>only a menu</nav>")]
+    pages += [("", f"<p>{long}"), ("z", commented)]
     assert extracted(spark, pages) == ["", "", "", long, "Story"]
     assert extracted(spark, []) == []
 

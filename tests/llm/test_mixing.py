@@ -44,7 +44,9 @@ def test_weights_go_by_code_point_with_null_last(spark):
 
 def test_the_schedule_of_odd_rows_follows_the_van_der_corput_points(spark, many_partitions):
     data = [(i, prose(5 + i % 40, i), ("hot", "hot", None)[i % 3], "extra") for i in range(150)]
-    data += [(150, None, "hot", None), (151, " ", "empty", None), (152, prose(900, 0), "null", None)]
+    data += [
+        (150, None, "hot", None), (151, " ", "empty", None), (152, prose(900, 0), "null", None)
+    ]
     data += [(153, "has no weight", "other", None), (None, "no id", None, None), data[0]]
     docs = spark.createDataFrame(data, SOURCED)
     given = [("hot", 2.0), (None, 1.0), ("null", 9.0), ("empty", 1.0), ("absent", 5.0)]

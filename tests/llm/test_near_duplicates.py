@@ -71,8 +71,12 @@ def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_br
 def test_odd_rows(spark):
     long = prose(100_000, 0)
     data = [(1, None), (2, ""), (3, "?!"), (4, "Two words"), (5, "two, WORDS!"), (6, "two others")]
-    data += [(7, long), (8, f"{long} more"), (9, "twice"), (9, "twice"), (None, "no id"), (None, "?!")]
-    docs = spark.createDataFrame([(*row, 0) for row in data], "doc_id long, text string, digest int")
+    data += [
+        (7, long), (8, f"{long} more"), (9, "twice"), (9, "twice"), (None, "no id"), (None, "?!")
+    ]
+    docs = spark.createDataFrame(
+        [(*row, 0) for row in data], "doc_id long, text string, digest int"
+    )
     classes = [(1, 2), (1, 2), (3, 2), (4, 2), (4, 2), (6, 1), (7, 2), (7, 2), (9, 2), (9, 2)]
     expected = zip(data, [*classes, (None, 1), (3, 2)])
     assert_rows(near_duplicate_classes(docs), [(row[0], *its_class) for row, its_class in expected])

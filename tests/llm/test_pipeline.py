@@ -24,14 +24,18 @@ def write_corpus(folder, **tables):
 
 def test_planted_documents_go_and_clean_ones_are_mixed_and_sharded(spark, tmp_path):
     # "zorgling" and "grumpnik" are made-up insults.
-    toxic = [f"{prose(20, i)} zorgling {prose(3, -i)} grumpnik {prose(20, i + 0.5)}" for i in range(40)]
+    toxic = [
+        f"{prose(20, i)} zorgling {prose(3, -i)} grumpnik {prose(20, i + 0.5)}" for i in range(40)
+    ]
     clean = [prose(100, f"clean {i}") for i in range(160)]
     question = prose(20, "question")
     planted = [clean[0], f"{clean[1]} more", f"{prose(50, 'a')} {question}", None, ""]
     texts = [*toxic, *clean, *planted]
     docs = [(i, text, ("web", "web", None)[i % 3], "extra") for i, text in enumerate(texts)]
     labels = [(i, int(i < 40)) for i in range(5, 150)]
-    folder = write_corpus(tmp_path, documents=[*docs, docs[50]], labels=labels, benchmark=[(1, question)])
+    folder = write_corpus(
+        tmp_path, documents=[*docs, docs[50]], labels=labels, benchmark=[(1, question)]
+    )
 
     found = records(corpus_pipeline.run(spark, folder))
     copies = Counter(tuple(row.values())[:4] for row in found)

@@ -74,7 +74,8 @@ def test_the_sample_tells_a_costly_rule_from_a_cheap_one(spark):
 def test_later_rules_never_see_a_rejected_row(spark):
     rules = {"zero": F.col("doc_id") == 0, "divides": 1 / F.col("doc_id") > 5}
     docs = documents(spark, ["a", "b"])
-    assert [row["kept"] for row in records(apply_cascade(docs, rules, list(rules)))] == [False, True]
+    verdicts = records(apply_cascade(docs, rules, ["zero", "divides"]))
+    assert [row["kept"] for row in verdicts] == [False, True]
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         apply_cascade(docs, rules, ["divides", "zero"]).collect()
 

@@ -15,7 +15,9 @@ from tests.support.compare import by_key, physical_plan, rows
 def assert_balanced(result, shards, total):
     places = rows(result.select("shard", "slot"))
     loads = Counter(shard for shard, _ in places)
-    assert places == Counter((shard, slot) for shard in range(shards) for slot in range(loads[shard]))
+    assert places == Counter(
+        (shard, slot) for shard in range(shards) for slot in range(loads[shard])
+    )
     assert sum(loads.values()) == total
     assert {loads[shard] for shard in range(shards)} <= {total // shards, total // shards + 1}
 
@@ -50,7 +52,9 @@ def test_one_more_shard_moves_few_rows(spark):
 @pytest.mark.parametrize("copies", [0, 3, 3000])
 def test_null_repeated_and_hot_keys_get_slots_of_their_own(spark, many_partitions, copies):
     data = [(None, None, "old", {"a": 1}), (7, "", "old", None)] * copies
-    table = spark.createDataFrame(data, "doc_id long, `a.b` string, SLOT string, row map<string,int>")
+    table = spark.createDataFrame(
+        data, "doc_id long, `a.b` string, SLOT string, row map<string,int>"
+    )
     result = assign_shards(table, 7)
     assert result.columns == ["doc_id", "a.b", "row", "shard", "slot"]
     assert_balanced(result, 7, len(data))

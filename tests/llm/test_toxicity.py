@@ -22,7 +22,8 @@ def brute_force_segments(scores, offset=0):
         return []
     i, j = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
     best = (offset + i, offset + j, sum(scores[i:j]))
-    return [*brute_force_segments(scores[:i], offset), best, *brute_force_segments(scores[j:], offset + j)]
+    before = brute_force_segments(scores[:i], offset)
+    return [*before, best, *brute_force_segments(scores[j:], offset + j)]
 
 
 @given(st.lists(st.integers(-5, 4), max_size=25))
