@@ -26,7 +26,7 @@ from pageweave.sources.scratch import scratch_scope
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """Each text beside its whole row, so that no column of an operator replaces one of the row's."""
+    """Each text beside its whole row, so that an operator's columns replace none of the row's."""
     return docs.select("text", F.struct("*").alias("row"))
 
 
@@ -41,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each class of copies. Null and empty texts are one class."""
+    """Keep the least id of each class of copies. Null and empty texts are one class."""
     return drop_near_duplicates(docs)
 
 
@@ -52,12 +52,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to twice, and never if it has no words."""
+    """Give each document as often as the mix takes it: up to twice, and never without words."""
     return mixed_documents(docs, standard_mix(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its own `slot` in one of 24 equally full values of `shard`."""
+    """Give every row, repeated or not, a `shard` and its own `slot`. Shards are equally full."""
     return assign_shards(docs, SHARDS)
 
 
