@@ -273,6 +273,7 @@ def _classes(
     labels = connected_labels(links.rows, links.count).toDF("text_id", "label")
     labelled = texts.rows.drop("text").join(labels.hint("merge"), "text_id", "left")
     members = materialize(labelled.withColumn("label", F.coalesce("label", "text_id")))
+    texts.discard()
     order = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest")
     classes = members.groupBy("label").agg(
         F.min(order).alias("first"), F.sum("copies").alias("size")
