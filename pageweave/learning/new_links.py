@@ -100,7 +100,8 @@ def _site_favourites(graph: LinkGraph, sites: DataFrame, n: int) -> DataFrame:
     rate = (F.col("cnt") / (F.col("size") + PRIOR_PAIRS)).alias("rate")
     sized = favourites.join(count_by_key(members, "site", name="size"), "site")
     offered = lookup_join(members, sized.select("site", "dst", rate), ["site"]).drop("site")
-    return offered.join(graph.links, ["src", "dst"], "left_anti")
+    others = offered.where(F.col("src") != F.col("dst"))
+    return others.join(graph.links, ["src", "dst"], "left_anti")
 
 
 def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int = 5) -> DataFrame:
