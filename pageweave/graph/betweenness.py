@@ -121,7 +121,7 @@ def _search(graph: LinkGraph, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
         for step in count():
             assessed = _assess(visits.where(F.col("step") == step), going_on)
             searches = store(assessed, open=F.count("turn"), size=total_bytes(assessed.drop("met")))
-            outcomes.append(searches.rows.where(F.col("met").isNotNull()).select("pair", "met.*"))
+            outcomes.append(searches.rows.where(F.col("met").isNotNull()))
             if not searches.metrics["open"]:
                 return visits, reduce(DataFrame.union, outcomes)
             going_on = searches.rows.dropna(subset=["turn"])
@@ -134,12 +134,18 @@ def _search(graph: LinkGraph, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _inner_pages(visits: DataFrame, meetings: DataFrame) -> DataFrame:
     """One row for each `page` strictly inside a pair's path. Only its two ends have no parent."""
     keys, forward = ["pair", "forward", "page"], F.col("forward")
-    meetings = materialize(meetings)
+    flat = meetings.select("pair", "head", "tail", "met.*")
+    stored = store(flat, size=total_bytes(flat))
+    meetings, size = stored.rows, stored.metrics["size"]
     inner = [meetings.dropna().select("page")]
     cursors = meetings.select("pair", forward, "parent").union(
         meetings.select("pair", ~forward, "other_parent")
     )
-    children, size = visits.select(*keys, "parent").dropna(), None
+    # Most visits are in a side's last step, and those are nobody's parent.
+    last_step = F.when(forward, F.col("head.step")).otherwise(F.col("tail.step"))
+    earlier = side_join(visits, meetings.select("pair", "head", "tail"), ["pair"], size=size)
+    between = earlier.where(F.col("step").between(1, last_step - 1))
+    children = materialize(between.select(*keys, "parent"))
     while True:
         found = side_join(children, cursors.toDF(*keys), keys, "left_semi", size=size)
         level = store(found, size=total_bytes(found))
