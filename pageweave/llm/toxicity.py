@@ -15,12 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.llm.arrays import GOLDEN, lists, look_up, mix, offsets_of, owners_of, runs, structs
+from pageweave.llm.arrays import (
+    GOLDEN,
+    lists,
+    look_up,
+    mix,
+    offsets_of,
+    owners_of,
+    run_heads,
+    runs,
+    structs,
+)
 from pageweave.llm.tables import store_phase, with_fields
 from pageweave.llm.words import Words, by_slices, fold, slices
 
 MAX_EXAMPLES = 50_000
 SIGNIFICANCE = 0.001
+# A segment is a passage if a clean text of the same length has at most so many that strong.
+PASSAGE_EXPECTATION = 0.1
 # Each term's weight in the Dirichlet priors, shared out between the classes by their sizes.
 PRIOR_COUNT = 2.0
 # Every word costs this much, so that a passage ends where the abuse does.
@@ -58,8 +70,12 @@ def _terms(words: Words) -> list[np.ndarray]:
     return [hashes.view(np.int64) for hashes in (*stems, words.hashes())]
 
 
+def _bitmaps(hashes: np.ndarray) -> np.ndarray:
+    return (np.uint64(1) << hashes % _CONTEXT_BITS).view(np.int64)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of each term by class, with a bitmap of the words around it."""
+    """Partial counts of each term by class, with bitmaps of its contexts and of a stem's words."""
     for batch in batches:
         for toxic in (False, True):
             texts = batch["text"].filter(np.asarray(batch["toxic"]) == toxic)
@@ -68,8 +84,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 owners, kinds = owners_of(words.counts), _terms(words)
                 whole = kinds[-1].view(np.uint64)
                 neighbours = mix(np.roll(whole, 1) * GOLDEN + np.roll(whole, -1))
-                contexts = (np.uint64(1) << neighbours % _CONTEXT_BITS).view(np.int64)
+                contexts, forms = _bitmaps(neighbours), _bitmaps(whole)
                 for terms in kinds:
+                    is_stem = terms is not kinds[-1]
                     order = np.argsort(terms, kind="stable")
                     terms = terms[order]
                     heads, (in_text, uses) = runs(terms)[0], runs(terms, owners[order])
@@ -80,6 +97,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             "toxic": np.full(len(heads), toxic),
                             "uses": np.add.reduceat(counted, np.searchsorted(in_text, heads)),
                             "contexts": np.bitwise_or.reduceat(contexts[order], heads),
+                            "forms": np.bitwise_or.reduceat(forms[order], heads) * is_stem,
                         }
                     )
 
@@ -97,11 +115,18 @@ def _evidence(in_class: Column) -> Column:
 def _fit_log_odds(examples: DataFrame) -> ToxicityModel:
     """Keep the terms whose likelihood ratio exceeds the number of terms, and pool all others."""
     partial = examples.mapInArrow(
-        _count_terms, "term long, toxic boolean, uses long, contexts long"
+        _count_terms, "term long, toxic boolean, uses long, contexts long, forms long"
     )
     toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_forms, clean_forms = (
+        F.bit_count(F.bit_or(F.when(in_class, F.col("forms")).otherwise(0)))
+        for in_class in (toxic, ~toxic)
+    )
     by_term = partial.groupBy("term").agg(
-        _evidence(toxic).alias("toxic"), _evidence(~toxic).alias("clean")
+        _evidence(toxic).alias("toxic"),
+        _evidence(~toxic).alias("clean"),
+        # One frequent insult must not taint a stem that more harmless words start with.
+        (toxic_forms >= clean_forms).alias("generalizes"),
     )
     counts = store_phase(by_term, toxic=F.sum(toxic), clean=F.sum(clean))
     n_toxic, n_clean = counts.metrics["toxic"], counts.metrics["clean"]
@@ -114,8 +139,10 @@ def _fit_log_odds(examples: DataFrame) -> ToxicityModel:
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     log_odds = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-    is_telling = (log_likelihood_ratio > math.log(counts.count)) & (F.abs(log_odds) > MIN_LOG_ODDS)
-    telling = counts.rows.where(is_telling).withColumn("log_odds", log_odds).toArrow()
+    is_significant = log_likelihood_ratio > math.log(counts.count)
+    is_telling = is_significant & (F.abs(log_odds) > MIN_LOG_ODDS)
+    chosen = counts.rows.where(is_telling & F.col("generalizes"))
+    telling = chosen.select("term", toxic, clean, log_odds).toArrow()
     counts.discard()
     terms, in_toxic, in_clean, scores = map(np.asarray, telling.sort_by("term").columns)
     other_toxic = (n_toxic - in_toxic.sum()) / share + PRIOR_COUNT
@@ -150,8 +177,11 @@ def _scan(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     words = Words(fold(texts))
     scores = model.other
     for terms in _terms(words):
-        scores = look_up(model.terms, model.log_odds, terms, scores)
-    scores = scores - WORD_COST
+        own = look_up(model.terms, model.log_odds, terms, scores)
+        # A longer term can clear its stem. If both are toxic, the prior has only shrunk it more.
+        scores = np.where(own > 0, np.maximum(own, scores), own)
+    # `terms` are now the whole words. One that only repeats the word before it says nothing new.
+    scores = scores * run_heads(terms, owners_of(words.counts)) - WORD_COST
     offsets = offsets_of(words.counts)
     suspects = np.unique(np.searchsorted(offsets, np.flatnonzero(scores > 0), "right") - 1)
     found = [
@@ -174,6 +204,24 @@ def _with_segments(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, scan_segments.asNondeterministic()("text"))
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
+    """Fit a shifted exponential tail to the segments of `clean` texts.
+
+    True log-odds have a decay of 1, so one more segment of mean and variance 1 serves as the prior.
+    """
+    scores = F.col("passages.log_odds")
+    moments = [F.size(scores), _total(scores), _total(F.transform(scores, lambda s: s * s))]
+    sums = _with_segments(clean, model).agg(F.sum("n_words"), *map(F.sum, moments)).first()
+    n_words, count, total, squares = ((n or 0) + prior for n, prior in zip(sums, (1, 1, 1, 2)))
+    mean = total / count
+    decay = 1 / max(1.0, math.sqrt(squares / count - mean**2))
+    return model._replace(rate=count * math.exp(decay * mean - 1) / n_words, decay=decay)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
@@ -181,7 +229,7 @@ def fit_toxicity(
 
     At most `max_examples` labels are used, chosen by a hash of their ids; that bounds the labels
     and the model that are broadcast. A quarter of the clean examples is kept out of the log-odds,
-    and its segments give the extreme-value law, with one more segment of score 1 as a prior.
+    and the moments of its segments' scores give the extreme-value law.
 
     Labels with a null are ignored, and of conflicting labels the toxic one counts. Without words
     of both classes, the model finds nothing.
@@ -197,18 +245,7 @@ def fit_toxicity(
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     calibrates = ~F.col("toxic") & (F.pmod(F.xxhash64("doc_id"), 4) == 0)
     model = _fit_log_odds(examples.where(~calibrates).select("text", "toxic"))
-
-    n_words, n_segments, total = (
-        _with_segments(examples.where(calibrates), model)
-        .agg(
-            F.sum("n_words"),
-            F.sum(F.size("passages")),
-            F.sum(F.aggregate("passages.log_odds", F.lit(0.0), lambda a, b: a + b)),
-        )
-        .first()
-    )
-    segments = (n_segments or 0) + 1
-    return model._replace(rate=segments / ((n_words or 0) + 1), decay=segments / ((total or 0) + 1))
+    return _calibrated(model, examples.where(calibrates))
 
 
 def score_toxicity(
@@ -216,21 +253,27 @@ def score_toxicity(
 ) -> DataFrame:
     """Scan each whole `text`, of any length, in one pass without a shuffle. Every row gets:
 
-    - `n_words`, and `passages`: the word ranges and log-odds of all segments of which a clean text
-      of this length is expected to have at most `significance`;
-    - `score`: the Gumbel probability of the passages' summed margins over that level, or of the
-      best segment's shortfall if there is no passage. It is 0.5 at the level itself;
-    - `predicted`: 1 if the score is at least 0.5, which is if there is a passage, else 0.
+    - `n_words`, and `passages`: the word ranges and log-odds of all segments that are rare in clean
+      texts of this length;
+    - `score`: a Gumbel probability, which is 0.5 where the chance that a clean text has all these
+      passages, or else the best segment, equals `significance`. Equal passages count once;
+    - `predicted`: 1 if the score is at least 0.5, else 0.
 
     These replace input columns of the same names; other columns and repeated rows pass through.
     A null or empty text, like any without a suspect word, scores 0.
     """
     length = F.greatest("n_words", F.lit(MIN_WORDS))
-    level = F.log(model.rate * length / significance) / model.decay
-    significant = F.filter("passages", lambda passage: passage["log_odds"] >= level)
-    surplus = F.aggregate(significant, F.lit(0.0), lambda sum_, p: sum_ + p["log_odds"] - level)
-    shortfall = F.least(F.array_max("passages.log_odds") - level, F.lit(0.0))
-    gumbel = F.pow(0.5, F.exp(-model.decay * (surplus + shortfall)))
+
+    def surprise(log_odds: Column) -> Column:
+        """The negative logarithm of how many such segments a clean text is expected to have."""
+        return model.decay * log_odds - F.log(model.rate * length)
+
+    least = -math.log(PASSAGE_EXPECTATION)
+    significant = F.filter("passages", lambda passage: surprise(passage["log_odds"]) >= least)
+    surprises = F.transform(significant, lambda passage: F.round(surprise(passage["log_odds"]), 6))
+    best = surprise(F.array_max("passages.log_odds"))
+    evidence = F.when(best < least, best).otherwise(_total(F.array_distinct(surprises)))
+    gumbel = F.pow(0.5, F.exp(-evidence) / significance)
     score = F.when(F.size("passages") > 0, gumbel).otherwise(0.0)
     scored = _with_segments(docs, model).withColumns({"score": score, "passages": significant})
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
