@@ -48,6 +48,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each element, the sum of the `counts` of all elements with its key."""
+    order, totals = np.argsort(keys), np.empty(len(keys), np.int64)
+    heads, sizes = runs(keys[order])
+    totals[order] = np.repeat(np.add.reduceat(counts[order], heads, dtype=np.int64), sizes)
+    return totals
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open intervals cover, ascending. Touching intervals merge."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -7,29 +7,39 @@ repeat. Blocks that repeats cover are removed, and the unique runs stay.
 The markup only sets how much repetition it takes. Inside the article, where quotations and shared
 paragraphs are common, a repeat must be on most pages. Elsewhere two pages are enough. What the page
 itself marks as furniture goes even on a host's only page, which has nothing to be compared with.
+
+A host too large for one task is dealt into groups, each with a suffix array of its own. The groups
+add up the page counts of all their prefixes, so every page is compared with every other page of its
+host, and the result is that of one suffix array over the whole host.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageweave.llm.arrays import offsets_of, owners_of, run_heads
+from pageweave.llm.arrays import pack, runs, totals_by_key, unpack
 from pageweave.llm.markup import ARTICLE, FURNITURE, MAIN, Block, page_blocks
-from pageweave.llm.suffixes import sort_suffixes
-from pageweave.llm.tables import text_or_empty
-from pageweave.operators.joins import lookup_join
+from pageweave.llm.page_index import PageIndex
+from pageweave.llm.tables import store_phase, text_or_empty
+from pageweave.operators.joins import side_join, total_bytes
 
 GROUP_BYTES = 4 * 2**20
+# A page's fingerprints take twice the room of the page, so a third of them is exchanged at a time.
+EXCHANGE_PASSES = 3
+_GROUP = ("host", "group")
 _EXTRACTED = "text string, n_blocks long, n_repeated_blocks long"
+_COUNTS = "host string, group long, range long, counts binary"
 
 
 class RepeatRule(NamedTuple):
@@ -52,32 +62,6 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.trim(F.coalesce(url, F.lit("")))), pattern, 1)
 
 
-def block_spreads(pages: Sequence[Sequence[Block]], rule: RepeatRule) -> np.ndarray:
-    """For each block of `pages`, the most pages on which repeats that cover it are all found."""
-    blocks = [block for page in pages for block in page]
-    marked = [f"<{block.element}\n {block.text} {block.element}>\n" for block in blocks]
-    tokens = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
-    sizes = pc.list_value_length(tokens).to_numpy()
-    page_of = np.repeat(owners_of(np.array([len(page) for page in pages])), sizes)
-    stream = tokens.flatten().dictionary_encode().indices.to_numpy() + len(pages)
-
-    # Each page ends in a symbol of its own, so that no repeat runs across pages.
-    ends = np.searchsorted(page_of, np.arange(len(pages)), "right")
-    ranks = sort_suffixes(np.insert(stream, ends, np.arange(len(pages))), rule.tokens)[1]
-    ranks = np.delete(ranks, ends + np.arange(len(pages)))
-    by_rank = np.sort(ranks * len(pages) + page_of)
-    n_pages = np.bincount(by_rank[run_heads(by_rank)] // len(pages))[ranks]
-    covering = n_pages.copy()
-    for back in range(1, rule.tokens):
-        np.maximum(covering[back:], n_pages[:-back], out=covering[back:])
-
-    # With the two marks sorted to the front, a block's spread is a quantile of its words' counts.
-    offsets, base = offsets_of(sizes), len(pages) + 1
-    covering[offsets[:-1]] = covering[offsets[1:] - 1] = 0
-    ascending = np.sort(owners_of(sizes) * base + covering)
-    return ascending[offsets[1:] - np.ceil(rule.coverage * (sizes - 2)).astype(int)] % base
-
-
 def _main_text(
     blocks: Sequence[Block], spreads: Sequence[int], n_pages: int, rule: RepeatRule
 ) -> str:
@@ -115,66 +99,158 @@ def _main_text(
     return " ".join(block.text for block in (article if is_copy else kept))
 
 
-def _extract_group(group: pa.Table, rule: RepeatRule) -> pa.Table:
-    """Extract some pages of one host. Pages that are equal but for their furniture count as one."""
-    numbers: dict[tuple, int] = {}
-    distinct, copies = [], []
-    for page in group["html"]:
-        blocks = page_blocks(page.as_py())
-        copies.append(numbers.setdefault(_content(blocks), len(numbers)))
-        if copies[-1] == len(distinct):
-            distinct.append(blocks)
-    ends = np.cumsum([len(blocks) for blocks in distinct])
-    spreads = np.split(block_spreads(distinct, rule), ends[:-1])
-    extracted = {
-        "text": [_main_text(b, s.tolist(), len(distinct), rule) for b, s in zip(distinct, spreads)],
-        "n_blocks": [len(spread) for spread in spreads],
-        "n_repeated_blocks": [np.count_nonzero(spread >= rule.pages) for spread in spreads],
-    }
-    columns = {name: pa.array(values).take(copies) for name, values in extracted.items()}
-    return pa.table({"page_id": group["page_id"], "url": group["url"], **columns})
-
-
-def _content(blocks: Sequence[Block]) -> tuple:
-    """All that a page's main text depends on, with its elements numbered in order of appearance."""
+def _content_digest(blocks: Sequence[Block]) -> bytes:
+    """Equal for pages that are equal but for their furniture."""
     numbers: dict[int, int] = {}
-    return tuple(
+    content = [
         block._replace(
             region=numbers.setdefault(block.region, len(numbers)),
             container=numbers.setdefault(block.container, len(numbers)),
         )
         for block in blocks
         if block.zone != FURNITURE
-    )
+    ]
+    return hashlib.blake2b(repr(content).encode(), digest_size=16).digest()
+
+
+class _Group:
+    """The `rows` of one group in an order that every pass repeats, their `pages` and `index`."""
+
+    def __init__(self, rows: pa.Table, rule: RepeatRule, passes: int) -> None:
+        self.rows, self._rule, self._passes = rows.sort_by("key"), rule, passes
+        self.pages = [page_blocks(page.as_py()) for page in self.rows["html"]]
+        self.index = PageIndex(self.pages, rule.tokens)
+
+    def _ranges(self, fingerprints: np.ndarray) -> np.ndarray:
+        """Where each fingerprint is added up. A host has about as many ranges as groups."""
+        n_ranges = self._passes * math.ceil(self.rows["n_groups"][0].as_py() / self._passes)
+        return (fingerprints % n_ranges).astype(np.min_scalar_type(n_ranges))
+
+    def partial_counts(self, originals: pa.Table, number: int) -> pa.Table:
+        """The prefixes in the ranges of pass `number`, with their counts among the `originals`."""
+        is_original = np.isin(self.rows["key"].to_numpy(), originals["key"].to_numpy())
+        counts, fingerprints = self.index.page_counts(is_original), self.index.fingerprints()
+        ranges = self._ranges(fingerprints)
+        order = np.argsort(ranges, kind="stable")
+        sent = order[ranges[order] % self._passes == number]
+        heads, sizes = runs(ranges[sent])
+        return pa.table(
+            {
+                **{name: pa.repeat(self.rows[name][0], len(heads)) for name in _GROUP},
+                "range": ranges[sent[heads]].astype(np.int64),
+                "counts": pack(counts[sent].astype(np.uint32), sizes),
+                "fingerprints": pack(fingerprints[sent], sizes),
+            }
+        )
+
+    def _host_counts(self, totals: pa.Table | None) -> np.ndarray:
+        """The page counts over the whole host: the `totals` of all groups, or this one's own."""
+        if totals is None or not totals.num_rows:
+            digests = np.array(list(map(_content_digest, self.pages)))
+            firsts = np.unique(digests, return_index=True)[1]
+            return self.index.page_counts(np.isin(np.arange(len(digests)), firsts))
+        order = np.argsort(self._ranges(self.index.fingerprints()), kind="stable")
+        counts = np.empty(len(order), np.int64)
+        counts[order] = unpack(totals.sort_by("range")["counts"], np.int64)[0]
+        return counts
+
+    def main_texts(self, totals: pa.Table | None = None) -> pa.Table:
+        """The result for each row."""
+        counts, rule = self._host_counts(totals), self._rule
+        ends = np.cumsum(list(map(len, self.pages)))
+        spreads = np.split(self.index.block_spreads(counts, rule.coverage), ends[:-1])
+        texts = [_main_text(b, s.tolist(), counts[-1], rule) for b, s in zip(self.pages, spreads)]
+        return pa.table(
+            {
+                "page_id": self.rows["page_id"],
+                "url": self.rows["url"],
+                "text": texts,
+                "n_blocks": list(map(len, spreads)),
+                "n_repeated_blocks": [np.count_nonzero(spread >= rule.pages) for spread in spreads],
+            }
+        )
+
+
+def _originals(rows: DataFrame) -> DataFrame:
+    """The `key` and `group` of the one page that is counted for each host's set of copies."""
+
+    @F.arrow_udf("binary")
+    def digests(pages: pa.Array) -> pa.Array:
+        return pa.array([_content_digest(page_blocks(page.as_py())) for page in pages], pa.binary())
+
+    copies = rows.withColumn("digest", digests("html")).groupBy("host", "digest")
+    firsts = copies.agg(F.min("key").alias("key"), F.min_by("group", "key").alias("group"))
+    return firsts.drop("digest")
+
+
+def _add_up(partial: pa.Table) -> pa.Table:
+    """Answer each group with the totals of the prefixes it sent, in the order it sent them."""
+    fingerprints, sizes = unpack(partial["fingerprints"], np.uint64)
+    totals = totals_by_key(fingerprints, unpack(partial["counts"], np.uint32)[0])
+    return partial.select([*_GROUP, "range"]).append_column("counts", pack(totals, sizes))
+
+
+def _host_totals(rows: DataFrame, rule: RepeatRule, passes: int) -> DataFrame:
+    """For each group and `range`, on how many pages of the whole host its prefixes are found.
+
+    A prefix is sent once per group, however many pages have it, so a site's menu is no hot key.
+    """
+    originals = store_phase(_originals(rows))
+    groups = rows.groupBy(*_GROUP).cogroup(originals.rows.groupBy(*_GROUP))
+
+    def exchange(number: int) -> DataFrame:
+        partial = groups.applyInArrow(
+            lambda group, counted: _Group(group, rule, passes).partial_counts(counted, number),
+            f"{_COUNTS}, fingerprints binary",
+        )
+        return store_phase(partial.groupBy("host", "range").applyInArrow(_add_up, _COUNTS)).rows
+
+    totals = reduce(DataFrame.union, map(exchange, range(passes)))
+    originals.discard()
+    return totals
 
 
 def extract_main_text(
-    pages: DataFrame, rule: RepeatRule = RepeatRule(), group_bytes: int = GROUP_BYTES
+    pages: DataFrame,
+    rule: RepeatRule = RepeatRule(),
+    group_bytes: int = GROUP_BYTES,
+    passes: int = EXCHANGE_PASSES,
 ) -> DataFrame:
     """The main `text` of each row (`page_id`, `url`, `html`): its kept blocks, joined by spaces.
 
     `n_blocks` and `n_repeated_blocks` count the page's blocks and those it shares with other pages.
 
-    The pages are shuffled once, by host. A host with more than `group_bytes` is dealt at random
-    into groups of that size, each with its own suffix array. Every page is indexed, and boilerplate
-    has the same share in each group, but two pages are only compared if they are in the same one.
+    A host of up to `group_bytes` is shuffled and parsed once. A larger one is dealt into groups of
+    that size, which exchange their counts in so many `passes`; fewer take less time and more
+    scratch space. Neither number changes the result. `pages` is read several times, and must give
+    the same rows each time.
 
     Null, empty and textless pages give the empty text, and long pages are read whole. Pages without
-    a host form one host. Copies of a page, like repeated rows, all keep their text. Of two equally
-    heavy articles the first is taken. Other columns are ignored; an empty table gives no rows.
+    a host form one host. Copies of a page, like repeated rows, count as one page and all keep their
+    text. Of two equally heavy articles the first is taken. Other columns are ignored; an empty
+    table gives no rows.
     """
     if rule.tokens < 2 or not 0 < rule.coverage <= 1:
         raise ValueError("a repeat needs at least two tokens, and a coverage above 0 and up to 1")
+    if min(group_bytes, passes) < 1:
+        raise ValueError("group_bytes and passes must be positive")
     rows = pages.select(
         "page_id", "url", text_or_empty("html").alias("html"), host_of(F.col("url")).alias("host")
     )
     size = F.octet_length(F.concat_ws(" ", "page_id", "url")) + F.octet_length("html")
     hosts = rows.groupBy("host").agg(F.ceil(F.sum(size) / group_bytes).alias("n_groups"))
-    sized = lookup_join(rows, hosts.where(F.col("n_groups") > 1), ["host"], "left")
-    dealt = sized.withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("n_groups")))
+    is_split = F.col("n_groups") > 1
+    large = store_phase(hosts.where(is_split), size=total_bytes(hosts))
+    dealt = (
+        side_join(rows, large.rows, ["host"], "left", size=large.metrics["size"])
+        .withColumn("key", F.xxhash64("page_id", "url", "html"))
+        .withColumn("group", F.pmod("key", F.coalesce("n_groups", F.lit(1))))
+    )
+    groups = dealt.groupBy(*_GROUP)
     schema = StructType([*rows.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
-
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract_group(group.sort_by("page_id"), rule)
-
-    return dealt.drop("n_groups").groupBy("host", "group").applyInArrow(extract, schema)
+    if not large.count:
+        return groups.applyInArrow(lambda group: _Group(group, rule, passes).main_texts(), schema)
+    totals = _host_totals(dealt.where(is_split), rule, passes)
+    return groups.cogroup(totals.groupBy(*_GROUP)).applyInArrow(
+        lambda group, its_totals: _Group(group, rule, passes).main_texts(its_totals), schema
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pageweave.graph.components import connected_labels
-from pageweave.llm.arrays import look_up, offsets_of, pack, runs, unpack
+from pageweave.llm.arrays import look_up, offsets_of, pack, runs, totals_by_key, unpack
 from pageweave.llm.tables import digest, distinct_texts, store_phase, text_or_empty, unused_name
 from pageweave.llm.weighted_sets import (
     SetIndex,
@@ -97,10 +97,7 @@ def _shared_frequencies(blocks: DataFrame, n_ranges: int, shingle_words: int) ->
     def add_up(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
         hashes, sizes = unpack(rows["hashes"], np.uint64)
-        order = np.argsort(hashes)
-        heads, senders = runs(hashes[order])
-        counts, totals = unpack(rows["counts"], np.int64)[0], np.empty(len(order), np.int64)
-        totals[order] = np.repeat(np.add.reduceat(counts[order], heads), senders)
+        totals = totals_by_key(hashes, unpack(rows["counts"], np.int64)[0])
         shared = np.flatnonzero(totals > 1)
         askers = np.repeat(rows["block"].to_numpy(), sizes)[shared]
         return pa.table(_packed("block", askers, hashes[shared], totals[shared]))

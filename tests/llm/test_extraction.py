@@ -4,10 +4,12 @@ import html
 import random
 import re
 
+import numpy as np
 import pytest
 
-from pageweave.llm.extraction import RepeatRule, block_spreads, extract_main_text
+from pageweave.llm.extraction import RepeatRule, extract_main_text
 from pageweave.llm.markup import FURNITURE, page_blocks
+from pageweave.llm.page_index import PageIndex
 from pageweave.llm.queries import main_texts
 from tests.llm.support import prose, records, table_rows
 
@@ -44,7 +46,9 @@ def test_spreads_match_a_count_of_all_substrings():
         found_on = [sum(text[i : i + 3] in other for other in texts) for i in range(len(text) - 2)]
         for block in re.finditer("[a-d]+", text):
             expected.append(min(max(found_on[max(0, i - 2) : i + 1]) for i in range(*block.span())))
-    assert block_spreads(pages, rule).tolist() == expected
+    index = PageIndex(pages, rule.tokens)
+    counts = index.page_counts(np.ones(len(pages), bool))
+    assert index.block_spreads(counts, rule.coverage).tolist() == expected
 
 
 @pytest.mark.parametrize("options", [{}, {"group_bytes": 40_000}])
@@ -67,6 +71,23 @@ def test_repeats_alone_strip_a_site_without_telling_markup(spark, options):
     assert extracted(spark, [*pages, elsewhere], **options) == expected
 
 
+@pytest.mark.parametrize("passes", [1, 3])
+def test_a_split_host_gives_what_a_whole_one_gives(spark, no_broadcast, passes):
+    def page(i, menu="Home"):
+        # Each teaser is on two pages only, which hardly ever share a group.
+        parts = prose(10, f"teaser {i // 2}"), prose(60, i), prose(10, f"caption {i}")
+        return f"<nav>{menu}</nav>" + "".join(f"<div>{part}</div>" for part in parts)
+
+    pages = [*map(page, range(40)), *(page(0, f"Menu {i}") for i in range(30)), None, "", "<p>x"]
+    rows = [(i, "//site.example", page, 0) for i, page in enumerate(pages)]
+    rows += [(100 + i, f"//blank.example/{'x' * 500}", None, 0) for i in range(10)]
+    table = spark.createDataFrame([rows[0], *rows], PAGES)
+    split = records(extract_main_text(table, group_bytes=2000, passes=passes), "page_id")
+    assert split == records(extract_main_text(table), "page_id")
+    texts = [f"{prose(60, i)} {prose(10, f'caption {i}')}" for i in [0, *range(40), *[0] * 30]]
+    assert [row["text"] for row in split] == [*texts, "", "", "x", *[""] * 10]
+
+
 def test_near_copies_keep_their_article(spark):
     texts = [f"{prose(80, 0)} edition {i}" for i in range(8)]
     pages = [("//a.example", f"<nav>Home</nav><article><p>{text}</article>") for text in texts]
