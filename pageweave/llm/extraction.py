@@ -8,9 +8,16 @@ The markup only sets how much repetition it takes. Inside the article, where quo
 paragraphs are common, a repeat must be on most pages. Elsewhere two pages are enough. What the page
 itself marks as furniture goes even on a host's only page, which has nothing to be compared with.
 
-A host too large for one task is dealt into groups, each with a suffix array of its own. The groups
-add up the page counts of all their prefixes, so every page is compared with every other page of its
-host, and the result is that of one suffix array over the whole host.
+No task holds a whole host:
+
+1. The pages are parsed where they lie, a slice at a time. Each slice sorts the suffixes of its part
+   of each host, and is stored with the runs of equal prefixes that this gives.
+2. Of each set of copies, one page is chosen to be counted.
+3. The slices' runs are merged by the fingerprints of their prefixes, which gives every run its
+   number of pages in the whole host.
+4. Each slice drops the blocks that those runs cover.
+
+The result is that of one suffix array over each whole host, however the pages are sliced.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,20 +33,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from pageweave.llm.arrays import pack, runs, totals_by_key, unpack
+from pageweave.llm.arrays import pack, runs, structs, totals_by_key, unpack
 from pageweave.llm.markup import ARTICLE, FURNITURE, MAIN, Block, page_blocks
-from pageweave.llm.page_index import PageIndex
+from pageweave.llm.page_index import PageIndex, build_index
 from pageweave.llm.tables import store_phase, text_or_empty
-from pageweave.operators.joins import side_join, total_bytes
-
-GROUP_BYTES = 4 * 2**20
-# A page's fingerprints take twice the room of the page, so a third of them is exchanged at a time.
-EXCHANGE_PASSES = 3
-_GROUP = ("host", "group")
+from pageweave.llm.words import slices
+from pageweave.operators.joins import lookup_join
+from pageweave.session import session_settings
+from pageweave.sources.scratch import Stored
+
+SLICE_BYTES = 4 * 2**20
+# Fingerprints take three times the room of the stored slices, so a third is merged at a time.
+MERGE_PASSES = 3
+_SLICE = "index array<binary>, versions array<struct<host: long, content: binary, html: long>>"
+_COUNTS = "slice long, range long, counts binary"
 _EXTRACTED = "text string, n_blocks long, n_repeated_blocks long"
-_COUNTS = "host string, group long, range long, counts binary"
 
 
 class RepeatRule(NamedTuple):
@@ -103,127 +113,125 @@ def _content_digest(blocks: Sequence[Block]) -> bytes:
     """Equal for pages that are equal but for their furniture."""
     numbers: dict[int, int] = {}
     content = [
-        block._replace(
-            region=numbers.setdefault(block.region, len(numbers)),
-            container=numbers.setdefault(block.container, len(numbers)),
-        )
-        for block in blocks
-        if block.zone != FURNITURE
+        (text, element, zone, is_link, [numbers.setdefault(n, len(numbers)) for n in elements])
+        for text, element, zone, *elements, is_link in blocks
+        if zone != FURNITURE
     ]
     return hashlib.blake2b(repr(content).encode(), digest_size=16).digest()
 
 
-class _Group:
-    """The `rows` of one group in an order that every pass repeats, their `pages` and `index`."""
-
-    def __init__(self, rows: pa.Table, rule: RepeatRule, passes: int) -> None:
-        self.rows, self._rule, self._passes = rows.sort_by("key"), rule, passes
-        self.pages = [page_blocks(page.as_py()) for page in self.rows["html"]]
-        self.index = PageIndex(self.pages, rule.tokens)
-
-    def _ranges(self, fingerprints: np.ndarray) -> np.ndarray:
-        """Where each fingerprint is added up. A host has about as many ranges as groups."""
-        n_ranges = self._passes * math.ceil(self.rows["n_groups"][0].as_py() / self._passes)
-        return (fingerprints % n_ranges).astype(np.min_scalar_type(n_ranges))
-
-    def partial_counts(self, originals: pa.Table, number: int) -> pa.Table:
-        """The prefixes in the ranges of pass `number`, with their counts among the `originals`."""
-        is_original = np.isin(self.rows["key"].to_numpy(), originals["key"].to_numpy())
-        counts, fingerprints = self.index.page_counts(is_original), self.index.fingerprints()
-        ranges = self._ranges(fingerprints)
-        order = np.argsort(ranges, kind="stable")
-        sent = order[ranges[order] % self._passes == number]
-        heads, sizes = runs(ranges[sent])
-        return pa.table(
-            {
-                **{name: pa.repeat(self.rows[name][0], len(heads)) for name in _GROUP},
-                "range": ranges[sent[heads]].astype(np.int64),
-                "counts": pack(counts[sent].astype(np.uint32), sizes),
-                "fingerprints": pack(fingerprints[sent], sizes),
-            }
-        )
-
-    def _host_counts(self, totals: pa.Table | None) -> np.ndarray:
-        """The page counts over the whole host: the `totals` of all groups, or this one's own."""
-        if totals is None or not totals.num_rows:
-            digests = np.array(list(map(_content_digest, self.pages)))
-            firsts = np.unique(digests, return_index=True)[1]
-            return self.index.page_counts(np.isin(np.arange(len(digests)), firsts))
-        order = np.argsort(self._ranges(self.index.fingerprints()), kind="stable")
-        counts = np.empty(len(order), np.int64)
-        counts[order] = unpack(totals.sort_by("range")["counts"], np.int64)[0]
-        return counts
-
-    def main_texts(self, totals: pa.Table | None = None) -> pa.Table:
-        """The result for each row."""
-        counts, rule = self._host_counts(totals), self._rule
-        ends = np.cumsum(list(map(len, self.pages)))
-        spreads = np.split(self.index.block_spreads(counts, rule.coverage), ends[:-1])
-        texts = [_main_text(b, s.tolist(), counts[-1], rule) for b, s in zip(self.pages, spreads)]
-        return pa.table(
-            {
-                "page_id": self.rows["page_id"],
-                "url": self.rows["url"],
-                "text": texts,
-                "n_blocks": list(map(len, spreads)),
-                "n_repeated_blocks": [np.count_nonzero(spread >= rule.pages) for spread in spreads],
-            }
-        )
-
-
-def _originals(rows: DataFrame) -> DataFrame:
-    """The `key` and `group` of the one page that is counted for each host's set of copies."""
-
-    @F.arrow_udf("binary")
-    def digests(pages: pa.Array) -> pa.Array:
-        return pa.array([_content_digest(page_blocks(page.as_py())) for page in pages], pa.binary())
-
-    copies = rows.withColumn("digest", digests("html")).groupBy("host", "digest")
-    firsts = copies.agg(F.min("key").alias("key"), F.min_by("group", "key").alias("group"))
-    return firsts.drop("digest")
-
-
-def _add_up(partial: pa.Table) -> pa.Table:
-    """Answer each group with the totals of the prefixes it sent, in the order it sent them."""
-    fingerprints, sizes = unpack(partial["fingerprints"], np.uint64)
-    totals = totals_by_key(fingerprints, unpack(partial["counts"], np.uint32)[0])
-    return partial.select([*_GROUP, "range"]).append_column("counts", pack(totals, sizes))
-
-
-def _host_totals(rows: DataFrame, rule: RepeatRule, passes: int) -> DataFrame:
-    """For each group and `range`, on how many pages of the whole host its prefixes are found.
-
-    A prefix is sent once per group, however many pages have it, so a site's menu is no hot key.
-    """
-    originals = store_phase(_originals(rows))
-    groups = rows.groupBy(*_GROUP).cogroup(originals.rows.groupBy(*_GROUP))
+def _indexed_slices(pages: DataFrame, depth: int, slice_bytes: int) -> Stored:
+    """One row for each `slice`: its `index`, and the `names` and `versions` of its pages."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in slices(batch["html"], slice_bytes)):
+                parsed = [page_blocks(page.as_py()) for page in rows["html"]]
+                digests = pa.array(map(_content_digest, parsed))
+                values = {
+                    "index": pa.array(build_index(parsed, rows["host"].to_numpy(), depth)),
+                    "versions": structs(host=rows["host"], content=digests, html=rows["hash"]),
+                    "names": rows["name"],
+                }
+                yield pa.record_batch(
+                    {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in values.items()}
+                )
+
+    rows = pages.select(
+        F.struct("page_id", "url").alias("name"),
+        F.xxhash64(host_of(F.col("url"))).alias("host"),
+        F.xxhash64("html").alias("hash"),
+        text_or_empty("html").alias("html"),
+    )
+    schema = StructType.fromDDL(_SLICE).add("names", ArrayType(rows.schema["name"].dataType))
+    indexed = rows.sortWithinPartitions("host").mapInArrow(index, schema)
+    return store_phase(indexed.withColumn("slice", F.monotonically_increasing_id()))
+
+
+def _with_originals(indexed: DataFrame) -> DataFrame:
+    """Give each slice the places of its `originals`: of each host's copies, only one is counted."""
+    pages = indexed.select("slice", F.posexplode("versions").alias("place", "version"))
+    first = F.min(F.struct("version.html", "slice", "place")).alias("first")
+    firsts = pages.groupBy("version.host", "version.content").agg(first).select("first.*")
+    originals = firsts.groupBy("slice").agg(F.collect_list("place").alias("originals"))
+    return lookup_join(indexed.select("slice", "index"), originals, ["slice"], "left")
 
-    def exchange(number: int) -> DataFrame:
-        partial = groups.applyInArrow(
-            lambda group, counted: _Group(group, rule, passes).partial_counts(counted, number),
-            f"{_COUNTS}, fingerprints binary",
-        )
-        return store_phase(partial.groupBy("host", "range").applyInArrow(_add_up, _COUNTS)).rows
 
-    totals = reduce(DataFrame.union, map(exchange, range(passes)))
-    originals.discard()
-    return totals
+def _ranges(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The range in which each fingerprint is merged, in the type that is fastest to sort."""
+    return (fingerprints % n_ranges).astype(np.min_scalar_type(n_ranges))
+
+
+def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range) -> DataFrame:
+    """For each `slice` and `wanted` range, the `counts` of its prefixes' pages in all slices.
+
+    A prefix is sent once per slice, however many pages have it, so a site's menu is no hot key.
+    The answer has the order of the question, and so needs no fingerprints.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            index = PageIndex(row["index"].as_py(), depth)
+            counts = index.page_counts(row["originals"].as_py() or [])
+            fingerprints = index.fingerprints()
+            ranges = _ranges(fingerprints, n_ranges)
+            sent = np.flatnonzero((ranges >= wanted.start) & (ranges < wanted.stop))
+            sent = sent[np.argsort(ranges[sent], kind="stable")]
+            heads, sizes = runs(ranges[sent])
+            yield pa.record_batch(
+                {
+                    "slice": pa.repeat(row["slice"], len(heads)),
+                    "range": ranges[sent[heads]].astype(np.int64),
+                    "counts": pack(counts[sent].astype(np.uint32), sizes),
+                    "fingerprints": pack(fingerprints[sent], sizes),
+                }
+            )
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        fingerprints, sizes = unpack(rows["fingerprints"], np.uint64)
+        totals = totals_by_key(fingerprints, unpack(rows["counts"], np.uint32)[0])
+        return rows.select(["slice", "range"]).append_column("counts", pack(totals, sizes))
+
+    partial = indexed.mapInArrow(send, f"{_COUNTS}, fingerprints binary")
+    # Nearly all counts are 1, and the default codec is poor at long runs.
+    with session_settings(indexed.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return store_phase(partial.groupBy("range").applyInArrow(add_up, _COUNTS)).rows
+
+
+def _extract_slice(row: pa.Table, merged: pa.Table, rule: RepeatRule, n_ranges: int) -> pa.Table:
+    """The result for each page of one slice, given the slice's `merged` counts."""
+    index = PageIndex(row["index"][0].as_py(), rule.tokens)
+    order = np.argsort(_ranges(index.fingerprints(), n_ranges), kind="stable")
+    counts = np.empty(len(order), np.int64)
+    counts[order] = unpack(merged.sort_by("range")["counts"], np.int64)[0]
+    spreads = index.block_spreads(counts, rule.coverage)
+    pages = zip(index.pages(), spreads, index.host_sizes(counts))
+    page_ids, urls = row["names"][0].values.flatten()
+    return pa.table(
+        {
+            "page_id": page_ids,
+            "url": urls,
+            "text": [_main_text(*page, rule) for page in pages],
+            "n_blocks": list(map(len, spreads)),
+            "n_repeated_blocks": [sum(n >= rule.pages for n in spread) for spread in spreads],
+        }
+    )
 
 
 def extract_main_text(
     pages: DataFrame,
     rule: RepeatRule = RepeatRule(),
-    group_bytes: int = GROUP_BYTES,
-    passes: int = EXCHANGE_PASSES,
+    *,
+    slice_bytes: int = SLICE_BYTES,
+    passes: int = MERGE_PASSES,
 ) -> DataFrame:
     """The main `text` of each row (`page_id`, `url`, `html`): its kept blocks, joined by spaces.
 
     `n_blocks` and `n_repeated_blocks` count the page's blocks and those it shares with other pages.
 
-    A host of up to `group_bytes` is shuffled and parsed once. A larger one is dealt into groups of
-    that size, which exchange their counts in so many `passes`; fewer take less time and more
-    scratch space. Neither number changes the result. `pages` is read several times, and must give
-    the same rows each time.
+    The pages are read and parsed once, `slice_bytes` at a time, and every page is compared with all
+    others of its host. The slices are merged in so many `passes`; fewer take less time and more
+    scratch space. Neither number changes the result.
 
     Null, empty and textless pages give the empty text, and long pages are read whole. Pages without
     a host form one host. Copies of a page, like repeated rows, count as one page and all keep their
@@ -232,25 +240,18 @@ def extract_main_text(
     """
     if rule.tokens < 2 or not 0 < rule.coverage <= 1:
         raise ValueError("a repeat needs at least two tokens, and a coverage above 0 and up to 1")
-    if min(group_bytes, passes) < 1:
-        raise ValueError("group_bytes and passes must be positive")
-    rows = pages.select(
-        "page_id", "url", text_or_empty("html").alias("html"), host_of(F.col("url")).alias("host")
-    )
-    size = F.octet_length(F.concat_ws(" ", "page_id", "url")) + F.octet_length("html")
-    hosts = rows.groupBy("host").agg(F.ceil(F.sum(size) / group_bytes).alias("n_groups"))
-    is_split = F.col("n_groups") > 1
-    large = store_phase(hosts.where(is_split), size=total_bytes(hosts))
-    dealt = (
-        side_join(rows, large.rows, ["host"], "left", size=large.metrics["size"])
-        .withColumn("key", F.xxhash64("page_id", "url", "html"))
-        .withColumn("group", F.pmod("key", F.coalesce("n_groups", F.lit(1))))
-    )
-    groups = dealt.groupBy(*_GROUP)
-    schema = StructType([*rows.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
-    if not large.count:
-        return groups.applyInArrow(lambda group: _Group(group, rule, passes).main_texts(), schema)
-    totals = _host_totals(dealt.where(is_split), rule, passes)
-    return groups.cogroup(totals.groupBy(*_GROUP)).applyInArrow(
-        lambda group, its_totals: _Group(group, rule, passes).main_texts(its_totals), schema
+    if min(slice_bytes, passes) < 1:
+        raise ValueError("slice_bytes and passes must be positive")
+    indexed = _indexed_slices(pages, rule.tokens, slice_bytes)
+    counted, per_pass = _with_originals(indexed.rows), max(1, math.ceil(indexed.count / passes))
+    n_ranges = passes * per_pass
+    merged = [
+        _merged_counts(counted, rule.tokens, n_ranges, range(first, first + per_pass))
+        for first in range(0, n_ranges, per_pass)
+    ]
+    counts = reduce(DataFrame.union, merged).groupBy("slice")
+    together = indexed.rows.drop("versions").groupBy("slice").cogroup(counts)
+    schema = StructType([*pages.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
+    return together.applyInArrow(
+        lambda row, its_counts: _extract_slice(row, its_counts, rule, n_ranges), schema
     )

@@ -1,65 +1,116 @@
-"""The suffix array over the token streams of some pages, within one task."""
+"""The token streams of some pages and the suffix arrays of their hosts, within one task."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pageweave.llm.arrays import mix, offsets_of, owners_of, run_heads
+from pageweave.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads, runs, unpack
 from pageweave.llm.markup import Block
 from pageweave.llm.suffixes import sort_suffixes
 
+# A block's page and number of tokens, followed by its zone, region, container and `is_link`.
+_BLOCK_FIELDS = 6
+_ZSTD_LEVEL = 5
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """Integers with their bytes of equal weight together, which compress much better so."""
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.Codec("zstd", _ZSTD_LEVEL).compress(planes.tobytes(), asbytes=True)
+
+
+def _decompress(data: bytes, dtype) -> np.ndarray:
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
+
+
+def _links(tokens: np.ndarray, page_sizes: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix of one host's pages, how far back the first with an equal prefix starts."""
+    # Each page ends in a symbol of its own, so that no repeat runs across pages.
+    numbers, ends = np.arange(len(page_sizes)), np.cumsum(page_sizes)
+    ranks = sort_suffixes(np.insert(tokens + len(numbers), ends, numbers), depth)[1]
+    firsts, places = np.full(len(ranks) + 1, len(tokens)), np.arange(len(tokens))
+    ranks = np.delete(ranks, ends + numbers)
+    np.minimum.at(firsts, ranks, places)
+    return places - firsts[ranks]
+
+
+def build_index(pages: Sequence[Sequence[Block]], hosts: np.ndarray, depth: int) -> list[bytes]:
+    """The compressed parts of a `PageIndex`. The pages of each of the hashed `hosts` are adjacent.
+
+    Each host's token streams are laid end to end, and their suffixes sorted to `depth` tokens.
+    """
+    blocks = [block for page in pages for block in page]
+    marked = [f"<{block.element}\n {block.text} {block.element}>\n" for block in blocks]
+    split = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
+    encoded, sizes = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
+    tokens, n_blocks = encoded.indices.to_numpy(), np.array(list(map(len, pages)))
+    starts = offsets_of(sizes)[offsets_of(n_blocks)]
+    of_hosts = (starts[first : first + count + 1] for first, count in zip(*runs(hosts)))
+    links = np.concatenate([_links(tokens[at[0] : at[-1]], np.diff(at), depth) for at in of_hosts])
+
+    markup = np.array([block[2:] for block in blocks]).reshape(-1, _BLOCK_FIELDS - 2)
+    fields = np.vstack((owners_of(n_blocks), sizes, markup.T))
+    letters, word_sizes = unpack(encoded.dictionary)
+    # Words are numbered in order of appearance, so a word's first use is stored as a mere zero.
+    is_new = np.diff(np.maximum.accumulate(tokens), prepend=-1) > 0
+    codes = np.where(is_new, 0, tokens + 1)
+    numbers = (values.astype(np.int32) for values in (word_sizes, codes, links, fields))
+    return [_compress(values) for values in (hosts, letters, *numbers)]
+
 
 class PageIndex:
-    """Sorts the suffixes of `pages`, laid end to end, into runs with equal prefixes.
+    """Pages whose suffixes are sorted into runs with an equal prefix, from `build_index`.
 
-    A prefix has `depth` tokens and lies within one page. Arrays with one value for each prefix are
-    in suffix order, and end with the value for the empty prefix, which every page has.
+    A prefix has `depth` tokens, lies within one page and belongs to one host. Arrays with a value
+    for each prefix end with one for each host's empty prefix, which all its pages have.
     """
 
-    def __init__(self, pages: Sequence[Sequence[Block]], depth: int) -> None:
-        blocks = [block for page in pages for block in page]
-        marked = [f"<{block.element}\n {block.text} {block.element}>\n" for block in blocks]
-        tokens = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
-        self._depth, self._tokens = depth, tokens.flatten().dictionary_encode()
-        self._block_sizes = pc.list_value_length(tokens).to_numpy()
-        page_of = np.repeat(owners_of(np.array(list(map(len, pages)))), self._block_sizes)
-
-        # Each page ends in a symbol of its own, so that no repeat runs across pages.
-        numbers = np.arange(len(pages))
-        ends = np.searchsorted(page_of, numbers, "right")
-        stream = np.insert(self._tokens.indices.to_numpy() + len(pages), ends, numbers)
-        self._starts = np.flatnonzero(np.arange(len(page_of)) + depth <= ends[page_of])
-        self._pages = page_of[self._starts]
-        ranks = sort_suffixes(stream, depth)[1][self._starts + self._pages]
-        self._prefixes = np.cumsum(np.bincount(ranks) > 0)[ranks] - 1
-        self._n_prefixes = self._prefixes.max(initial=-1) + 1
-
-    def page_counts(self, is_counted: np.ndarray) -> np.ndarray:
-        """For each prefix, how many of the pages that `is_counted` marks have it."""
-        base = len(is_counted)
-        uses = np.sort((self._prefixes * base + self._pages)[is_counted[self._pages]])
-        counts = np.bincount(uses[run_heads(uses)] // base, minlength=self._n_prefixes)
-        return np.append(counts, np.count_nonzero(is_counted))
+    def __init__(self, parts: Sequence[bytes], depth: int) -> None:
+        hosts, letters, *numbers = parts
+        word_sizes, codes, links, fields = (_decompress(part, np.int32) for part in numbers)
+        self._tokens = np.where(codes == 0, np.cumsum(codes == 0), codes) - 1
+        self._letters, self._word_sizes = _decompress(letters, np.uint8), word_sizes
+        self._block_pages, self._block_sizes, *self._markup = fields.reshape(_BLOCK_FIELDS, -1)
+        self._hosts, self._host_of = np.unique(_decompress(hosts, np.uint64), return_inverse=True)
+
+        self._depth, self._page_of = depth, np.repeat(self._block_pages, self._block_sizes)
+        self._starts = np.flatnonzero(self._page_of[: 1 - depth] == self._page_of[depth - 1 :])
+        back = links[self._starts]
+        self._firsts = self._starts[back == 0]
+        prefix_at = np.empty(len(links), np.int64)
+        prefix_at[self._firsts] = np.arange(len(self._firsts))
+        self._prefixes = prefix_at[self._starts - back]
+
+    def page_counts(self, counted: Sequence[int]) -> np.ndarray:
+        """For each prefix, how many of the pages at the places `counted` have it."""
+        base, pages = len(self._host_of), self._page_of[self._starts]
+        is_counted = np.isin(np.arange(base), counted)
+        uses = np.sort((self._prefixes * base + pages)[is_counted[pages]])
+        counts = np.bincount(uses[run_heads(uses)] // base, minlength=len(self._firsts))
+        return np.append(counts, np.bincount(self._host_of[is_counted], minlength=len(self._hosts)))
 
     def fingerprints(self) -> np.ndarray:
-        """For each prefix, a 64-bit hash that is the same in every index."""
-        words = self._tokens.dictionary.cast(pa.large_binary()).to_pylist()
-        digests = b"".join(hashlib.blake2b(word, digest_size=8).digest() for word in words)
-        tokens = np.frombuffer(digests, "<u8")[self._tokens.indices.to_numpy()]
-        examples = np.empty(self._n_prefixes, np.int64)
-        examples[self._prefixes] = self._starts
-        hashes = np.zeros(self._n_prefixes, np.uint64)
+        """For each prefix, a 64-bit hash of its host and tokens that is the same in every index."""
+        placed = mix(ranges(1, self._word_sizes).view(np.uint64) << 8 | self._letters)
+        tokens = mix(np.add.reduceat(placed, offsets_of(self._word_sizes)[:-1]))[self._tokens]
+        rolled = self._hosts[self._host_of][self._page_of[: 1 - self._depth]]
         for ahead in range(self._depth):
-            hashes = mix(hashes + tokens[examples + ahead])
-        return np.append(hashes, np.uint64(0))
+            rolled *= GOLDEN
+            rolled += tokens[ahead : ahead + len(rolled)]
+        return mix(np.append(rolled[self._firsts], self._hosts))
+
+    def host_sizes(self, page_counts: np.ndarray) -> list[int]:
+        """For each page, the number of counted pages of its host."""
+        return page_counts[len(self._firsts) + self._host_of].tolist()
 
-    def block_spreads(self, page_counts: np.ndarray, coverage: float) -> np.ndarray:
-        """For each block, the most pages on which repeats over `coverage` of its words are found.
+    def block_spreads(self, page_counts: np.ndarray, coverage: float) -> list[list[int]]:
+        """For each page's blocks, the most pages that have repeats over `coverage` of their words.
 
         A spread is at least 1, even on a page that was not counted.
         """
@@ -74,4 +125,21 @@ class PageIndex:
         offsets, base = offsets_of(sizes), covering.max(initial=0) + 1
         covering[offsets[:-1]] = covering[offsets[1:] - 1] = 0
         ascending = np.sort(owners_of(sizes) * base + covering)
-        return ascending[offsets[1:] - np.ceil(coverage * (sizes - 2)).astype(int)] % base
+        spreads = ascending[offsets[1:] - np.ceil(coverage * (sizes - 2)).astype(int)] % base
+        return self._by_page(spreads.tolist())
+
+    def pages(self) -> list[list[Block]]:
+        """The blocks of each page, as they were given."""
+        buffers = map(pa.py_buffer, (offsets_of(self._word_sizes), self._letters))
+        words = pa.LargeStringArray.from_buffers(len(self._word_sizes), *buffers).take(self._tokens)
+        split = pa.LargeListArray.from_arrays(offsets_of(self._block_sizes), words)
+        marked = pc.binary_join(split, pa.scalar(" ", pa.large_string())).to_pylist()
+        blocks = []
+        for text, *markup in zip(marked, *(field.tolist() for field in self._markup)):
+            end = text.index("\n")
+            blocks.append(Block(text[end + 2 : -end - 2], text[1:end], *markup))
+        return self._by_page(blocks)
+
+    def _by_page(self, of_blocks: list) -> list[list]:
+        bounds = np.searchsorted(self._block_pages, np.arange(len(self._host_of) + 1))
+        return [of_blocks[first:end] for first, end in pairwise(bounds.tolist())]

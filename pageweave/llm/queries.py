@@ -114,7 +114,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
-    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    extracted = extract_main_text(read_spread(spark, folder, "pages", "page_id"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
 

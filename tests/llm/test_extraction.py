@@ -9,7 +9,7 @@ import pytest
 
 from pageweave.llm.extraction import RepeatRule, extract_main_text
 from pageweave.llm.markup import FURNITURE, page_blocks
-from pageweave.llm.page_index import PageIndex
+from pageweave.llm.page_index import PageIndex, build_index
 from pageweave.llm.queries import main_texts
 from tests.llm.support import prose, records, table_rows
 
@@ -46,12 +46,13 @@ def test_spreads_match_a_count_of_all_substrings():
         found_on = [sum(text[i : i + 3] in other for other in texts) for i in range(len(text) - 2)]
         for block in re.finditer("[a-d]+", text):
             expected.append(min(max(found_on[max(0, i - 2) : i + 1]) for i in range(*block.span())))
-    index = PageIndex(pages, rule.tokens)
-    counts = index.page_counts(np.ones(len(pages), bool))
-    assert index.block_spreads(counts, rule.coverage).tolist() == expected
+    index = PageIndex(build_index(pages, np.zeros(len(pages), np.int64), rule.tokens), rule.tokens)
+    counts = index.page_counts(range(len(pages)))
+    assert sum(index.block_spreads(counts, rule.coverage), []) == expected
+    assert index.pages() == pages and index.host_sizes(counts) == [len(pages)] * len(pages)
 
 
-@pytest.mark.parametrize("options", [{}, {"group_bytes": 40_000}])
+@pytest.mark.parametrize("options", [{}, {"slice_bytes": 40_000}])
 def test_repeats_alone_strip_a_site_without_telling_markup(spark, options):
     quoted = prose(20, "quoted")
     articles = [
@@ -74,15 +75,15 @@ def test_repeats_alone_strip_a_site_without_telling_markup(spark, options):
 @pytest.mark.parametrize("passes", [1, 3])
 def test_a_split_host_gives_what_a_whole_one_gives(spark, no_broadcast, passes):
     def page(i, menu="Home"):
-        # Each teaser is on two pages only, which hardly ever share a group.
-        parts = prose(10, f"teaser {i // 2}"), prose(60, i), prose(10, f"caption {i}")
+        # Each teaser is on two pages only, which hardly ever share a slice.
+        parts = prose(10, f"teaser {i % 20}"), prose(60, i), prose(10, f"caption {i}")
         return f"<nav>{menu}</nav>" + "".join(f"<div>{part}</div>" for part in parts)
 
     pages = [*map(page, range(40)), *(page(0, f"Menu {i}") for i in range(30)), None, "", "<p>x"]
     rows = [(i, "//site.example", page, 0) for i, page in enumerate(pages)]
     rows += [(100 + i, f"//blank.example/{'x' * 500}", None, 0) for i in range(10)]
     table = spark.createDataFrame([rows[0], *rows], PAGES)
-    split = records(extract_main_text(table, group_bytes=2000, passes=passes), "page_id")
+    split = records(extract_main_text(table, slice_bytes=2000, passes=passes), "page_id")
     assert split == records(extract_main_text(table), "page_id")
     texts = [f"{prose(60, i)} {prose(10, f'caption {i}')}" for i in [0, *range(40), *[0] * 30]]
     assert [row["text"] for row in split] == [*texts, "", "", "x", *[""] * 10]
@@ -103,6 +104,13 @@ def test_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
+def test_ids_of_any_type_pass_through(spark):
+    table = spark.range(1).selectExpr("'a' AS page_id", "'//a.example' AS url", "'<p>é' AS html")
+    assert [tuple(row) for row in extract_main_text(table).collect()] == [
+        ("a", "//a.example", "é", 1, 0)
+    ]
+
+
 def test_every_page_of_a_dataset_gives_its_article(spark, medium_dir):
     expected = {}
     for page in table_rows(medium_dir, "pages"):
