@@ -12,7 +12,7 @@ No task holds a whole host:
 
 1. The pages are parsed where they lie, a slice at a time. Each slice sorts the suffixes of its part
    of each host, and is stored with the runs of equal prefixes that this gives.
-2. Of each set of copies, one page is chosen to be counted.
+2. Of each set of copies, all pages but one are indexed again, to be taken off the counts.
 3. The slices' runs are merged by the fingerprints of their prefixes, which gives every run its
    number of pages in the whole host.
 4. Each slice drops the blocks that those runs cover.
@@ -40,7 +40,6 @@ from pageweave.llm.markup import ARTICLE, FURNITURE, MAIN, Block, page_blocks
 from pageweave.llm.page_index import PageIndex, build_index
 from pageweave.llm.tables import store_phase, text_or_empty
 from pageweave.llm.words import slices
-from pageweave.operators.joins import lookup_join
 from pageweave.session import session_settings
 from pageweave.sources.scratch import Stored
 
@@ -148,13 +147,28 @@ def _indexed_slices(pages: DataFrame, depth: int, slice_bytes: int) -> Stored:
     return store_phase(indexed.withColumn("slice", F.monotonically_increasing_id()))
 
 
-def _with_originals(indexed: DataFrame) -> DataFrame:
-    """Give each slice the places of its `originals`: of each host's copies, only one is counted."""
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _indexed_copies(indexed: DataFrame, depth: int) -> Stored:
+    """For each slice that has copies of other pages of their hosts, an `index` of the copies."""
+
+    def index_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            index = PageIndex(row["index"], depth)
+            copies = np.setdiff1d(np.arange(len(index.hosts)), row["originals"] or [])
+            if len(copies):
+                pages = index.pages()
+                parts = build_index([pages[place] for place in copies], index.hosts[copies], depth)
+                yield pa.record_batch({"index": [parts]})
+
     pages = indexed.select("slice", F.posexplode("versions").alias("place", "version"))
     first = F.min(F.struct("version.html", "slice", "place")).alias("first")
     firsts = pages.groupBy("version.host", "version.content").agg(first).select("first.*")
     originals = firsts.groupBy("slice").agg(F.collect_list("place").alias("originals"))
-    return lookup_join(indexed.select("slice", "index"), originals, ["slice"], "left")
+    marked = indexed.select("slice", "index").join(originals.hint("merge"), "slice", "left")
+    return store_phase(marked.mapInArrow(index_copies, "index array<binary>"))
 
 
 def _ranges(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -165,14 +179,15 @@ def _ranges(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
 def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range) -> DataFrame:
     """For each `slice` and `wanted` range, the `counts` of its prefixes' pages in all slices.
 
-    A prefix is sent once per slice, however many pages have it, so a site's menu is no hot key.
-    The answer has the order of the question, and so needs no fingerprints.
+    An index without a slice holds copies, whose counts are subtracted. A prefix is sent once per
+    index, however many pages have it, so a site's menu is no hot key. The answer has the order of
+    the question, and so needs no fingerprints.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            index = PageIndex(row["index"].as_py(), depth)
-            counts = index.page_counts(row["originals"].as_py() or [])
+        for row in _each_row(batches):
+            index = PageIndex(row["index"], depth)
+            counts = index.page_counts() * (-1 if row["slice"] is None else 1)
             fingerprints = index.fingerprints()
             ranges = _ranges(fingerprints, n_ranges)
             sent = np.flatnonzero((ranges >= wanted.start) & (ranges < wanted.stop))
@@ -180,22 +195,23 @@ def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range)
             heads, sizes = runs(ranges[sent])
             yield pa.record_batch(
                 {
-                    "slice": pa.repeat(row["slice"], len(heads)),
+                    "slice": pa.repeat(pa.scalar(row["slice"], pa.int64()), len(heads)),
                     "range": ranges[sent[heads]].astype(np.int64),
-                    "counts": pack(counts[sent].astype(np.uint32), sizes),
+                    "counts": pack(counts[sent].astype(np.int32), sizes),
                     "fingerprints": pack(fingerprints[sent], sizes),
                 }
             )
 
     def add_up(rows: pa.Table) -> pa.Table:
         fingerprints, sizes = unpack(rows["fingerprints"], np.uint64)
-        totals = totals_by_key(fingerprints, unpack(rows["counts"], np.uint32)[0])
+        totals = totals_by_key(fingerprints, unpack(rows["counts"], np.int32)[0])
         return rows.select(["slice", "range"]).append_column("counts", pack(totals, sizes))
 
     partial = indexed.mapInArrow(send, f"{_COUNTS}, fingerprints binary")
+    totals = partial.groupBy("range").applyInArrow(add_up, _COUNTS)
     # Nearly all counts are 1, and the default codec is poor at long runs.
     with session_settings(indexed.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        return store_phase(partial.groupBy("range").applyInArrow(add_up, _COUNTS)).rows
+        return store_phase(totals.where(F.col("slice").isNotNull())).rows
 
 
 def _extract_slice(row: pa.Table, merged: pa.Table, rule: RepeatRule, n_ranges: int) -> pa.Table:
@@ -243,12 +259,15 @@ def extract_main_text(
     if min(slice_bytes, passes) < 1:
         raise ValueError("slice_bytes and passes must be positive")
     indexed = _indexed_slices(pages, rule.tokens, slice_bytes)
-    counted, per_pass = _with_originals(indexed.rows), max(1, math.ceil(indexed.count / passes))
+    copies = _indexed_copies(indexed.rows, rule.tokens)
+    both = copies.rows.unionByName(indexed.rows.select("slice", "index"), allowMissingColumns=True)
+    per_pass = max(1, math.ceil(indexed.count / passes))
     n_ranges = passes * per_pass
     merged = [
-        _merged_counts(counted, rule.tokens, n_ranges, range(first, first + per_pass))
+        _merged_counts(both, rule.tokens, n_ranges, range(first, first + per_pass))
         for first in range(0, n_ranges, per_pass)
     ]
+    copies.discard()
     counts = reduce(DataFrame.union, merged).groupBy("slice")
     together = indexed.rows.drop("versions").groupBy("slice").cogroup(counts)
     schema = StructType([*pages.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])

@@ -77,7 +77,8 @@ class PageIndex:
         self._tokens = np.where(codes == 0, np.cumsum(codes == 0), codes) - 1
         self._letters, self._word_sizes = _decompress(letters, np.uint8), word_sizes
         self._block_pages, self._block_sizes, *self._markup = fields.reshape(_BLOCK_FIELDS, -1)
-        self._hosts, self._host_of = np.unique(_decompress(hosts, np.uint64), return_inverse=True)
+        self.hosts = _decompress(hosts, np.uint64)
+        self._distinct_hosts, self._host_of = np.unique(self.hosts, return_inverse=True)
 
         self._depth, self._page_of = depth, np.repeat(self._block_pages, self._block_sizes)
         self._starts = np.flatnonzero(self._page_of[: 1 - depth] == self._page_of[depth - 1 :])
@@ -87,23 +88,21 @@ class PageIndex:
         prefix_at[self._firsts] = np.arange(len(self._firsts))
         self._prefixes = prefix_at[self._starts - back]
 
-    def page_counts(self, counted: Sequence[int]) -> np.ndarray:
-        """For each prefix, how many of the pages at the places `counted` have it."""
-        base, pages = len(self._host_of), self._page_of[self._starts]
-        is_counted = np.isin(np.arange(base), counted)
-        uses = np.sort((self._prefixes * base + pages)[is_counted[pages]])
-        counts = np.bincount(uses[run_heads(uses)] // base, minlength=len(self._firsts))
-        return np.append(counts, np.bincount(self._host_of[is_counted], minlength=len(self._hosts)))
+    def page_counts(self) -> np.ndarray:
+        """For each prefix, the number of pages that have it."""
+        base = len(self.hosts)
+        uses = np.sort(self._prefixes * base + self._page_of[self._starts])
+        return np.append(np.bincount(uses[run_heads(uses)] // base), np.bincount(self._host_of))
 
     def fingerprints(self) -> np.ndarray:
         """For each prefix, a 64-bit hash of its host and tokens that is the same in every index."""
         placed = mix(ranges(1, self._word_sizes).view(np.uint64) << 8 | self._letters)
         tokens = mix(np.add.reduceat(placed, offsets_of(self._word_sizes)[:-1]))[self._tokens]
-        rolled = self._hosts[self._host_of][self._page_of[: 1 - self._depth]]
+        rolled = self.hosts[self._page_of[: 1 - self._depth]]
         for ahead in range(self._depth):
             rolled *= GOLDEN
             rolled += tokens[ahead : ahead + len(rolled)]
-        return mix(np.append(rolled[self._firsts], self._hosts))
+        return mix(np.append(rolled[self._firsts], self._distinct_hosts))
 
     def host_sizes(self, page_counts: np.ndarray) -> list[int]:
         """For each page, the number of counted pages of its host."""
@@ -141,5 +140,5 @@ class PageIndex:
         return self._by_page(blocks)
 
     def _by_page(self, of_blocks: list) -> list[list]:
-        bounds = np.searchsorted(self._block_pages, np.arange(len(self._host_of) + 1))
+        bounds = np.searchsorted(self._block_pages, np.arange(len(self.hosts) + 1))
         return [of_blocks[first:end] for first, end in pairwise(bounds.tolist())]

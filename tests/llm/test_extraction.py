@@ -47,7 +47,7 @@ def test_spreads_match_a_count_of_all_substrings():
         for block in re.finditer("[a-d]+", text):
             expected.append(min(max(found_on[max(0, i - 2) : i + 1]) for i in range(*block.span())))
     index = PageIndex(build_index(pages, np.zeros(len(pages), np.int64), rule.tokens), rule.tokens)
-    counts = index.page_counts(range(len(pages)))
+    counts = index.page_counts()
     assert sum(index.block_spreads(counts, rule.coverage), []) == expected
     assert index.pages() == pages and index.host_sizes(counts) == [len(pages)] * len(pages)
 
@@ -73,7 +73,7 @@ def test_repeats_alone_strip_a_site_without_telling_markup(spark, options):
 
 
 @pytest.mark.parametrize("passes", [1, 3])
-def test_a_split_host_gives_what_a_whole_one_gives(spark, no_broadcast, passes):
+def test_a_split_host_gives_what_a_whole_one_gives(spark, passes):
     def page(i, menu="Home"):
         # Each teaser is on two pages only, which hardly ever share a slice.
         parts = prose(10, f"teaser {i % 20}"), prose(60, i), prose(10, f"caption {i}")
