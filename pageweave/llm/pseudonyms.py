@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -170,18 +170,41 @@ _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end":
 _RESULT = pa.struct({"text": pa.string(), "findings": _FINDINGS})
 
 
-def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    """One text with its values permuted, and the kind and place of each in the new text."""
-    pieces, findings, copied, growth, line_end = [], [], 0, 0, 0
+def _readings(match: re.Match) -> Iterator[re.Match]:
+    """A candidate, and then the shorter ones that are left without its last groups."""
+    yield match
+    text, (start, end) = match.string, match.span()
+    while (end := text.rfind(" ", start, end)) > start:
+        if shorter := _CANDIDATE.fullmatch(text, start, end):
+            yield shorter
+
+
+def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each value.
+
+    A candidate that fails its check may overlap a valid one, as when a year precedes a card number.
+    """
+    line_end = 0
     while clue := re.compile(_CLUE).search(text, line_end):
-        line_start = text.rfind("\n", 0, clue.start()) + 1
+        position = text.rfind("\n", 0, clue.start()) + 1
         line_end = text.find("\n", clue.end()) % (len(text) + 1)
-        for match in _CANDIDATE.finditer(text, line_start, line_end):
-            kind, _, replace = _FORMATS[match.lastindex - 1]
-            if image := replace(match[0], cipher):
-                pieces += [text[copied : match.start()], image]
-                findings.append((kind, match.start() + growth, match.start() + growth + len(image)))
-                copied, growth = match.end(), growth + len(image) - len(match[0])
+        while candidate := _CANDIDATE.search(text, position, line_end):
+            position = candidate.start() + 1
+            for match in _readings(candidate):
+                kind, _, replace = _FORMATS[match.lastindex - 1]
+                if image := replace(match[0], cipher):
+                    yield kind, *match.span(), image
+                    position = match.end()
+                    break
+
+
+def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
+    """One text with its values permuted, and the kind and place of each in the new text."""
+    pieces, findings, copied, growth = [], [], 0, 0
+    for kind, start, end, image in _valid_values(text, cipher):
+        pieces += [text[copied:start], image]
+        findings.append((kind, start + growth, start + growth + len(image)))
+        copied, growth = end, growth + len(image) - (end - start)
     return "".join([*pieces, text[copied:]]), findings
 
 
@@ -228,5 +251,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`. Only the leading zeros of days and months may come back changed."""
+    """Undo `pseudonymize`.
+
+    The leading zeros of days and months may come back changed. So may a card or account number
+    whose pseudonym happens to pass its check together with a group of characters next to it.
+    """
     return _apply(docs, key, inverse=True)
