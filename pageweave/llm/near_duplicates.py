@@ -33,6 +33,7 @@ from pageweave.llm.weighted_sets import (
     WeightedSet,
     band_keys,
     shingles,
+    tf_idf,
     weighted_jaccard,
 )
 from pageweave.llm.words import slices
@@ -121,9 +122,9 @@ def _sampled_vectors(
     sampler = WeightedSampler(similarity.bands * similarity.samples_per_band)
     column, ids = texts["text"].combine_chunks(), texts["text_id"].to_numpy()
     for part in slices(column):
-        hashes, counts, owners = shingles(column[part], similarity.shingle_words)
+        hashes, _, owners = found = shingles(column[part], similarity.shingle_words)
         frequency = look_up(known, known_counts, hashes, 1)
-        weights = counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
+        weights = tf_idf(found, frequency, n_texts)
         is_shared = frequency > 1
         totals, shared = np.bincount(owners, weights), np.bincount(owners, weights * is_shared)
         offsets = offsets_of(np.bincount(owners))
@@ -294,7 +295,8 @@ def near_duplicate_classes(
 
     A class holds the texts that are equal or connected by links, see `Similarity`. A shingle weighs
     its count in the text times `1 + ln((1 + N) / (1 + n))`, where n of all N distinct texts have
-    it. Exact copies thus do not make each other's shingles count for less.
+    it, and n is taken to be at least the median over the text's shingles. Neither exact nor near
+    copies thus become harder to find by being many.
 
     Texts are shingled whole. Null equals the empty text, and a text without words is only in a
     class with its exact copies. Repeated rows each get a row; a class of rows without ids has a

@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from statistics import median_high
 
 import numpy as np
 import pytest
 
 from pageweave.llm.arrays import mix
 from pageweave.llm.near_duplicates import near_duplicate_classes
-from pageweave.llm.weighted_sets import WeightedSampler
+from pageweave.llm.weighted_sets import Shingles, WeightedSampler, tf_idf
 from tests.llm.support import WORDS, documents, prose, records, table_rows
 from tests.support.compare import assert_rows
 
@@ -25,10 +26,14 @@ def expected_classes(texts):
         counts[text] = Counter(tuple(words[i : i + 5]) for i in starts)
     frequency = Counter(shingle for found in counts.values() for shingle in found)
     idf = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
-    total = {text: sum(n * idf[s] for s, n in found.items()) for text, found in counts.items()}
+    weights = {}
+    for text, found in counts.items():
+        most = median_high(idf[s] for s in found) if found else 0
+        weights[text] = {s: n * min(idf[s], most) for s, n in found.items()}
+    total = {text: sum(found.values()) for text, found in weights.items()}
     least = {text: texts.index(text) for text in counts}
     for a, b in combinations(counts, 2):
-        common = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in counts[a].keys() & counts[b])
+        common = sum(min(weights[a][s], weights[b][s]) for s in counts[a].keys() & counts[b])
         if common and common / (total[a] + total[b] - common) >= 0.8:
             merged = {least[a], least[b]}
             least = {text: min(merged) if i in merged else i for text, i in least.items()}
@@ -51,6 +56,14 @@ def test_samples_agree_as_often_as_sets_are_similar(size):
     assert agreement == pytest.approx(similarity, abs=0.03)
 
 
+def test_boilerplate_weighs_less_than_its_text_and_an_edit_no_more():
+    # Text 0 has boilerplate, three shingles of its family and an edit. Text 1 has no words.
+    frequency, counts = np.array([999, 9, 9, 9, 1, 1]), np.array([1, 1, 1, 2, 1, 1])
+    found = Shingles(np.arange(6), counts, np.array([0, 0, 0, 0, 0, 2]))
+    usual, rare = 1 + math.log(100), 1 + math.log(500)
+    assert tf_idf(found, frequency, 999) == pytest.approx([1, usual, usual, 2 * usual, usual, rare])
+
+
 def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_broadcast):
     chance = random.Random(0)
     texts = [doc["text"] for doc in table_rows(small_dir, "documents")]
@@ -68,6 +81,18 @@ def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_br
     assert 4 < len(set(expected[-163:])) < 100
 
 
+def filled_in(template, places, number):
+    """The template with a word that no other text has at each of the places."""
+    return " ".join(f"{w}{number}" if i in places else w for i, w in enumerate(template.split()))
+
+
+def test_near_copies_are_found_even_if_they_are_a_third_of_the_corpus(spark):
+    family = [filled_in(prose(150, "original"), {40, 100}, i) for i in range(300)]
+    others = [prose(20, i) for i in range(600)]
+    found = records(near_duplicate_classes(documents(spark, family + others)))
+    assert [row["class_id"] for row in found] == [0] * 300 + list(range(300, 900))
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 0)
     data = [(1, None), (2, ""), (3, "?!"), (4, "Two words"), (5, "two, WORDS!"), (6, "two others")]
