@@ -157,18 +157,24 @@ def _weighted_set(vector: dict) -> WeightedSet:
     return WeightedSet(members, np.frombuffer(vector["weights"], np.float64), vector["total"])
 
 
-def _followers(vectors: DataFrame) -> DataFrame:
-    """The members of each `bucket`, other than its `leader`, and the bucket's `size`.
+def _followers(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The members of each `bucket` that can have a partner in it, its `leader` and its `size`.
 
     The leader is the member with least weight of its own, which in a group of edited copies is the
-    one closest to the original.
+    one closest to the original. Texts that share parts a and b of their weight with any others are
+    no more similar than `1 / (1/a + 1/b - 1)`. So a member that falls short even with the leader's
+    part needs no verifying, which settles forms that were filled in many times in one pass.
     """
     banded = vectors.select("text_id", "shared", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(
-        F.max_by("text_id", "shared").alias("leader"), F.count("*").alias("size")
+        F.max_by("text_id", "shared").alias("leader"),
+        F.max("shared").alias("most_shared"),
+        F.count("*").alias("size"),
     )
-    members = lookup_join(banded.drop("shared"), buckets.where(F.col("size") > 1), ["bucket"])
-    return materialize(members.where(F.col("text_id") != F.col("leader")))
+    members = lookup_join(banded, buckets.where(F.col("size") > 1), ["bucket"])
+    can_link = 1 / F.col("shared") + 1 / F.col("most_shared") - 1 <= 1 / threshold
+    followers = members.where(can_link & (F.col("text_id") != F.col("leader")))
+    return materialize(followers.drop("shared", "most_shared"))
 
 
 def _verify_with_leaders(followers: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -260,7 +266,8 @@ def _classes(
         raise ValueError("the threshold must be above 0 and up to 1, and all sizes positive")
     texts = distinct_texts(docs, F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     vectors = _vectors(texts, similarity, block_bytes)
-    followers, threshold = _followers(vectors.rows), similarity.threshold - _ROUNDING
+    threshold = similarity.threshold * (1 - _ROUNDING)
+    followers = _followers(vectors.rows, threshold)
     verdicts = _verify_with_leaders(followers, vectors.rows, threshold)
     stars = verdicts.where("is_link").select("text_id", "leader").toDF("src", "dst")
     failed = verdicts.where(~F.col("is_link"))

@@ -10,6 +10,7 @@ from statistics import median_high
 import numpy as np
 import pytest
 
+from pageweave.llm import near_duplicates
 from pageweave.llm.arrays import mix
 from pageweave.llm.near_duplicates import near_duplicate_classes
 from pageweave.llm.weighted_sets import Shingles, WeightedSampler, tf_idf
@@ -93,6 +94,17 @@ def test_near_copies_are_found_even_if_they_are_a_third_of_the_corpus(spark):
     assert [row["class_id"] for row in found] == [0] * 300 + list(range(300, 900))
 
 
+def test_a_form_that_was_filled_in_many_times_needs_no_comparing(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a pair was compared")
+
+    monkeypatch.setattr(near_duplicates, "weighted_jaccard", refuse)
+    # Any two have 126 of their 166 shingles in common, and so share several bands.
+    forms = [filled_in(prose(150, "form"), {30, 60, 90, 120}, i) for i in range(300)]
+    found = records(near_duplicate_classes(documents(spark, forms)))
+    assert [row["class_id"] for row in found] == list(range(300))
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 0)
     data = [(1, None), (2, ""), (3, "?!"), (4, "Two words"), (5, "two, WORDS!"), (6, "two others")]
