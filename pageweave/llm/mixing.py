@@ -16,19 +16,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.llm.tables import text_or_empty, unused_name, word_count
-from pageweave.operators.joins import side_join, total_bytes
+from pageweave.llm.tables import SPACED_WORD, let, text_or_empty, unused_name, word_count
+from pageweave.operators.joins import salted_join, side_join, total_bytes
 from pageweave.operators.ordering import number_rows, running_total
 from pageweave.sources.scratch import materialize, store
 
 BLOCK_WORDS = 2048
+_WORD_AND_SPACE = rf"{SPACED_WORD}\s*"
 
 
 class Mix(NamedTuple):
     """The tables that describe a mix.
 
     - `documents`: each input row's `doc_id`, `source` and `size` in words, its source's
-      `source_size` and `target`, the words `taken` from it and the `passes` that take any.
+      `source_size` and `target`, the words `taken` from it, the `passes` that take any, and its
+      `pieces` in the schedule.
     - `schedule`: the pieces in reading order, which is by `slot` and then by `place`. A piece is
       `n_words` words of `doc_id` from `first_word` on, in its source's pass number `epoch`.
     """
@@ -171,12 +173,16 @@ def mix_sources(
     pieces = materialize(_pieces(targeted, block_words, seed))
     schedule = _schedule(pieces, sources.metrics["blocks"] or 0)
     usage = schedule.groupBy("row").agg(
-        F.sum("n_words").alias("taken"), F.count_if(F.col("first_word") == 0).alias("passes")
+        F.sum("n_words").alias("taken"),
+        F.count_if(F.col("first_word") == 0).alias("passes"),
+        F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("pieces"),
     )
     documents = targeted.join(usage.hint("merge"), "row", "left").fillna(0, ["taken", "passes"])
     return Mix(
         documents.select(
-            "doc_id", "source", "size", "source_size", "target", "taken", "passes", "content_key"
+            *["doc_id", "source", "size", "source_size", "target", "taken", "passes"],
+            F.sort_array(F.coalesce("pieces", F.array())).alias("pieces"),
+            "content_key",
         ),
         schedule.select("slot", "place", "source", "epoch", "doc_id", "first_word", "n_words"),
     )
@@ -193,3 +199,34 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     distinct = docs.withColumn(key, _content_key()).dropDuplicates([key])
     joined = distinct.join(taken.toDF(key, passes).hint("merge"), key)
     return joined.withColumn(passes, F.explode(F.sequence(F.lit(1), passes))).drop(key, passes)
+
+
+def mixed_blocks(docs: DataFrame, mix: Mix, separator: str = "\n\n") -> DataFrame:
+    """The mix to the word: each `slot` with its `source`, `n_words`, `doc_ids` and `text`.
+
+    Training reads the blocks in the order of their slots. All but a source's last one have equally
+    many words. A piece keeps the white space after each of its words, and `separator` stands
+    between pieces. A text is split once, however many blocks it spans.
+    """
+
+    def cut(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            its_words = F.slice(words, piece["first_word"] + 1, piece["n_words"])
+            return piece.withField("text", F.array_join(its_words, ""))
+
+        return F.transform("pieces", with_text)
+
+    taken = mix.documents.where(F.col("passes") > 0)
+    wanted = materialize(taken.select("content_key", "doc_id", "source", "pieces"))
+    texts = docs.select(_content_key().alias("content_key"), "text").distinct()
+    words = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0)
+    pieces = salted_join(wanted, texts, ["content_key"]).select(
+        "doc_id", "source", F.inline(let(words, cut))
+    )
+    blocks = pieces.groupBy("slot", "source").agg(
+        F.sum("n_words").alias("n_words"),
+        F.sort_array(F.collect_list(F.struct("place", "doc_id", "text"))).alias("pieces"),
+    )
+    return blocks.withColumns(
+        {"doc_ids": F.col("pieces.doc_id"), "text": F.array_join("pieces.text", separator)}
+    ).drop("pieces")

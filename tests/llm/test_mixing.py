@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from pageweave.llm.mixing import cyclic_weights, mix_sources, mixed_documents
+from pageweave.llm.mixing import cyclic_weights, mix_sources, mixed_blocks, mixed_documents
 from pageweave.llm.queries import source_mix
 from tests.llm.support import prose, records, table_rows
 from tests.support.compare import by_key, rows
@@ -74,3 +74,23 @@ def test_the_schedule_of_odd_rows_follows_the_van_der_corput_points(spark, many_
     whole = rows(mixed_documents(docs, mix))
     started = Counter(piece["doc_id"] for piece in pieces if piece["first_word"] == 0)
     assert set(whole) <= set(data) and {row[0]: n for row, n in whole.items()} == started
+
+
+def test_blocks_hold_the_scheduled_words_with_their_white_space(spark):
+    texts = {1: " one\ttwo\n\nthree\xa0still ", 2: prose(500, 2), 3: None, 4: "", None: "no id"}
+    data = [(i, text, "long" if i == 2 else None, "extra") for i, text in texts.items()]
+    docs = spark.createDataFrame(data + data[:1] * 40, SOURCED)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), volume=1.5, max_epochs=2, block_words=8)
+    schedule = sorted(mix.schedule.collect())
+
+    found = records(mixed_blocks(docs, mix, separator="|"), "slot")
+    assert sum(block["n_words"] for block in found) == 938
+    assert sum(block["n_words"] != 8 for block in found) <= 2
+    assert any("one\ttwo\n\nthree\xa0still |" in block["text"] for block in found)
+    for block in found:
+        pieces = [piece for piece in schedule if piece.slot == block["slot"]]
+        assert block["doc_ids"] == [piece.doc_id for piece in pieces]
+        assert [text.encode().split() for text in block["text"].split("|")] == [
+            texts[piece.doc_id].encode().split()[piece.first_word :][: piece.n_words]
+            for piece in pieces
+        ]
