@@ -10,7 +10,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -32,6 +32,8 @@ from pageweave.sources.files import publish_table, staged
 from pageweave.sources.keyed_table import KeyedTable
 from pageweave.sources.scratch import scratch_scope
 
+Job = Callable[..., object]
+
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a named query on a dataset folder and write its result as a Parquet table."""
@@ -131,10 +133,10 @@ PARAMETER_HELP = {
 }
 
 
-def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., object]) -> None:
+def _add_parameters(parser: argparse.ArgumentParser, job: Job, helps: Mapping[str, str]) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option = f"--{name.replace('_', '-')}"
-        default, text = parameter.default, PARAMETER_HELP[name]
+        default, text = parameter.default, helps[name]
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(name, help=text)
         elif default is None or default is parameter.empty:
@@ -146,30 +148,31 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., object])
             parser.add_argument(option, type=type(default), default=default, help=text)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="pageweave", description="Title and link analytics.")
+def add_commands(
+    parser: argparse.ArgumentParser, jobs: Sequence[Job], helps: Mapping[str, str]
+) -> argparse.Action:
+    """Give `parser` a command for each job; `helps` describes their parameters by name."""
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list-queries", help="List the named queries.").set_defaults(job=None)
-    for job in COMMANDS:
+    for job in jobs:
         text = inspect.getdoc(job)
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        _add_parameters(command, job)
-    return parser
+        _add_parameters(command, job, helps)
+    return commands
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0 on success, 1 if the job failed."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, master = arguments.pop("job"), arguments.pop("master")
-    if job is None:
-        for name, entry in catalog().items():
-            print(f"{name:31} {entry.purpose}")
-        return 0
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="pageweave", description="Title and link analytics.")
+    commands = add_commands(parser, COMMANDS, PARAMETER_HELP)
+    commands.add_parser("list-queries", help="List the named queries.").set_defaults(job=None)
+    return parser
+
 
+def run_job(job: Job, master: str | None, **arguments: object) -> int:
+    """Run a job and return the exit status: 0 on success, 1 if it failed."""
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("pageweave").setLevel(logging.INFO)
     try:
@@ -180,3 +183,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     if report is not None:
         print(report)
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = vars(build_parser().parse_args(argv))
+    if arguments["job"] is None:
+        for name, entry in catalog().items():
+            print(f"{name:31} {entry.purpose}")
+        return 0
+    return run_job(**arguments)
