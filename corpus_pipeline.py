@@ -14,29 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageweave.llm.decontamination import find_contamination
+from pageweave.llm.jobs import write_shards
 from pageweave.llm.mixing import mixed_documents
 from pageweave.llm.near_duplicates import drop_near_duplicates
 from pageweave.llm.queries import SHARDS, standard_mix, standard_toxicity_model
 from pageweave.llm.sharding import assign_shards
-from pageweave.llm.tables import read_corpus_table, read_spread, store_phase
+from pageweave.llm.tables import boxed, read_corpus_table, read_spread, store_phase
 from pageweave.llm.toxicity import score_toxicity
 from pageweave.session import build_session
-from pageweave.sources.files import refuse_existing, staged
+from pageweave.sources.files import staged
 from pageweave.sources.scratch import scratch_scope
 
 
-def _boxed(docs: DataFrame) -> DataFrame:
-    """Each text beside its whole row, so that an operator's columns replace none of the row's."""
-    return docs.select("text", F.struct("*").alias("row"))
-
-
 def _unboxed(judged: DataFrame, is_kept: Column) -> DataFrame:
     return judged.where(is_kept).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a significant toxic passage. Null and empty texts stay."""
-    scored = score_toxicity(_boxed(docs), standard_toxicity_model(docs, sf_dir))
+    scored = score_toxicity(boxed(docs, "text"), standard_toxicity_model(docs, sf_dir))
     return _unboxed(scored, F.col("predicted") == 0)
 
 
@@ -47,7 +43,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth repeats the benchmark. All others stay unchanged."""
-    marked = find_contamination(_boxed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    marked = find_contamination(boxed(docs, "text"), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unboxed(marked, ~F.col("contaminated"))
 
 
@@ -91,10 +87,8 @@ def main() -> None:
     parser.add_argument("output", help="the folder to create")
     arguments = parser.parse_args()
     spark = build_session()
-    refuse_existing(spark, arguments.output)
-    shards = run(spark, arguments.dataset).repartitionByRange("shard", "slot")
     with staged(spark, arguments.output) as folder:
-        shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+        write_shards(run(spark, arguments.dataset), folder)
 
 
 if __name__ == "__main__":

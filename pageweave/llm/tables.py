@@ -54,6 +54,11 @@ def with_fields(table: DataFrame, fields: Column) -> DataFrame:
     return table.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def boxed(docs: DataFrame, *inputs: str) -> DataFrame:
+    """The `inputs` beside the whole `row`, so that an operator replaces none of its columns."""
+    return docs.select(*inputs, F.struct("*").alias("row"))
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
