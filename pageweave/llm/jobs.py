@@ -1,6 +1,6 @@
-"""The operators as jobs from one Parquet table to another, for chaining in any order.
+"""The operators as jobs from one Parquet table to another, so that they can be chained.
 
-A job that takes documents gives documents with the same columns. A filter lists what it dropped,
+A job that cleans documents keeps their columns. One that judges them lists what it dropped,
 and why, in the `_quarantine` table inside its output. An output appears only once it is whole.
 """
 
