@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.graph.link_graph import LinkGraph, both_ways
-from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.joins import lookup_join, many_to_many_join, side_join
 from pageweave.operators.links import explode_links, label_ends
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.ranking import top_n_per_group
@@ -54,19 +54,18 @@ def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
     return materialize(named.select("src", "dst", "pos"))
 
 
-def _close_pairs(graph: LinkGraph, n: int) -> DataFrame:
+def _close_pairs(graph: LinkGraph) -> DataFrame:
     """The pairs where `dst` links back to `src`, or where targets of `src` recommend `dst`.
 
-    Every page recommends its `n` most linked targets, as many as a source is given, to each page
-    that lists it. The work is thus `n` times the links, whatever the degrees. A recommendation's
-    `weight` is the chance of clicking it, and the weights of a pair add up.
+    Every page recommends all its targets to each page that lists it. The work is thus the number of
+    two-click paths, and those through a hub are spread over many tasks. A recommendation's `weight`
+    is the chance of clicking it, and the weights of a pair add up.
     """
-    described = label_ends(graph.links, graph.pages.select("page", "in_links", "out_pages"))
-    favourites = top_n_per_group(described, n, ["src"], ["dst_in_links", "dst"])
-    weight = (1 / F.col("src_out_pages")).alias("weight")
-    offers = favourites.select(F.col("src").alias("page"), "dst", weight)
+    degrees = graph.pages.select("page", "out_pages")
+    clicks = side_join(graph.links.toDF("page", "dst"), degrees, ["page"])
+    offers = materialize(clicks.select("page", "dst", (1 / F.col("out_pages")).alias("weight")))
     ties = (
-        lookup_join(graph.links.toDF("src", "page"), offers, ["page"])
+        many_to_many_join(graph.links.toDF("src", "page"), offers, ["page"])
         .where(F.col("src") != F.col("dst"))
         .drop("page")
         .unionByName(both_ways(graph.links), allowMissingColumns=True)
@@ -79,10 +78,10 @@ def _close_pairs(graph: LinkGraph, n: int) -> DataFrame:
     )
 
 
-def _rated_close_pairs(graph: LinkGraph, n: int) -> DataFrame:
+def _rated_close_pairs(graph: LinkGraph) -> DataFrame:
     """The close pairs without a link yet, with the `rate` at which pairs like them have one."""
     band = F.floor(F.log(4.0, F.col("in_pages") + 1)).alias("band")
-    pairs = _close_pairs(graph, n).fillna(_NOT_RECOMMENDED, ["closeness"])
+    pairs = _close_pairs(graph).fillna(_NOT_RECOMMENDED, ["closeness"])
     described = label_ends(pairs, graph.pages.select("page", "n_lines", band))
     kind = ["links_back", "closeness", "dst_band"]
     of_sources = described.where(F.col("src_n_lines") > 0)
@@ -113,7 +112,7 @@ def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int
     in `popular`, the result of `popular_unlisted`.
     """
     candidates = (
-        _rated_close_pairs(graph, n)
+        _rated_close_pairs(graph)
         .union(_site_favourites(graph, sites, n))
         .union(popular.select("src", "dst", F.lit(0.0)))
         .groupBy("src", "dst")
