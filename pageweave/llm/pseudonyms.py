@@ -7,10 +7,12 @@ without a table of them and without a shuffle. The key also restores the origina
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,8 @@ from pageweave.llm.tables import with_fields
 from pageweave.llm.words import by_slices
 
 MIN_KEY_BYTES = 16
+# A permutation's cost grows with the square of its length, so longer secrets go in pieces.
+SECRET_PIECE_CHARS = 512
 # Dates are permuted within these two centuries; others are left alone.
 FIRST_DAY, END_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
 MONTHS = (
@@ -106,16 +110,25 @@ def _email(value: str, cipher: Feistel) -> str:
     return f"{''.join(cased)}@{domain}"
 
 
-def _secret(value: str, cipher: Feistel) -> str | None:
+def _secret_piece(piece: str, number: int, cipher: Feistel) -> str:
     def is_hexadecimal(secret: str) -> bool:
         return not re.search("[g-zG-Z]", secret)
 
+    tweak = f"secret {number}" if number else "secret"
+    if is_hexadecimal(piece):
+        return cipher.text(piece, _HEXADECIMAL, tweak)
+    return cipher.text(piece, _ALPHANUMERIC, tweak, lambda s: not is_hexadecimal(s))
+
+
+def _secret(value: str, cipher: Feistel) -> str | None:
     label, secret = re.fullmatch(r"(.*[=:][ \"']*|AKIA|gh._)(.*)", value).groups()
     if not _digits(secret) and label != "AKIA":
         return None
-    if is_hexadecimal(secret):
-        return label + cipher.text(secret, _HEXADECIMAL, "secret")
-    return label + cipher.text(secret, _ALPHANUMERIC, "secret", lambda s: not is_hexadecimal(s))
+    # Even pieces leave no short tail, which would often be its own image.
+    n_pieces = math.ceil(len(secret) / SECRET_PIECE_CHARS)
+    bounds = pairwise(len(secret) * n // n_pieces for n in range(n_pieces + 1))
+    pieces = (secret[start:end] for start, end in bounds)
+    return label + "".join(_secret_piece(piece, n, cipher) for n, piece in enumerate(pieces))
 
 
 def _date(order: str) -> Callable[[str, Feistel], str | None]:
@@ -149,7 +162,7 @@ _SECRET_NAME = r"[\w-]{0,40}?(?i:token|secret|password|passwd|key)"
 # Each kind of value, a way in which it is written, and what validates and replaces it.
 _FORMATS = (
     ("email", r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    ("secret", rf"{_SECRET_NAME}[\"']? {{0,4}}[=:] {{0,4}}[\"']?[\w+/-]{{16,512}}", _secret),
+    ("secret", rf"{_SECRET_NAME}[\"']? {{0,4}}[=:] {{0,4}}[\"']?[\w+/-]{{16,}}", _secret),
     ("secret", r"AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}", _secret),
     ("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     ("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
@@ -242,7 +255,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     | `secret` | a known prefix, or a name like `token =` and a digit | its name and alphabet |
 
     A value has the same pseudonym in every layout, and pseudonyms are valid too. What fails its
-    check is left alone. Like in any permutation, a value may by chance be its own image.
+    check is left alone. Like in any permutation, a value may by chance be its own image. A named
+    secret has at least 16 characters, and is replaced whole however long it is.
 
     `findings` replaces an input column of that name; other columns and repeated rows pass through.
     Null and empty texts stay as they are, without findings, and an empty table stays empty.
