@@ -5,8 +5,9 @@ end to end and their suffixes sorted; suffixes of distinct pages that agree in a
 repeat. Blocks that repeats cover are removed, and the unique runs stay.
 
 The markup only sets how much repetition it takes. Inside the article, where quotations and shared
-paragraphs are common, a repeat must be on most pages. Elsewhere two pages are enough. What the page
-itself marks as furniture goes even on a host's only page, which has nothing to be compared with.
+paragraphs are common, a repeat must be on most pages of the host or of one of its sections.
+Elsewhere two pages are enough. What the page itself marks as furniture goes even on a host's only
+page, which has nothing to be compared with.
 
 No task holds a whole host:
 
@@ -15,7 +16,8 @@ No task holds a whole host:
 2. Of each set of copies, all pages but one are indexed again, to be taken off the counts.
 3. The slices' runs are merged by the fingerprints of their prefixes, which gives every run its
    number of pages in the whole host.
-4. Each slice drops the blocks that those runs cover.
+4. Runs that are on several pages, but not on most, are counted again in each section.
+5. Each slice drops the blocks that those runs cover.
 
 The result is that of one suffix array over each whole host, however the pages are sliced.
 """
@@ -38,6 +40,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pageweave.llm.arrays import pack, runs, structs, totals_by_key, unpack
 from pageweave.llm.markup import ARTICLE, FURNITURE, MAIN, Block, page_blocks
 from pageweave.llm.page_index import PageIndex, build_index
+from pageweave.llm.sections import SectionRepeats, sections_of
 from pageweave.llm.tables import store_phase, text_or_empty
 from pageweave.llm.words import slices
 from pageweave.session import session_settings
@@ -48,6 +51,7 @@ SLICE_BYTES = 4 * 2**20
 MERGE_PASSES = 3
 _SLICE = "index array<binary>, versions array<struct<host: long, content: binary, html: long>>"
 _COUNTS = "slice long, range long, counts binary"
+_PARTIAL = f"{_COUNTS}, fingerprints binary"
 _EXTRACTED = "text string, n_blocks long, n_repeated_blocks long"
 
 
@@ -55,7 +59,8 @@ class RepeatRule(NamedTuple):
     """When a block is boilerplate: if `coverage` of its words lie in repeats of `tokens` or more.
 
     A repeat must be on `pages` distinct pages. Inside the article it must be on `article_pages`,
-    and on `article_share` of all. The start and the end of a block are tokens too.
+    and on `article_share` of all, in the host or, by more than chance, in a section of the page.
+    Each folder of its address is a section. The start and the end of a block are tokens too.
     """
 
     tokens: int = 6
@@ -176,6 +181,46 @@ def _ranges(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
     return (fingerprints % n_ranges).astype(np.min_scalar_type(n_ranges))
 
 
+def _by_range(
+    slice_: int | None, fingerprints: np.ndarray, counts: np.ndarray, n_ranges: int, wanted: range
+) -> pa.RecordBatch:
+    """One slice's fingerprints and counts, as a row for each `wanted` range that has any."""
+    ranges = _ranges(fingerprints, n_ranges)
+    sent = np.flatnonzero((ranges >= wanted.start) & (ranges < wanted.stop))
+    sent = sent[np.argsort(ranges[sent], kind="stable")]
+    heads, sizes = runs(ranges[sent])
+    return pa.record_batch(
+        {
+            "slice": pa.repeat(pa.scalar(slice_, pa.int64()), len(heads)),
+            "range": ranges[sent[heads]].astype(np.int64),
+            "counts": pack(counts[sent].astype(np.int32), sizes),
+            "fingerprints": pack(fingerprints[sent], sizes),
+        }
+    )
+
+
+def _added_up(partial: DataFrame) -> DataFrame:
+    """The rows of `_by_range`, with the `counts` of all slices together."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        fingerprints, sizes = unpack(rows["fingerprints"], np.uint64)
+        totals = totals_by_key(fingerprints, unpack(rows["counts"], np.int32)[0])
+        return rows.select(["slice", "range"]).append_column("counts", pack(totals, sizes))
+
+    totals = partial.groupBy("range").applyInArrow(add_up, _COUNTS)
+    # Nearly all counts are 1, and the default codec is poor at long runs.
+    with session_settings(partial.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return store_phase(totals.where(F.col("slice").isNotNull())).rows
+
+
+def _totals(fingerprints: np.ndarray, merged: pa.Table, n_ranges: int) -> np.ndarray:
+    """The count of each of a slice's `fingerprints`, from its rows of `_added_up`."""
+    order = np.argsort(_ranges(fingerprints, n_ranges), kind="stable")
+    counts = np.empty(len(order), np.int64)
+    counts[order] = unpack(merged.sort_by("range")["counts"], np.int64)[0]
+    return counts
+
+
 def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range) -> DataFrame:
     """For each `slice` and `wanted` range, the `counts` of its prefixes' pages in all slices.
 
@@ -188,39 +233,54 @@ def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range)
         for row in _each_row(batches):
             index = PageIndex(row["index"], depth)
             counts = index.page_counts() * (-1 if row["slice"] is None else 1)
-            fingerprints = index.fingerprints()
-            ranges = _ranges(fingerprints, n_ranges)
-            sent = np.flatnonzero((ranges >= wanted.start) & (ranges < wanted.stop))
-            sent = sent[np.argsort(ranges[sent], kind="stable")]
-            heads, sizes = runs(ranges[sent])
-            yield pa.record_batch(
-                {
-                    "slice": pa.repeat(pa.scalar(row["slice"], pa.int64()), len(heads)),
-                    "range": ranges[sent[heads]].astype(np.int64),
-                    "counts": pack(counts[sent].astype(np.int32), sizes),
-                    "fingerprints": pack(fingerprints[sent], sizes),
-                }
-            )
+            yield _by_range(row["slice"], index.fingerprints(), counts, n_ranges, wanted)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        fingerprints, sizes = unpack(rows["fingerprints"], np.uint64)
-        totals = totals_by_key(fingerprints, unpack(rows["counts"], np.int32)[0])
-        return rows.select(["slice", "range"]).append_column("counts", pack(totals, sizes))
+    return _added_up(indexed.mapInArrow(send, _PARTIAL))
 
-    partial = indexed.mapInArrow(send, f"{_COUNTS}, fingerprints binary")
-    totals = partial.groupBy("range").applyInArrow(add_up, _COUNTS)
-    # Nearly all counts are 1, and the default codec is poor at long runs.
-    with session_settings(indexed.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        return store_phase(totals.where(F.col("slice").isNotNull())).rows
+
+def _open_slice(
+    row: pa.Table, merged: pa.Table, rule: RepeatRule, n_ranges: int
+) -> tuple[PageIndex, np.ndarray, np.ndarray, SectionRepeats]:
+    """A slice's index, its hosts' counts, and the starts and uses of repeats left to sections."""
+    index = PageIndex(row["index"][0].as_py(), rule.tokens)
+    fingerprints = index.fingerprints()
+    counts = _totals(fingerprints, merged, n_ranges)
+    starts, pages, prefixes = index.partial_repeats(counts, rule.article_pages, rule.article_share)
+    repeats = SectionRepeats(row["sections"][0].values, pages, fingerprints[prefixes])
+    return index, counts, starts, repeats
+
+
+def _section_counts(
+    indexed: DataFrame, of_hosts: DataFrame, rule: RepeatRule, n_ranges: int
+) -> DataFrame:
+    """Like `_merged_counts`, for sections. Copies count once in each section that has any."""
+
+    def send(row: pa.Table, merged: pa.Table) -> pa.Table:
+        *_, repeats = _open_slice(row, merged, rule, n_ranges)
+        originals = np.array(row["originals"][0].as_py() or [], np.int64).reshape(-1, 2)
+        counts, slice_ = repeats.page_counts(*originals.T), row["slice"][0].as_py()
+        return pa.table(_by_range(slice_, repeats.fingerprints, counts, n_ranges, range(n_ranges)))
+
+    zipped = F.arrays_zip("versions", "sections")
+    pages = indexed.select("slice", F.posexplode(zipped).alias("place", "page"))
+    levels = F.posexplode("page.sections").alias("level", "section")
+    members = pages.select("slice", "place", "page.versions", levels)
+    first = F.min(F.struct("versions.html", "slice", "place", "level")).alias("first")
+    firsts = members.groupBy("section", "versions.content").agg(first).select("first.*")
+    places = F.collect_list(F.array("place", "level")).alias("originals")
+    originals = firsts.groupBy("slice").agg(places).hint("merge")
+    marked = indexed.select("slice", "index", "sections").join(originals, "slice", "left")
+    together = marked.groupBy("slice").cogroup(of_hosts.groupBy("slice"))
+    return _added_up(together.applyInArrow(send, _PARTIAL))
 
 
 def _extract_slice(row: pa.Table, merged: pa.Table, rule: RepeatRule, n_ranges: int) -> pa.Table:
     """The result for each page of one slice, given the slice's `merged` counts."""
-    index = PageIndex(row["index"][0].as_py(), rule.tokens)
-    order = np.argsort(_ranges(index.fingerprints(), n_ranges), kind="stable")
-    counts = np.empty(len(order), np.int64)
-    counts[order] = unpack(merged.sort_by("range")["counts"], np.int64)[0]
-    spreads = index.block_spreads(counts, rule.coverage)
+    by_section = merged["by_section"].to_numpy()
+    index, counts, starts, repeats = _open_slice(row, merged.filter(~by_section), rule, n_ranges)
+    in_sections = _totals(repeats.fingerprints, merged.filter(by_section), n_ranges)
+    widespread = repeats.widespread(in_sections, rule.article_pages, rule.article_share)
+    spreads = index.block_spreads(counts, rule.coverage, starts[widespread])
     pages = zip(index.pages(), spreads, index.host_sizes(counts))
     page_ids, urls = row["names"][0].values.flatten()
     return pa.table(
@@ -268,8 +328,13 @@ def extract_main_text(
         for first in range(0, n_ranges, per_pass)
     ]
     copies.discard()
-    counts = reduce(DataFrame.union, merged).groupBy("slice")
-    together = indexed.rows.drop("versions").groupBy("slice").cogroup(counts)
+    sections = F.zip_with("names", "versions", lambda name, page: sections_of(name.url, page.host))
+    placed = indexed.rows.withColumn("sections", sections)
+    of_hosts = reduce(DataFrame.union, merged)
+    counts = of_hosts.withColumn("by_section", F.lit(False)).union(
+        _section_counts(placed, of_hosts, rule, n_ranges).withColumn("by_section", F.lit(True))
+    )
+    together = placed.drop("versions").groupBy("slice").cogroup(counts.groupBy("slice"))
     schema = StructType([*pages.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
     return together.applyInArrow(
         lambda row, its_counts: _extract_slice(row, its_counts, rule, n_ranges), schema

@@ -108,13 +108,28 @@ class PageIndex:
         """For each page, the number of counted pages of its host."""
         return page_counts[len(self._firsts) + self._host_of].tolist()
 
-    def block_spreads(self, page_counts: np.ndarray, coverage: float) -> list[list[int]]:
+    def partial_repeats(
+        self, page_counts: np.ndarray, least: int, share: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, page and prefix of each repeat on `least` pages but under `share` of all."""
+        uses = np.flatnonzero((page_counts >= least)[self._prefixes])
+        starts, prefixes = self._starts[uses], self._prefixes[uses]
+        pages = self._page_of[starts]
+        partial = page_counts[prefixes] < share * np.array(self.host_sizes(page_counts))[pages]
+        return starts[partial], pages[partial], prefixes[partial]
+
+    def block_spreads(
+        self, page_counts: np.ndarray, coverage: float, everywhere: np.ndarray | None = None
+    ) -> list[list[int]]:
         """For each page's blocks, the most pages that have repeats over `coverage` of their words.
 
-        A spread is at least 1, even on a page that was not counted.
+        A spread is at least 1, even on a page that was not counted. The repeats that start at the
+        places in `everywhere` count as being on all pages of their host.
         """
         found_on = np.ones(len(self._tokens), np.int64)
         found_on[self._starts] = np.maximum(page_counts[self._prefixes], 1)
+        if everywhere is not None:
+            found_on[everywhere] = np.array(self.host_sizes(page_counts))[self._page_of[everywhere]]
         covering = found_on.copy()
         for back in range(1, self._depth):
             np.maximum(covering[back:], found_on[:-back], out=covering[back:])

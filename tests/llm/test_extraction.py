@@ -89,6 +89,24 @@ def test_a_split_host_gives_what_a_whole_one_gives(spark, passes):
     assert [row["text"] for row in split] == [*texts, "", "", "x", *[""] * 10]
 
 
+@pytest.mark.parametrize("options", [{}, {"slice_bytes": 2000}])
+def test_a_notice_on_most_pages_of_one_section_goes(spark, options):
+    notice, quoted = prose(12, "notice"), prose(12, "quoted")
+
+    def page(folder, i, shared):
+        return f"//site.example/{folder}/{i}", f"<article><p>{prose(60, i)}<p>{shared}</article>"
+
+    # The notice is on 8 of the host's 40 pages. The quotation is on 12: on 6 of a section's 10,
+    # which may be chance, and on 6 of another's 22, one of which has many copies.
+    pages = [page(f"en/sport/{i % 2}", i, notice) for i in range(8)]
+    expected = [prose(60, i) for i in range(8)]
+    for i in [*range(8, 40), *[20] * 50]:
+        shared = quoted if 12 <= i < 24 else f"No. {i}"
+        pages.append(page("en/arts" if i < 18 else "en/news", i, shared))
+        expected.append(f"{prose(60, i)} {shared}")
+    assert extracted(spark, pages, **options) == expected
+
+
 def test_near_copies_keep_their_article(spark):
     texts = [f"{prose(80, 0)} edition {i}" for i in range(8)]
     pages = [("//a.example", f"<nav>Home</nav><article><p>{text}</article>") for text in texts]
