@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only NumPy and PyArrow.
+# Tasks carry this package's code with them, so executors need only the libraries that it uses.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

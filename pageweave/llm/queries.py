@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+import os
+import zlib
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +20,9 @@ from pageweave.llm.quality import apply_cascade, standard_rules, text_measures
 from pageweave.llm.repeats import remove_repeats
 from pageweave.llm.sharding import assign_shards
 from pageweave.llm.tables import read_corpus_table, read_spread, text_or_empty
+from pageweave.llm.token_files import write_token_files
 from pageweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from pageweave.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
@@ -27,6 +35,10 @@ PSEUDONYM_KEY_SETTING = "spark.pageweave.pseudonyms.secret"
 # Anyone can undo pseudonyms under this key. It only serves to try the report out.
 DEMONSTRATION_KEY = "a public key for demonstrations"
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+logger = logging.getLogger(__name__)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +147,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token files, and check each one's place and ids as they are read back.
+
+    `tokenizers` is the local folder of the tokenizer's file, by default `$TOKENIZER_DIR`.
+    """
+
+    @F.arrow_udf("bigint")
+    def checksums(rows: pa.Array) -> pa.Array:
+        ids, bounds = rows.values.to_numpy().astype("<i4", copy=False), rows.offsets.to_pylist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+
+    tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER).resolve()
+    docs, output = read_corpus_table(spark, folder, "documents"), scratch_path(spark, "tokens")
+    stored = write_token_files(docs, output, f"file://{tokenizer}", END_ID).documents()
+    return stored.select("doc_id", "start", "n_tokens", checksums("ids").alias("ids_crc32"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,14 @@ def read_spread(spark: SparkSession, folder: str, name: str, key: str) -> DataFr
     return table
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which each write frees its shuffle files as soon as it ends."""
+    return session_settings(spark, _FREE_SHUFFLES)
+
+
 def store_phase(rows: DataFrame, **metrics: Column) -> Stored:
     """Store the result of a heavy phase and free its shuffle files, which nothing reads again."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return store(rows, **metrics)
 
 
