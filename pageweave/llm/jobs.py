@@ -17,11 +17,14 @@ from pageweave.llm.decontamination import WINDOW_WORDS, find_contamination, with
 from pageweave.llm.extraction import extract_main_text, host_of
 from pageweave.llm.mixing import BLOCK_WORDS, mix_sources, mixed_blocks
 from pageweave.llm.near_duplicates import Similarity, drop_near_duplicates
+from pageweave.llm.periodic_runs import RunRule, find_runs
+from pageweave.llm.prefix_trie import build_trie
 from pageweave.llm.pseudonyms import pseudonymize, restore
 from pageweave.llm.quality import apply_cascade
 from pageweave.llm.repeats import REPEAT_BYTES, remove_repeats
 from pageweave.llm.sharding import assign_shards
 from pageweave.llm.tables import boxed, store_phase
+from pageweave.llm.token_files import Layout, TokenFiles, write_token_files
 from pageweave.llm.toxicity import SIGNIFICANCE, fit_toxicity, score_toxicity
 from pageweave.sources.files import Location, staged, write_quarantine
 from pageweave.sources.scratch import scratch_scope
@@ -116,6 +119,21 @@ def cut_repeats(
         _with_text(cut, text).select("row.*").write.parquet(folder)
 
 
+def collapse_runs(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    *,
+    min_words: int = RunRule().words,
+    min_repeats: int = RunRule().repeats,
+) -> None:
+    """Cut every stretch that says the same words over and over down to its first time."""
+    with _publishing(spark, output) as folder:
+        docs = boxed(spark.read.parquet(documents), "text")
+        found = find_runs(docs, RunRule(min_words, min_repeats))
+        _with_text(found, F.col("collapsed")).select("row.*").write.parquet(folder)
+
+
 def decontaminate(
     spark: SparkSession, documents: str, output: str, *, benchmark: str, window: int = WINDOW_WORDS
 ) -> None:
@@ -162,3 +180,33 @@ def format_chats(
     template = Location(spark, template_file).read_text() if template_file else CHATML
     with _publishing(spark, output) as folder:
         format_conversations(spark.read.parquet(conversations), template).write.parquet(folder)
+
+
+def share_prefixes(spark: SparkSession, conversations: str, output: str) -> None:
+    """Write the trie of the conversations' first turns: its `nodes`, `ends` and `branches`."""
+    with _publishing(spark, output) as folder:
+        for name, table in build_trie(spark.read.parquet(conversations))._asdict().items():
+            table.write.parquet(f"{folder}/{name}")
+
+
+def write_tokens(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    *,
+    tokenizer_file: str,
+    end_id: int = 1,
+    encoding: str = Layout().encoding,
+) -> None:
+    """Encode the documents as token files, with all their other columns as metadata."""
+    docs = spark.read.parquet(documents)
+    others, layout = docs.drop("doc_id", "text").columns, Layout(encoding)
+    write_token_files(docs, output, tokenizer_file, end_id, metadata=others, layout=layout)
+
+
+def read_tokens(
+    spark: SparkSession, tokens: str, output: str, *, start: int = 0, count: int = 2**20
+) -> None:
+    """Copy a stretch of the stream out of token files, such as the batch at which a loss spiked."""
+    with _publishing(spark, output) as folder:
+        TokenFiles(spark, tokens).tokens(start, start + count).write.parquet(folder)

@@ -1,5 +1,7 @@
 """Every command from table to table. All texts, numbers and keys here are made up."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -112,3 +114,28 @@ def test_chats_follow_the_template_file(run, tmp_path):
     turn = {"conv_id": 1, "turn": 0, "role": "assistant", "text": "hello"}
     [chat], _ = run("format-chats", [turn], "--template-file", template)
     assert (chat["text"], chat["loss_spans"]) == ("assistant: hello", [{"start": 11, "end": 16}])
+
+
+def test_runs_are_cut_down_to_their_first_period(run):
+    docs = corpus("so no way no way no way\nok", None)
+    assert run("collapse-runs", docs, "--min-words", 6) == (corpus("so no way\nok", ""), [])
+
+
+def test_a_stretch_of_written_tokens_is_read_back(run, tmp_path):
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    written, _ = run("write-tokens", corpus("a b c", None), "--tokenizer-file", tokenizer)
+    assert [len(row["ids"]) for row in written] == [4, 1]
+    assert written[0]["metadata"]["row"] == "mine"
+    read, _ = run("read-tokens", tmp_path / "1", "--start", 2, "--count", 2)
+    assert [row["ids"] for row in read] == [written[0]["ids"][2:]]
+
+
+def test_the_tables_of_a_trie(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    turns = [{"conv_id": i, "turn": 0, "role": "user", "text": "hello"} for i in (4, 6)]
+    pq.write_table(pa.Table.from_pylist(turns), tmp_path / "turns")
+    assert main(["share-prefixes", str(tmp_path / "turns"), str(tmp_path / "trie")]) == 0
+    assert pq.read_table(tmp_path / "trie" / "nodes")["saved_bytes"].to_pylist() == [5, 5]
+    assert pq.read_table(tmp_path / "trie" / "branches").to_pylist() == [
+        {"conv_id": 6, "fork_depth": 1, "fork_conv_id": 4, "reused_bytes": 5}
+    ]
