@@ -7,6 +7,7 @@ size. Each application works in a folder of its own, which is removed when the a
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -16,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pageweave.session import shuffle_partitions
 from pageweave.sources.files import OwnPath, write_and_read
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -88,17 +90,42 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[], AbstractContextM
         folder.remove()
 
 
-def store(rows: DataFrame, **metrics: Column) -> Stored:
-    """Write `rows` as a scratch table, taking the aggregates in `metrics` in the same pass."""
+def _store(
+    rows: DataFrame, write: Callable[[DataFrame, str], DataFrame], metrics: dict[str, Column]
+) -> Stored:
     location = _new_location(rows.sparkSession, "table")
     observation = Observation()
     named = [column.alias(name) for name, column in metrics.items()]
-    observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
-    table = write_and_read(observed, location.path)
+    table = write(rows.observe(observation, F.count("*").alias("_rows"), *named), location.path)
     values = observation.get
     return Stored(table, values.pop("_rows"), values, location)
 
 
+def store(rows: DataFrame, **metrics: Column) -> Stored:
+    """Write `rows` as a scratch table, taking the aggregates in `metrics` in the same pass."""
+    return _store(rows, write_and_read, metrics)
+
+
+def store_bucketed(rows: DataFrame, key: str) -> Stored:
+    """Write `rows` so that a join or grouping by `key` shuffles only its other side.
+
+    The write is no shuffle either: each task makes a file for every bucket that it has rows of.
+    That suits tables of few, large rows.
+    """
+    spark, name = rows.sparkSession, f"pageweave_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+    def write(observed: DataFrame, path: str) -> DataFrame:
+        writer = observed.write.bucketBy(min(shuffle_partitions(spark), most), key)
+        writer.saveAsTable(name, "parquet", path=path)
+        # Spark learns of buckets from the catalog only, but a plan keeps them without the entry.
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return table
+
+    return _store(rows, write, {})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """`rows`, computed once and read back from a scratch table."""
     return store(rows).rows

@@ -140,3 +140,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_bucketed_table_is_joined_without_being_shuffled(spark):
+    stored = scratch.store_bucketed(spark.range(50).selectExpr("id", "-id AS value"), "id")
+    joined = stored.rows.join(spark.range(48, 99).hint("merge"), "id")
+    assert physical_plan(joined).count("Exchange") == 1 and not spark.catalog.listTables()
+    assert_rows(joined, [(48, -48), (49, -49)])
