@@ -101,7 +101,7 @@ def deduplicate(
 ) -> None:
     """Keep the document with the least id of each group of exact and near copies."""
     with _publishing(spark, output) as folder:
-        kept = drop_near_duplicates(spark.read.parquet(documents), Similarity(threshold))
+        kept = drop_near_duplicates(spark.read.parquet(documents), Similarity().at(threshold))
         kept.write.parquet(folder)
 
 

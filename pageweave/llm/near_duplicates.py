@@ -3,10 +3,12 @@
 1. Exact copies are merged, and the distinct texts are stored in blocks.
 2. Each block's shingle counts are shuffled as packed arrays. Every shingle's document frequency is
    exact, and only those above one travel back.
-3. Each block weighs its texts, draws consistent weighted samples and cuts them into bands.
-4. The members of each band's bucket are verified against the bucket's leader.
-5. Members that fail are verified against the rest of their buckets, in tiles of bounded size.
-6. The verified links are closed into classes.
+3. The texts that share enough to have a partner go on. Each takes back most of its vote in the
+   frequencies if it has near copies, so that a text is not made light by its own family.
+4. Each block weighs those texts, draws consistent weighted samples and cuts them into bands.
+5. The members of each band's bucket are verified against the bucket's leader.
+6. Members that fail are verified against the rest of their buckets, in tiles of bounded size.
+7. The verified links are closed into classes.
 
 The classes are those that verifying every pair of every bucket would give, but pairs are never
 listed: a group of near copies costs time in proportion to its size.
@@ -15,7 +17,8 @@ listed: a group of near copies costs time in proportion to its size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,7 @@ from pageweave.llm.weighted_sets import (
     WeightedSampler,
     WeightedSet,
     band_keys,
+    family_sizes,
     shingles,
     tf_idf,
     weighted_jaccard,
@@ -45,6 +49,10 @@ BLOCK_BYTES = 4 * 2**20
 TILE_SHINGLES = 2**17
 # Sums of weights differ in their last bits with the order of adding.
 _ROUNDING = 1e-9
+# Parts of a vote are added as integers, whose sums do not depend on that order.
+_WHOLE_VOTE = 2**28
+_PACKED = "hashes binary, counts binary"
+_CANDIDATE = f"block long, text_id long, {_PACKED}, frequency binary"
 _VECTOR = ("members", "weights", "total")
 _SAMPLED = pa.struct(
     {
@@ -61,13 +69,27 @@ _SAMPLED = pa.struct(
 class Similarity(NamedTuple):
     """Texts are linked from a weighted Jaccard similarity of `threshold` over their shingles.
 
-    With the default bands, a pair exactly at 0.8 shares none with probability 0.00007.
+    A shingle weighs its count in the text times its IDF, `1 + ln((1 + N) / (1 + n))`, where n of
+    all N distinct texts have it. With `families_once`, m near copies add 1/m each to that n, which
+    stays at least 1. Without it n is the plain count, by which a very large family can fall apart.
+
+    With the default bands, a pair exactly at 0.8 shares none with probability 0.00007. One changed
+    word changes five shingles, so 0.8 allows for about one word in 45, and 0.5 for one in 13.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 24
     samples_per_band: int = 5
+    families_once: bool = True
+
+    def at(self, threshold: float, miss: float = 1e-4) -> Similarity:
+        """Another threshold, with bands that `miss` a pair exactly at it so rarely."""
+        if not (0 < threshold <= 1 and 0 < miss < 1):
+            raise ValueError("the threshold must be above 0 and up to 1, and so the miss below 1")
+        rows = 1 + sum(threshold**n > 0.1 for n in range(2, self.samples_per_band + 1))
+        bands = math.ceil(math.log(miss) / math.log(max(miss, 1 - threshold**rows)))
+        return self._replace(threshold=threshold, bands=bands, samples_per_band=rows)
 
 
 def _packed(key: str, keys: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> dict:
@@ -77,21 +99,21 @@ def _packed(key: str, keys: np.ndarray, hashes: np.ndarray, counts: np.ndarray)
     return {key: keys[heads].astype(np.int64), **packed}
 
 
-def _shared_frequencies(blocks: DataFrame, n_ranges: int, shingle_words: int) -> DataFrame:
-    """For each `block`, its shingles that are in several texts, and in how many.
+def _corpus_totals(
+    blocks: DataFrame, tally: Callable[[pa.RecordBatch], tuple], n_ranges: int
+) -> Stored:
+    """Add up the ascending shingles and counts that `tally` finds in the rows of each `block`.
 
-    A shingle is sent once per block, however many texts have it, so a frequent one is no hot key.
+    Each block gets back its own shingles with their totals, where those are above one. A shingle is
+    sent once per block, however many texts have it, so a frequent one is no hot key.
     """
     width = np.uint64(2**64 // max(2, n_ranges))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, size in zip(*runs(batch["block"].to_numpy())):
-                texts = batch["text"][start : start + size]
-                found = [shingles(texts[part], shingle_words).hashes for part in slices(texts)]
-                hashes = np.sort(np.concatenate(found))
-                heads, counts = runs(hashes)
-                rows = _packed("range", hashes[heads] // width, hashes[heads], counts)
+                hashes, counts = tally(batch[start : start + size])
+                rows = _packed("range", hashes // width, hashes, counts)
                 block = pa.repeat(batch["block"][start], len(rows["range"]))
                 yield pa.record_batch({"block": block, **rows})
 
@@ -103,52 +125,96 @@ def _shared_frequencies(blocks: DataFrame, n_ranges: int, shingle_words: int) ->
         askers = np.repeat(rows["block"].to_numpy(), sizes)[shared]
         return pa.table(_packed("block", askers, hashes[shared], totals[shared]))
 
-    partial = blocks.select("block", "text").mapInArrow(
-        count, "block long, range long, hashes binary, counts binary"
-    )
-    return partial.groupBy("range").applyInArrow(add_up, "block long, hashes binary, counts binary")
+    partial = blocks.mapInArrow(send, f"block long, range long, {_PACKED}")
+    return store_phase(partial.groupBy("range").applyInArrow(add_up, f"block long, {_PACKED}"))
 
 
-def _sampled_vectors(
-    texts: pa.Table, frequencies: pa.Table, n_texts: int, similarity: Similarity
-) -> Iterator[tuple]:
-    """Weigh and sample those texts of one block that can have a partner at all.
+def _known(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending shingles and their counts in one block's rows of `_corpus_totals`."""
+    hashes = unpack(totals["hashes"], np.uint64)[0]
+    order = np.argsort(hashes)
+    return hashes[order], unpack(totals["counts"], np.int64)[0][order]
+
 
-    No similarity exceeds the share of a text's weight that lies on shingles which others have too.
+def _candidates(texts: Stored, similarity: Similarity, block_bytes: int) -> Stored:
+    """The shingle `hashes`, `counts` and `frequency` of the texts that can have a partner at all.
+
+    No similarity exceeds the part of a text's weight that lies on shingles which others have too.
+    Those weigh no more than its own shingles, so their part of the counts is a bound as well.
     """
-    known = unpack(frequencies["hashes"], np.uint64)[0]
-    order = np.argsort(known)
-    known, known_counts = known[order], unpack(frequencies["counts"], np.int64)[0][order]
+
+    def count_texts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        parts = (rows["text"][part] for part in slices(rows["text"]))
+        found = [shingles(part, similarity.shingle_words).hashes for part in parts]
+        heads, counts = runs(hashes := np.sort(np.concatenate(found)))
+        return hashes[heads], counts
+
+    def screen(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        known, column, screened = _known(totals), rows["text"].combine_chunks(), []
+        for part in slices(column):
+            hashes, counts, owners = shingles(column[part], similarity.shingle_words)
+            frequency = look_up(*known, hashes, 1)
+            needed = (similarity.threshold - _ROUNDING) * np.bincount(owners, counts)
+            passes = np.bincount(owners, counts * (frequency > 1)) > needed
+            sizes, is_kept = np.bincount(owners)[passes], passes[owners]
+            table = rows.select(["block", "text_id"])[part].take(np.flatnonzero(passes))
+            for name, values in dict(hashes=hashes, counts=counts, frequency=frequency).items():
+                table = table.append_column(name, pack(values[is_kept], sizes))
+            screened.append(table)
+        return pa.concat_tables(screened)
+
+    n_blocks = max(1, math.ceil(texts.metrics["bytes"] / block_bytes))
+    block = F.expr(f"text_id div {max(1, texts.count // n_blocks)}")
+    blocks = texts.rows.select(block.alias("block"), "text_id", "text")
+    frequencies = _corpus_totals(blocks.drop("text_id"), count_texts, n_blocks)
+    together = blocks.groupBy("block").cogroup(frequencies.rows.groupBy("block"))
+    screened = together.applyInArrow(screen, _CANDIDATE)
+    candidates = store_phase(screened, bytes=F.sum(F.octet_length("hashes")))
+    frequencies.discard()
+    return candidates
+
+
+def _excess_votes(candidates: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The shared shingles of some texts, and by how much their families overstate each."""
+    hashes, sizes = unpack(candidates["hashes"], np.uint64)
+    frequency = unpack(candidates["frequency"], np.int64)[0]
+    excess = np.repeat(_WHOLE_VOTE - _WHOLE_VOTE // family_sizes(frequency, sizes), sizes)
+    shared, numbers = np.unique(hashes[frequency > 1], return_inverse=True)
+    return shared, np.bincount(numbers, excess[frequency > 1])
+
+
+def _sampled_vectors(
+    candidates: pa.Table, excess: pa.Table, n_texts: int, similarity: Similarity
+) -> Iterator[tuple]:
+    """Weigh and sample the candidates of one block."""
+    hashes, sizes = unpack(candidates["hashes"], np.uint64)
+    counts, frequency = (unpack(candidates[name], np.int64)[0] for name in ("counts", "frequency"))
+    votes = frequency - look_up(*_known(excess), hashes, 0) / _WHOLE_VOTE
+    weights, is_shared = tf_idf(counts, np.maximum(votes, 1), n_texts), frequency > 1
     sampler = WeightedSampler(similarity.bands * similarity.samples_per_band)
-    column, ids = texts["text"].combine_chunks(), texts["text_id"].to_numpy()
-    for part in slices(column):
-        hashes, _, owners = found = shingles(column[part], similarity.shingle_words)
-        frequency = look_up(known, known_counts, hashes, 1)
-        weights = tf_idf(found, frequency, n_texts)
-        is_shared = frequency > 1
-        totals, shared = np.bincount(owners, weights), np.bincount(owners, weights * is_shared)
-        offsets = offsets_of(np.bincount(owners))
-        for text in np.flatnonzero(shared > (similarity.threshold - _ROUNDING) * totals):
-            own = slice(offsets[text], offsets[text + 1])
-            keys = band_keys(sampler.samples(hashes[own], weights[own]), similarity.bands)
-            packed = [values[own][is_shared[own]].tobytes() for values in (hashes, weights)]
-            yield ids[part][text], *packed, totals[text], shared[text] / totals[text], keys
+    for text_id, bounds in zip(candidates["text_id"].to_pylist(), pairwise(offsets_of(sizes))):
+        own = slice(*bounds)
+        keys = band_keys(sampler.samples(hashes[own], weights[own]), similarity.bands)
+        members, shared = (values[own][is_shared[own]] for values in (hashes, weights))
+        total = weights[own].sum()
+        yield text_id, members.tobytes(), shared.tobytes(), total, shared.sum() / total, keys
 
 
 def _vectors(texts: Stored, similarity: Similarity, block_bytes: int) -> Stored:
     """The packed weighted set, the `shared` part of its weight and the `bands` of each text."""
-    n_texts, n_blocks = texts.count, max(1, math.ceil(texts.metrics["bytes"] / block_bytes))
-    block = F.expr(f"text_id div {max(1, n_texts // n_blocks)}")
-    blocks = texts.rows.select(block.alias("block"), "text_id", "text")
-    frequencies = store_phase(_shared_frequencies(blocks, n_blocks, similarity.shingle_words))
+    n_texts, candidates = texts.count, _candidates(texts, similarity, block_bytes)
+    n_ranges = math.ceil((candidates.metrics["bytes"] or 0) / block_bytes)
+    voters = candidates.rows.where(F.lit(similarity.families_once)).drop("counts")
+    excess = _corpus_totals(voters, _excess_votes, n_ranges)
 
-    def sample(its_texts: pa.Table, its_frequencies: pa.Table) -> pa.Table:
-        rows = _sampled_vectors(its_texts, its_frequencies, n_texts, similarity)
+    def sample(its_candidates: pa.Table, its_excess: pa.Table) -> pa.Table:
+        rows = _sampled_vectors(its_candidates, its_excess, n_texts, similarity)
         return pa.Table.from_struct_array(pa.array(list(rows), _SAMPLED))
 
-    together = blocks.groupBy("block").cogroup(frequencies.rows.groupBy("block"))
+    together = candidates.rows.groupBy("block").cogroup(excess.rows.groupBy("block"))
     vectors = store_phase(together.applyInArrow(sample, from_arrow_type(_SAMPLED)))
-    frequencies.discard()
+    candidates.discard()
+    excess.discard()
     return vectors
 
 
@@ -262,7 +328,7 @@ def _classes(
     docs: DataFrame, similarity: Similarity, block_bytes: int, tile_shingles: int
 ) -> DataFrame:
     """Each distinct text's `digest`, its class's `first` row (id and digest) and `class_size`."""
-    if not 0 < similarity.threshold <= 1 or min(similarity[1:]) < 1:
+    if not 0 < similarity.threshold <= 1 or min(similarity[1:4]) < 1:
         raise ValueError("the threshold must be above 0 and up to 1, and all sizes positive")
     texts = distinct_texts(docs, F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     vectors = _vectors(texts, similarity, block_bytes)
@@ -300,10 +366,7 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Give each `doc_id` with a `text` its `class_id`, the least id in it, and `class_size`.
 
-    A class holds the texts that are equal or connected by links, see `Similarity`. A shingle weighs
-    its count in the text times `1 + ln((1 + N) / (1 + n))`, where n of all N distinct texts have
-    it, and n is taken to be at least the median over the text's shingles. Neither exact nor near
-    copies thus become harder to find by being many.
+    A class holds the texts that are equal or connected by links, see `Similarity`.
 
     Texts are shingled whole. Null equals the empty text, and a text without words is only in a
     class with its exact copies. Repeated rows each get a row; a class of rows without ids has a
@@ -316,7 +379,12 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of `near_duplicate_classes`, the one with the least id, whole."""
+    """One row of each class of `near_duplicate_classes`, the one with the least id, whole.
+
+    Null and empty texts are one class, and of repeated rows one stays. A row without an id stays
+    only if its class has no id at all. Other columns pass through, whatever their names, and an
+    empty table stays empty.
+    """
     classes = _classes(docs, similarity, BLOCK_BYTES, TILE_SHINGLES)
     key = unused_name(docs, "row_key")
     firsts = classes.where(F.col("digest") == F.col("class_digest"))

@@ -41,17 +41,16 @@ def shingles(texts: pa.Array, size: int) -> Shingles:
     return Shingles(hashes[heads], counts, owners[heads])
 
 
-def tf_idf(found: Shingles, frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    """Each shingle's count times its IDF, where `frequency` of all `n_texts` texts have it.
+def family_sizes(frequency: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For texts of `sizes` shingles, about how many texts are like each: its median `frequency`."""
+    base = frequency.max(initial=0) + 1
+    ascending = np.sort(owners_of(sizes) * base + frequency) % base
+    return ascending[offsets_of(sizes)[:-1] + (sizes - 1) // 2]
 
-    No IDF exceeds the median of its text. Boilerplate still counts for less than the text around
-    it, but a few edits never outweigh a text just because there are many near copies of it.
-    """
-    sizes, base = np.bincount(found.owners), n_texts + 1
-    ascending = np.sort(found.owners * base + frequency) % base
-    middles = offsets_of(sizes)[:-1] + (sizes - 1) // 2
-    raised = np.maximum(frequency, ascending[middles[found.owners]])
-    return found.counts * (1 + np.log((1 + n_texts) / (1 + raised)))
+
+def tf_idf(counts: np.ndarray, frequency: np.ndarray, n_texts: int) -> np.ndarray:
+    """Each shingle's count times its smoothed IDF, where `frequency` of `n_texts` have it."""
+    return counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
 
 
 class WeightedSampler:

@@ -5,32 +5,39 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
-from statistics import median_high
+from statistics import median_low
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pageweave.llm import near_duplicates
 from pageweave.llm.arrays import mix
-from pageweave.llm.near_duplicates import near_duplicate_classes
-from pageweave.llm.weighted_sets import Shingles, WeightedSampler, tf_idf
+from pageweave.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from pageweave.llm.queries import duplicate_classes
+from pageweave.llm.tables import distinct_texts
+from pageweave.llm.weighted_sets import WeightedSampler
 from tests.llm.support import WORDS, documents, prose, records, table_rows
 from tests.support.compare import assert_rows
 
 
-def expected_classes(texts):
+def shingle_counts(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4) if words else 0))
+
+
+def expected_classes(texts, families_once):
     """The least place of a text that is connected to each text."""
-    counts = {}
-    for text in texts:
-        words = re.findall(r"[^\W_]+", text.lower())
-        starts = range(max(1, len(words) - 4) if words else 0)
-        counts[text] = Counter(tuple(words[i : i + 5]) for i in starts)
-    frequency = Counter(shingle for found in counts.values() for shingle in found)
-    idf = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
-    weights = {}
-    for text, found in counts.items():
-        most = median_high(idf[s] for s in found) if found else 0
-        weights[text] = {s: n * min(idf[s], most) for s, n in found.items()}
+    counts = {text: shingle_counts(text) for text in texts}
+    frequency, votes = Counter(shingle for found in counts.values() for shingle in found), Counter()
+    for found in filter(None, counts.values()):
+        may_link = 5 * sum(n for s, n in found.items() if frequency[s] > 1) >= 4 * found.total()
+        family = median_low(frequency[s] for s in found) if families_once and may_link else 1
+        votes.update(dict.fromkeys(found, 1 / family))
+    idf = {s: 1 + math.log((1 + len(counts)) / (1 + max(1, n))) for s, n in votes.items()}
+    weights = {text: {s: n * idf[s] for s, n in found.items()} for text, found in counts.items()}
     total = {text: sum(found.values()) for text, found in weights.items()}
     least = {text: texts.index(text) for text in counts}
     for a, b in combinations(counts, 2):
@@ -57,15 +64,19 @@ def test_samples_agree_as_often_as_sets_are_similar(size):
     assert agreement == pytest.approx(similarity, abs=0.03)
 
 
-def test_boilerplate_weighs_less_than_its_text_and_an_edit_no_more():
-    # Text 0 has boilerplate, three shingles of its family and an edit. Text 1 has no words.
-    frequency, counts = np.array([999, 9, 9, 9, 1, 1]), np.array([1, 1, 1, 2, 1, 1])
-    found = Shingles(np.arange(6), counts, np.array([0, 0, 0, 0, 0, 2]))
-    usual, rare = 1 + math.log(100), 1 + math.log(500)
-    assert tf_idf(found, frequency, 999) == pytest.approx([1, usual, usual, 2 * usual, usual, rare])
+def test_boilerplate_weighs_less_than_its_text_and_an_edit_no_more(spark):
+    family = [f"notice {prose(20, 0)} edit{i}" for i in range(10)]
+    others = [f"notice of{i} other{i} text{i}" for i in range(989)]
+    texts = distinct_texts(documents(spark, family + others), F.count("*").alias("copies"))
+    vectors = near_duplicates._vectors(texts, Similarity(shingle_words=1), 4000).rows.collect()
+    common, rare = 1 + math.log(1000 / 991), 1 + math.log(500)
+    assert [vector.total for vector in vectors] == pytest.approx([common + 21 * rare] * 10)
+    for vector in vectors:
+        assert sorted(np.frombuffer(vector.weights)) == pytest.approx([common, *[rare] * 20])
 
 
-def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_broadcast):
+@pytest.mark.parametrize("once", [True, False])
+def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_broadcast, once):
     chance = random.Random(0)
     texts = [doc["text"] for doc in table_rows(small_dir, "documents")]
     # Families of copies of copies, in which many pairs lie close to the threshold on either side.
@@ -75,13 +86,42 @@ def test_classes_match_all_pairs_across_blocks_and_tiles(spark, small_dir, no_br
             members.append(edited(chance.choice(members), chance.randint(1, 5), chance))
         texts += members
     texts += ["la la " * 50, "la la " * 55, "la la " * 200]
-    result = near_duplicate_classes(documents(spark, texts), block_bytes=50_000, tile_shingles=3000)
-    found, expected = records(result), expected_classes(texts)
+    docs, similarity = documents(spark, texts), Similarity(families_once=once)
+    result = near_duplicate_classes(docs, similarity, block_bytes=50_000, tile_shingles=3000)
+    found, expected = records(result), expected_classes(texts, once)
     assert [row["class_id"] for row in found] == expected
     assert [row["class_size"] for row in found] == [expected.count(least) for least in expected]
     assert 4 < len(set(expected[-163:])) < 100
 
 
+def test_recall_of_edits_planted_in_a_dataset(spark, medium_dir, tmp_path):
+    def jaccard(a, b):
+        a, b = shingle_counts(a), shingle_counts(b)
+        return (a & b).total() / (a | b).total()
+
+    chance, texts = random.Random(0), [doc["text"] for doc in table_rows(medium_dir, "documents")]
+    pairs = []
+    for i, text in enumerate(texts[:400]):
+        if (n_words := len(text.split())) >= 100:
+            pairs.append((i, len(texts)))
+            texts.append(edited(text, round(n_words * chance.uniform(0.006, 0.05)), chance))
+    strangers = range(len(texts), len(texts) + 50)
+    texts += [f"{prose(150, i)} {prose(50, 'shared')}" for i in strangers]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    def recall(result, wanted):
+        classes = records(result)
+        assert {classes[i]["class_size"] for i in strangers} == {1}
+        return np.mean([classes[a]["class_id"] == classes[b]["class_id"] for a, b in wanted])
+
+    close = [(a, b) for a, b in pairs if jaccard(texts[a], texts[b]) >= 0.8]
+    assert len(close) > 100 and recall(duplicate_classes(spark, str(tmp_path)), close) >= 0.95
+    # At a lower threshold, also the copies with up to one word in twenty changed are found.
+    loosely = near_duplicate_classes(spark.createDataFrame(table), Similarity().at(0.5))
+    assert recall(loosely, pairs) >= 0.99 and Similarity().at(0.8) == Similarity()
+
+
 def filled_in(template, places, number):
     """The template with a word that no other text has at each of the places."""
     return " ".join(f"{w}{number}" if i in places else w for i, w in enumerate(template.split()))
@@ -117,3 +157,5 @@ def test_odd_rows(spark):
     classes = [(1, 2), (1, 2), (3, 2), (4, 2), (4, 2), (6, 1), (7, 2), (7, 2), (9, 2), (9, 2)]
     expected = zip(data, [*classes, (None, 1), (3, 2)])
     assert_rows(near_duplicate_classes(docs), [(row[0], *its_class) for row, its_class in expected])
+    assert_rows(drop_near_duplicates(docs), [(*data[i], 0) for i in (0, 2, 3, 5, 6, 8, 10)])
+    assert near_duplicate_classes(docs.limit(0)).count() == 0
