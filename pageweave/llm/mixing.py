@@ -1,10 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule of equal blocks.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equally many words.
-Slot i of the schedule goes to the source whose share of the cumulative weights holds the i-th van
-der Corput point, and a source's k-th slot gets its k-th block. Every stretch of the schedule then
+The schedule comes first. Slot i goes to the source whose stretch of the cumulative targets holds
+the i-th van der Corput point, and each source's slots are ranked. Every part of the schedule then
 has the target mix, to within a number of blocks that is logarithmic in its length.
 
+Then each source fills the slots that it has won, and no others. Its documents are shuffled, laid
+end to end and cut into blocks of equally many words, and its k-th slot gets its k-th block.
+
 Planning shuffles only sizes, never texts, and a large source is spread over many tasks.
 """
 
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.llm.tables import SPACED_WORD, let, text_or_empty, unused_name, word_count
-from pageweave.operators.joins import salted_join, side_join, total_bytes
+from pageweave.operators.joins import lookup_join, salted_join, side_join, total_bytes
 from pageweave.operators.ordering import number_rows, running_total
 from pageweave.sources.scratch import materialize, store
 
 BLOCK_WORDS = 2048
+# Points meet the sources that may own them in cells of so many.
+_CELL_POINTS = 256
 _WORD_AND_SPACE = rf"{SPACED_WORD}\s*"
 
 
@@ -31,8 +35,9 @@ class Mix(NamedTuple):
     - `documents`: each input row's `doc_id`, `source` and `size` in words, its source's
       `source_size` and `target`, the words `taken` from it, the `passes` that take any, and its
       `pieces` in the schedule.
-    - `schedule`: the pieces in reading order, which is by `slot` and then by `place`. A piece is
-      `n_words` words of `doc_id` from `first_word` on, in its source's pass number `epoch`.
+    - `schedule`: the pieces in reading order, which is by `slot` and then by `place`. Slots count
+      from 0 without gaps. A piece is `n_words` words of `doc_id` from `first_word` on, in its
+      source's pass number `epoch`.
     """
 
     documents: DataFrame
@@ -88,10 +93,42 @@ def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: fl
     )
 
 
+def _point(slot: Column, n_slots: int) -> Column:
+    """The rank of a slot's van der Corput point among the first `n_slots` points.
+
+    Another point is lower if its slot has a 0 in the lowest bit where the two slots differ. Ranks
+    are evenly spaced, so even a source of one block wins just its share.
+    """
+    terms = (
+        F.bit_get(slot, F.lit(bit)) * (F.shiftright(n_slots - 1 - slot % 2**bit, bit + 1) + 1)
+        for bit in range(n_slots.bit_length())
+    )
+    return sum(terms, F.lit(0))
+
+
+def _slots(sources: DataFrame, n_slots: int, block_words: int) -> DataFrame:
+    """Each `slot`, the source that wins it, and which `block` of that source it asks for.
+
+    A slot has `room` for a whole block, unless fewer words are missing from the source's quota.
+    """
+    cells = F.expr(f"sequence(first_point div {_CELL_POINTS}, last_point div {_CELL_POINTS})")
+    owners = sources.where(F.col("quota") > 0).select(
+        "source_key", "quota", "first_point", "last_point", F.explode(cells).alias("cell")
+    )
+    slots = sources.sparkSession.range(n_slots).toDF("slot")
+    points = slots.withColumn("point", _point(F.col("slot"), n_slots))
+    near = points.withColumn("cell", F.expr(f"point div {_CELL_POINTS}"))
+    won = lookup_join(near, owners, ["cell"]).where("point BETWEEN first_point AND last_point")
+    ranked = number_rows(won.select("slot", "source_key", "quota"), ["slot"], ["source_key"])
+    block = F.col("pos") - 1
+    room = F.least(F.col("quota") - block * block_words, F.lit(block_words))
+    return materialize(ranked.withColumns({"block": block, "room": room}).drop("quota", "pos"))
+
+
 def _pieces(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Lay out each source's passes up to its quota, and cut documents at the ends of blocks."""
-    epochs = F.sequence(F.lit(0), F.expr("int((quota - 1) div source_size)"))
-    passes = docs.where((F.col("size") > 0) & (F.col("quota") > 0)).withColumn(
+    """Lay out each source's passes as far as its slots have `room`, and cut them into blocks."""
+    epochs = F.sequence(F.lit(0), F.expr("int((room - 1) div source_size)"))
+    passes = docs.where((F.col("size") > 0) & (F.col("room") > 0)).withColumn(
         "epoch", F.explode(epochs)
     )
     shuffled = passes.withColumn("draw", F.xxhash64("content_key", "epoch", F.lit(seed)))
@@ -103,34 +140,19 @@ def _pieces(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
         "end",
     )
     within = laid_out.withColumns(
-        {"start": F.col("end") - F.col("size"), "end": F.least("end", "quota")}
+        {"start": F.col("end") - F.col("size"), "end": F.least("end", "room")}
     ).where(F.col("start") < F.col("end"))
     blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     return within.withColumn("block", F.explode(blocks)).select(
-        *["row", "doc_id", "source", "source_key", "epoch", "block", "first_point"],
+        *["row", "doc_id", "source", "source_key", "epoch", "block"],
         (first - block_start).alias("place"),
         (first - F.col("start")).alias("first_word"),
         (F.least("end", block_start + block_words) - first).alias("n_words"),
     )
 
 
-def _schedule(pieces: DataFrame, n_blocks: int) -> DataFrame:
-    """Give each piece the slot of its block.
-
-    Scaled to integers, the point of a slot is the slot with its bits reversed, and a source owns as
-    many consecutive points as it has blocks. Reversing those points again lists the source's slots
-    without a range join. Slots whose points lie beyond the last source stay empty.
-    """
-    bits = max(1, (n_blocks - 1).bit_length())
-    point = F.col("first_point") + F.col("block")
-    slot = F.conv(F.reverse(F.lpad(F.bin(point), bits, "0")), 2, 10).cast("bigint")
-    slots = pieces.where(F.col("place") == 0).select("source_key", slot.alias("slot"))
-    ranked = number_rows(slots, ["slot"], ["source_key"]).withColumn("block", F.col("pos") - 1)
-    return pieces.join(ranked.hint("merge"), ["source_key", "block"])
-
-
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -166,12 +188,17 @@ def mix_sources(
     )
     blocks = F.expr(f"(quota + {block_words - 1}) div {block_words}")
     cumulative = running_total(_targets(sizes, weights, volume, max_epochs), blocks, ["source_key"])
-    shares = cumulative.withColumn("first_point", F.col("total") - blocks).drop("total")
-    sources = store(shares, blocks=F.sum(blocks), size=total_bytes(shares))
-
-    targeted = side_join(sizes, sources.rows, ["source_key"], size=sources.metrics["size"])
-    pieces = materialize(_pieces(targeted, block_words, seed))
-    schedule = _schedule(pieces, sources.metrics["blocks"] or 0)
+    stretch = {"first_point": F.col("total") - blocks, "last_point": F.col("total") - 1}
+    sources = store(cumulative.withColumns(stretch), blocks=F.sum(blocks))
+    slots = _slots(sources.rows, sources.metrics["blocks"] or 0, block_words)
+
+    won = slots.groupBy("source_key").agg(F.sum("room").alias("room")).hint("merge")
+    targets = sources.rows.select("source_key", "source_size", "target")
+    shares = targets.join(won, "source_key", "left")
+    measured = store(shares, size=total_bytes(shares))
+    targeted = side_join(sizes, measured.rows, ["source_key"], size=measured.metrics["size"])
+    pieces = _pieces(targeted, block_words, seed)
+    schedule = materialize(pieces.join(slots.drop("room").hint("merge"), ["source_key", "block"]))
     usage = schedule.groupBy("row").agg(
         F.sum("n_words").alias("taken"),
         F.count_if(F.col("first_word") == 0).alias("passes"),
@@ -189,16 +216,19 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, whole and with all their columns, once for each pass that takes them.
+    """The rows of `docs`, whole, once for each pass that takes them, in the order of the schedule.
 
-    A source thus exceeds its target by less than one document. Of rows that are equal in id, source
-    and text, one stands for all.
+    A row stands where the first word of its pass does, and written as files the rows keep that
+    order. A source exceeds its target by less than one document, however long that is.
+
+    All columns pass through, whatever their names. Of rows that are equal in id, source and text,
+    one stands for all. Null and empty texts are not taken, and an empty table stays empty.
     """
-    key, passes = unused_name(docs, "content_key"), unused_name(docs, "passes")
-    taken = mix.documents.where(F.col("passes") > 0).select("content_key", "passes")
+    key, start = unused_name(docs, "content_key"), unused_name(docs, "start")
+    starts = F.filter("pieces", lambda piece: piece["first_word"] == 0)
+    taken = materialize(mix.documents.select("content_key", F.explode(starts)).toDF(key, start))
     distinct = docs.withColumn(key, _content_key()).dropDuplicates([key])
-    joined = distinct.join(taken.toDF(key, passes).hint("merge"), key)
-    return joined.withColumn(passes, F.explode(F.sequence(F.lit(1), passes))).drop(key, passes)
+    return salted_join(taken, distinct, [key]).orderBy(start).drop(key, start)
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix, separator: str = "\n\n") -> DataFrame:
@@ -207,6 +237,9 @@ def mixed_blocks(docs: DataFrame, mix: Mix, separator: str = "\n\n") -> DataFram
     Training reads the blocks in the order of their slots. All but a source's last one have equally
     many words. A piece keeps the white space after each of its words, and `separator` stands
     between pieces. A text is split once, however many blocks it spans.
+
+    Null and empty texts are in no block, a missing id is listed as null, other columns are ignored,
+    and an empty table gives no blocks.
     """
 
     def cut(words: Column) -> Column:

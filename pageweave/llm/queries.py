@@ -75,9 +75,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many words the standard mix takes from every document."""
+    """Show how many words the standard mix takes from every document, and in which slots."""
     mix = standard_mix(read_spread(spark, folder, "documents", "doc_id"))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select(
+        *["doc_id", "size", "source_size", "target", "taken", "source"],
+        F.array_min("pieces.slot").alias("first_slot"),
+        F.array_max("pieces.slot").alias("last_slot"),
+    )
 
 
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,14 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from pageweave.functions.names import quoted
 from pageweave.operators.ordering import number_rows
+from pageweave.sources.scratch import materialize
 
 VIRTUAL_NODES = 256
 # The ring is broadcast. Its size follows from the parameters alone, whatever the data.
@@ -160,3 +162,31 @@ def assign_shards(
             (F.col("first_slot") + rank - F.col("first_rank")).alias("slot"),
         )
     )
+
+
+def _with_places(rows: DataFrame, key: str) -> DataFrame:
+    """Each whole `row`, its `key` and its `place` in its table's files; other rows are written."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return _with_places(materialize(rows), key)
+    # Beyond 99,999 the numbers in the files' names get longer.
+    path, number = file["file_path"].alias("path"), file["row_index"].alias("number")
+    return rows.select(
+        F.struct(*map(quoted, rows.drop("shard", "slot").columns)).alias("row"),
+        quoted(key).alias("key"),
+        F.struct(F.length(path).alias("length"), path, number).alias("place"),
+    )
+
+
+def shard_in_order(rows: DataFrame, shards: int, *, key: str = "doc_id") -> DataFrame:
+    """Like `assign_shards`, but each shard's slots follow the order of the input.
+
+    For a Parquet table that is the order of its files' names, and of the rows in each. The shards
+    of a mix thus all follow its schedule. Only keys are placed; the rows are shuffled once.
+    """
+    placed = _with_places(rows, key)
+    numbered = materialize(number_rows(placed.drop("row"), ["place"], name="number"))
+    ranked = number_rows(assign_shards(numbered, shards, key="key"), ["number"], ["shard"])
+    slots = ranked.select("place", "shard", (F.col("pos") - 1).alias("slot"))
+    return placed.join(slots.hint("merge"), "place").select("row.*", "shard", "slot")

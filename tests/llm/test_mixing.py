@@ -1,9 +1,12 @@
 """Targets against a plain computation, and the schedule against its definition."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
+from pageweave.llm import mixing
 from pageweave.llm.mixing import cyclic_weights, mix_sources, mixed_blocks, mixed_documents
 from pageweave.llm.queries import source_mix
 from tests.llm.support import prose, records, table_rows
@@ -24,6 +27,49 @@ def expected_targets(sizes, weights, volume, max_epochs):
         full |= over
 
 
+def expected_winners(quotas, block_words):
+    """The source of each slot, for quotas in the order of their stretches."""
+    stretches = [name for name, quota in quotas.items() for _ in range(0, quota, block_words)]
+    by_point = sorted(range(len(stretches)), key=lambda slot: f"{slot:032b}"[::-1])
+    return [name for _, name in sorted(zip(by_point, stretches))]
+
+
+def test_each_document_gives_what_a_schedule_word_by_word_takes(spark, medium_dir):
+    found = records(source_mix(spark, medium_dir))
+    sizes = {row["doc_id"]: row["size"] for row in found}
+    quotas = dict(sorted({row["source"]: int(row["target"] + 0.5) for row in found}.items()))
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    draw = F.xxhash64(mixing._content_key(), "epoch", F.lit(0))
+    passes = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    words = defaultdict(list)
+    for source, *_, doc_id in sorted(passes.select("source", "epoch", draw, "doc_id").collect()):
+        words[source] += [doc_id] * sizes[doc_id]
+
+    streams, slots = {name: islice(words[name], quotas[name]) for name in words}, defaultdict(list)
+    for slot, source in enumerate(expected_winners(quotas, mixing.BLOCK_WORDS)):
+        for doc_id in islice(streams[source], mixing.BLOCK_WORDS):
+            slots[doc_id].append(slot)
+    assert [(row["taken"], row["first_slot"], row["last_slot"]) for row in found] == [
+        (len(slots[i]), min(slots[i], default=None), max(slots[i], default=None)) for i in sizes
+    ]
+
+
+def test_a_source_that_wins_no_slot_gives_nothing(spark, small_dir, monkeypatch):
+    point = mixing._point
+    monkeypatch.setattr(mixing, "_point", lambda slot, n: F.when(slot < 3, point(slot, n)))
+    assert source_mix(spark, small_dir).where("taken > 0").select("source").distinct().count() <= 3
+
+
+def test_a_very_long_text_and_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, prose(200_000, 0), None, "extra")], SOURCED)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), volume=1.5, max_epochs=2)
+    words = [w for block in records(mixed_blocks(docs, mix), "slot") for w in block["text"].split()]
+    assert words == (prose(200_000, 0).split() * 2)[:300_000]
+    nothing = mix_sources(docs := docs.limit(0), cyclic_weights(docs, [1]))
+    results = *nothing, mixed_blocks(docs, nothing), mixed_documents(docs, nothing)
+    assert all(result.isEmpty() for result in results)
+
+
 def test_every_source_meets_its_target(spark, small_dir):
     sizes = Counter()
     for doc in table_rows(small_dir, "documents"):
@@ -63,17 +109,15 @@ def test_the_schedule_of_odd_rows_follows_the_van_der_corput_points(spark, many_
     assert taken["hot"] == pytest.approx(2 * taken[None], abs=2)
     assert sum(words != 16 for words in filled.values()) <= 3
 
-    points = [name for name in ("hot", "null", None) for _ in range(-(-taken[name] // 16))]
-    bits = (len(points) - 1).bit_length()
-    sequence = [int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)]
-    assert list(filled) == [(slot, points[p]) for slot, p in enumerate(sequence) if p < len(points)]
+    quotas = {name: taken[name] for name in ("hot", "null", None)}
+    assert list(filled) == list(enumerate(expected_winners(quotas, 16)))
 
     again = mix_sources(docs.repartition(3), weights, volume=1.2, max_epochs=2, block_words=16)
     assert rows(again.schedule) == rows(mix.schedule)
     assert mix.documents.count() == len(data)
-    whole = rows(mixed_documents(docs, mix))
-    started = Counter(piece["doc_id"] for piece in pieces if piece["first_word"] == 0)
-    assert set(whole) <= set(data) and {row[0]: n for row, n in whole.items()} == started
+    whole = mixed_documents(docs, mix).collect()
+    started = [piece.doc_id for piece in sorted(mix.schedule.collect()) if piece.first_word == 0]
+    assert set(whole) <= set(data) and [row.doc_id for row in whole] == started
 
 
 def test_blocks_hold_the_scheduled_words_with_their_white_space(spark):

@@ -1,14 +1,15 @@
 """Balance, gapless slots and limited movement."""
 
 import bisect
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pageweave.llm.queries import shard_layout
-from pageweave.llm.sharding import assign_shards, ring_nodes
-from tests.llm.support import records, table_rows
+from pageweave.llm.sharding import VIRTUAL_NODES, assign_shards, ring_nodes, shard_in_order
+from tests.llm.support import documents, records, table_rows
 from tests.support.compare import by_key, physical_plan, rows
 
 
@@ -31,6 +32,38 @@ def test_documents_fill_all_shards_evenly_without_python(spark, medium_dir):
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "RDD"))
 
 
+def test_the_layout_of_odd_texts_matches_a_walk_row_by_row(spark, tmp_path):
+    texts = [None, "", "é" * 100_000, *["same"] * 197]
+    docs = documents(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    nodes = ring_nodes(24, VIRTUAL_NODES)
+    positions = by_key(docs.select("doc_id", F.shiftrightunsigned(F.xxhash64("doc_id"), 2)))
+    arcs = {i: bisect.bisect_left(nodes, (at,)) % len(nodes) for i, at in positions.items()}
+    waiting = sorted(arcs, key=lambda i: (nodes[arcs[i]][1:], positions[i]))
+    loads, places, distance = Counter(), {}, 0
+    while waiting := [i for i in waiting if i not in places]:
+        for i in waiting:
+            shard = nodes[(arcs[i] + distance) % len(nodes)].shard
+            if loads[shard] < len(range(shard, len(texts), 24)):
+                places[i], loads[shard] = (shard, loads[shard]), loads[shard] + 1
+        distance += 1
+    encoded = [(text or "").encode() for text in texts]
+    assert [tuple(row.values()) for row in records(shard_layout(spark, str(tmp_path)))] == [
+        (i, len(data) + 8, zlib.crc32(data), "rows", *places[i], None)
+        for i, data in enumerate(encoded)
+    ]
+
+
+def test_slots_follow_the_order_of_the_files_whatever_their_sizes(spark, tmp_path):
+    # Spark reads the largest files first, and here those are the last ones.
+    numbered = spark.range(600, numPartitions=6).selectExpr("id % 7 AS doc_id", "id AS place")
+    numbered.selectExpr("*", "sequence(0, place) AS row").write.parquet(folder := f"{tmp_path}/in")
+    result = shard_in_order(spark.read.parquet(folder), 5)
+    assert_balanced(result, 5, 600)
+    found = result.select("shard", "slot", "place").collect()
+    assert sorted(found) == sorted(found, key=lambda row: (row.shard, row.place))
+
+
 def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
     keys = spark.range(3000).withColumn("position", F.shiftrightunsigned(F.xxhash64("id"), 2))
     placed = records(assign_shards(keys, 10, key="id", slack=0.1, virtual_nodes=2), "id")
