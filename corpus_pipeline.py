@@ -4,6 +4,9 @@
 
 The dataset folder holds the tables `documents`, `labels` and `benchmark`. Each stage's result is
 written as Parquet to the shared checkpoint folder and read again by the next.
+
+Every stage reads whole texts of any length, and gives an empty table for an empty one. Further
+columns pass through unchanged, even if an operator has columns of the same names.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from pageweave.llm.jobs import write_shards
 from pageweave.llm.mixing import mixed_documents
 from pageweave.llm.near_duplicates import drop_near_duplicates
 from pageweave.llm.queries import SHARDS, standard_mix, standard_toxicity_model
-from pageweave.llm.sharding import assign_shards
-from pageweave.llm.tables import boxed, read_corpus_table, read_spread, store_phase
+from pageweave.llm.sharding import shard_in_order
+from pageweave.llm.tables import boxed, read_corpus_table, read_spread, store_phase, unused_name
 from pageweave.llm.toxicity import score_toxicity
 from pageweave.session import build_session
 from pageweave.sources.files import staged
@@ -31,30 +34,51 @@ def _unboxed(judged: DataFrame, is_kept: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a significant toxic passage. Null and empty texts stay."""
+    """Drop the documents with a significant toxic passage, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together. All columns pass through,
+    whatever their names, and an empty table stays empty.
+    """
     scored = score_toxicity(boxed(docs, "text"), standard_toxicity_model(docs, sf_dir))
     return _unboxed(scored, F.col("predicted") == 0)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class of copies. Null and empty texts are one class."""
+    """Keep the least id of each class of copies, comparing whole texts of any length.
+
+    Null and empty texts are one class, and of repeated rows one stays. All columns pass through,
+    whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth repeats the benchmark. All others stay unchanged."""
+    """Drop the documents of which a twentieth repeats the benchmark, however long they are.
+
+    All others stay unchanged, null and empty texts and repeated rows among them. All columns pass
+    through, whatever their names, and an empty table stays empty.
+    """
     marked = find_contamination(boxed(docs, "text"), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unboxed(marked, ~F.col("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to twice, and never without words."""
+    """Give each document as often as the mix takes it, up to twice, in the order of its schedule.
+
+    A long text stays whole, null and empty texts are never taken, and null is a source of its own.
+    All columns pass through, whatever their names, and an empty table stays empty.
+    """
     return mixed_documents(docs, standard_mix(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a `shard` and its own `slot`. Shards are equally full."""
-    return assign_shards(docs, SHARDS)
+    """Give every row a `shard` and a `slot`. Shards are equally full and keep the rows' order.
+
+    Null, long and repeated rows are placed like any other. Input columns named `shard` or `slot`
+    get a leading underscore, and an empty table stays empty.
+    """
+    moved = {name: unused_name(docs, name) for name in ("shard", "slot")}
+    return shard_in_order(docs.withColumnsRenamed(moved), SHARDS)
 
 
 STAGES = [
