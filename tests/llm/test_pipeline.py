@@ -4,8 +4,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from pageweave.llm.queries import standard_mix
 from tests.llm.support import prose, records
 
 SCHEMAS = {
@@ -44,6 +46,35 @@ def test_planted_documents_go_and_clean_ones_are_mixed_and_sharded(spark, tmp_pa
     loads = Counter(row["shard"] for row in found)
     assert len(loads) == 24 and max(loads.values()) - min(loads.values()) <= 1
 
+    clean_docs = spark.createDataFrame(docs[40:200], list(SCHEMAS["documents"]))
+    schedule = sorted(standard_mix(clean_docs).schedule.where("first_word = 0").collect())
+    for shard, load in loads.items():
+        slots = sorted((row["slot"], row["doc_id"]) for row in found if row["shard"] == shard)
+        still_to_come = (piece.doc_id for piece in schedule)
+        assert [slot for slot, doc_id in slots if doc_id in still_to_come] == list(range(load))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [0, 1, 2, 3, 3, None]),
+        ("near_duplicates", [0, 2, 3, None]),
+        ("decontamination", [0, 1, 2, 3, 3, None]),
+        ("mixing", [2, 2, 3, 3, 3, 3, None, None]),
+        ("sharding", [0, 1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, name, kept):
+    data = [(0, None, "a"), (1, "", None), (2, prose(100_000, 0), "a"), *[(3, "twice", None)] * 2]
+    data.append((None, "no id", "b"))
+    clashing = "row score predicted digest n_words content_key start place shard Slot a.b".split()
+    names = ["doc_id", "text", "source", *clashing]
+    docs = spark.createDataFrame([(*row, *clashing) for row in data], names)
+    folder = write_corpus(tmp_path, labels=[(2, 0), (9, 1)], benchmark=[(1, "unasked"), (2, None)])
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    whole = {row[0]: (*row, *clashing) for row in data}
+    assert Counter(row[: len(names)] for row in found) == Counter(map(whole.get, kept))
+
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
