@@ -7,12 +7,8 @@ without a table of them and without a shuffle. The key also restores the origina
 
 from __future__ import annotations
 
-import math
 import re
-import string
-from collections.abc import Callable, Iterator
-from datetime import date
-from itertools import pairwise
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,175 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pageweave.llm.feistel import Feistel
+from pageweave.llm.personal_values import CLUE, FORMATS
 from pageweave.llm.tables import with_fields
 from pageweave.llm.words import by_slices
 
 MIN_KEY_BYTES = 16
-# A permutation's cost grows with the square of its length, so longer secrets go in pieces.
-SECRET_PIECE_CHARS = 512
-# Dates are permuted within these two centuries; others are left alone.
-FIRST_DAY, END_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
-MONTHS = (
-    "January February March April May June July August September October November December".split()
-)
 
-_DIGITS = (string.digits,)
-_ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
-# The values of an address octet with one, two and three digits.
-_OCTETS = (range(10), range(10, 100), range(100, 256))
+_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_RESULT = pa.struct({"text": pa.string(), "findings": _FINDINGS})
 
 
-def _digits(value: str) -> str:
-    return re.sub(r"\D", "", value)
+def _whole(pattern: str) -> re.Pattern:
+    return re.compile(rf"(?<!\w)(?:{pattern})(?=T\d|\W|$)", re.ASCII)
 
 
-def _refill(layout: str, characters: str, place: str = r"\d") -> str:
-    """`layout` with its digits, or whatever `place` matches, replaced one by one."""
-    remaining = iter(characters)
-    return re.sub(place, lambda _: next(remaining), layout)
-
-
-def luhn_digit(payload: str) -> str:
-    """The check digit that ends a card number."""
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(payload)))
-    return str(-sum(sum(divmod(value, 10)) for value in weighted) % 10)
-
+_PATTERNS = [_whole(form.pattern) for form in FORMATS]
+_CANDIDATE = _whole("|".join(form.pattern for form in FORMATS))
 
-def iban_digits(country: str, account: str) -> str:
-    """The two check digits of an international bank account number."""
-    number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
-    return f"{98 - number % 97:02}"
-
-
-def _card(value: str, cipher: Feistel) -> str | None:
-    digits = _digits(value)
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    payload = digits[0] + cipher.text(digits[1:-1], _DIGITS, f"card {digits[0]}")
-    return _refill(value, payload + luhn_digit(payload))
-
-
-def _iban(value: str, cipher: Feistel) -> str | None:
-    compact = value.replace(" ", "")
-    country, check, account = compact[:2], compact[2:4], compact[4:]
-    if iban_digits(country, account) != check:
-        return None
-    account = cipher.text(account, _ALPHANUMERIC, f"iban {country}")
-    return _refill(value, country + iban_digits(country, account) + account, r"\w")
-
-
-def _ssn(value: str, cipher: Feistel) -> str | None:
-    def is_issued(number: str) -> bool:
-        return not re.search("^(000|666|9)|-00-|0000$", number)
-
-    return cipher.text(value, _DIGITS, "ssn", is_issued) if is_issued(value) else None
-
-
-def _phone(value: str, cipher: Feistel) -> str | None:
-    digits = _digits(value)
-    if not 8 <= len(digits) <= 15:
-        return None
-    # The country code stays: one digit in zones 1 and 7, and at least two elsewhere.
-    kept = (1 if digits[0] in "17" else 2) if value[0] == "+" else len(digits) - 10
-    return _refill(value, digits[:kept] + cipher.text(digits[kept:], _DIGITS, "phone"))
-
-
-def _ip_address(value: str, cipher: Feistel) -> str | None:
-    octets = [int(octet) for octet in value.split(".")]
-    alphabets = [_OCTETS[len(octet) - 1] for octet in value.split(".")]
-    if not all(octet in alphabet for octet, alphabet in zip(octets, alphabets)):
-        return None
-    return ".".join(map(str, cipher.symbols(octets, alphabets, "ip_address")))
-
-
-def _email(value: str, cipher: Feistel) -> str:
-    name, domain = value.split("@")
-    image = cipher.text(name.lower(), _ALPHANUMERIC, f"email {domain.lower()}")
-    cased = (new.upper() if old.isupper() else new for old, new in zip(name, image))
-    return f"{''.join(cased)}@{domain}"
-
-
-def _secret_piece(piece: str, number: int, cipher: Feistel) -> str:
-    def is_hexadecimal(secret: str) -> bool:
-        return not re.search("[g-zG-Z]", secret)
-
-    tweak = f"secret {number}" if number else "secret"
-    if is_hexadecimal(piece):
-        return cipher.text(piece, _HEXADECIMAL, tweak)
-    return cipher.text(piece, _ALPHANUMERIC, tweak, lambda s: not is_hexadecimal(s))
-
-
-def _secret(value: str, cipher: Feistel) -> str | None:
-    label, secret = re.fullmatch(r"(.*[=:][ \"']*|AKIA|gh._)(.*)", value).groups()
-    if not _digits(secret) and label != "AKIA":
-        return None
-    # Even pieces leave no short tail, which would often be its own image.
-    n_pieces = math.ceil(len(secret) / SECRET_PIECE_CHARS)
-    bounds = pairwise(len(secret) * n // n_pieces for n in range(n_pieces + 1))
-    pieces = (secret[start:end] for start, end in bounds)
-    return label + "".join(_secret_piece(piece, n, cipher) for n, piece in enumerate(pieces))
-
-
-def _date(order: str) -> Callable[[str, Feistel], str | None]:
-    """For dates whose year, month and day stand in an `order` such as "dmy"."""
-
-    def replace(value: str, cipher: Feistel) -> str | None:
-        fields = dict(zip(order, re.findall(r"\w+", value)))
-        is_named = fields["m"] in MONTHS
-        month = MONTHS.index(fields["m"]) + 1 if is_named else int(fields["m"])
-        try:
-            day = date(int(fields["y"]), month, int(fields["d"])).toordinal()
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day < END_DAY:
-            return None
-        [day] = cipher.symbols([day], [range(FIRST_DAY, END_DAY)], "date")
-        image = date.fromordinal(day)
-        width = 1 if is_named else min(len(fields["m"]), len(fields["d"]))
-        written = {
-            "y": str(image.year),
-            "m": MONTHS[image.month - 1] if is_named else f"{image.month:0{width}}",
-            "d": f"{image.day:0{width}}",
-        }
-        return _refill(value, [written[field] for field in order], r"\w+")
-
-    return replace
-
-
-_MONTH = f"(?:{'|'.join(MONTHS)})"
-_SECRET_NAME = r"[\w-]{0,40}?(?i:token|secret|password|passwd|key)"
-# Each kind of value, a way in which it is written, and what validates and replaces it.
-_FORMATS = (
-    ("email", r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    ("secret", rf"{_SECRET_NAME}[\"']? {{0,4}}[=:] {{0,4}}[\"']?[\w+/-]{{16,}}", _secret),
-    ("secret", r"AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}", _secret),
-    ("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    ("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    ("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    ("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone),
-    ("phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}", _phone),
-    ("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
-    ("date", rf"\d\d?/\d\d?/\d{{4}}|{_MONTH} \d\d?, \d{{4}}", _date("mdy")),
-    ("date", rf"\d\d?\.\d\d?\.\d{{4}}|\d\d? {_MONTH} \d{{4}}", _date("dmy")),
-)
-_CANDIDATE = re.compile(
-    rf"(?<!\w)(?:{'|'.join(f'({pattern})' for _, pattern, _ in _FORMATS)})(?=T\d|\W|$)", re.ASCII
-)
-# Every format has one of these, and none spans lines, so other texts and lines need no search.
-_CLUE = "[0-9@]|AKIA"
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_RESULT = pa.struct({"text": pa.string(), "findings": _FINDINGS})
+
+def _readings(pattern: re.Pattern, text: str, start: int, end: int) -> Iterator[str]:
+    """What a pattern matches at `start`, and then what it does without the last groups of that."""
+    while end > start and (match := pattern.match(text, start, end)):
+        yield match[0]
+        end = max(text.rfind(separator, start, match.end()) for separator in " -")
 
 
-def _readings(match: re.Match) -> Iterator[re.Match]:
-    """A candidate, and then the shorter ones that are left without its last groups."""
-    yield match
-    text, (start, end) = match.string, match.span()
-    while (end := text.rfind(" ", start, end)) > start:
-        if shorter := _CANDIDATE.fullmatch(text, start, end):
-            yield shorter
+def _value_at(text: str, start: int, end: int, cipher: Feistel) -> tuple[str, str, str] | None:
+    """The kind, the text and the pseudonym of the first valid reading at `start`."""
+    for form, pattern in zip(FORMATS, _PATTERNS):
+        readings = _readings(pattern, text, start, end)
+        for value in sorted(readings, key=len) if form.shortest_first else readings:
+            if image := form.replace(value, cipher):
+                return form.kind, value, image
+    return None
 
 
 def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[str, int, int, str]]:
@@ -198,17 +58,15 @@ def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[str, int, int, s
     A candidate that fails its check may overlap a valid one, as when a year precedes a card number.
     """
     line_end = 0
-    while clue := re.compile(_CLUE).search(text, line_end):
+    while clue := re.compile(CLUE).search(text, line_end):
         position = text.rfind("\n", 0, clue.start()) + 1
         line_end = text.find("\n", clue.end()) % (len(text) + 1)
         while candidate := _CANDIDATE.search(text, position, line_end):
-            position = candidate.start() + 1
-            for match in _readings(candidate):
-                kind, _, replace = _FORMATS[match.lastindex - 1]
-                if image := replace(match[0], cipher):
-                    yield kind, *match.span(), image
-                    position = match.end()
-                    break
+            start, position = candidate.start(), candidate.start() + 1
+            if found := _value_at(text, start, line_end, cipher):
+                kind, value, image = found
+                position = start + len(value)
+                yield kind, start, position, image
 
 
 def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
@@ -227,7 +85,7 @@ def _apply(docs: DataFrame, key: bytes, inverse: bool) -> DataFrame:
     cipher = Feistel(key, inverse)
 
     def rewrite_slice(texts: pa.Array) -> pa.Array:
-        has_clue = pc.match_substring_regex(texts, _CLUE).to_pylist()
+        has_clue = pc.match_substring_regex(texts, CLUE).to_pylist()
         rows = zip(texts.to_pylist(), has_clue)
         return pa.array(
             [rewrite(text, cipher) if has else (text, []) for text, has in rows], _RESULT
@@ -249,14 +107,15 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     | `iban` | its two check digits | the country and the grouping |
     | `ssn` | the ranges that are issued | the hyphens |
     | `phone` | layout and length | the country code and the layout |
-    | `ip_address` | octets up to 255 | the number of digits of each octet |
-    | `date` | the calendar, 1900 to 2099 | the layout; slashes mean month first |
-    | `email` | its syntax | the domain, and where letters, capitals and digits are |
-    | `secret` | a known prefix, or a name like `token =` and a digit | its name and alphabet |
+    | `ip_address` | the syntax of IPv4 or IPv6 | the length of each group, and zeros in IPv6 |
+    | `date` | the calendar | the layout, the two centuries, and whether the day is over 12 |
+    | `email` | its syntax, in any script | the domain, and where letters, capitals and digits are |
+    | `secret` | a known prefix, or a name like `token =` | its name, alphabet and punctuation |
 
     A value has the same pseudonym in every layout, and pseudonyms are valid too. What fails its
-    check is left alone. Like in any permutation, a value may by chance be its own image. A named
-    secret has at least 16 characters, and is replaced whole however long it is.
+    check is left alone. Like in any permutation, a value may by chance be its own image. Secrets
+    and email names are replaced whole, however short or long. Between slashes the month comes
+    first, and else the day, unless only the other order is a date.
 
     `findings` replaces an input column of that name; other columns and repeated rows pass through.
     Null and empty texts stay as they are, without findings, and an empty table stays empty.
@@ -267,7 +126,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo `pseudonymize`.
 
-    The leading zeros of days and months may come back changed. So may a card or account number
-    whose pseudonym happens to pass its check together with a group of characters next to it.
+    A card or account number comes back changed if its pseudonym happens to pass the check together
+    with another group of characters: one before a card, or one after an account.
     """
     return _apply(docs, key, inverse=True)

@@ -111,6 +111,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the personal data in every document, under the key in `PSEUDONYM_KEY_SETTING`."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     rewritten = pseudonymize(_texts(spark, folder), key.encode())
     return rewritten.withColumn("n_findings", F.size("findings").cast("bigint"))
 
