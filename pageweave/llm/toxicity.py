@@ -37,14 +37,12 @@ PASSAGE_EXPECTATION = 0.1
 PRIOR_COUNT = 2.0
 # Every word costs this much, so that a passage ends where the abuse does.
 WORD_COST = 0.02
-# Shorter texts are judged as if they were this long, or one doubtful word would condemn them.
-MIN_WORDS = 250
 # A word that was not seen often enough is scored by its first bytes, which inflections share.
 STEM_BYTES = (4, 5)
 # Terms with weaker log-odds mark a topic or a language rather than abuse.
 MIN_LOG_ODDS = 1.0
-# Further uses of a term in the same document are no new evidence about the term.
-USES_PER_DOCUMENT = 3
+# The model is broadcast, at 16 bytes a term.
+MAX_MODEL_TERMS = 2**22
 
 _CONTEXT_BITS = 64
 _SEGMENTS = "array<struct<first_word: bigint, end_word: bigint, log_odds: double>>"
@@ -81,7 +79,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(np.asarray(batch["toxic"]) == toxic)
             for part in slices(texts):
                 words = Words(fold(texts[part]))
-                owners, kinds = owners_of(words.counts), _terms(words)
+                kinds = _terms(words)
                 whole = kinds[-1].view(np.uint64)
                 neighbours = mix(np.roll(whole, 1) * GOLDEN + np.roll(whole, -1))
                 contexts, forms = _bitmaps(neighbours), _bitmaps(whole)
@@ -89,13 +87,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     is_stem = terms is not kinds[-1]
                     order = np.argsort(terms, kind="stable")
                     terms = terms[order]
-                    heads, (in_text, uses) = runs(terms)[0], runs(terms, owners[order])
-                    counted = np.minimum(uses, USES_PER_DOCUMENT)
+                    heads, uses = runs(terms)
                     yield pa.record_batch(
                         {
                             "term": terms[heads],
                             "toxic": np.full(len(heads), toxic),
-                            "uses": np.add.reduceat(counted, np.searchsorted(in_text, heads)),
+                            "uses": uses,
                             "contexts": np.bitwise_or.reduceat(contexts[order], heads),
                             "forms": np.bitwise_or.reduceat(forms[order], heads) * is_stem,
                         }
@@ -142,6 +139,8 @@ def _fit_log_odds(examples: DataFrame) -> ToxicityModel:
     is_significant = log_likelihood_ratio > math.log(counts.count)
     is_telling = is_significant & (F.abs(log_odds) > MIN_LOG_ODDS)
     chosen = counts.rows.where(is_telling & F.col("generalizes"))
+    if counts.count > MAX_MODEL_TERMS and chosen.count() > MAX_MODEL_TERMS:
+        raise ValueError(f"over {MAX_MODEL_TERMS} terms are telling; use fewer examples")
     telling = chosen.select("term", toxic, clean, log_odds).toArrow()
     counts.discard()
     terms, in_toxic, in_clean, scores = map(np.asarray, telling.sort_by("term").columns)
@@ -227,9 +226,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `text` of the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    At most `max_examples` labels are used, chosen by a hash of their ids; that bounds the labels
-    and the model that are broadcast. A quarter of the clean examples is kept out of the log-odds,
-    and the moments of its segments' scores give the extreme-value law.
+    At most `max_examples` labels are used, chosen by a hash of their ids, and a model of more than
+    `MAX_MODEL_TERMS` is refused; that bounds what is broadcast. A quarter of the clean examples is
+    kept out of the log-odds, and the moments of its segments' scores give the extreme-value law.
 
     Labels with a null are ignored, and of conflicting labels the toxic one counts. Without words
     of both classes, the model finds nothing.
@@ -259,19 +258,22 @@ def score_toxicity(
       passages, or else the best segment, equals `significance`. Equal passages count once;
     - `predicted`: 1 if the score is at least 0.5, else 0.
 
+    A text of n words has `n - m + 1` places for a segment of m words, and clean text is expected to
+    have segments in proportion to that (the edge correction of Altschul and Gish, 1996).
+
     These replace input columns of the same names; other columns and repeated rows pass through.
-    A null or empty text, like any without a suspect word, scores 0.
+    A null or empty text, like any without a suspect word, scores 0. An empty table stays empty.
     """
-    length = F.greatest("n_words", F.lit(MIN_WORDS))
 
-    def surprise(log_odds: Column) -> Column:
+    def surprise(passage: Column) -> Column:
         """The negative logarithm of how many such segments a clean text is expected to have."""
-        return model.decay * log_odds - F.log(model.rate * length)
+        places = F.col("n_words") - (passage["end_word"] - passage["first_word"]) + 1
+        return model.decay * passage["log_odds"] - F.log(model.rate * places)
 
     least = -math.log(PASSAGE_EXPECTATION)
-    significant = F.filter("passages", lambda passage: surprise(passage["log_odds"]) >= least)
-    surprises = F.transform(significant, lambda passage: F.round(surprise(passage["log_odds"]), 6))
-    best = surprise(F.array_max("passages.log_odds"))
+    significant = F.filter("passages", lambda passage: surprise(passage) >= least)
+    surprises = F.transform(significant, lambda passage: F.round(surprise(passage), 6))
+    best = F.array_max(F.transform("passages", surprise))
     evidence = F.when(best < least, best).otherwise(_total(F.array_distinct(surprises)))
     gumbel = F.pow(0.5, F.exp(-evidence) / significance)
     score = F.when(F.size("passages") > 0, gumbel).otherwise(0.0)

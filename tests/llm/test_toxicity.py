@@ -1,5 +1,8 @@
 """Segment search against brute force, and the model against held-out labels."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pageweave.llm.queries import toxicity_scores
 from pageweave.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
-from tests.llm.support import documents, prose, records, table_rows
+from tests.llm.support import WORDS, documents, prose, records, table_rows
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults.
@@ -60,6 +63,43 @@ def test_odd_rows_have_defined_scores(spark, model):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_scores_match_a_plain_fit_and_scan(spark):
+    # Each of these made-up words has a stem of its own, and so many contexts that all uses count.
+    insults, plain = ["zorg", "blix"], sorted({word[:3] for word in WORDS})[:40]
+    chance = np.random.default_rng(0)
+
+    def words(n_words, abuse):
+        is_insult = chance.random(n_words) < abuse
+        return np.where(is_insult, chance.choice(insults, n_words), chance.choice(plain, n_words))
+
+    texts = [words(40, 0.25 if i % 2 else 0).tolist() for i in range(3000)]
+    tried = [["zorg"], ["zorg"] * 9, *(words(n, 0.02).tolist() for n in (5, 30, 30, 60, 249, 251))]
+    docs = documents(spark, map(" ".join, texts))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = fit_toxicity(docs, labels)
+    spare = {row.doc_id for row in labels.where("toxic + pmod(xxhash64(doc_id), 4) = 0").collect()}
+
+    uses = Counter((word, i % 2) for i, text in enumerate(texts) if i not in spare for word in text)
+    share = sum(n for (_, toxic), n in uses.items() if toxic) / uses.total()
+
+    def log_odds(pooled):
+        clean, toxic = (sum(uses[word, label] for word in pooled) for label in (0, 1))
+        return math.log((toxic / share + 2) / (clean / (1 - share) + 2))
+
+    # All other words are pooled, each with its two stems. No spare text has a segment.
+    scores = dict.fromkeys(plain, log_odds(plain * 3))
+    scores |= {word: log_odds([word]) for word in insults}
+    rate, expected = 1 / (40 * len(spare) + 1), []
+    for text in tried:
+        steps = [scores[word] * (word != last) - 0.02 for word, last in zip(text, [None, *text])]
+        segments = brute_force_segments(steps)
+        found = {round(s - math.log(rate * (len(text) - (b - a) + 1)), 6) for a, b, s in segments}
+        expected.append(0.5 ** (math.exp(-sum(found)) / 1e-7) if found else 0)
+    scored = records(score_toxicity(documents(spark, map(" ".join, tried)), model, 1e-7))
+    assert [row["score"] for row in scored] == pytest.approx(expected)
+    assert 0 < expected[1] < expected[0] < 1
+
+
 def test_a_model_without_examples_finds_nothing(spark):
     docs = documents(spark, [ABUSE])
     nothing = fit_toxicity(docs, spark.createDataFrame([], LABELS))
