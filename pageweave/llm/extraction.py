@@ -4,16 +4,15 @@ A site's boilerplate is what its pages have in common. The token streams of a ho
 end to end and their suffixes sorted; suffixes of distinct pages that agree in a long prefix mark a
 repeat. Blocks that repeats cover are removed, and the unique runs stay.
 
-The markup only sets how much repetition it takes. Inside the article, where quotations and shared
-paragraphs are common, a repeat must be on most pages of the host or of one of its sections.
-Elsewhere two pages are enough. What the page itself marks as furniture goes even on a host's only
-page, which has nothing to be compared with.
+The repeats also say where a page's own text is, and so which element holds its story. The markup
+judges only the unique text that they leave, such as comments; see `story`.
 
-No task holds a whole host:
+No task holds a whole host, and no page or index is ever shuffled:
 
 1. The pages are parsed where they lie, a slice at a time. Each slice sorts the suffixes of its part
-   of each host, and is stored with the runs of equal prefixes that this gives.
-2. Of each set of copies, all pages but one are indexed again, to be taken off the counts.
+   of each host, and is stored with the runs of equal prefixes that this gives. The table is
+   bucketed, so that all later counts travel to the slices.
+2. Of each set of copies, one page is chosen to count for all.
 3. The slices' runs are merged by the fingerprints of their prefixes, which gives every run its
    number of pages in the whole host.
 4. Runs that are on several pages, but not on most, are counted again in each section.
@@ -26,10 +25,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pageweave.llm.arrays import pack, runs, structs, totals_by_key, unpack
-from pageweave.llm.markup import ARTICLE, FURNITURE, MAIN, Block, page_blocks
+from pageweave.llm.markup import Page, parse_page
 from pageweave.llm.page_index import PageIndex, build_index
-from pageweave.llm.sections import SectionRepeats, sections_of
+from pageweave.llm.sections import SectionRepeats, least_section, sections_of
+from pageweave.llm.story import KEPT, MISPLACED, REPEATED, Hints, RepeatRule, judge_blocks
 from pageweave.llm.tables import store_phase, text_or_empty
 from pageweave.llm.words import slices
 from pageweave.session import session_settings
-from pageweave.sources.scratch import Stored
+from pageweave.sources.scratch import Stored, store_bucketed
 
 SLICE_BYTES = 4 * 2**20
 # Fingerprints take three times the room of the stored slices, so a third is merged at a time.
@@ -52,22 +50,7 @@ MERGE_PASSES = 3
 _SLICE = "index array<binary>, versions array<struct<host: long, content: binary, html: long>>"
 _COUNTS = "slice long, range long, counts binary"
 _PARTIAL = f"{_COUNTS}, fingerprints binary"
-_EXTRACTED = "text string, n_blocks long, n_repeated_blocks long"
-
-
-class RepeatRule(NamedTuple):
-    """When a block is boilerplate: if `coverage` of its words lie in repeats of `tokens` or more.
-
-    A repeat must be on `pages` distinct pages. Inside the article it must be on `article_pages`,
-    and on `article_share` of all, in the host or, by more than chance, in a section of the page.
-    Each folder of its address is a section. The start and the end of a block are tokens too.
-    """
-
-    tokens: int = 6
-    coverage: float = 0.8
-    pages: int = 2
-    article_pages: int = 5
-    article_share: float = 0.6
+_EXTRACTED = "text string, n_blocks long, n_repeated_blocks long, n_misplaced_blocks long"
 
 
 def host_of(url: Column) -> Column:
@@ -76,61 +59,20 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.trim(F.coalesce(url, F.lit("")))), pattern, 1)
 
 
-def _main_text(
-    blocks: Sequence[Block], spreads: Sequence[int], n_pages: int, rule: RepeatRule
-) -> str:
-    """Find the article, where most of the page's own text is, and drop the covered blocks."""
-
-    def heaviest(part: str) -> int:
-        weights: Counter[int] = Counter()
-        for block, spread in candidates:
-            weights[getattr(block, part)] += len(block.text) / spread * (not block.is_link)
-        return max(weights, key=weights.get)
-
-    zone = max((block.zone for block in blocks), default=FURNITURE)
-    if zone == FURNITURE:
-        return ""
-    candidates = [(block, spread) for block, spread in zip(blocks, spreads) if block.zone == zone]
-    if zone >= MAIN:
-        region = heaviest("region")
-        candidates = [(block, spread) for block, spread in candidates if block.region == region]
-    container = heaviest("container")
-    article_pages = max(rule.article_pages, rule.article_share * n_pages)
-
-    def in_article(block: Block) -> bool:
-        return zone == ARTICLE or block.container == container or block.element == "h1"
-
-    def stays(block: Block, spread: int) -> bool:
-        if in_article(block):
-            return spread < article_pages
-        return spread < rule.pages and not block.is_link
-
-    kept = [block for block, spread in candidates if stays(block, spread)]
-    # An article of which next to nothing is unique is a copy, not boilerplate.
-    article = [block for block, _ in candidates if in_article(block)]
-    kept_chars, article_chars = (sum(len(block.text) for block in part) for part in (kept, article))
-    is_copy = kept_chars < (1 - rule.coverage) * article_chars
-    return " ".join(block.text for block in (article if is_copy else kept))
-
-
-def _content_digest(blocks: Sequence[Block]) -> bytes:
-    """Equal for pages that are equal but for their furniture."""
-    numbers: dict[int, int] = {}
-    content = [
-        (text, element, zone, is_link, [numbers.setdefault(n, len(numbers)) for n in elements])
-        for text, element, zone, *elements, is_link in blocks
-        if zone != FURNITURE
-    ]
-    return hashlib.blake2b(repr(content).encode(), digest_size=16).digest()
+def _content_digest(page: Page) -> bytes:
+    """Equal for pages that differ only in what cannot be their story."""
+    trust = Hints(page).trust
+    content = "\n".join(block.text for block in page.blocks if trust[block.node])
+    return hashlib.blake2b(content.encode(), digest_size=16).digest()
 
 
 def _indexed_slices(pages: DataFrame, depth: int, slice_bytes: int) -> Stored:
-    """One row for each `slice`: its `index`, and the `names` and `versions` of its pages."""
+    """One row for each `slice`: its `index`, and its pages' `names`, `versions` and `sections`."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in slices(batch["html"], slice_bytes)):
-                parsed = [page_blocks(page.as_py()) for page in rows["html"]]
+                parsed = [parse_page(page.as_py()) for page in rows["html"]]
                 digests = pa.array(map(_content_digest, parsed))
                 values = {
                     "index": pa.array(build_index(parsed, rows["host"].to_numpy(), depth)),
@@ -149,31 +91,35 @@ def _indexed_slices(pages: DataFrame, depth: int, slice_bytes: int) -> Stored:
     )
     schema = StructType.fromDDL(_SLICE).add("names", ArrayType(rows.schema["name"].dataType))
     indexed = rows.sortWithinPartitions("host").mapInArrow(index, schema)
-    return store_phase(indexed.withColumn("slice", F.monotonically_increasing_id()))
+    sections = F.zip_with("names", "versions", lambda name, page: sections_of(name.url, page.host))
+    placed = indexed.withColumns({"slice": F.monotonically_increasing_id(), "sections": sections})
+    return store_bucketed(placed, "slice")
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
-def _indexed_copies(indexed: DataFrame, depth: int) -> Stored:
-    """For each slice that has copies of other pages of their hosts, an `index` of the copies."""
+def _with_originals(indexed: DataFrame) -> DataFrame:
+    """Add each slice's `originals`: the places of the pages that count for all their copies.
+
+    Each comes with the level of the section in which it does so, or -1 for its whole host.
+    """
+    zipped = F.arrays_zip("versions", "sections")
+    pages = indexed.select("slice", F.posexplode(zipped).alias("place", "page"))
+    scopes = F.posexplode(F.array_prepend("page.sections", F.col("page.versions.host")))
+    members = pages.select("slice", "place", "page.versions", scopes.alias("level", "scope"))
+    first = F.min(F.struct("versions.html", "slice", "place", "level")).alias("first")
+    firsts = members.groupBy("scope", "versions.content").agg(first).select("first.*")
+    places = F.collect_list(F.array("place", F.col("level") - 1)).alias("originals")
+    originals = store_phase(firsts.groupBy("slice").agg(places)).rows
+    return indexed.join(originals.hint("merge"), "slice", "left")
 
-    def index_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each_row(batches):
-            index = PageIndex(row["index"], depth)
-            copies = np.setdiff1d(np.arange(len(index.hosts)), row["originals"] or [])
-            if len(copies):
-                pages = index.pages()
-                parts = build_index([pages[place] for place in copies], index.hosts[copies], depth)
-                yield pa.record_batch({"index": [parts]})
 
-    pages = indexed.select("slice", F.posexplode("versions").alias("place", "version"))
-    first = F.min(F.struct("version.html", "slice", "place")).alias("first")
-    firsts = pages.groupBy("version.host", "version.content").agg(first).select("first.*")
-    originals = firsts.groupBy("slice").agg(F.collect_list("place").alias("originals"))
-    marked = indexed.select("slice", "index").join(originals.hint("merge"), "slice", "left")
-    return store_phase(marked.mapInArrow(index_copies, "index array<binary>"))
+def _originals(listed: list | None, of_sections: bool) -> np.ndarray:
+    """The places and levels of a slice's `originals`, in sections or else in hosts."""
+    originals = np.array(listed or [], np.int64).reshape(-1, 2)
+    return originals[(originals[:, 1] >= 0) == of_sections].T
 
 
 def _ranges(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -224,18 +170,17 @@ def _totals(fingerprints: np.ndarray, merged: pa.Table, n_ranges: int) -> np.nda
 def _merged_counts(indexed: DataFrame, depth: int, n_ranges: int, wanted: range) -> DataFrame:
     """For each `slice` and `wanted` range, the `counts` of its prefixes' pages in all slices.
 
-    An index without a slice holds copies, whose counts are subtracted. A prefix is sent once per
-    index, however many pages have it, so a site's menu is no hot key. The answer has the order of
-    the question, and so needs no fingerprints.
+    A prefix is sent once per slice, however many pages have it, so a site's menu is no hot key. The
+    answer has the order of the question, and so needs no fingerprints.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
             index = PageIndex(row["index"], depth)
-            counts = index.page_counts() * (-1 if row["slice"] is None else 1)
+            counts = index.page_counts(_originals(row["originals"], of_sections=False)[0])
             yield _by_range(row["slice"], index.fingerprints(), counts, n_ranges, wanted)
 
-    return _added_up(indexed.mapInArrow(send, _PARTIAL))
+    return _added_up(indexed.select("slice", "index", "originals").mapInArrow(send, _PARTIAL))
 
 
 def _open_slice(
@@ -245,7 +190,8 @@ def _open_slice(
     index = PageIndex(row["index"][0].as_py(), rule.tokens)
     fingerprints = index.fingerprints()
     counts = _totals(fingerprints, merged, n_ranges)
-    starts, pages, prefixes = index.partial_repeats(counts, rule.article_pages, rule.article_share)
+    least = max(rule.pages, least_section(rule.story_share))
+    starts, pages, prefixes = index.partial_repeats(counts, least, rule.story_share)
     repeats = SectionRepeats(row["sections"][0].values, pages, fingerprints[prefixes])
     return index, counts, starts, repeats
 
@@ -257,20 +203,12 @@ def _section_counts(
 
     def send(row: pa.Table, merged: pa.Table) -> pa.Table:
         *_, repeats = _open_slice(row, merged, rule, n_ranges)
-        originals = np.array(row["originals"][0].as_py() or [], np.int64).reshape(-1, 2)
-        counts, slice_ = repeats.page_counts(*originals.T), row["slice"][0].as_py()
+        originals = _originals(row["originals"][0].as_py(), of_sections=True)
+        counts, slice_ = repeats.page_counts(*originals), row["slice"][0].as_py()
         return pa.table(_by_range(slice_, repeats.fingerprints, counts, n_ranges, range(n_ranges)))
 
-    zipped = F.arrays_zip("versions", "sections")
-    pages = indexed.select("slice", F.posexplode(zipped).alias("place", "page"))
-    levels = F.posexplode("page.sections").alias("level", "section")
-    members = pages.select("slice", "place", "page.versions", levels)
-    first = F.min(F.struct("versions.html", "slice", "place", "level")).alias("first")
-    firsts = members.groupBy("section", "versions.content").agg(first).select("first.*")
-    places = F.collect_list(F.array("place", "level")).alias("originals")
-    originals = firsts.groupBy("slice").agg(places).hint("merge")
-    marked = indexed.select("slice", "index", "sections").join(originals, "slice", "left")
-    together = marked.groupBy("slice").cogroup(of_hosts.groupBy("slice"))
+    needed = indexed.select("slice", "index", "sections", "originals")
+    together = needed.groupBy("slice").cogroup(of_hosts.groupBy("slice"))
     return _added_up(together.applyInArrow(send, _PARTIAL))
 
 
@@ -279,17 +217,22 @@ def _extract_slice(row: pa.Table, merged: pa.Table, rule: RepeatRule, n_ranges:
     by_section = merged["by_section"].to_numpy()
     index, counts, starts, repeats = _open_slice(row, merged.filter(~by_section), rule, n_ranges)
     in_sections = _totals(repeats.fingerprints, merged.filter(by_section), n_ranges)
-    widespread = repeats.widespread(in_sections, rule.article_pages, rule.article_share)
-    spreads = index.block_spreads(counts, rule.coverage, starts[widespread])
-    pages = zip(index.pages(), spreads, index.host_sizes(counts))
+    widespread = repeats.widespread(in_sections, rule.story_share)
+    pages, spreads = index.pages(), index.block_spreads(counts, rule.coverage, starts[widespread])
+    evidence = zip(pages, spreads, index.edge_spreads(counts), index.host_sizes(counts))
+    judged = [judge_blocks(*of_page, rule) for of_page in evidence]
     page_ids, urls = row["names"][0].values.flatten()
     return pa.table(
         {
             "page_id": page_ids,
             "url": urls,
-            "text": [_main_text(*page, rule) for page in pages],
-            "n_blocks": list(map(len, spreads)),
-            "n_repeated_blocks": [sum(n >= rule.pages for n in spread) for spread in spreads],
+            "text": [
+                " ".join(block.text for block, verdict in zip(page.blocks, own) if verdict == KEPT)
+                for page, own in zip(pages, judged)
+            ],
+            "n_blocks": list(map(len, judged)),
+            "n_repeated_blocks": [verdicts.count(REPEATED) for verdicts in judged],
+            "n_misplaced_blocks": [verdicts.count(MISPLACED) for verdicts in judged],
         }
     )
 
@@ -303,7 +246,8 @@ def extract_main_text(
 ) -> DataFrame:
     """The main `text` of each row (`page_id`, `url`, `html`): its kept blocks, joined by spaces.
 
-    `n_blocks` and `n_repeated_blocks` count the page's blocks and those it shares with other pages.
+    Of its `n_blocks`, repeats removed `n_repeated_blocks`, and `n_misplaced_blocks` were unique but
+    no part of the story.
 
     The pages are read and parsed once, `slice_bytes` at a time, and every page is compared with all
     others of its host. The slices are merged in so many `passes`; fewer take less time and more
@@ -311,30 +255,26 @@ def extract_main_text(
 
     Null, empty and textless pages give the empty text, and long pages are read whole. Pages without
     a host form one host. Copies of a page, like repeated rows, count as one page and all keep their
-    text. Of two equally heavy articles the first is taken. Other columns are ignored; an empty
-    table gives no rows.
+    text. Of two equally heavy stories with other text between them, the first is taken. Other
+    columns are ignored; an empty table gives no rows.
     """
     if rule.tokens < 2 or not 0 < rule.coverage <= 1:
         raise ValueError("a repeat needs at least two tokens, and a coverage above 0 and up to 1")
-    if min(slice_bytes, passes) < 1:
-        raise ValueError("slice_bytes and passes must be positive")
+    if not 0 < rule.story_share < 1 or min(rule.pages - 1, slice_bytes, passes) < 1:
+        raise ValueError("a repeat needs two pages, a share between 0 and 1, and positive sizes")
     indexed = _indexed_slices(pages, rule.tokens, slice_bytes)
-    copies = _indexed_copies(indexed.rows, rule.tokens)
-    both = copies.rows.unionByName(indexed.rows.select("slice", "index"), allowMissingColumns=True)
+    counted = _with_originals(indexed.rows)
     per_pass = max(1, math.ceil(indexed.count / passes))
     n_ranges = passes * per_pass
     merged = [
-        _merged_counts(both, rule.tokens, n_ranges, range(first, first + per_pass))
+        _merged_counts(counted, rule.tokens, n_ranges, range(first, first + per_pass))
         for first in range(0, n_ranges, per_pass)
     ]
-    copies.discard()
-    sections = F.zip_with("names", "versions", lambda name, page: sections_of(name.url, page.host))
-    placed = indexed.rows.withColumn("sections", sections)
     of_hosts = reduce(DataFrame.union, merged)
     counts = of_hosts.withColumn("by_section", F.lit(False)).union(
-        _section_counts(placed, of_hosts, rule, n_ranges).withColumn("by_section", F.lit(True))
+        _section_counts(counted, of_hosts, rule, n_ranges).withColumn("by_section", F.lit(True))
     )
-    together = placed.drop("versions").groupBy("slice").cogroup(counts.groupBy("slice"))
+    together = indexed.rows.drop("versions").groupBy("slice").cogroup(counts.groupBy("slice"))
     schema = StructType([*pages.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
     return together.applyInArrow(
         lambda row, its_counts: _extract_slice(row, its_counts, rule, n_ranges), schema

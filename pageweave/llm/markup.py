@@ -1,30 +1,37 @@
-"""Cutting a web page into blocks of text, with what the markup says about each block."""
+"""Cutting a web page into blocks of text, and the outline of the elements around them."""
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
-# What the markup claims a block to be, in rising order of trust.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# What an element of the outline is: a mere box, a part of a text, or one that says what it holds.
+BOX, PART, SECTION, ARTICLE, MAIN = range(5)
+# What speaks against it: nothing, a word in its name, or its tag or whole name.
+TRUSTED, SUSPECT, FURNITURE, MENU = range(4)
 
 # Elements whose content is no text of the page.
 _OPAQUE = set("script style title textarea noscript template iframe svg select".split())
 # Elements without content or end tag; the first two end a block.
 _BREAKS = {"br", "hr"}
 _VOID = _BREAKS | set("area base col embed img input link meta source track wbr".split())
-# Elements that hold a page's menus, headers, footers, sidebars and forms.
-_FURNITURE = set("nav header footer aside form menu dialog button".split())
-# Elements that group paragraphs, and those that are or lay out paragraphs.
-_CONTAINERS = _FURNITURE | set("html body main article section div td center details".split())
-_BLOCKS = _CONTAINERS | set(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address summary "
-    "table caption thead tbody tfoot tr th fieldset legend".split()
+# Elements that hold a page's menus, and its headers, footers, sidebars and forms.
+_MENUS = {"nav", "menu", "button"}
+_FURNITURE = _MENUS | {"header", "footer", "aside", "form", "dialog"}
+# Elements that group paragraphs, with their roles, and those that are or lay out paragraphs.
+_ROLES = dict.fromkeys([*_FURNITURE, "div", "center"], BOX) | dict.fromkeys(["td", "details"], PART)
+_ROLES |= {"section": SECTION, "article": ARTICLE, "main": MAIN}
+_BLOCKS = set(_ROLES) | set(
+    "html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address "
+    "summary table caption thead tbody tfoot tr th fieldset legend".split()
 )
 # Elements that the next one of their kind closes.
 _SIBLINGS = set("li dt dd td th tr".split())
+# Elements inside which class names only colour the syntax.
+_CODE = {"pre", "code", "kbd", "samp"}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -32,118 +39,158 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names, ids and roles that start or end with one of these words mark furniture.
-_FURNITURE_WORDS = (
-    "ads?|advert(?:s|isement|ising)?|sponsor(?:ed)?|promo|banner|nav(?:bar|igation)?|menu|"
-    "breadcrumbs?|masthead|footer|contentinfo|sidebar|complementary|related|share|social|"
-    "cookies?|consent|notice|newsletter|subscribe|popup|modal|dialog|comments?|pagination"
+# The words by which class names, ids and roles call furniture, and those that only place it.
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar "
+    "navigation menu breadcrumb breadcrumbs masthead footer contentinfo sidebar complementary "
+    "related share social cookie cookies consent notice newsletter subscribe popup modal dialog "
+    "pagination".split()
 )
-_FURNITURE_NAME = re.compile(
-    rf"(?!(?:has|with|no|tag|category)[-_])"
-    rf"(?:(?:{_FURNITURE_WORDS})(?:[-_\d].*)?|.*[-_](?:{_FURNITURE_WORDS}))"
+_LAYOUT_WORDS = set(
+    "top bottom left right side main site page post posts article articles stories content user "
+    "reader area bar block body box button buttons container form inline item link links list "
+    "section signup slot text thread unit widget wrap wrapper".split()
 )
 
 
-class Block(NamedTuple):
-    """A run of text between block boundaries.
+class Node(NamedTuple):
+    """An element of the outline. `style` is a hash of its class names, or 0 without any."""
+
+    parent: int
+    role: int
+    doubt: int
+    style: int
 
-    `element` is the tag around it and `zone` what the markup claims it to be. `region` numbers the
-    element that makes this claim, and `container` the nearest element that groups paragraphs.
-    """
+
+class Block(NamedTuple):
+    """A run of text between block boundaries, the `element` around it and its `node`."""
 
     text: str
     element: str
-    zone: int
-    region: int
-    container: int
+    node: int
     is_link: bool
 
 
+class Page(NamedTuple):
+    """The `blocks` and the `nodes` of a page, both in page order. Node 0 is the page itself."""
+
+    blocks: list[Block]
+    nodes: list[Node]
+
+
 class _Open(NamedTuple):
     element: str
-    zone: int
-    region: int
-    container: int
-
-
-def _claimed_zone(element: str, attribute_text: str, outer: _Open) -> int:
-    """The zone inside an element."""
-    if element in ("html", "body") or outer.element == "pre":
-        return outer.zone
-    attributes = {
-        name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())
-    }
-    if element == "main" or attributes.get("role") == "main":
-        return max(outer.zone, MAIN)
-    if element in _FURNITURE and (element, outer.zone) != ("header", ARTICLE):
-        return FURNITURE
-    if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-        style = attributes.get("style", "").replace(" ", "")
-        if "hidden" in attributes or "display:none" in style:
-            return FURNITURE
-        if any(map(_FURNITURE_NAME.fullmatch, names)):
-            return FURNITURE
-    if element == "article":
-        # An article inside another is a comment on it.
-        return FURNITURE if outer.zone in (FURNITURE, ARTICLE) else ARTICLE
-    return outer.zone
+    node: int
+    is_hidden: bool
+    is_code: bool
+
+
+def _doubt_of_name(name: str, telling: set[str] = _FURNITURE_WORDS) -> int:
+    """A name like `share-buttons` calls its element furniture; `share-price` only may."""
+    words = set(re.findall("[a-z]+", name))
+    if words.isdisjoint(_FURNITURE_WORDS):
+        return TRUSTED
+    return FURNITURE if words - _LAYOUT_WORDS <= telling else SUSPECT
+
+
+def _doubt_of_names(element: str, attributes: dict[str, str]) -> int:
+    names = f"{attributes.get('class', '')} {attributes.get('role', '')}".split()
+    # The id of a section or a heading is usually made from its title.
+    is_titled = element == "section" or element[1:].isdigit()
+    telling = _COMMENT_WORDS if is_titled else _FURNITURE_WORDS
+    return max([_doubt_of_name(attributes.get("id", ""), telling), *map(_doubt_of_name, names)])
+
+
+def _attributes(element: str, text: str) -> dict[str, str]:
+    """An element's attributes in lower case. Those of the whole page say nothing of its parts."""
+    found = () if element in ("html", "body") else _ATTRIBUTE.findall(text.lower())
+    return {name: value.strip("\"'") for name, value in found}
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
 class _Reader:
     """Follows the open elements of one page, forgiving missing and stray end tags."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack = [_Open("", UNMARKED, 0, 0)]
+        self.page = Page([], [Node(0, BOX, TRUSTED, 0)])
+        self._stack = [_Open("", 0, False, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._stack[-1].is_hidden:
             self._pieces.append(html.unescape(raw))
             self._link_chars += self._in_link and len(self._pieces[-1])
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, *self._stack[-1], 2 * self._link_chars > len(text)))
+            element, node, _, _ = self._stack[-1]
+            self.page.blocks.append(Block(text, element, node, 2 * self._link_chars > len(text)))
         self._pieces, self._link_chars = [], 0
 
-    def start(self, element: str, attributes: str, number: int) -> None:
+    def start(self, element: str, attribute_text: str) -> None:
         self._in_link |= element == "a"
-        if element in _BREAKS:
-            self.end_block()
         is_block = element in _BLOCKS
-        if element in _VOID or not (is_block or attributes or self._open[element]):
+        if is_block or element in _BREAKS:
+            self.end_block()
+        is_followed = is_block or element in _CODE or self._open[element]
+        if element in _VOID or not (is_followed or attribute_text):
             return
         if is_block and self._stack[-1].element == "p":
             self.end("p")
         if element in _SIBLINGS and self._stack[-1].element == element:
             self.end(element)
-        outer = self._stack[-1]
-        zone = _claimed_zone(element, attributes, outer)
-        if is_block or zone != outer.zone or self._open[element]:
-            self.end_block()
-            region = outer.region if zone == outer.zone else number
-            container = number if element in _CONTAINERS else outer.container
-            self._stack.append(_Open(element, zone, region, container))
+        attributes, outer = _attributes(element, attribute_text), self._stack[-1]
+        node, hides = self._node(element, attributes, outer), _hides(attributes)
+        if is_followed or hides or node != outer.node:
+            in_code = outer.is_code and (not is_block or self._open["pre"] > 0)
+            is_hidden, is_code = hides or outer.is_hidden, in_code or element in _CODE
+            self._stack.append(_Open(element, node, is_hidden, is_code))
             self._open[element] += 1
 
+    def _node(self, element: str, attributes: dict[str, str], outer: _Open) -> int:
+        """The node of an element's text: a new one if it groups paragraphs or is doubted."""
+        role = MAIN if attributes.get("role") == "main" else _ROLES.get(element)
+        # Names say nothing about code, or about a few words of a paragraph.
+        stands_alone = element in _BLOCKS or (
+            outer.element in _ROLES and all(map(str.isspace, self._pieces))
+        )
+        is_named = attributes and stands_alone and not outer.is_code
+        doubt = _doubt_of_names(element, attributes) if is_named else TRUSTED
+        if element == "header" and any(map(self._open.get, ("article", "main", "section"))):
+            role = None
+        elif element in _FURNITURE:
+            doubt = MENU if element in _MENUS else FURNITURE
+        elif role == ARTICLE and self._open["article"]:
+            # An article inside another is a comment on it.
+            doubt = FURNITURE
+        if role is None and doubt == TRUSTED:
+            return outer.node
+        style = zlib.crc32(attributes.get("class", "").encode()) >> 1
+        self.page.nodes.append(Node(outer.node, PART if role is None else role, doubt, style))
+        return len(self.page.nodes) - 1
+
     def end(self, element: str) -> None:
         self._in_link &= element != "a" and element not in _BLOCKS
-        if element in _BLOCKS or self._open[element]:
+        if element in _BLOCKS:
             self.end_block()
-        still_open = self._open[element] - 1
-        while self._open[element] > max(still_open, 0):
+        still_open = max(self._open[element] - 1, 0)
+        while self._open[element] > still_open:
+            if self._stack[-1].node != self._stack[-2].node:
+                self.end_block()
             self._open[self._stack.pop().element] -= 1
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space made single spaces."""
+def parse_page(source: str) -> Page:
+    """A page's blocks and outline, with references decoded and white space made single spaces."""
     reader, position = _Reader(), 0
-    while tag := _TAG.search(page, position):
-        reader.text(page[position : tag.start()])
+    while tag := _TAG.search(source, position):
+        reader.text(source[position : tag.start()])
         position = tag.end()
         is_end, element, attributes = tag.groups()
         if not element:
@@ -152,10 +199,10 @@ def page_blocks(page: str) -> list[Block]:
         if is_end:
             reader.end(element)
         elif element not in _OPAQUE:
-            reader.start(element, attributes, position)
+            reader.start(element, attributes)
         elif not attributes.endswith("/"):
-            end = re.compile(rf"</{element}\b[^>]*>?", re.IGNORECASE).search(page, position)
-            position = end.end() if end else len(page)
-    reader.text(page[position:])
+            end = re.compile(rf"</{element}\b[^>]*>?", re.IGNORECASE).search(source, position)
+            position = end.end() if end else len(source)
+    reader.text(source[position:])
     reader.end_block()
-    return reader.blocks
+    return reader.page

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from pageweave.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads, runs, unpack
-from pageweave.llm.markup import Block
+from pageweave.llm.markup import Block, Node, Page
 from pageweave.llm.suffixes import sort_suffixes
 
-# A block's page and number of tokens, followed by its zone, region, container and `is_link`.
-_BLOCK_FIELDS = 6
+# A block's page and number of tokens, followed by its node and `is_link`.
+_BLOCK_FIELDS = 4
 _ZSTD_LEVEL = 5
 
 
@@ -40,16 +40,23 @@ def _links(tokens: np.ndarray, page_sizes: np.ndarray, depth: int) -> np.ndarray
     return places - firsts[ranks]
 
 
-def build_index(pages: Sequence[Sequence[Block]], hosts: np.ndarray, depth: int) -> list[bytes]:
+def _marked(blocks: Sequence[Block]) -> Iterator[str]:
+    """Each block between two tokens that name its element, and say if a node ends there."""
+    nodes = [None, *(block.node for block in blocks), None]
+    for before, (text, element, node, _), after in zip(nodes, blocks, nodes[2:]):
+        yield f"{'<['[node != before]}{element}\n {text} {element}{'>]'[node != after]}\n"
+
+
+def build_index(pages: Sequence[Page], hosts: np.ndarray, depth: int) -> list[bytes]:
     """The compressed parts of a `PageIndex`. The pages of each of the hashed `hosts` are adjacent.
 
     Each host's token streams are laid end to end, and their suffixes sorted to `depth` tokens.
     """
-    blocks = [block for page in pages for block in page]
-    marked = [f"<{block.element}\n {block.text} {block.element}>\n" for block in blocks]
+    blocks = [block for page in pages for block in page.blocks]
+    marked = [text for page in pages for text in _marked(page.blocks)]
     split = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
     encoded, sizes = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
-    tokens, n_blocks = encoded.indices.to_numpy(), np.array(list(map(len, pages)))
+    tokens, n_blocks = encoded.indices.to_numpy(), np.array([len(page.blocks) for page in pages])
     starts = offsets_of(sizes)[offsets_of(n_blocks)]
     of_hosts = (starts[first : first + count + 1] for first, count in zip(*runs(hosts)))
     links = np.concatenate([_links(tokens[at[0] : at[-1]], np.diff(at), depth) for at in of_hosts])
@@ -60,8 +67,9 @@ def build_index(pages: Sequence[Sequence[Block]], hosts: np.ndarray, depth: int)
     # Words are numbered in order of appearance, so a word's first use is stored as a mere zero.
     is_new = np.diff(np.maximum.accumulate(tokens), prepend=-1) > 0
     codes = np.where(is_new, 0, tokens + 1)
-    numbers = (values.astype(np.int32) for values in (word_sizes, codes, links, fields))
-    return [_compress(values) for values in (hosts, letters, *numbers)]
+    nodes = np.array([node for page in pages for node in page.nodes]).T
+    numbers = word_sizes, codes, links, fields, nodes, np.array([len(page.nodes) for page in pages])
+    return list(map(_compress, (hosts, letters, *(values.astype(np.int32) for values in numbers))))
 
 
 class PageIndex:
@@ -73,7 +81,9 @@ class PageIndex:
 
     def __init__(self, parts: Sequence[bytes], depth: int) -> None:
         hosts, letters, *numbers = parts
-        word_sizes, codes, links, fields = (_decompress(part, np.int32) for part in numbers)
+        word_sizes, codes, links, fields, *self._outlines = (
+            _decompress(part, np.int32) for part in numbers
+        )
         self._tokens = np.where(codes == 0, np.cumsum(codes == 0), codes) - 1
         self._letters, self._word_sizes = _decompress(letters, np.uint8), word_sizes
         self._block_pages, self._block_sizes, *self._markup = fields.reshape(_BLOCK_FIELDS, -1)
@@ -88,11 +98,13 @@ class PageIndex:
         prefix_at[self._firsts] = np.arange(len(self._firsts))
         self._prefixes = prefix_at[self._starts - back]
 
-    def page_counts(self) -> np.ndarray:
-        """For each prefix, the number of pages that have it."""
-        base = len(self.hosts)
-        uses = np.sort(self._prefixes * base + self._page_of[self._starts])
-        return np.append(np.bincount(uses[run_heads(uses)] // base), np.bincount(self._host_of))
+    def page_counts(self, pages: np.ndarray) -> np.ndarray:
+        """For each prefix, how many of the pages at the given places have it."""
+        base, users = len(self.hosts), self._page_of[self._starts]
+        uses = np.sort((self._prefixes * base + users)[np.isin(users, pages, kind="table")])
+        of_prefixes = np.bincount(uses[run_heads(uses)] // base, minlength=len(self._firsts))
+        of_hosts = np.bincount(self._host_of[pages], minlength=len(self._distinct_hosts))
+        return np.append(of_prefixes, of_hosts)
 
     def fingerprints(self) -> np.ndarray:
         """For each prefix, a 64-bit hash of its host and tokens that is the same in every index."""
@@ -109,7 +121,7 @@ class PageIndex:
         return page_counts[len(self._firsts) + self._host_of].tolist()
 
     def partial_repeats(
-        self, page_counts: np.ndarray, least: int, share: float
+        self, page_counts: np.ndarray, least: float, share: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, page and prefix of each repeat on `least` pages but under `share` of all."""
         uses = np.flatnonzero((page_counts >= least)[self._prefixes])
@@ -126,8 +138,7 @@ class PageIndex:
         A spread is at least 1, even on a page that was not counted. The repeats that start at the
         places in `everywhere` count as being on all pages of their host.
         """
-        found_on = np.ones(len(self._tokens), np.int64)
-        found_on[self._starts] = np.maximum(page_counts[self._prefixes], 1)
+        found_on = self._found_on(page_counts)
         if everywhere is not None:
             found_on[everywhere] = np.array(self.host_sizes(page_counts))[self._page_of[everywhere]]
         covering = found_on.copy()
@@ -142,8 +153,15 @@ class PageIndex:
         spreads = ascending[offsets[1:] - np.ceil(coverage * (sizes - 2)).astype(int)] % base
         return self._by_page(spreads.tolist())
 
-    def pages(self) -> list[list[Block]]:
-        """The blocks of each page, as they were given."""
+    def edge_spreads(self, page_counts: np.ndarray) -> list[list[int]]:
+        """For each page's blocks, on how many pages their words open or close a node, as here."""
+        found_on, offsets = self._found_on(page_counts), offsets_of(self._block_sizes)
+        opens = run_heads(self._block_pages, self._markup[0])
+        closing = found_on.take(offsets[1:] - self._depth, mode="clip") * np.roll(opens, -1)
+        return self._by_page(np.maximum(found_on[offsets[:-1]] * opens, closing).tolist())
+
+    def pages(self) -> list[Page]:
+        """The pages, as they were given."""
         buffers = map(pa.py_buffer, (offsets_of(self._word_sizes), self._letters))
         words = pa.LargeStringArray.from_buffers(len(self._word_sizes), *buffers).take(self._tokens)
         split = pa.LargeListArray.from_arrays(offsets_of(self._block_sizes), words)
@@ -152,7 +170,15 @@ class PageIndex:
         for text, *markup in zip(marked, *(field.tolist() for field in self._markup)):
             end = text.index("\n")
             blocks.append(Block(text[end + 2 : -end - 2], text[1:end], *markup))
-        return self._by_page(blocks)
+        fields, n_nodes = self._outlines
+        nodes = map(Node._make, fields.reshape(len(Node._fields), -1).T.tolist())
+        return [Page(own, list(islice(nodes, n))) for own, n in zip(self._by_page(blocks), n_nodes)]
+
+    def _found_on(self, page_counts: np.ndarray) -> np.ndarray:
+        """For each token, the number of pages that have the prefix which starts there."""
+        found_on = np.ones(len(self._tokens), np.int64)
+        found_on[self._starts] = np.maximum(page_counts[self._prefixes], 1)
+        return found_on
 
     def _by_page(self, of_blocks: list) -> list[list]:
         bounds = np.searchsorted(self._block_pages, np.arange(len(self.hosts) + 1))

@@ -134,7 +134,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page."""
     extracted = extract_main_text(read_spread(spark, folder, "pages", "page_id"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
+    return extracted.select("page_id", "url", "text", n_chars, *extracted.columns[3:])
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,17 @@ from pageweave.llm.arrays import mix, offsets_of, owners_of, ranges
 
 # Among a host's many small sections, some have a common sentence on most pages by mere chance.
 STANDARD_ERRORS = 2
+_ROUNDING = 1e-9
+
+
+def clearly_over(share: float, n_pages: np.ndarray | int) -> np.ndarray | float:
+    """How many of `n_pages` are over `share` of them by more than chance."""
+    return share * n_pages + STANDARD_ERRORS * (n_pages * share * (1 - share)) ** 0.5 - _ROUNDING
+
+
+def least_section(share: float) -> float:
+    """The fewest pages that can be `clearly_over` a share."""
+    return STANDARD_ERRORS**2 * share / (1 - share) - _ROUNDING
 
 
 def sections_of(url: Column, host: Column) -> Column:
@@ -47,8 +58,7 @@ class SectionRepeats:
         keys = np.append(self._section_keys[counted], pairs // base)
         return np.bincount(keys, minlength=len(self.fingerprints))
 
-    def widespread(self, page_counts: np.ndarray, least: int, share: float) -> np.ndarray:
-        """The uses whose prefix is on `least` pages of a section, and clearly over `share`."""
+    def widespread(self, page_counts: np.ndarray, share: float) -> np.ndarray:
+        """The uses whose prefix is on clearly over `share` of the pages of a section."""
         sizes = page_counts[self._section_keys[self._members]]
-        needed = share * sizes + STANDARD_ERRORS * np.sqrt(sizes * share * max(1 - share, 0))
-        return self._uses[page_counts[self._pair_keys] >= np.maximum(least, needed)]
+        return self._uses[page_counts[self._pair_keys] >= clearly_over(share, sizes)]

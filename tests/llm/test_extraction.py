@@ -3,16 +3,22 @@
 import html
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pageweave.llm.extraction import RepeatRule, extract_main_text
-from pageweave.llm.markup import FURNITURE, page_blocks
+from pageweave.llm.extraction import extract_main_text
+from pageweave.llm.markup import FURNITURE, MAIN, parse_page
 from pageweave.llm.page_index import PageIndex, build_index
 from pageweave.llm.queries import main_texts
+from pageweave.llm.story import KEPT, RepeatRule, judge_blocks
 from tests.llm.support import prose, records, table_rows
+from tests.support.compare import physical_plan
 
+STORY, SEQUEL, REMARK = prose(60, "story"), prose(50, "sequel"), prose(25, "remark")
 PAGES = "page_id long, url string, html string, text int"
 
 
@@ -27,27 +33,81 @@ def extracted(spark, pages, **options):
         ("<P>a<b>b</b> &amp;lt;&#233;\n c<br>d<p>e < f", ["ab &lt;é c", "d", "e < f"]),
         ('<title>t</title><script>"</p>"</SCRIPT ><!-- <p>x --><p title="a>b">c', ["c"]),
         ("<div class='top-ad'><div>x</div>y</div>a</span></div>b", ["a", "b"]),
-        ("<p class=notice>x<p>a <span hidden>y<span>z</span>z</span>b", ["a", "b"]),
+        ("<p class=notice>x<p>a <span hidden>y<span>z</span>z</span>b", ["a b"]),
         ("<header>x</header><article><header>a</header><article>x</article>b", ["a", "b"]),
         ("<form><main>a</main>x</form><div class='has-sidebar shadow'>b<style>x", ["a", "b"]),
     ],
 )
 def test_blocks_of_untidy_markup(page, texts):
-    assert [block.text for block in page_blocks(page) if block.zone != FURNITURE] == texts
+    def is_furniture(number):
+        parent, role, doubt, _ = nodes[number]
+        return number and role != MAIN and (doubt >= FURNITURE or is_furniture(parent))
+
+    blocks, nodes = parse_page(page)
+    assert [block.text for block in blocks if not is_furniture(block.node)] == texts
+
+
+LAYOUTS = [
+    ('<article class="post comments-open"><p>{a}<p>{b}</article>', "{a} {b}"),
+    ('<div class="layout-with-sidebar"><article>{a}</article><aside>{x}</aside></div>', "{a}"),
+    ('<div class="sidebar"><p>{a}<p>{b}</div><div>Imprint</div>', "{a} {b}"),
+    ("<h1>Site</h1><form><article><p>{a}<p>{b}</article><footer>{x}</footer></form>", "{a} {b}"),
+    ("<form><div><p>{a}<p>{b}</div><div>{x}</div></form>", "{a} {b}"),
+    ('<article><p>{a}<section id="related-work"><p>{b}</section></article>', "{a} {b}"),
+    ('<div><p>{a}<section id="social-history"><p>{b}</section></div>', "{a} {b}"),
+    ('<article><p>{a}<section id="cookies">{b}</section><section id="comments">{x}', "{a} {b}"),
+    ('<article><p>{a} <code>f(<span class="comment">/**/</span>)</code></article>', "{a} f(/**/)"),
+    ("<main><p>{a}<p>{b}</main><article>Read next: other</article>", "{a} {b}"),
+    ("<main><h1>{b}</h1><div><p>{a}</div><article>{x}</article></main>", "{b} {a}"),
+    ("<div><p>{a}<p>{b}</div><div>{x}</div><div><p>{x}</div>", "{a} {b}"),
+    ("<h1>{b}</h1><p>{a}</p><div>{x}</div>", "{b} {a}"),
+    ("<div><h1>{b}</h1><p>{a}</div><div><p>{x} {x} {x} {x} {x} {x}</div>", "{b} {a}"),
+    ('<article>{a}</article><div class="comments"><article>{x} {x} {x} {x}</article></div>', "{a}"),
+    ('<article><p>{a}</p><span class="ad">{x}</span><p>{b}<div class="share-bar">{x}', "{a} {b}"),
+    ("<article>{a}</article><aside>{x}</aside><article>{b}</article><article>More", "{a} {b}"),
+    ('<div class="text"><p>{a}</div><div class="text"><p>{b}</div><div><p>{x}</div>', "{a} {b}"),
+    ("<table><tr><td><a href=1>{x}</a><td><p>{a}<table><tr><td>{b}</table></table>", "{a} {b}"),
+    ('<div class="ad">{x}</div><article></article>', ""),
+]
+
+
+@pytest.mark.parametrize(("layout", "expected"), LAYOUTS)
+def test_the_story_of_a_page_that_has_nothing_to_compare_with(layout, expected):
+    texts = {"a": STORY, "b": SEQUEL, "x": REMARK}
+    page = parse_page(f"<nav>Home</nav>{layout.format(**texts)}")
+    unique = [1] * len(page.blocks)
+    verdicts = judge_blocks(page, unique, unique, 1, RepeatRule())
+    kept = [block.text for block, verdict in zip(page.blocks, verdicts) if verdict == KEPT]
+    assert " ".join(kept) == expected.format(**texts)
+
+
+def test_every_layout_as_a_site_and_a_notice_in_the_stories_of_hosts_of_any_size(spark):
+    pages, expected = [], []
+    for host, (layout, story) in enumerate(filter(all, LAYOUTS)):
+        for i in range(6):
+            texts = {"a": prose(60, f"a{i}"), "b": prose(50, f"b{i}"), "x": prose(25, f"x{i}")}
+            pages.append((f"//{host}.example", f"<div>{REMARK}</div>{layout.format(**texts)}"))
+            expected.append(story.format(**texts))
+    for size in (1, 2, 3, 4, 5, 6):
+        for i in range(size):
+            # The notice is nine tenths of the article.
+            pages.append((f"//of{size}.example", f"<article><p>{prose(7, i)}<p>{STORY}</article>"))
+            expected.append(prose(7, i) if size > 1 else f"{prose(7, i)} {STORY}")
+    assert extracted(spark, pages) == expected
 
 
 def test_spreads_match_a_count_of_all_substrings():
     chance, rule = random.Random(0), RepeatRule(tokens=3, coverage=1)
     words = lambda: " ".join(chance.choices("abcd", k=chance.randint(1, 6)))
-    pages = [page_blocks("".join(f"<p>{words()}" for _ in range(n % 4))) for n in range(20)]
-    streams = [[t for block in page for t in ("<", *block.text.split(), ">")] for page in pages]
-    texts, expected = ["".join(stream) for stream in streams], []
+    pages = [parse_page("".join(f"<p>{words()}" for _ in range(n % 4))) for n in range(20)]
+    streams = [[t for b in page.blocks for t in ("<", *b.text.split(), ">")] for page in pages]
+    texts, expected = [re.sub("^<(.*)>$", r"[\1]", "".join(stream)) for stream in streams], []
     for text in texts:
         found_on = [sum(text[i : i + 3] in other for other in texts) for i in range(len(text) - 2)]
         for block in re.finditer("[a-d]+", text):
             expected.append(min(max(found_on[max(0, i - 2) : i + 1]) for i in range(*block.span())))
     index = PageIndex(build_index(pages, np.zeros(len(pages), np.int64), rule.tokens), rule.tokens)
-    counts = index.page_counts()
+    counts = index.page_counts(np.arange(len(pages)))
     assert sum(index.block_spreads(counts, rule.coverage), []) == expected
     assert index.pages() == pages and index.host_sizes(counts) == [len(pages)] * len(pages)
 
@@ -122,18 +182,39 @@ def test_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
-def test_ids_of_any_type_pass_through(spark):
+def test_ids_of_any_type_pass_through_and_only_counts_are_shuffled(spark):
     table = spark.range(1).selectExpr("'a' AS page_id", "'//a.example' AS url", "'<p>é' AS html")
-    assert [tuple(row) for row in extract_main_text(table).collect()] == [
-        ("a", "//a.example", "é", 1, 0)
-    ]
+    result = extract_main_text(table)
+    assert physical_plan(result).count("Exchange") == 1 and not spark.catalog.listTables()
+    assert [tuple(row) for row in result.collect()] == [("a", "//a.example", "é", 1, 0, 0)]
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
 
 
 def test_every_page_of_a_dataset_gives_its_article(spark, medium_dir):
-    expected = {}
-    for page in table_rows(medium_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        expected[page["page_id"]] = " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+    expected = {page["page_id"]: article_of(page) for page in table_rows(medium_dir, "pages")}
     found = records(main_texts(spark, medium_dir), "page_id")
     assert {row["page_id"]: row["text"] for row in found} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in found)
+
+
+def test_repeats_find_the_articles_of_a_dataset_without_telling_markup(spark, large_dir, tmp_path):
+    pages, advertised = table_rows(large_dir, "pages"), defaultdict(dict)
+    for page in pages:
+        advert = re.search('<div class="ad">(.*?)</div>', page["html"], re.DOTALL)[1]
+        advertised[page["url"].split("/")[2], advert][page["page_id"]] = article_of(page)
+        page["html"] = re.sub(r"<(/?)(?:nav|div|article|footer)\b[^>]*>", r"<\1div>", page["html"])
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    # An advert that is beside one story only is a unique run, which nothing tells from a lead.
+    repeated = [stories for stories in advertised.values() if len(set(stories.values())) > 1]
+    expected = {pair for stories in repeated for pair in stories.items()}
+
+    def n_right(result):
+        return len(expected.intersection(map(tuple, result.select("page_id", "text").collect())))
+
+    assert n_right(main_texts(spark, str(tmp_path))) == len(expected) > len(pages) / 2
+    uncounted = RepeatRule(pages=len(pages) + 1)
+    assert n_right(extract_main_text(spark.read.parquet(str(tmp_path)), uncounted)) == 0
