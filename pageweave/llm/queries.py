@@ -28,6 +28,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 SHARDS = 24
+PASSAGE_WORDS = 51
 # What a shard stores for each document besides its text.
 RECORD_HEADER_BYTES = 8
 # Spark hides settings with "secret" in their name from its logs.
@@ -143,15 +144,23 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what is left of every document without the 400-byte strings that occur twice."""
+    """Show what is left of every document without the 400-byte strings that occur twice.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, which may be shorter
+    than that. In the remaining `text`, what a cut leaves of a character is U+FFFD.
+    """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(text_or_empty()).cast("bigint")
-    return remove_repeats(docs).select(
+    zero = F.lit(0).cast("bigint")
+    n_passage_words = F.aggregate("passages", zero, lambda n, run: n + run["end"] - run["start"])
+    return remove_repeats(docs, words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_passage_words.alias("n_passage_words"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

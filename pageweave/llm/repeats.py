@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.llm.arrays import (
@@ -25,6 +25,7 @@ from pageweave.llm.arrays import (
     merge_intervals,
     mix,
     offsets_of,
+    pack,
     ranges,
     runs,
     structs,
@@ -40,8 +41,9 @@ from pageweave.llm.tables import (
     text_or_empty,
     unused_name,
 )
-from pageweave.llm.words import by_slices
+from pageweave.llm.words import Words, by_slices
 from pageweave.operators.joins import lookup_join, salted_join
+from pageweave.sources.scratch import scratch_scope
 
 REPEAT_BYTES = 400
 # A task sorts about this much text at once. A larger bucket is split by longer substrings.
@@ -49,6 +51,7 @@ GROUP_BYTES = 2 * 2**20
 # So many windows are hashed at a time, which suits the CPU cache and bounds a segment's size.
 _TILE = 2**15
 _COMPARED_AT_ONCE = 2**13
+_CODE_BYTES = 3
 _RUNS = "array<struct<bucket: bigint, start: int, count: int, recurs: boolean>>"
 _RANGES = "array<struct<start: bigint, end: bigint>>"
 
@@ -197,8 +200,37 @@ def _merge_ranges(by_text: DataFrame) -> DataFrame:
     return apart.select("id", F.arrays_zip(starts, ends).cast(_RANGES).alias("ranges"))
 
 
+def _ranges_by_digest(texts: DataFrame, length: int, group_bytes: int, name: str) -> DataFrame:
+    """The `digest` of each of the distinct `texts` with repeats, and their ranges under `name`."""
+    as_bytes = texts.select("text_id", F.col("text").cast("binary"), "copies")
+    digests = texts.select(F.col("text_id").alias("id"), "digest").hint("merge")
+    # Substrings of a third of the window rarely recur by chance, yet leave long runs.
+    settings = length, length - length // 3, group_bytes
+    with scratch_scope(texts.sparkSession) as outside:
+        found = _repeated_ranges(as_bytes.toDF("id", "data", "copies"), *settings)
+        with outside():
+            named = found.join(digests, "id").select("digest", F.col("ranges").alias(name))
+            return store_phase(named).rows
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text with equally many bytes for every word, so that a window holds so many words."""
+    words = Words(texts)
+    codes = words.hashes().view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    return pack(codes.ravel(), _CODE_BYTES * words.counts)
+
+
+def _in_words(codes: Column) -> Column:
+    start, end = F.ceil(codes["start"] / _CODE_BYTES), F.floor(codes["end"] / _CODE_BYTES)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def remove_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    group_bytes: int = GROUP_BYTES,
+    *,
+    words: int | None = None,
 ) -> DataFrame:
     """Cut from each `text` every UTF-8 byte inside a string of `length` bytes that occurs twice.
 
@@ -207,25 +239,34 @@ def remove_repeats(
     removed ranges of bytes, and `kept`, the remaining bytes. A cut can fall inside a character, so
     `kept` is binary.
 
-    The two columns replace input columns of the same names; others pass through. Null is the empty
+    A passage of short words can be long and still under `length`. With `words`, the suffixes of the
+    texts' 24-bit word codes are sorted as well, and `passages` has the ranges of words that repeats
+    of so many words cover, whatever their case and punctuation. Those are reported, not cut.
+
+    The new columns replace input columns of the same names; others pass through. Null is the empty
     text, and texts shorter than `length` are kept whole. Repeated rows are copies, and each loses
     its whole text. An empty table stays empty. `group_bytes` changes no result.
     """
-    if length < 2:
-        raise ValueError("a repeat needs at least two bytes")
+    if length < 2 or (words is not None and words < 1):
+        raise ValueError("a repeat needs at least two bytes, and a passage one word")
+
+    @F.arrow_udf("binary")
+    def word_codes(column: pa.Array) -> pa.Array:
+        return by_slices(_word_codes, column)
+
     texts = distinct_texts(docs, F.count("*").alias("copies"))
-    as_bytes = texts.rows.select("text_id", F.col("text").cast("binary"), "copies")
-    # Substrings of a third of the window rarely recur by chance, yet leave long runs.
-    choices = length - length // 3
-    found = _repeated_ranges(as_bytes.toDF("id", "data", "copies"), length, choices, group_bytes)
-    named = found.join(
-        texts.rows.select(F.col("text_id").alias("id"), "digest").hint("merge"), "id"
-    )
-    spans = store_phase(named.select("digest", "ranges")).rows
+    found = _ranges_by_digest(texts.rows, length, group_bytes, "spans")
+    if words:
+        plain, texts = texts, store_phase(texts.rows.withColumn("text", word_codes("text")))
+        plain.discard()
+        in_codes = _ranges_by_digest(texts.rows, words * _CODE_BYTES, group_bytes, "passages")
+        passages = in_codes.withColumn("passages", F.transform("passages", _in_words))
+        found = found.join(passages.hint("merge"), "digest", "full")
     texts.discard()
 
-    key, data = unused_name(docs, "digest"), text_or_empty().cast("binary")
-    keyed = docs.drop("spans").withColumn(key, digest(data))
-    joined = salted_join(keyed, spans.toDF(key, "spans"), [key], "left").drop(key)
-    whole = joined.withColumn("spans", F.coalesce("spans", F.array().cast(_RANGES)))
+    key, names = unused_name(docs, "digest"), found.columns[1:]
+    data = text_or_empty().cast("binary")
+    keyed = docs.drop(*names).withColumn(key, digest(data))
+    joined = salted_join(keyed, found.toDF(key, *names), [key], "left").drop(key)
+    whole = joined.withColumns({name: F.coalesce(name, F.array().cast(_RANGES)) for name in names})
     return whole.withColumn("kept", cut_out(data, F.col("spans.start"), F.col("spans.end")))

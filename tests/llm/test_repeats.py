@@ -26,6 +26,15 @@ def expected_cuts(texts, length):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def expected_passage_words(texts, length):
+    """For each text, how many of its words lie in a repeated run of `length` words."""
+    split = [re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()) for text in texts]
+    windows = [list(zip(*(words[i:] for i in range(length)))) for words in split]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        yield len({i + n for i, run in enumerate(own) if counts[run] > 1 for n in range(length)})
+
+
 def assert_cuts(docs, texts, length, **options):
     found = records(remove_repeats(docs, length, **options))
     cuts = [([(span["start"], span["end"]) for span in row["spans"]], row["kept"]) for row in found]
@@ -56,8 +65,20 @@ def test_nothing_to_cut(spark, texts):
 
 def test_the_report_matches_brute_force(spark, small_dir):
     docs = sorted(table_rows(small_dir, "documents"), key=lambda doc: doc["doc_id"])
-    expected = []
-    for doc, (spans, kept) in zip(docs, expected_cuts([doc["text"] for doc in docs], 400)):
+    texts, expected = [doc["text"] for doc in docs], []
+    answers = zip(docs, expected_cuts(texts, 400), expected_passage_words(texts, 51))
+    for doc, (spans, kept), n_words in answers:
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
+        text = kept.decode(errors="replace")
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest, n_words, text))
     assert [tuple(row.values()) for row in records(repeated_passages(spark, small_dir))] == expected
+
+
+def test_a_passage_of_many_short_words_is_reported_although_it_is_not_cut(spark):
+    long, short = " ".join(f"a{i}" for i in range(51)), " ".join(f"b{i}" for i in range(50))
+    texts = [f"x y {long} z", f"{long.upper()}!", f"x {short} y", f"y {short} x", None, ""]
+    docs = documents(spark, texts).withColumn("passages", F.lit("mine"))
+    found = records(remove_repeats(docs, words=51))
+    places = [[(run["start"], run["end"]) for run in row["passages"]] for row in found]
+    assert places == [[(2, 53)], [(0, 51)], [], [], [], []]
+    assert not any(row["spans"] for row in found)
