@@ -72,7 +72,7 @@ def test_scores_match_a_plain_fit_and_scan(spark):
         is_insult = chance.random(n_words) < abuse
         return np.where(is_insult, chance.choice(insults, n_words), chance.choice(plain, n_words))
 
-    texts = [words(40, 0.25 if i % 2 else 0).tolist() for i in range(3000)]
+    texts = [words(80, 0.25 if i % 2 else 0).tolist() for i in range(3000)]
     tried = [["zorg"], ["zorg"] * 9, *(words(n, 0.02).tolist() for n in (5, 30, 30, 60, 249, 251))]
     docs = documents(spark, map(" ".join, texts))
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
@@ -89,7 +89,7 @@ def test_scores_match_a_plain_fit_and_scan(spark):
     # All other words are pooled, each with its two stems. No spare text has a segment.
     scores = dict.fromkeys(plain, log_odds(plain * 3))
     scores |= {word: log_odds([word]) for word in insults}
-    rate, expected = 1 / (40 * len(spare) + 1), []
+    rate, expected = 1 / (80 * len(spare) + 1), []
     for text in tried:
         steps = [scores[word] * (word != last) - 0.02 for word, last in zip(text, [None, *text])]
         segments = brute_force_segments(steps)
