@@ -1,24 +1,35 @@
-"""Suggesting the links that a page is likely to add."""
+"""Suggesting the links that a page is likely to add.
+
+A page tends to list what its peers list. It has peers in several circles: all pages, the pages of
+its site, and for each page that it lists, that page's other readers. Each circle ranks targets by
+the share of its members that list them, and a link is as likely as its best share in any circle.
+
+A source's best new links are therefore at the top of its circles' rankings. It reads down each one
+only while that can still beat what it has (Fagin, Lotem and Naor, 2003). The result is that of
+scoring every two-click path, but the readers of a hub are never paired with all its targets.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.graph.link_graph import LinkGraph, both_ways
-from pageweave.operators.joins import lookup_join, many_to_many_join, side_join
+from pageweave.graph.link_graph import LinkGraph
+from pageweave.operators.joins import lookup_join, many_to_many_join, salted_join, side_join
 from pageweave.operators.links import explode_links, label_ends
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.ranking import top_n_per_group
 from pageweave.operators.statistics import count_by_key
-from pageweave.sources.scratch import materialize
+from pageweave.sources.scratch import materialize, store
 
-# Unlinked pairs added to every kind of pair, so that a handful cannot suggest a high rate.
-PRIOR_PAIRS = 10
-# Below the logarithm of any weight.
-_NOT_RECOMMENDED = -64
+# Members that list nothing are added to every circle, so that a handful cannot suggest a high rate.
+PRIOR_MEMBERS = 10
+# Rankings are read to this place at first, and then so many times further in each round.
+FIRST_DEPTH, DEPTH_GROWTH = 2, 8
+# A long stretch of one ranking is joined in parts of so many places, which many tasks can share.
+_PART_PLACES = 4096
 
 
 class Hits(NamedTuple):
@@ -54,76 +65,87 @@ def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
     return materialize(named.select("src", "dst", "pos"))
 
 
-def _close_pairs(graph: LinkGraph) -> DataFrame:
-    """The pairs where `dst` links back to `src`, or where targets of `src` recommend `dst`.
+def _shared_readers(graph: LinkGraph) -> DataFrame:
+    """For the links whose two ends have readers in common, their number, `cnt`.
 
-    Every page recommends all its targets to each page that lists it. The work is thus the number of
-    two-click paths, and those through a hub are spread over many tasks. A recommendation's `weight`
-    is the chance of clicking it, and the weights of a pair add up.
+    The readers of the less linked end are looked up at the other, so a hub costs its links no more
+    than their far ends do (Chiba and Nishizeki, 1985).
     """
-    degrees = graph.pages.select("page", "out_pages")
-    clicks = side_join(graph.links.toDF("page", "dst"), degrees, ["page"])
-    offers = materialize(clicks.select("page", "dst", (1 / F.col("out_pages")).alias("weight")))
-    ties = (
-        many_to_many_join(graph.links.toDF("src", "page"), offers, ["page"])
-        .where(F.col("src") != F.col("dst"))
-        .drop("page")
-        .unionByName(both_ways(graph.links), allowMissingColumns=True)
-    )
-    forward = F.col("forward")
-    return ties.groupBy("src", "dst").agg(
-        F.floor(F.log2(F.sum("weight"))).alias("closeness"),
-        (F.count_if(~forward) > 0).alias("links_back"),
-        (F.count_if(forward) > 0).alias("listed"),
-    )
+
+    def in_order(first: str, second: str) -> list[Column]:
+        pairs = (first, second), (second, first)
+        return [F.when(F.col("forward"), F.col(a)).otherwise(F.col(b)) for a, b in pairs]
+
+    sized = label_ends(graph.links, graph.pages.select("page", "in_pages"))
+    turned = sized.withColumn("forward", F.col("src_in_pages") <= F.col("dst_in_pages"))
+    ends = materialize(turned.select(*in_order("src", "dst"), "forward").toDF("a", "b", "forward"))
+    asked = many_to_many_join(ends, graph.links.toDF("reader", "a"), ["a"])
+    both = salted_join(asked, graph.links.toDF("reader", "b"), ["reader", "b"], "left_semi")
+    return count_by_key(both.select(*in_order("a", "b")).toDF("src", "dst"), "src", "dst")
 
 
-def _rated_close_pairs(graph: LinkGraph) -> DataFrame:
-    """The close pairs without a link yet, with the `rate` at which pairs like them have one."""
-    band = F.floor(F.log(4.0, F.col("in_pages") + 1)).alias("band")
-    pairs = _close_pairs(graph).fillna(_NOT_RECOMMENDED, ["closeness"])
-    described = label_ends(pairs, graph.pages.select("page", "n_lines", band))
-    kind = ["links_back", "closeness", "dst_band"]
-    of_sources = described.where(F.col("src_n_lines") > 0)
-    pairs = materialize(of_sources.select("src", "dst", "listed", *kind))
-    rate = F.count_if("listed") / (F.count("*") + PRIOR_PAIRS)
-    rates = pairs.groupBy(*kind).agg(rate.alias("rate"))
-    return lookup_join(pairs.where(~F.col("listed")), rates, kind).select("src", "dst", "rate")
+def _reader_rates(graph: LinkGraph) -> DataFrame:
+    """For the `circle` of each page's readers, the `rate` at which they list each of its targets.
 
+    One more reader is taken to pick a target at random, so that every link counts for something.
+    """
+    counted = graph.links.join(_shared_readers(graph).hint("merge"), ["src", "dst"], "left")
+    read = graph.pages.where(F.col("in_pages") > 0).withColumnRenamed("page", "src")
+    sizes = read.select("src", "in_pages", "out_pages")
+    listers = F.coalesce("cnt", F.lit(0)) + 1 / F.col("out_pages")
+    rate = listers / (F.col("in_pages") + PRIOR_MEMBERS)
+    sized = side_join(counted, sizes, ["src"], origin=graph.links)
+    return sized.select(F.xxhash64("src").alias("circle"), "dst", rate.alias("rate"))
+
+
+def _site_rates(graph: LinkGraph, members: DataFrame) -> DataFrame:
+    """For the `circle` of each site's pages, the `rate` at which they list each target."""
+    listings = count_by_key(side_join(graph.links, members, ["src"]), "circle", "dst")
+    sized = lookup_join(listings, count_by_key(members, "circle", name="size"), ["circle"])
+    rate = F.col("cnt") / (F.col("size") + PRIOR_MEMBERS)
+    return sized.select("circle", "dst", rate.alias("rate"))
 
-def _site_favourites(graph: LinkGraph, sites: DataFrame, n: int) -> DataFrame:
-    """The `n` pages that each source's site lists most, if new to it, and the `rate` of listing."""
-    members = materialize(sites.select(F.col("page").alias("src"), "site").dropna())
-    listings = count_by_key(side_join(graph.links, members, ["src"]), "site", "dst")
-    favourites = top_n_per_group(listings, n, ["site"], ["cnt", "dst"])
-    rate = (F.col("cnt") / (F.col("size") + PRIOR_PAIRS)).alias("rate")
-    sized = favourites.join(count_by_key(members, "site", name="size"), "site")
-    offered = lookup_join(members, sized.select("site", "dst", rate), ["site"]).drop("site")
-    others = offered.where(F.col("src") != F.col("dst"))
-    return others.join(graph.links, ["src", "dst"], "left_anti")
+
+def _read_on(reading: DataFrame, rankings: DataFrame, first: int, last: int) -> DataFrame:
+    """The places `first` to `last` of its circle's ranking, for each source that is `reading`."""
+    stretch = rankings.where(F.col("place").between(first, last))
+    parts = F.sequence(F.lit(first // _PART_PLACES), F.lit(last // _PART_PLACES))
+    asked = reading.withColumn("part", F.explode(parts))
+    keyed = stretch.withColumn("part", F.expr(f"place div {_PART_PLACES}"))
+    return side_join(asked, keyed, ["circle", "part"]).drop("part")
 
 
 def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int = 5) -> DataFrame:
-    """The `n` likeliest new links of each source, best first in `pos`.
+    """The `n` likeliest new links of each source, best first in `pos`; the larger id wins a tie.
 
-    `sites` has the `site` of each source `page`. The chance of any link is how often its target is
-    listed per page of the graph or, if that is more, the rates learned for close pairs of its kind
-    and for the favourites of its site. Outside those, no page can therefore do better than the ones
-    in `popular`, the result of `popular_unlisted`.
+    `sites` has the `site` of each source `page`. `popular`, the result of `popular_unlisted`, is
+    what the circle of all pages suggests.
     """
-    candidates = (
-        _rated_close_pairs(graph)
-        .union(_site_favourites(graph, sites, n))
-        .union(popular.select("src", "dst", F.lit(0.0)))
-        .groupBy("src", "dst")
-        .agg(F.sum("rate").alias("rate"))
-    )
-    audiences = graph.pages.select(
-        F.col("page").alias("dst"), (F.col("in_links") / graph.n_pages).alias("share")
-    )
-    order = [F.greatest("rate", "share"), "share", "dst"]
-    best = top_n_per_group(side_join(candidates, audiences, ["dst"]), n, ["src"], order)
-    return best.select("src", "dst", "pos")
+    in_sites = materialize(sites.dropna().select("page", F.xxhash64("site")).toDF("src", "circle"))
+    rates = materialize(_reader_rates(graph).union(_site_rates(graph, in_sites)))
+    rankings = materialize(number_rows(rates, [F.desc("rate"), F.desc("dst")], ["circle"], "place"))
+    shares = graph.pages.select("page", F.col("in_links") / graph.n_pages).toDF("dst", "rate")
+    best = side_join(popular, shares, ["dst"])
+
+    reading = in_sites.union(graph.links.select("src", F.xxhash64("dst")))
+    place, merit = F.col("place"), F.struct("rate", "dst")
+    depth, next_depth = 0, FIRST_DEPTH
+    while True:
+        offers = store(_read_on(reading, rankings, depth + 1, next_depth))
+        others = offers.rows.where(F.col("src") != F.col("dst"))
+        unlisted = others.join(graph.links.hint("merge"), ["src", "dst"], "left_anti")
+        pooled = unlisted.unionByName(best, allowMissingColumns=True).groupBy("src", "dst")
+        rated = pooled.agg(F.max("rate").alias("rate"))
+        best = materialize(top_n_per_group(rated, n, ["src"], ["rate", "dst"]))
+
+        # A source without an n-th suggestion already has every page that it does not list.
+        bars = best.where(F.col("pos") == n).select("src", merit.alias("bar"))
+        last_seen = side_join(offers.rows.where(place == next_depth), bars, ["src"])
+        hopeful = store(last_seen.where(merit > F.col("bar")).select("src", "circle"))
+        offers.discard()
+        if not hopeful.count:
+            return best.select("src", "dst", "pos")
+        reading, depth, next_depth = hopeful.rows, next_depth, next_depth * DEPTH_GROWTH
 
 
 def count_hits(suggestions: DataFrame, baseline: DataFrame, recrawled: DataFrame) -> Hits:
