@@ -8,11 +8,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
-from pageweave.operators.joins import lookup_join, many_to_many_join, salted_join
+from pageweave.operators.joins import (
+    lookup_join,
+    many_to_many_join,
+    measure,
+    salted_join,
+    side_join,
+)
 from pageweave.operators.links import explode_links
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key
-from pageweave.sources.scratch import materialize
+from pageweave.sources.scratch import materialize, store
+
+# A list of up to so many targets is held in one row. Longer ones are compared target by target.
+MAX_ARRAY_TARGETS = 10_000
+_PAIR = ["src_a", "src_b", "size_a", "size_b"]
+
+
+def _classes(links: DataFrame, min_size: int) -> DataFrame:
+    """Each `page` with a long enough list, its `size`, and the least `src` with the same list."""
+    content = [F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(f"hash_{half}") for half in (0, 1)]
+    described = links.groupBy(F.col("src").alias("page")).agg(F.count("*").alias("size"), *content)
+    lists = materialize(described.where(F.col("size") >= min_size))
+    same = lists.columns[1:]
+    leaders = lists.groupBy(same).agg(F.min("page").alias("src"))
+    return materialize(lookup_join(lists, leaders, same).select("page", "size", "src"))
+
+
+def _shared_counts(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """`n_shared` for the `candidates`, whose second list is never the shorter one."""
+    is_long = F.col("size_b") > MAX_ARRAY_TARGETS
+    pairs = store(candidates, n_long=F.count_if(is_long))
+    short = lists.where(F.col("size") <= MAX_ARRAY_TARGETS)
+    arrays = materialize(short.groupBy("src").agg(F.collect_list("dst")))
+    loaded, size = pairs.rows.where(~is_long), measure(arrays)
+    for side in "ab":
+        named = arrays.toDF(f"src_{side}", f"targets_{side}")
+        loaded = side_join(loaded, named, [f"src_{side}"], size=size, origin=pairs.rows)
+    n_shared = F.size(F.array_intersect("targets_a", "targets_b")).cast("bigint")
+    counted = loaded.select(*_PAIR, n_shared.alias("n_shared"))
+    if not pairs.metrics["n_long"]:
+        return counted
+    targets = lists.select("src", "dst")
+    tests = many_to_many_join(pairs.rows.where(is_long), targets.toDF("src_a", "dst"), ["src_a"])
+    shared = salted_join(tests, targets.toDF("src_b", "dst"), ["src_b", "dst"])
+    return counted.union(count_by_key(shared, *_PAIR, name="n_shared"))
+
+
+def _page_pairs(class_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """All pairs of different pages from pairs of classes, which may be a class with itself."""
+    pairs = class_pairs
+    for side in "ab":
+        named = members.select("src", "page").toDF(f"src_{side}", side)
+        pairs = many_to_many_join(materialize(pairs), named, [f"src_{side}"])
+    n_shared = F.col("n_shared")
+    return pairs.where("src_a <> src_b OR a < b").select(
+        F.least("a", "b").alias("page_a"),
+        F.greatest("a", "b").alias("page_b"),
+        n_shared,
+        (n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"),
+    )
 
 
 def similar_link_lists(
@@ -20,6 +75,9 @@ def similar_link_lists(
 ) -> DataFrame:
     """All pairs of sources whose sets of targets have `min_shared` and a Jaccard `min_similarity`.
 
+    Equal lists, told by 128 bits of hash, are one class, and are paired up only in the result. So
+    a farm of copies costs no more to search than one page does.
+
     Each list is ordered with its rarest targets first. Two similar lists must then meet early, with
     enough targets left in both (Xiao et al., 2008). Only those early targets are joined, so the
     most linked pages pair nothing up, yet they count in full when a candidate pair is verified.
@@ -32,10 +90,11 @@ def similar_link_lists(
         return F.greatest(quotient(size * above + below - 1, F.lit(below)), F.lit(min_shared))
 
     links = materialize(explode_links(adjacency).distinct())
-    sizes = count_by_key(links, "src", name="size").where(F.col("size") >= min_shared)
+    members = _classes(links, min_shared)
+    leaders = members.where(F.col("page") == F.col("src")).drop("page")
+    distinct = side_join(links, leaders, ["src"])
     # A target of one list only is shared with none, and would come first in it.
-    audiences = count_by_key(links, "dst").where(F.col("cnt") > 1)
-    entries = lookup_join(lookup_join(links, sizes, ["src"]), audiences, ["dst"])
+    entries = lookup_join(distinct, count_by_key(distinct, "dst").where(F.col("cnt") > 1), ["dst"])
     # `left` counts a target and those after it.
     lists = materialize(number_rows(entries, [F.desc("cnt"), "dst"], ["src"], "left").drop("cnt"))
 
@@ -45,25 +104,13 @@ def similar_link_lists(
 
     of_both = min_similarity / (1 + min_similarity)
     needed = at_least(of_both, F.col("size_a") + F.col("size_b"))
-    pair = ["src_a", "src_b", "size_a", "size_b"]
-    candidates = materialize(
+    candidates = (
         many_to_many_join(early(2 * of_both, "a"), early(min_similarity, "b"), ["dst"])
         .where("size_a < size_b OR (size_a = size_b AND src_a < src_b)")
         .where(F.least("left_a", "left_b") >= needed)
-        .select(pair)
+        .select(_PAIR)
         .distinct()
     )
-    targets = lists.select("src", "dst")
-    tests = many_to_many_join(candidates, targets.toDF("src_a", "dst"), ["src_a"])
-    shared = salted_join(materialize(tests), targets.toDF("src_b", "dst"), ["src_b", "dst"])
-    n_shared = F.col("n_shared")
-    return (
-        count_by_key(shared, *pair, name="n_shared")
-        .where(n_shared >= needed)
-        .select(
-            F.least("src_a", "src_b").alias("page_a"),
-            F.greatest("src_a", "src_b").alias("page_b"),
-            n_shared,
-            (n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"),
-        )
-    )
+    similar = _shared_counts(candidates, lists).where(F.col("n_shared") >= needed)
+    copied = members.where(F.col("page") != F.col("src")).drop("page").distinct()
+    return _page_pairs(similar.union(copied.select("src", "src", "size", "size", "size")), members)
