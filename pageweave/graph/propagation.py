@@ -9,15 +9,16 @@ those rows (compare Beamer, Asanović and Patterson, 2012). Both ways give the s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.graph.messages import Progress, repeat, routing, with_own_routes
+from pageweave.graph.messages import Progress, Step, repeat, routing, with_own_routes
 from pageweave.operators.joins import side_join
 from pageweave.sources.keyed_table import KeyedTable
-from pageweave.sources.pruning import may_match, write_sorted
+from pageweave.sources.pruning import read_near, write_sorted
 from pageweave.sources.scratch import materialize, scratch_path, scratch_scope
 
 # With fewer routes, a pass over all of them is quicker than the several jobs of a sparse step.
@@ -58,9 +59,9 @@ def _dense_steps(
                 return state, saved.metrics["active"]
 
 
-def _sparse_step(rule: Rule, table: KeyedTable, frontier: DataFrame, links: DataFrame) -> None:
+def _sparse_step(rule: Rule, table: KeyedTable, frontier: DataFrame, links_of: Step) -> None:
     senders = frontier.withColumnRenamed("page", "src")
-    sent = side_join(links.where(may_match(senders, "src")), senders, ["src"])
+    sent = side_join(links_of(senders.select("src")), senders, ["src"])
     messages = materialize(sent.withColumnRenamed("dst", "page").withColumn("own", F.lit(False)))
     touched = messages.select(table.keys).union(frontier.select(table.keys))
     own = table.lookup(touched).withColumns({"own": F.lit(True), "src": F.col("page")})
@@ -68,7 +69,7 @@ def _sparse_step(rule: Rule, table: KeyedTable, frontier: DataFrame, links: Data
 
 
 def _sparse_steps(
-    rule: Rule, state: DataFrame, links: DataFrame, until: float
+    rule: Rule, state: DataFrame, links_of: Step, until: float
 ) -> tuple[DataFrame, int]:
     """Move the frontier alone until no row or more than `until` are active."""
     spark = state.sparkSession
@@ -78,15 +79,16 @@ def _sparse_steps(
     frontier = materialize(state.where("active"))
     while 0 < (active := frontier.count()) <= until:
         with scratch_scope(spark):
-            _sparse_step(rule, table, frontier, links)
+            _sparse_step(rule, table, frontier, links_of)
         frontier = table.written_by(table.version()).where("active")
     return materialize(table.read()), active
 
 
-def _sorted_by_source(links: DataFrame) -> DataFrame:
+def _sorted_by_source(links: DataFrame) -> Step:
+    """Store the links, and give a function that reads at least those of some sources."""
     path = scratch_path(links.sparkSession, "routes")
     write_sorted(links.repartitionByRange("src", "dst"), path, ["src"])
-    return links.sparkSession.read.schema(links.schema).parquet(path)
+    return partial(read_near, [path], links.schema)
 
 
 def propagate(

@@ -16,11 +16,12 @@ from pageweave.operators.recrawls import FETCH_SCHEMA, newer_fetches
 from pageweave.operators.saved_counts import add_to_stored
 from pageweave.sources.files import is_complete, staged
 from pageweave.sources.keyed_table import Batch, KeyedTable
-from pageweave.sources.pruning import may_match, write_sorted
+from pageweave.sources.pruning import read_near, write_sorted
 from pageweave.sources.scratch import scratch_scope, store
 
 DUMP = Batch("dump")
 _FETCHES = "fetches"
+_MENTIONS = "src bigint, page bigint, w bigint"
 
 
 def link_list_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -74,7 +75,7 @@ class InLinkCounts:
         return mentions if self._league is None else keep_league_pages(mentions, self._league)
 
     def _dump(self) -> DataFrame:
-        return self._spark.read.schema("src bigint, page bigint, w bigint").parquet(self._dump_path)
+        return self._spark.read.schema(_MENTIONS).parquet(self._dump_path)
 
     @staticmethod
     def _totals(signed: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class InLinkCounts:
         outdated = earlier.withColumn("sign", F.lit(-1))
         fetched = self._mentions(arrived.withColumn("sign", F.lit(1)).unionByName(outdated), "sign")
         first_fetched = arrived.join(earlier, "page", "left_anti").select("page").toDF("src")
-        near = self._dump().where(may_match(arrived.select("page").toDF("src"), "src"))
+        near = read_near([self._dump_path], _MENTIONS, arrived.select("page").toDF("src"))
         dumped = lookup_join(near, first_fetched, ["src"], "left_semi")
         signed = fetched.unionByName(dumped.withColumn("sign", F.lit(-1)))
 

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pageweave.operators.joins import side_join, total_bytes
 from pageweave.sources.files import Location, publish_text
-from pageweave.sources.pruning import may_match, write_sorted
+from pageweave.sources.pruning import read_near, write_sorted
+from pageweave.sources.scratch import store
 
 _VERSION, _DELETED = "_version", "_deleted"
 _LAYOUT_FILE = "layout.json"
@@ -97,13 +99,18 @@ class KeyedTable:
         return self._merged(self._manifest(version).folders)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match `keys`, a table of some or all key columns without nulls.
+        """The rows that match `keys`, a table of the leading key columns without nulls.
 
-        `keys` is read twice, so it should be stored. Files are sorted by key, so for a few keys
-        only a few of their pages are read, and where Spark can tell that `keys` is small, the table
-        is not shuffled.
+        Only the buckets that the keys touch are read. Keys within the broadcast limit go to those
+        files, so that no stored row is shuffled but the matching ones.
         """
-        return self._merged(self._manifest(version).folders, keys)
+        folders = self._manifest(version).folders
+        if not folders:
+            return self._merged(folders)
+        wanted = store(keys.distinct(), size=total_bytes(keys))
+        near = read_near(list(map(self._folder, folders)), self._file_schema, wanted.rows)
+        rows = side_join(near, wanted.rows, keys.columns, "left_semi", size=wanted.metrics["size"])
+        return self._live(self._latest(rows) if len(folders) > 1 else rows)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that commit number `version` inserted or updated."""
@@ -201,19 +208,15 @@ class KeyedTable:
         latest = changes.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_latest"))
         return latest.select(*self.keys, "_latest.*")
 
-    def _merged(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
         """The base rows that no change touches, and the last change of every other key."""
-        is_near = may_match(keys, keys.columns[0]) if folders and keys is not None else None
-
-        def wanted(names: Sequence[str]) -> DataFrame:
-            if is_near is None:
-                return self._scan(names)
-            return self._scan(names).where(is_near).join(keys.distinct(), keys.columns, "left_semi")
-
-        rows = wanted(folders[:1])
+        rows = self._scan(folders[:1])
         if len(folders) > 1:
-            changes = wanted(folders[1:])
+            changes = self._scan(folders[1:])
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             untouched = rows.join(changes, same_key, "left_anti")
             rows = untouched.unionByName(self._latest(changes))
+        return self._live(rows)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(_DELETED)).select(self._schema.names)

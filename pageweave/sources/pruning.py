@@ -1,24 +1,59 @@
-"""Parquet tables from which the rows of a few keys can be read without reading the rest."""
+"""Parquet tables from which the rows of some keys can be read without reading the rest.
+
+A large table is cut into buckets: files that each hold one range of keys, and that an index lists.
+A reader opens only the buckets that its keys touch, however many keys it has. Ranges, unlike
+hashes, keep the buckets equally large even if one key holds a third of the rows. Within the files,
+a reader of few keys also skips pages.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pageweave.operators.ordering import running_total
+from pageweave.sources.files import OwnPath, data_files
+from pageweave.sources.scratch import scratch_scope
 
+BUCKET_BYTES = 16 * 2**20
+BUCKET_INDEX = "_buckets"
 # Parquet keeps the least and greatest value of each page of rows, and a reader skips by them.
 PAGE_ROWS = 2048
 # More keys than this would make a plan large, and leave few pages to skip.
 MAX_PUSHED_KEYS = 256
 
 
-def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write a new table whose files are each sorted, in small pages."""
+def _write_pages(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     ordered = rows.sortWithinPartitions(*order)
     ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
 
 
+def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a new table whose files are each sorted, in small pages.
+
+    `rows` is computed once. If it turns out larger than one bucket, it is cut into buckets.
+    """
+    spark, (parent, slash, _) = rows.sparkSession, path.rstrip("/").rpartition("/")
+    draft, reader = OwnPath(spark, parent + slash or ".", "_draft"), spark.read.schema(rows.schema)
+    try:
+        _write_pages(rows, draft.path, order)
+        if (n_buckets := math.ceil(draft.size() / BUCKET_BYTES)) <= 1:
+            draft.rename(path)
+            return
+        # The rows of a hot key are told apart by where they lie, so that they can span buckets.
+        drafted = reader.parquet(draft.path).withColumn("_at", F.xxhash64("_metadata"))
+        _write_pages(drafted.repartitionByRange(n_buckets, *order, "_at").drop("_at"), path, order)
+    finally:
+        draft.remove()
+    files, key = reader.parquet(path).groupBy(F.col("_metadata.file_name")), F.struct(*order)
+    index = files.agg(F.min(key), F.max(key)).toDF("file", "low", "high")
+    index.write.parquet(f"{path}/{BUCKET_INDEX}")
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     if len(conditions) < 2:
         return conditions[0] if conditions else F.lit(False)
@@ -36,3 +71,37 @@ def may_match(keys: DataFrame, name: str) -> Column:
     if len(values) > MAX_PUSHED_KEYS:
         return F.lit(True)
     return _any_of([F.col(name) == value for (value,) in values])
+
+
+def _touched_paths(folders: Sequence[str], keys: DataFrame) -> list[str]:
+    """The folders without buckets, and the others' buckets whose range holds one of the `keys`."""
+    spark = keys.sparkSession
+    indexes = {folder: data_files(spark, f"{folder}/{BUCKET_INDEX}") for folder in folders}
+    whole = [folder for folder, names in indexes.items() if not names]
+    homes = {name: folder for folder, names in indexes.items() for name in names}
+    if not homes:
+        return whole
+    index = spark.read.parquet(*(f"{home}/{BUCKET_INDEX}/{name}" for name, home in homes.items()))
+    ends = [F.struct(*(f"{end}.{name}" for name in keys.columns)) for end in ("low", "high")]
+    bucket = F.struct("_metadata.file_name", "file").alias("bucket")
+    bounds = index.select(bucket, F.posexplode(F.array(*ends)).alias("end", "key"))
+    # Sorted among the keys, a touched bucket has more of them before its high end than its low.
+    wanted = keys.distinct().select(F.struct(*keys.columns).alias("key"), F.lit(0.5).alias("end"))
+    both = bounds.unionByName(wanted, allowMissingColumns=True)
+    with scratch_scope(spark):
+        passed = running_total(both, F.col("bucket").isNull().cast("int"), ["key", "end"])
+        within = (F.max("total") - F.min("total")).alias("n_keys")
+        counted = passed.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(within)
+        touched = counted.where(F.col("n_keys") > 0).select("bucket.*").collect()
+    return whole + [f"{homes[name]}/{file}" for name, file in touched]
+
+
+def read_near(folders: Sequence[str], schema: StructType | str, keys: DataFrame) -> DataFrame:
+    """At least those rows of sorted tables that match `keys`, a table of their leading columns.
+
+    `keys` is read several times, so it should be stored.
+    """
+    rows = keys.sparkSession.read.schema(schema).parquet(*_touched_paths(folders, keys))
+    for name in keys.columns:
+        rows = rows.where(may_match(keys, name))
+    return rows

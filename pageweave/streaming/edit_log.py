@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.dates import MICROS_PER_HOUR
 from pageweave.functions.integers import quotient
-from pageweave.sources.files import is_complete, staged
+from pageweave.sources.files import Location, is_complete, staged
 from pageweave.sources.keyed_table import Batch
-from pageweave.sources.pruning import may_match, write_sorted
+from pageweave.sources.pruning import read_near, write_sorted
 
 _SCHEMA = "edit_id bigint, src bigint, dst bigint, is_add boolean, micros bigint, day bigint"
 
@@ -51,7 +51,6 @@ class EditLog:
 
         Repeated rows are included.
         """
-        days = periods.select(days_between(F.col("first"), F.col("last")))
-        edits = self._spark.read.schema(_SCHEMA).parquet(self._path)
-        is_near = may_match(days, "day") & may_match(periods, self._key)
-        return edits.where(is_near).drop("batch", "day")
+        days = periods.select(days_between(F.col("first"), F.col("last")), self._key)
+        batches = [f"{self._path}/{name}" for name in Location(self._spark, self._path).names()]
+        return read_near(batches, _SCHEMA, days).drop("day")

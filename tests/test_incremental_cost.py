@@ -1,4 +1,6 @@
-"""A small batch or frontier reads only a small part of a large stored table."""
+"""What a batch, a frontier or a hub costs, in rows that are read and rows that are shuffled."""
+
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -6,9 +8,12 @@ from pyspark.sql import functions as F
 
 from pageweave.graph import propagation, traversal
 from pageweave.graph.link_graph import LinkGraph
+from pageweave.learning.new_links import popular_unlisted, suggest_links
 from pageweave.operators.recrawled_tables import InLinkCounts
 from pageweave.operators.recrawls import usable_fetches
+from pageweave.operators.similar_lists import similar_link_lists
 from pageweave.session import session_settings
+from pageweave.sources import pruning
 from pageweave.sources.dataset import SCHEMAS
 from pageweave.sources.keyed_table import Batch
 from pageweave.streaming.first_links import FirstInLinks
@@ -17,22 +22,37 @@ from tests.support.compare import assert_rows, by_key
 from tests.support.datasets import at, frame
 
 LARGE = 200_000
+HISTORY, BATCH = 600_000, range(100_000, 110_000)
 FIRST, SECOND = Batch("stream", 0), Batch("stream", 1)
 
 
+def plan_nodes(plan):
+    yield plan
+    children = plan.children()
+    for number in range(children.size()):
+        yield from plan_nodes(children.apply(number))
+
+
+@pytest.fixture
+def shuffled():
+    """A list in which `scanned` notes the number of rows of every shuffle."""
+    return []
+
+
 @pytest.fixture
-def scanned(spark, monkeypatch):
+def scanned(spark, monkeypatch, shuffled):
     """A list that gets the number of rows of every scan behind a written table."""
     counts, write = [], DataFrameWriter.parquet
 
     def count_and_write(writer, path):
         plan = writer._df.select("*")._jdf.queryExecution().executedPlan()
-        plan.execute().count()
-        leaves = plan.collectLeaves().iterator()
-        while leaves.hasNext():
-            if "Scan" in (leaf := leaves.next()).nodeName():
-                counts.append(leaf.metrics().apply("numOutputRows").value())
         write(writer, path)
+        plan.execute().count()
+        for node in plan_nodes(plan):
+            if "Scan" in (name := node.nodeName()):
+                counts.append(node.metrics().apply("numOutputRows").value())
+            elif name == "Exchange":
+                shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -51,11 +71,12 @@ def adds(spark, ids, minutes):
     )
 
 
-def test_a_late_link_and_a_late_page(spark, tmp_path, scanned):
-    def events(pages, links):
-        created = adds(spark, pages, 0).select("dst", "edited_at").toDF("page_id", "created_at")
-        return created.unionByName(links, allowMissingColumns=True)
+def events(pages, links):
+    created = adds(links.sparkSession, pages, 0).select("dst", "edited_at")
+    return created.toDF("page_id", "created_at").unionByName(links, allowMissingColumns=True)
 
+
+def test_a_late_link_and_a_late_page(spark, tmp_path, scanned):
     table = FirstInLinks(spark, str(tmp_path))
     table._match_pages(events(range(1, LARGE), adds(spark, range(LARGE), 9)), FIRST)
     scanned.clear()
@@ -85,6 +106,77 @@ def test_one_recrawled_page(spark, tmp_path, scanned, of_league):
     assert_rows(counts.read().where("page < 3"), [(0, LARGE - 1), (1, 2), (2, 0)])
 
 
+@pytest.fixture
+def large_batch(request, monkeypatch, shuffled):
+    """Starts measuring a batch on the pages of `BATCH`, after a history of `HISTORY` pages."""
+    monkeypatch.setattr(pruning, "BUCKET_BYTES", 2**18)
+
+    @contextmanager
+    def measured():
+        scanned = request.getfixturevalue("scanned")
+        yield
+        assert max(scanned) < HISTORY / 4 and max(shuffled) <= 4 * len(BATCH)
+
+    return measured
+
+
+def test_ten_thousand_late_links(spark, tmp_path, large_batch):
+    table, known = FirstInLinks(spark, str(tmp_path)), range(BATCH.start + 5000, HISTORY)
+    table._match_pages(events(known, adds(spark, range(HISTORY), 9)), FIRST)
+    with large_batch():
+        table._match_pages(events(BATCH[:5000], adds(spark, BATCH[5000:], 5)), SECOND)
+    waits = table.read().selectExpr("timestampdiff(MINUTE, created_at, linked_at) AS minutes")
+    assert by_key(waits.groupBy("minutes").count()) == {5: 5000, 9: len(known)}
+
+
+def test_late_edits_of_ten_thousand_sessions(spark, tmp_path, large_batch):
+    table = EditSessions(spark, str(tmp_path))
+    table._update_sessions(adds(spark, range(HISTORY), 9), FIRST)
+    with large_batch():
+        table._update_sessions(adds(spark, BATCH, 5), SECOND)
+    sizes = by_key(table.read().groupBy("n_adds").count())
+    assert sizes == {1: HISTORY - len(BATCH), 2: len(BATCH)}
+
+
+@pytest.mark.parametrize("of_league", [False, True])
+def test_ten_thousand_recrawled_pages(spark, tmp_path, large_batch, of_league):
+    counts = InLinkCounts(spark, str(tmp_path), spark.range(3).toDF("page") if of_league else None)
+    counts.load_dump(spark.range(HISTORY).selectExpr("id AS page", "array(0L, id + 1) AS links"))
+    lines = spark.range(BATCH.start, BATCH.stop).selectExpr("id AS fetch_id", "id || ': 1' AS line")
+    with large_batch():
+        counts.apply(usable_fetches(lines.withColumn("fetched_at", F.lit(at()))))
+    assert_rows(counts.read().where("page < 2"), [(0, HISTORY - len(BATCH)), (1, len(BATCH) + 1)])
+
+
+def test_scattered_keys_open_few_buckets_and_a_hot_key_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "BUCKET_BYTES", 2**15)
+    table = spark.range(LARGE).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    pruning.write_sorted(table, folder := f"{tmp_path}/table", ["key"])
+    n_buckets = spark.read.parquet(f"{folder}/{pruning.BUCKET_INDEX}").count()
+    keys = table.where("key % 50000 BETWEEN 0 AND 600").select("key")
+    near = pruning.read_near([folder], table.schema, keys)
+    assert near.join(keys, "key").count() == keys.count() > pruning.MAX_PUSHED_KEYS
+    assert len(near.inputFiles()) <= 8 < n_buckets / 4
+    hot = pruning.read_near([folder], table.schema, table.where("key < 0").select("key"))
+    assert hot.count() == LARGE // 3 + 1 and n_buckets / 4 < len(hot.inputFiles()) < n_buckets / 2
+
+
+def test_the_readers_of_a_hub_are_not_paired_with_its_targets(spark, scanned, shuffled):
+    size = 20_000
+    lines = spark.range(1, size + 1).selectExpr("stack(2, id, array(0L), 0L, array(-id))")
+    graph = LinkGraph(lines.toDF("page", "links"))
+    sites = spark.range(size + 1).selectExpr("id AS page", "'site' AS site")
+    suggested = suggest_links(graph, sites, popular_unlisted(graph))
+    # Each reader holds five suggestions and gets to the 16th place, of 20,000.
+    assert max(scanned + shuffled) <= (5 + 16) * size and suggested.count() == 5 * (size + 1)
+
+
+def test_a_farm_of_equal_lists_costs_its_links_and_its_pairs(spark, scanned, shuffled):
+    farm = spark.range(300).selectExpr("id AS page", "sequence(1000L, 1099L + id % 2) AS links")
+    pairs = similar_link_lists(farm)
+    assert max(scanned + shuffled) <= 2 * 300 * 101 and pairs.count() == 300 * 299 // 2
+
+
 def test_the_steps_along_a_tail_do_not_read_the_settled_graph(spark, monkeypatch, scanned):
     tail = range(LARGE, LARGE + 9)
     star = spark.range(1, LARGE + 1).selectExpr("stack(2, id, array(0L), 0L, array(id))")

@@ -61,7 +61,7 @@ def test_a_lookup_filters_the_files_before_it_merges_them(spark, table):
     upsert(table, [("a", 2), ("b", None), ("e", 2)])
     found = table.lookup(frame(spark, "word string", [("a",), ("a",), ("b",), ("c",)]))
     plan = physical_plan(found)
-    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+    assert plan.index("max_by") < plan.index("LeftSemi")
     assert_rows(found, [("a", 2), ("c", 1)])
 
 
