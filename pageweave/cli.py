@@ -70,6 +70,8 @@ COMMANDS = (
     word_tables.build_word_index,
     word_tables.look_up_word,
     word_tables.search_titles,
+    word_tables.build_completions,
+    word_tables.look_up_completions,
     word_tables.sketch_vocabulary,
     saved_counts.load_saved_counts,
     saved_counts.merge_saved_totals,
@@ -100,6 +102,7 @@ PARAMETER_HELP = {
     "as_written": "give the ranks that older league files hold",
     "batch": "a name for this batch of input; a repeated batch changes nothing",
     "buckets": "number of folders that the index is divided into",
+    "completions": "folder written by build-completions",
     "count_lines": "Parquet table of saved count lines",
     "data_dir": "dataset folder with one <kind>.parquet table for each kind of input",
     "delimiters": "text file whose characters replace the default delimiters",
@@ -129,6 +132,7 @@ PARAMETER_HELP = {
     "strict": "fail on a malformed line instead of quarantining it",
     "table": "folder of the stored table",
     "titles": "file or folder of titles",
+    "typed": "the beginning of a title, in lower case and with single spaces between words",
     "word": "the word to look up",
 }
 

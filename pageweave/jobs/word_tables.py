@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageweave.operators import sketches
+from pageweave.operators.completions import COMPLETIONS_SCHEMA, title_completions
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.phrases import word_index
 from pageweave.operators.search import search_index
 from pageweave.operators.vocabulary import stop_word_candidates
 from pageweave.operators.words import count_words
 from pageweave.session import shuffle_partitions
-from pageweave.sources.dataset import read_table, read_titles
+from pageweave.sources.dataset import read_adjacency_table, read_table, read_titles
 from pageweave.sources.files import Location, publish_table, staged, write_and_read
 from pageweave.sources.keyed_table import Batch, KeyedTable
 from pageweave.sources.line_formats import stop_entries
+from pageweave.sources.pruning import read_near, write_sorted
 from pageweave.sources.scratch import scratch_scope
 from pageweave.sources.text import write_key_value, write_keys
 
@@ -98,6 +100,26 @@ def search_titles(
         search_index(asked, read_word_index(spark, index), stop_list).write.parquet(folder)
 
 
+def build_completions(
+    spark: SparkSession, titles: str, link_lines: str, output: str, *, n: int = 10
+) -> None:
+    """Write the type-ahead table: the most linked pages for every typed beginning of a title."""
+    with staged(spark, output) as folder, scratch_scope(spark):
+        inputs = read_table(spark, "title_lines", titles), read_adjacency_table(spark, link_lines)
+        write_sorted(title_completions(*inputs, n), folder, ["typed", "pos"])
+
+
+def read_completions(spark: SparkSession, completions: str, typed: str) -> DataFrame:
+    """The rows of one `typed` string, from a page or two of the one bucket that holds it."""
+    wanted = spark.range(1).select(F.lit(typed).alias("typed"))
+    return read_near([completions], COMPLETIONS_SCHEMA, wanted).where(F.col("typed") == typed)
+
+
+def look_up_completions(spark: SparkSession, completions: str, typed: str, output: str) -> None:
+    """Write the pages that the type-ahead table offers for a typed string."""
+    publish_table(read_completions(spark, completions, typed), output)
+
+
 def vocabulary_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored vocabulary summary of each site."""
     return KeyedTable(spark, path, sketches.VOCABULARY_SKETCH_SCHEMA, ["site"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageweave.jobs import word_tables
 from pageweave.operators.search import spelling_suggestions
+from pageweave.plans.shared_sql import DELIMITER, LINKS
 from pageweave.sources.dataset import Dataset
 from pageweave.sources.scratch import scratch_path
 
@@ -24,3 +25,27 @@ def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     """Suggest the closest title word for every searched word that no title holds."""
     data = Dataset(spark, data_dir)
     return spelling_suggestions(data.table("search_requests"), data.titles, data.stop_words)
+
+
+TITLE_COMPLETIONS_SQL = f"""
+WITH RECURSIVE {LINKS},
+texts AS (
+    SELECT DISTINCT page_id,
+           lower(trim(regexp_replace(line, '{DELIMITER}+', ' ', 'g'), ' ')) AS text
+    FROM title_lines),
+fits AS (
+    SELECT page_id, text, 1 AS n FROM texts WHERE text <> ''
+    UNION ALL
+    SELECT page_id, text, n + 1 FROM fits
+    QUALIFY count(*) OVER (PARTITION BY left(text, n)) > 10 AND n < length(text))
+SELECT left(text, n) AS typed, page_id, coalesce(d.cnt, 0) AS cnt,
+       row_number() OVER (PARTITION BY typed ORDER BY coalesce(d.cnt, 0) DESC, page_id DESC) AS pos
+FROM fits LEFT JOIN degrees d ON page = page_id
+QUALIFY pos <= 10"""
+
+
+def title_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the type-ahead table: the ten most linked pages for any typed beginning of a title."""
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "completions")
+    word_tables.build_completions(spark, data.path("title_lines"), data.path("link_lines"), output)
+    return spark.read.parquet(output)

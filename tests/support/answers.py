@@ -238,6 +238,17 @@ class Answers(_Tables):
             if shared >= 5 and 2 * shared >= either:
                 yield a, b, shared, shared / either
 
+    def title_completions(self):
+        fitting, length = {page: " ".join(tokens(line)) for page, line in self.line.items()}, 1
+        while fitting:
+            long_enough = (page for page, text in fitting.items() if len(text) >= length)
+            groups = grouped((fitting[page][:length], page) for page in long_enough)
+            for typed, pages in groups.items():
+                offered = top_ten({page: self.graph.in_links[page] for page in pages})
+                yield from ((typed, *row) for row in offered)
+            fitting = {p: fitting[p] for pages in groups.values() if len(pages) > 10 for p in pages}
+            length += 1
+
     def league_roster_audit(self):
         for league, lines in self.rosters.items():
             members = self.members(league, self.graph)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from pageweave.graph import betweenness, communities, components, density, scores, traversal
+from pageweave.graph.gateways import gateway_pages
 from pageweave.graph.link_graph import LinkGraph
 from pageweave.graph.messages import Progress
 from pageweave.session import session_settings
@@ -102,6 +103,32 @@ def test_weak_components_of_a_long_chain(spark):
     assert_rows(components.weak_components(graph), [(page, 0, 3001) for page in range(3001)])
 
 
+def assert_gateways(graph, truth):
+    """Delete each page in turn, and see which others can no longer be reached."""
+    reached = set(distances(truth.centre, truth.targets))
+    wards = {
+        page: reached - {page} - set(distances(truth.centre, {**truth.targets, page: set()}))
+        for page in reached
+    }
+
+    def gateway(page):
+        guards = (guard for guard in reached if page in wards[guard])
+        return min(guards, key=lambda guard: len(wards[guard]), default=None)
+
+    assert_rows(gateway_pages(graph), [(p, gateway(p), len(wards[p])) for p in reached])
+
+
+def test_gateway_pages(case):
+    assert_gateways(*case)
+
+
+def test_gateway_pages_where_long_detours_lead_around_guards(spark):
+    rng = random.Random(1)
+    tree = [(rng.randrange(page // 3, page // 2 + 1), [page]) for page in range(1, 400)]
+    detours = [(rng.randrange(400), [rng.randrange(400)]) for _ in range(120)]
+    assert_gateways(*build(spark, [(0, [0] * 9), *tree, *detours]))
+
+
 def test_strong_components(case):
     groups = {page: case.truth.strong_component(page) for page in case.truth.pages}
     expected = [

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pageweave.jobs.word_tables import build_completions, read_completions
 from pageweave.plans.catalog import catalog
 from tests.support.answers import Answers
 from tests.support.compare import assert_close_rows, assert_rows
@@ -27,6 +28,9 @@ def boundary_tables():
         (2001, None, "monday " * 90, at(3 * WEEK), at()),
         (2002, None, "Internationalisations of the a b a", at(10), at()),
     ]
+    # Beginnings that exactly ten and eleven titles share, and a title that many pages have.
+    crowded = [f"ten😎{n}" for n in range(10)] + [f"Elev😎_{n}" for n in range(11)] + ["Twin"] * 30
+    tables["title_lines"] += [(2100 + n, None, line, None, at()) for n, line in enumerate(crowded)]
     # A link for no time at all, then one link that takes over from another at the same instant.
     edits = [(1, "add", 20), (1, "remove", 20), (2, "add", 30), (2, "remove", 40), (3, "add", 40)]
     edits += [(3, "remove", 50)]
@@ -41,6 +45,7 @@ def boundary_tables():
     ]
     # Lists with a similarity of exactly one half, just under it, and with too few shared targets.
     lists = {3000: range(5), 3001: range(10), 3002: range(11), 3003: range(4), 3004: range(4)}
+    lists |= {3005: range(10), 2999: range(10), 3006: range(5)}
     tables["link_lines"] += [
         (-page, None, f"{page}: {' '.join(map(str, targets))}") for page, targets in lists.items()
     ]
@@ -85,3 +90,23 @@ def test_a_lift_of_exactly_three_is_distinctive(spark, tmp_path):
     )
     result = catalog()["distinctive_words_by_site"].run(spark, folder)
     assert_rows(result, [("a", "red", 5, 3.0, 1)])
+
+
+def test_similar_lists_on_both_sides_of_the_longest_array(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pageweave.operators.similar_lists.MAX_ARRAY_TARGETS", 10)
+    folder = write_dataset(tmp_path, **boundary_tables())
+    result = catalog()["similar_link_lists"].run(spark, folder)
+    assert_close_rows(result, Answers(folder).similar_link_lists())
+
+
+def test_completions_across_blocks_and_the_look_up_of_one(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("pageweave.operators.completions.BLOCK_TITLES", 7)
+    monkeypatch.setattr("pageweave.sources.pruning.BUCKET_BYTES", 2000)
+    inputs = (f"{small_dir}/{kind}_lines.parquet" for kind in ("title", "link"))
+    build_completions(spark, *inputs, folder := f"{tmp_path}/completions")
+    expected = list(Answers(small_dir).title_completions())
+    assert_rows(spark.read.parquet(folder), expected)
+    found = read_completions(spark, folder, typed := expected[-1][0])
+    assert_rows(found, [row for row in expected if row[0] == typed])
+    assert len(found.inputFiles()) <= 2 < len(spark.read.parquet(folder).inputFiles())
+    assert read_completions(spark, folder, "\U0010ffff").isEmpty()
