@@ -41,7 +41,7 @@ from pageweave.sources.scratch import materialize, scratch_scope
 INDEX, MANIFEST = "_index", "_manifest.json"
 ENCODINGS = ("dictionary", "delta")
 # The more text is encoded at a time, the fewer of its words are distinct.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _ENCODED = "start long, end long, ids array<int>"
 
 
@@ -103,6 +103,8 @@ def _encoded(ordered: DataFrame, definition: str, end_id: int) -> DataFrame:
         for batch in batches:
             for rows in (batch[part] for part in slices(batch["text"], _SLICE_BYTES)):
                 ids, counts = encoder.encode(rows["text"])
+                # The cache grows by copying, and Arrow would hold on to every size that it has had.
+                pa.default_memory_pool().release_unused()
                 closed, offsets = np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1)
                 yield (
                     rows.drop_columns("text")
