@@ -11,6 +11,7 @@ scoring every two-click path, but the readers of a hub are never paired with all
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -125,26 +126,32 @@ def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int
     rates = materialize(_reader_rates(graph).union(_site_rates(graph, in_sites)))
     rankings = materialize(number_rows(rates, [F.desc("rate"), F.desc("dst")], ["circle"], "place"))
     shares = graph.pages.select("page", F.col("in_links") / graph.n_pages).toDF("dst", "rate")
-    best = side_join(popular, shares, ["dst"])
+    best = materialize(side_join(popular, shares, ["dst"]))
 
-    reading = in_sites.union(graph.links.select("src", F.xxhash64("dst")))
-    place, merit = F.col("place"), F.struct("rate", "dst")
-    depth, next_depth = 0, FIRST_DEPTH
+    def with_bars(rows: DataFrame) -> DataFrame:
+        """Add what an offer must beat: the source's `n`th suggestion so far, if it has as many."""
+        bars = best.where(F.col("pos") == n).select("src", F.struct("rate", "dst").alias("bar"))
+        return side_join(rows, bars, ["src"], "left")
+
+    clears_bar = F.col("bar").isNull() | (F.struct("rate", "dst") > F.col("bar"))
+    reading = with_bars(in_sites.union(graph.links.select("src", F.xxhash64("dst"))))
+    depth, next_depth, settled = 0, FIRST_DEPTH, []
     while True:
-        offers = store(_read_on(reading, rankings, depth + 1, next_depth))
+        offers = store(_read_on(reading, rankings, depth + 1, next_depth).where(clears_bar))
         others = offers.rows.where(F.col("src") != F.col("dst"))
         unlisted = others.join(graph.links.hint("merge"), ["src", "dst"], "left_anti")
         pooled = unlisted.unionByName(best, allowMissingColumns=True).groupBy("src", "dst")
         rated = pooled.agg(F.max("rate").alias("rate"))
         best = materialize(top_n_per_group(rated, n, ["src"], ["rate", "dst"]))
 
-        # A source without an n-th suggestion already has every page that it does not list.
-        bars = best.where(F.col("pos") == n).select("src", merit.alias("bar"))
-        last_seen = side_join(offers.rows.where(place == next_depth), bars, ["src"])
-        hopeful = store(last_seen.where(merit > F.col("bar")).select("src", "circle"))
+        last_seen = with_bars(offers.rows.where(F.col("place") == next_depth).drop("bar"))
+        hopeful = store(last_seen.where(clears_bar).select("src", "circle", "bar"))
         offers.discard()
         if not hopeful.count:
-            return best.select("src", "dst", "pos")
+            return reduce(DataFrame.union, [*settled, best]).select("src", "dst", "pos")
+        unsettled = hopeful.rows.select("src").distinct().hint("merge")
+        settled.append(best.join(unsettled, "src", "left_anti"))
+        best = best.join(unsettled, "src", "left_semi")
         reading, depth, next_depth = hopeful.rows, next_depth, next_depth * DEPTH_GROWTH
 
 
