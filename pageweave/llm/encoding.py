@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pageweave.llm.arrays import offsets_of, pack, unpack, windows
+from pageweave.llm.arrays import offsets_of, pack, unpack
 
 CACHE_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 4096
@@ -48,13 +48,13 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     is_safe = np.zeros((256, 256), bool)
     added = tokenizer.get_added_tokens_decoder().values()
     if any(token.lstrip or token.rstrip for token in added):
-        return is_safe.ravel()
+        return is_safe
     openers = [c for c in _OPENERS if not any(c in token.content for token in added)]
     for (last_bytes, examples), opener in product(_ENDINGS, openers):
         trials = product(examples, (opener + sequel for sequel in _SEQUELS))
         agree = all(words(left + right) == words(left) + words(right) for left, right in trials)
         is_safe[list(last_bytes), ord(opener)] = agree
-    return is_safe.ravel()
+    return is_safe
 
 
 class Encoder:
@@ -70,12 +70,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_safe_cut, self._cache_bytes = _safe_cuts(self._tokenizer), cache_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has; null has none."""
         data, sizes = unpack(texts)
-        is_cut = np.roll(self._is_safe_cut[windows(data, ">u2")], 1)
+        openers = np.flatnonzero(data <= ord(max(_OPENERS)))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[openers] = self._is_safe_cut[data[openers - 1], data[openers]]
         is_cut[offsets_of(sizes)] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, np.diff(cuts)).dictionary_encode()
@@ -84,20 +86,18 @@ class Encoder:
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, from the cache or else from the tokenizer."""
-        # The words that were met first are on the whole the most frequent ones.
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._cache_bytes:
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        asked = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[asked] = np.arange(len(asked))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(asked) + np.arange(len(new))
-        unknown, starts = words.take(new), range(0, len(new), _WORDS_PER_CALL)
-        encoded = [self._tokenize(unknown[at : at + _WORDS_PER_CALL]) for at in starts]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places[:-1])
+        asked = pc.index_in(self._cache["word"], words)
+        known = asked.drop_null().to_numpy()
+        remembered = self._cache["ids"].filter(asked.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        unknown, starts = words.take(new), range(0, len(new) + 1, _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._tokenize(unknown[at:][:_WORDS_PER_CALL]) for at in starts])
+        # The words that were met first are on the whole the most frequent ones, so they stay.
+        if len(new) and self._cache.get_total_buffer_size() < self._cache_bytes:
+            self._cache = pa.concat_tables([self._cache, pa.table({"word": unknown, "ids": ids})])
+        places = np.empty(len(words), np.int64)
+        places[np.append(known, new)] = np.arange(len(words))
+        return pa.concat_arrays([*remembered.chunks, ids]).take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
