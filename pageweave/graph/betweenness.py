@@ -10,7 +10,7 @@ them, drawn uniformly. When the sides meet, the parents lead back to both ends.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +28,8 @@ from pageweave.sources.scratch import materialize, scratch_path, store
 LIGHT_SHARE = 0.1
 # The number of heavier pages that the first sample allows for.
 EXPECTED_HEAVY_PAGES = 8
+# The visits of the open searches are copied apart each time their number falls to this share.
+OPEN_SHARE = 1 / 10
 
 _VISITS = (
     "pair bigint, forward boolean, page bigint, paths double, parent bigint, fanout bigint, "
@@ -41,21 +43,36 @@ def _fanout() -> Column:
     return F.when(F.col("forward"), F.col("out_pages")).otherwise(F.col("in_pages")).alias("fanout")
 
 
-def _draw_ends(candidates: DataFrame, size: int, pairs: range, forward: bool) -> DataFrame:
-    """One side's first visit for each of the `pairs`: one of the `size` candidate pages."""
-    position = F.pmod(F.xxhash64("id", F.lit(forward)), F.lit(size)) + 1
-    draws = candidates.sparkSession.range(pairs.start, pairs.stop).select("id", position)
-    drawn = number_rows(candidates, ["page"]).join(draws.toDF("pair", "pos"), "pos")
-    first = {"forward": F.lit(forward), "paths": F.lit(1.0)}
-    return drawn.withColumns(first).select("pair", "page", *first, _fanout())
+def _last_step() -> Column:
+    return F.when(F.col("forward"), F.col("head.step")).otherwise(F.col("tail.step"))
+
+
+def _draw_ends(candidates: DataFrame, n_starts: int, n_ends: int, pairs: range) -> DataFrame:
+    """The two first visits of the `pairs`, from the `candidates` that each side has numbered.
+
+    A pair that draws one page for both sides has none.
+    """
+    forward = F.col("forward")
+    size = F.when(forward, n_starts).otherwise(n_ends)
+    position = F.pmod(F.xxhash64("pair", forward), size) + 1
+    sides = candidates.sparkSession.range(pairs.start, pairs.stop).select(
+        F.col("id").alias("pair"), F.explode(F.lit([True, False])).alias("forward")
+    )
+    drawn = candidates.join(sides.withColumn("pos", position), ["forward", "pos"])
+    differ = F.count("*").over(Window.partitionBy("pair", "page")) == 1
+    apart = drawn.withColumn("differ", differ).where("differ")
+    return apart.select("pair", "forward", "page", F.lit(1.0).alias("paths"), "fanout")
 
 
 def _new_visits(visits: DataFrame, send: Step) -> DataFrame:
-    """The first visits that one more click makes, on the side whose `turn` it is for each pair."""
-    moves = F.col("forward") == F.col("turn")
-    frontier = visits.where(moves & (F.col("step") == F.col("frontier")))
-    arrivals = send(frontier.select("pair", "forward", "page", "paths"))
-    earlier = visits.select(
+    """The first visits that one more click makes, on the side whose `turn` it is for each pair.
+
+    Of the other side, only the last step can be reached: the sides would have met on the way to any
+    earlier one.
+    """
+    moves, is_last = F.col("forward") == F.col("turn"), F.col("step") == _last_step()
+    arrivals = send(visits.where(moves & is_last).select("pair", "forward", "page", "paths"))
+    earlier = visits.where(moves | is_last).select(
         "pair",
         "page",
         F.when(moves, True).alias("seen"),
@@ -83,28 +100,36 @@ def _assess(new_visits: DataFrame, searches: DataFrame | None) -> DataFrame:
 
     A side that has moved and found nothing new has no cost, which ends its search.
     """
-    both_parents = F.struct("page", "forward", "parent", "other_parent")
-    weight = F.col("paths") * F.col("other_paths")
-    meetings = new_visits.where(weight.isNotNull()).groupBy("pair")
-    met = meetings.agg(weighted_choice(both_parents, weight, "pair", "page").alias("met"))
-
-    sides = new_visits.groupBy("pair", "forward", "step").agg(F.sum("fanout").alias("cost"))
+    facts, turn = new_visits, F.col("turn")
     if searches is not None:
-        waiting = F.when(F.col("turn"), F.col("tail")).otherwise(F.col("head"))
-        sides = sides.union(searches.select("pair", ~F.col("turn"), waiting.step, waiting.cost))
-    head, tail = (
-        F.max(F.when(F.col("forward") == forward, F.struct("step", "cost"))).alias(side)
-        for side, forward in _SIDES.items()
+        waiting = F.when(turn, F.col("tail")).otherwise(F.col("head"))
+        waits = searches.select("pair", ~turn, waiting.step, waiting.cost)
+        as_visits = waits.toDF("pair", "forward", "step", "fanout")
+        facts = facts.unionByName(as_visits, allowMissingColumns=True)
+
+    def side(forward: bool) -> Column:
+        step, fanout = (F.when(F.col("forward") == forward, F.col(n)) for n in ("step", "fanout"))
+        return F.struct(F.max(step).alias("step"), F.sum(fanout).alias("cost"))
+
+    # The same draw picks each field. Unlike one struct, plain numbers are aggregated unsorted.
+    weight = F.col("paths") * F.col("other_paths")
+    fields = ("page", "forward", "parent", "other_parent")
+    met = F.struct(*[weighted_choice(F.col(n), weight, "pair", "page").alias(n) for n in fields])
+    assessed = facts.groupBy("pair").agg(
+        *[side(forward).alias(name) for name, forward in _SIDES.items()],
+        F.when(met["page"].isNotNull(), met).alias("met"),
     )
-    facts = sides.unionByName(met, allowMissingColumns=True)
     head_cost, tail_cost = F.col("head.cost"), F.col("tail.cost")
     goes_on = F.col("met").isNull() & (head_cost > 0) & (tail_cost > 0)
-    assessed = facts.groupBy("pair").agg(head, tail, F.max("met").alias("met"))
     return assessed.withColumn("turn", F.when(goes_on, head_cost <= tail_cost))
 
 
 def _search(graph: LinkGraph, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Search from the `ends` of all pairs; return the visits, and where each pair's sides met."""
+    """Search from the `ends` of all pairs; return the visits, and where each pair's sides met.
+
+    Most searches end within a few steps of each other. The few long ones then go on with a copy of
+    their own visits, and read no others.
+    """
     spark = ends.sparkSession
     path = scratch_path(spark, "visits")
 
@@ -117,18 +142,26 @@ def _search(graph: LinkGraph, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
     routes = side_join(both_ways(graph.links), fanouts, ["dst"])
     routes = routes.select("src", "dst", "forward", _fanout())
     visits, going_on, outcomes = append(ends, 0), None, []
+    copied, copied_step, n_carried = [], -1, 0
     with routing(routes, 2 * graph.size, ["forward"]) as send:
         for step in count():
             assessed = _assess(visits.where(F.col("step") == step), going_on)
             searches = store(assessed, open=F.count("turn"), size=total_bytes(assessed.drop("met")))
-            outcomes.append(searches.rows.where(F.col("met").isNotNull()))
-            if not searches.metrics["open"]:
-                return visits, reduce(DataFrame.union, outcomes)
+            outcomes.append(searches.location.path)
+            n_open, n_carried = searches.metrics["open"], max(n_carried, searches.count)
+            if not n_open:
+                outcome = spark.read.schema(searches.rows.schema).parquet(*outcomes)
+                return visits, outcome.where(F.col("met").isNotNull())
             going_on = searches.rows.dropna(subset=["turn"])
-            frontier = F.when(F.col("turn"), F.col("head.step")).otherwise(F.col("tail.step"))
-            turns = going_on.select("pair", "turn", frontier.alias("frontier"))
-            of_open = side_join(visits, turns, ["pair"], size=searches.metrics["size"])
-            visits = append(_new_visits(of_open, send), step + 1)
+            with_turns = partial(
+                side_join, side=going_on.drop("met"), keys=["pair"], size=searches.metrics["size"]
+            )
+            recent = visits.where(F.col("step") > copied_step)
+            carried = reduce(DataFrame.unionByName, copied, recent)
+            if n_open <= OPEN_SHARE * n_carried:
+                carried = materialize(with_turns(carried).select(carried.columns))
+                copied, copied_step, n_carried = [carried], step, n_open
+            visits = append(_new_visits(with_turns(carried), send), step + 1)
 
 
 def _inner_pages(visits: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -142,9 +175,8 @@ def _inner_pages(visits: DataFrame, meetings: DataFrame) -> DataFrame:
         meetings.select("pair", ~forward, "other_parent")
     )
     # Most visits are in a side's last step, and those are nobody's parent.
-    last_step = F.when(forward, F.col("head.step")).otherwise(F.col("tail.step"))
     earlier = side_join(visits, meetings.select("pair", "head", "tail"), ["pair"], size=size)
-    between = earlier.where(F.col("step").between(1, last_step - 1))
+    between = earlier.where(F.col("step").between(1, _last_step() - 1))
     children = materialize(between.select(*keys, "parent"))
     while True:
         found = side_join(children, cursors.toDF(*keys), keys, "left_semi", size=size)
@@ -180,13 +212,13 @@ def approx_betweenness(graph: LinkGraph, error: float = 0.02, risk: float = 0.00
 
     # Only these pairs can have a path, so only they are drawn, and the result is scaled down.
     share = n_starts * n_ends / (graph.n_pages * (graph.n_pages - 1))
+    sides = pages.withColumn("forward", F.explode(F.lit([True, False])))
+    linked = sides.select("page", "forward", _fanout()).where(F.col("fanout") > 0)
+    candidates = number_rows(linked, ["page"], ["forward"])
     drawn, n_heavy, inner = 0, EXPECTED_HEAVY_PAGES, []
     while pairs := range(drawn, paths_needed(error / share, risk, graph.n_pages, n_heavy)):
-        starts = _draw_ends(pages.where(can_start), n_starts, pairs, forward=True)
-        ends = starts.union(_draw_ends(pages.where(can_end), n_ends, pairs, forward=False))
-        differ = F.count("*").over(Window.partitionBy("pair", "page")) == 1
-        apart = ends.withColumn("differ", differ).where("differ").drop("differ")
-        inner.append(_inner_pages(*_search(graph, apart)))
+        ends = _draw_ends(candidates, n_starts, n_ends, pairs)
+        inner.append(_inner_pages(*_search(graph, ends)))
         drawn, counted = pairs.stop, count_by_key(reduce(DataFrame.union, inner), "page")
         crossings = store(counted, heavy=F.count_if(F.col("cnt") >= drawn * LIGHT_SHARE / 2))
         n_heavy = crossings.metrics["heavy"]
