@@ -1,13 +1,16 @@
 """Turning Arrow columns of text into token ids with a `tokenizers` file, within one task.
 
 Most tokenizers cut a text into words before they look at their vocabulary. For those, each distinct
-word goes through the tokenizer once, and all its further uses are copied from a cache.
+word goes through the tokenizer once, and all its further uses are copied from a cache. A word
+of plain letters is already what the pre-tokenizer would make it, and goes straight to the model.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -31,6 +34,37 @@ _ENDINGS = (
     (string.punctuation.encode(), (".", "a,", "x (", "a'")),
     (sorted(set(range(0x80, 0xC0)) - _SPACE_ENDS), ("ü", "ΟΣ", "—", "中", "😎", "ẹ")),
 )
+_PLAIN_WORD = "^ [A-Za-z][a-z]*$"
+_PLAIN_EXAMPLES = tuple(
+    f" {first}{rest}"
+    for first, rest in product(string.ascii_letters, ("", "s", string.ascii_lowercase * 10))
+)
+
+
+def _normalized(tokenizer: Tokenizer, text: str) -> str:
+    return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+
+
+def _words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The pieces of a text as the tokenizer's model gets them."""
+    text = _normalized(tokenizer, text)
+    if not tokenizer.pre_tokenizer:
+        return [text]
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _plain_prefix(tokenizer: Tokenizer) -> str | None:
+    """What becomes of the space before a plain word, or None if more than that may happen to it."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    contents = [form for t in added for form in (t.content, _normalized(tokenizer, t.content))]
+    if any(re.fullmatch("[ A-Za-z]*", content) for content in contents):
+        return None
+    prefix = "".join(_words(tokenizer, " a"))[:-1]
+    agree = all(
+        _words(tokenizer, word) == [prefix + _normalized(tokenizer, word)[1:]]
+        for word in _PLAIN_EXAMPLES
+    )
+    return prefix if agree else None
 
 
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
@@ -38,13 +72,7 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
 
     This is found by trying its normalizer and pre-tokenizer on examples, whole and cut.
     """
-
-    def words(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        if not tokenizer.pre_tokenizer:
-            return [text]
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
+    words = partial(_words, tokenizer)
     is_safe = np.zeros((256, 256), bool)
     added = tokenizer.get_added_tokens_decoder().values()
     if any(token.lstrip or token.rstrip for token in added):
@@ -70,6 +98,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_safe_cut, self._cache_bytes = _safe_cuts(self._tokenizer), cache_bytes
+        self._plain_prefix = _plain_prefix(self._tokenizer)
         self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +129,24 @@ class Encoder:
         return pa.concat_arrays([*remembered.chunks, ids]).take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        others = self._ids_of_any(words.filter(pc.invert(is_plain)))
+        ids = pa.array(others + self._ids_of_plain(words.filter(is_plain)), pa.list_(pa.int32()))
+        packed = pack(ids.values.to_numpy(), ids.value_lengths().to_numpy())
+        return packed.take(np.argsort(pc.sort_indices(is_plain)))
+
+    def _ids_of_any(self, words: pa.Array) -> list[list[int]]:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        return pack(ids.values.to_numpy(), ids.value_lengths().to_numpy())
+        return [encoding.ids for encoding in encodings]
+
+    def _ids_of_plain(self, words: pa.Array) -> list[list[int]]:
+        """The words are normalized together. If that changes more than case, they go one by one."""
+        if self._plain_prefix is None:
+            return self._ids_of_any(words)
+        text = unpack(words)[0].tobytes().decode()
+        normalized = _normalized(self._tokenizer, text)
+        if normalized not in (text, text.lower()):
+            return self._ids_of_any(words)
+        prefix, tokenize = self._plain_prefix, self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(prefix + word)] for word in normalized.split()]

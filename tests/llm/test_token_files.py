@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
@@ -26,24 +26,33 @@ WORD_BPE, BYTE_BPE = (
 TOKENIZER = Tokenizer.from_file(WORD_BPE)
 SMALL_PAGES = Layout(row_group_bytes=10_000, page_bytes=2000, page_documents=8)
 AWKWARD = [*"aB1 \n\t,.'sé中Σ—😎́\xa0 \x1c\x85\0", "<|endoftext|>", "the", "  "]
+WORDS = [" the", " Then", " other", " camelCase", " UPPER", " a", " q" + "z" * 500, " it's", "\nNew"]
+PIECES = AWKWARD + WORDS
 
 
 def ids_of(text):
     return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-@pytest.fixture(scope="module", params=["words", "bytes", "prefixed", "unsplit"])
+@pytest.fixture(
+    scope="module", params=["words", "bytes", "prefixed", "unsplit", "respelled", "extended"]
+)
 def tokenizer_and_encoder(request):
     tokenizer = Tokenizer.from_file(WORD_BPE if request.param == "words" else BYTE_BPE)
     if request.param == "prefixed":
         tokenizer.normalizer = normalizers.Prepend("x")
     if request.param == "unsplit":
         tokenizer.pre_tokenizer = None
+    if request.param == "respelled":
+        tokenizer.normalizer = normalizers.Replace("the", "t-e")
+    if request.param == "extended":
+        tokenizer.add_tokens(["othe"])
     return tokenizer, Encoder(tokenizer.to_str(), cache_bytes=600)
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)))
+@example(texts=[*WORDS, "".join(WORDS)])
+@given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -51,6 +60,22 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer_and_encoder, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE])
+def test_only_words_that_are_not_plain_need_the_pre_tokenizer(file, monkeypatch):
+    tokenizer, text, asked = Tokenizer.from_file(file), "".join(WORDS), []
+    encoder = Encoder(tokenizer.to_str())
+    ids_of_any = encoder._ids_of_any
+
+    def recorded(words):
+        asked.extend(words.to_pylist())
+        return ids_of_any(words)
+
+    monkeypatch.setattr(encoder, "_ids_of_any", recorded)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked == [b" camelCase", b" UPPER", b" it's", b"\nNew"]
+
+
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def stored(request, spark, tmp_path_factory):
     """A folder of 1,200 documents in three files, its reader and each document's ids."""
