@@ -12,6 +12,7 @@ from pageweave.graph.smoothing import smooth_labels
 from pageweave.learning.holdout import TopicLabels, is_held_out
 from pageweave.learning.word_model import WordModel
 from pageweave.operators.words import distinct_title_words, distinct_titles
+from pageweave.session import shuffle_partitions
 
 
 def fit_title_topics(titles: DataFrame, stop_words: DataFrame, labels: TopicLabels) -> WordModel:
@@ -23,7 +24,10 @@ def fit_title_topics(titles: DataFrame, stop_words: DataFrame, labels: TopicLabe
 
 def predict_title_topics(model: WordModel, titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every titled page's `predicted_topic`; the commonest topic if none of its words is known."""
-    words = distinct_title_words(distinct_titles(titles, "line"), stop_words)
+    # A title grows into many rows, so its partitions must not be merged for being small.
+    partitions = shuffle_partitions(titles.sparkSession)
+    lines = distinct_titles(titles, "line").repartition(partitions, "page_id")
+    words = distinct_title_words(lines, stop_words)
     answers = distinct_titles(titles).join(model.best_topics(words), "page_id", "left")
     return answers.select(
         "page_id",

@@ -5,68 +5,102 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pageweave.operators.joins import lookup_join
+from pageweave.operators.joins import side_join, total_bytes
+from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.files import Location
-from pageweave.sources.scratch import materialize
+from pageweave.sources.scratch import Stored, materialize, store
 
 SMOOTHING = 0.5
 # Multiples of this add up exactly in doubles, so equal titles score the same in any row order.
 _GRAIN = 2.0**-20
+# So many topics are scored side by side, as the columns of one row.
+BLOCK_TOPICS = 16
+
+
+def _scored(topic: Column, weight: Column, vocabulary: int) -> Column:
+    """A title's `score` in a `topic`, from the `weight` of its words there; null without any."""
+    all_uses = F.log(topic["total"] + SMOOTHING * vocabulary)
+    score = weight + F.log(topic["total"]) - F.col("n_known") * all_uses
+    return F.when(weight.isNotNull(), F.struct(score.alias("score"), topic["topic"].alias("topic")))
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """How often, `cnt`, each `word` was seen in each `topic`, and that topic's `total` of words.
+    """How often, `cnt`, each `word` was seen in each `topic`.
 
     The `fallback` is the answer for a title without a known word.
     """
 
     counts: DataFrame
-    n_words: int
     fallback: str | None
 
     @classmethod
     def fit(cls, uses: DataFrame, fallback: str | None) -> WordModel:
         """Learn from one row per use of a `word` in a title of a `topic`."""
-        counts = materialize(count_by_key(uses, "word", "topic"))
-        totals = counts.groupBy("topic").agg(F.sum("cnt").alias("total"))
-        n_words = counts.select("word").distinct().count()
-        return cls(lookup_join(counts, totals, ["topic"]), n_words, fallback)
+        return cls(materialize(count_by_key(uses, "word", "topic")), fallback)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WordModel:
         """Read a model that `save` wrote."""
         summary = json.loads(Location(spark, f"{folder}/summary.json").read_text())
-        schema = "word string, topic string, cnt bigint, total bigint"
-        return cls(spark.read.schema(schema).parquet(f"{folder}/words"), **summary)
+        schema = "word string, topic string, cnt bigint"
+        return cls(spark.read.schema(schema).parquet(f"{folder}/words"), summary["fallback"])
 
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.counts.write.parquet(f"{folder}/words")
-        summary = {"n_words": self.n_words, "fallback": self.fallback}
+        summary = {"fallback": self.fallback}
         Location(self.counts.sparkSession, f"{folder}/summary.json").write_text(json.dumps(summary))
 
     def best_topics(self, words: DataFrame) -> DataFrame:
         """The likeliest `topic` of each `page_id` among those in which one of its words was seen.
 
-        Only such topics have rows, and a word that a topic lacks adds nothing to its sum.
+        A word meets one row for each block of topics that has it, however many of them do, and a
+        word that a topic lacks adds nothing to its sum. The greater topic wins a tie.
         """
-        weight = F.rint(F.log1p(F.col("cnt") / SMOOTHING) / _GRAIN) * _GRAIN
-        # A row without a topic for every known word, through which a title counts its known words.
-        entries = self.counts.select("word", "topic", "total", weight.alias("weight")).unionByName(
-            self.counts.select("word").distinct(), allowMissingColumns=True
-        )
+        blocks = self._topic_blocks()
+        lanes = [f"weight_{lane}" for lane in range(blocks.metrics["width"] or 1)]
+        weights = self._weights(blocks, lanes)
         sums = (
-            lookup_join(words, entries, ["word"])
-            .groupBy("page_id", "topic", "total")
-            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_words"))
+            side_join(words, weights.rows, ["word"], size=weights.metrics["size"])
+            .groupBy("page_id", "block")
+            .agg(F.count("*").alias("n_words"), *[F.sum(name).alias(name) for name in lanes])
+            .withColumn("n_known", F.max("n_words").over(Window.partitionBy("page_id")))
         )
-        total, n_known = F.col("total"), F.max("n_words").over(Window.partitionBy("page_id"))
-        score = F.col("weight") + F.log(total) - n_known * F.log(total + SMOOTHING * self.n_words)
-        scored = sums.withColumn("score", score).where(F.col("topic").isNotNull())
-        best = F.max_by("topic", F.struct("score", "topic"))
-        return scored.groupBy("page_id").agg(best.alias("topic"))
+        named = side_join(sums, blocks.rows, ["block"], size=blocks.metrics["size"])
+        scores = [
+            _scored(F.get("topics", n), F.col(name), weights.metrics["vocabulary"])
+            for n, name in enumerate(lanes)
+        ]
+        best = F.max(F.array_max(F.array(*scores)))
+        return named.groupBy("page_id").agg(best["topic"].alias("topic"))
+
+    def _topic_blocks(self) -> Stored:
+        """Each `block` with its `topics` and their totals. The fullest has `width` of them."""
+        totals = self.counts.groupBy("topic").agg(F.sum("cnt").alias("total"))
+        block = F.expr(f"(pos - 1) div {BLOCK_TOPICS} AS block")
+        topics = F.sort_array(F.collect_list(F.struct("topic", "total"))).alias("topics")
+        blocks = number_rows(totals, ["topic"]).groupBy(block).agg(topics)
+        return store(blocks, size=total_bytes(blocks), width=F.max(F.size("topics")))
+
+    def _weights(self, blocks: Stored, lanes: list[str]) -> Stored:
+        """Each `word`'s weights in the topics of a `block`, as the columns `lanes`.
+
+        Every word has a row in the first block, through which a title counts its known words. The
+        `vocabulary` is the number of those rows.
+        """
+        places = blocks.rows.select("block", F.posexplode("topics.topic").alias("lane", "topic"))
+        # A place takes less than twice the bytes of its topic's entry in the block.
+        placed = side_join(self.counts, places, ["topic"], size=2 * blocks.metrics["size"])
+        known = self.counts.select("word", F.lit(0).alias("block"))
+        weight = F.rint(F.log1p(F.col("cnt") / SMOOTHING) / _GRAIN) * _GRAIN
+        weights = [
+            F.max(F.when(F.col("lane") == n, weight)).alias(name) for n, name in enumerate(lanes)
+        ]
+        entries = placed.unionByName(known, allowMissingColumns=True)
+        table = entries.groupBy("word", "block").agg(*weights)
+        return store(table, size=total_bytes(table), vocabulary=F.count_if(F.col("block") == 0))
