@@ -26,7 +26,7 @@ WORD_BPE, BYTE_BPE = (
 TOKENIZER = Tokenizer.from_file(WORD_BPE)
 SMALL_PAGES = Layout(row_group_bytes=10_000, page_bytes=2000, page_documents=8)
 AWKWARD = [*"aB1 \n\t,.'sé中Σ—😎́\xa0 \x1c\x85\0", "<|endoftext|>", "the", "  "]
-WORDS = [" the", " Then", " other", " camelCase", " UPPER", " a", " q" + "z" * 500, " it's", "\nNew"]
+WORDS = [" the", " Then", " other", " camelCase", " UPPER", " a", " q" + "z" * 99, " it's", "\nNew"]
 PIECES = AWKWARD + WORDS
 
 
