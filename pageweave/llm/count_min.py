@@ -3,67 +3,124 @@
 Its counters stop at two, as nothing more is asked of them. An estimate is never too low, so an
 estimate of one is a proof. A digest that was counted has no counter below one, which lets the
 finished sketch do with a bit for each counter.
+
+The sketch grows with the digests, so it proves the same share of singletons at every size. All
+counters of a digest lie in one stripe, which one task adds up from eight bytes of each digest. A
+small sketch can then be gathered and broadcast. A large one stays in its tasks, and they answer.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pageweave.llm.arrays import pack, runs, unpack
 
 DIGEST_BYTES = 16
-ROWS = 3
+# One odd multiplier for each row of the sketch; they are those of the SplitMix64 generator.
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+ROWS = len(_MULTIPLIERS)
 # With so many counters for each digest in every row, one singleton in a hundred is not proved.
 COUNTERS_PER_DIGEST = 4
-MAX_SKETCH_BYTES = 128 * 2**20
-# One task adds up so many counters.
-_STRIPE = 2**18
-
-
-def _cells(digests: pa.Array, width: int) -> np.ndarray:
-    """Each digest's counter in every row, with the rows laid end to end."""
-    first, step = unpack(digests, "<u8")[0].reshape(-1, 2).T
-    rows = np.arange(ROWS, dtype=np.uint64)[:, None]
-    return ((first + rows * step) % width + rows * width).astype(np.int64)
-
-
-def estimates(sketch: np.ndarray, digests: pa.Array) -> np.ndarray:
-    """For each of the counted `digests`, 1 if it is proved to occur once, and else 2."""
-    cells = _cells(digests, len(sketch) * 8 // ROWS)
-    return 1 + (sketch[cells >> 3] >> (cells & 7) & 1).min(axis=0)
-
-
-def build_sketch(lists: DataFrame, n_digests: int, max_bytes: int = MAX_SKETCH_BYTES) -> np.ndarray:
-    """Count the `n_digests` digests in a table's only column, which holds lists of them.
-
-    The sketch grows with their number up to `max_bytes`; beyond that it proves fewer singletons.
-    A batch sends two increments of a counter at most, so a frequent digest is no hot key.
-    """
-    row_bytes = max(1, min(math.ceil(COUNTERS_PER_DIGEST * n_digests / 8), max_bytes // ROWS))
-
-    def increments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.sort(_cells(batch[0].flatten(), 8 * row_bytes), axis=None)
-            heads, uses = runs(cells)
-            stripes, places = np.divmod(np.repeat(cells[heads], np.minimum(uses, 2)), _STRIPE)
-            heads, sizes = runs(stripes)
-            packed = pack(places.astype(np.int32), sizes)
-            yield pa.record_batch({"stripe": stripes[heads], "places": packed})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(_STRIPE, np.int64)
-        for batch in batches:
-            counters += np.bincount(unpack(batch["places"], np.int32)[0], minlength=_STRIPE)
-        bits = np.packbits(counters > 1, bitorder="little").tobytes()
-        yield pa.record_batch({"stripe": batch["stripe"][:1], "bits": [bits]})
-
-    sent = lists.mapInArrow(increments, "stripe long, places binary")
-    stripes = sent.groupBy("stripe").applyInArrow(add_up, "stripe long, bits binary").toArrow()
-    sketch = np.zeros((math.ceil(8 * ROWS * row_bytes / _STRIPE), _STRIPE // 8), np.uint8)
-    sketch[stripes["stripe"].to_numpy()] = unpack(stripes["bits"])[0].reshape(-1, _STRIPE // 8)
-    return sketch.ravel()[: ROWS * row_bytes]
+MIN_STRIPES = 256
+MAX_STRIPE_DIGESTS = 2**21
+_KEY = np.dtype("<u8")
+
+
+def _keys(digests: pa.Array) -> np.ndarray:
+    """The first eight bytes of each digest, which decide its counters."""
+    return unpack(digests, _KEY)[0][:: DIGEST_BYTES // _KEY.itemsize]
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """The layout of a sketch: so many `stripes`, each with `width` counters in every row."""
+
+    stripes: int
+    width: int
+
+    @classmethod
+    def sized_for(cls, n_digests: int) -> Sketch:
+        """A sketch for about so many digests. A wrong number affects only how much it proves."""
+        stripes = max(MIN_STRIPES, math.ceil(n_digests / MAX_STRIPE_DIGESTS))
+        return cls(stripes, 8 * max(1, math.ceil(COUNTERS_PER_DIGEST * n_digests / stripes / 8)))
+
+    @property
+    def n_bytes(self) -> int:
+        """The size of what `gather` returns."""
+        return self.stripes * ROWS * self.width // 8
+
+    def _stripes_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * self.stripes >> 32).astype(np.int64)
+
+    def _places(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """Row by row, the place of each key's counter within its stripe."""
+        for multiplier in _MULTIPLIERS:
+            yield ((keys * multiplier >> 32) % self.width).astype(np.int64)
+
+    def _increments(self, digests: pa.Array) -> pa.RecordBatch:
+        """The `keys` for each `stripe`. None goes thrice, so a frequent digest is no hot key."""
+        distinct, uses = np.unique(_keys(digests), return_counts=True)
+        keys = np.repeat(distinct, np.minimum(uses, 2))
+        stripes = self._stripes_of(keys)
+        heads, sizes = runs(stripes)
+        return pa.record_batch({"stripe": stripes[heads], "keys": pack(keys, sizes)})
+
+    def gather(self, lists: DataFrame) -> np.ndarray:
+        """Count the lists of `digests` of a table, and return the bits of the whole sketch."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self._increments(batch["digests"].flatten()) for batch in batches)
+
+        def add_up(received: pa.Table) -> pa.Table:
+            rows = self._places(unpack(received["keys"], _KEY)[0])
+            bits = np.packbits([np.bincount(row, minlength=self.width) > 1 for row in rows])
+            return pa.table({"stripe": received["stripe"][:1], "bits": [bits.tobytes()]})
+
+        sent = lists.select("digests").mapInArrow(send, "stripe long, keys binary")
+        added = sent.groupBy("stripe").applyInArrow(add_up, "stripe long, bits binary").toArrow()
+        bits = np.zeros((self.stripes, ROWS, self.width // 8), np.uint8)
+        bits[added["stripe"].to_numpy()] = unpack(added["bits"])[0].reshape(-1, *bits.shape[1:])
+        return bits
+
+    def proves_single(self, bits: np.ndarray, digests: pa.Array) -> np.ndarray:
+        """Whether the gathered `bits` give each of some counted `digests` an estimate of one."""
+        keys = _keys(digests)
+        stripes = self._stripes_of(keys)
+        counters = [
+            1 + (bits[stripes, row, places >> 3] >> (7 - places % 8) & 1)
+            for row, places in enumerate(self._places(keys))
+        ]
+        return np.min(counters, axis=0) == 1
+
+    def answers(self, lists: DataFrame) -> DataFrame:
+        """Count the lists of `digests`, and tell each `sheaf` of rows its `keys` that may recur.
+
+        A sheaf is a group of rows that one task can hold. The sketch is never put together.
+        """
+
+        def ask(sheaf: pa.Table) -> pa.Table:
+            asked = pa.table(self._increments(sheaf["digests"].combine_chunks().flatten()))
+            return asked.append_column("sheaf", pa.repeat(sheaf["sheaf"][0], len(asked)))
+
+        def answer(received: pa.Table) -> pa.Table:
+            keys = unpack(received["keys"], _KEY)[0]
+            may_recur = np.all([np.bincount(row)[row] > 1 for row in self._places(keys)], axis=0)
+            n_asked = pc.binary_length(received["keys"]).to_numpy() // _KEY.itemsize
+            askers = np.repeat(received["sheaf"].to_numpy(), n_asked)[may_recur]
+            heads, sizes = runs(askers)
+            return pa.table({"sheaf": askers[heads], "keys": pack(keys[may_recur], sizes)})
+
+        sent = lists.groupBy("sheaf").applyInArrow(ask, "stripe long, keys binary, sheaf long")
+        return sent.groupBy("stripe").applyInArrow(answer, "sheaf long, keys binary")
+
+
+def answered_single(answers: pa.Table, digests: pa.Array) -> np.ndarray:
+    """Whether a sheaf's rows of `Sketch.answers` give each of its `digests` an estimate of one."""
+    return ~np.isin(_keys(digests), np.frombuffer(b"".join(answers["keys"].to_pylist()), _KEY))

@@ -6,7 +6,8 @@ bulk of the trie, are never grouped:
 1. Turns are hashed where they lie, so no text is shuffled. Each conversation's hashes are chained
    into one digest for each of its prefixes.
 2. A count-min sketch counts all digests. An estimate of one proves that a prefix belongs to one
-   conversation alone, and so do all longer ones. Those nodes are emitted on the spot.
+   conversation alone, and so do all longer ones. Those nodes are emitted on the spot. A sketch
+   that is too large to broadcast sends the conversations its few higher estimates instead.
 3. Only the prefixes that may be shared are shuffled and grouped exactly, by their digests.
 
 A sum over a subtree is a sum over the conversations of its top node, each adding what it meets
@@ -30,13 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from pageweave.llm.arrays import offsets_of, runs
-from pageweave.llm.count_min import DIGEST_BYTES, MAX_SKETCH_BYTES, build_sketch, estimates
-from pageweave.llm.tables import digest, store_phase, text_or_empty
+from pageweave.llm.count_min import DIGEST_BYTES, Sketch, answered_single
+from pageweave.llm.tables import digest, freeing_shuffles, store_phase, text_or_empty
 from pageweave.operators.joins import lookup_join, side_join
 from pageweave.operators.ordering import number_rows
-from pageweave.sources.scratch import materialize
+from pageweave.sources.scratch import Stored, materialize, store_bucketed
 
 PART_TURNS = 1024
+MAX_BROADCAST_BYTES = 64 * 2**20
+# Conversations are kept in sheaves, each of which asks a large sketch for all its prefixes at once.
+MIN_SHEAVES = 1024
+SHEAF_TURNS = 2**18
 _NODES_PER_BATCH = 10_000
 _PREFIXES = pa.list_(
     pa.struct(
@@ -87,25 +92,39 @@ def _long_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return parts.drop("size").join(seeds.hint("merge"), ["conv_id", "depth"])
 
 
-def _parts(turns: DataFrame, conversations: DataFrame | None, part_turns: int) -> DataFrame:
-    """Each conversation's hashed `turns` in parts, after `depth` turns of `total` bytes."""
+def _hashed(turns: DataFrame, conversations: DataFrame | None) -> Stored:
+    """Each `turn` with a digest for its role and text. The metric `n_convs` is an estimate."""
     role, text = text_or_empty("role"), text_or_empty()
     content = digest(F.concat_ws(":", F.octet_length(role), role, text))
     turn = F.struct("turn", content.alias("content"), F.octet_length(text).alias("n_bytes"))
     rows = turns.select("conv_id", turn.alias("turn"))
     if conversations is not None:
         rows = rows.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    hashed = store_phase(rows.where(F.col("conv_id").isNotNull())).rows
-    n_turns = F.count("turn").alias("n_turns")
-    long = store_phase(hashed.groupBy("conv_id").agg(n_turns).where(F.col("n_turns") > part_turns))
-
-    short = side_join(hashed, long.rows, ["conv_id"], "left_anti") if long.count else hashed
-    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
-    whole = short.groupBy("conv_id").agg(n_turns, in_order)
-    parts = whole.withColumns({"depth": F.lit(0), "seed": F.lit(""), "total": F.lit(0)})
+    named = rows.where(F.col("conv_id").isNotNull())
+    return store_phase(named, n_convs=F.approx_count_distinct("conv_id"))
+
+
+def _parts(hashed: Stored, part_turns: int) -> DataFrame:
+    """Each conversation's hashed `turns` in parts, after `depth` turns of `total` bytes."""
+    n_sheaves = max(MIN_SHEAVES, hashed.count // SHEAF_TURNS)
+
+    def in_sheaves(table: DataFrame) -> DataFrame:
+        sheaf = F.pmod(F.xxhash64("conv_id", "depth"), n_sheaves)
+        return table.withColumn("sheaf", sheaf).repartition("sheaf")
+
+    rows, n_turns = hashed.rows, F.count("turn").alias("n_turns")
+    long = store_phase(rows.groupBy("conv_id").agg(n_turns).where(F.col("n_turns") > part_turns))
+    short = side_join(rows, long.rows, ["conv_id"], "left_anti") if long.count else rows
+    parts = (
+        in_sheaves(short.withColumn("depth", F.lit(0)))
+        .groupBy("sheaf", "conv_id")
+        .agg(n_turns, F.sort_array(F.collect_list("turn")).alias("turns"))
+        .withColumns({"depth": F.lit(0), "seed": F.lit(""), "total": F.lit(0)})
+    )
     if not long.count:
         return parts
-    return parts.unionByName(_long_parts(side_join(hashed, long.rows, ["conv_id"]), part_turns))
+    long_parts = _long_parts(side_join(rows, long.rows, ["conv_id"]), part_turns)
+    return parts.unionByName(in_sheaves(long_parts))
 
 
 def _chain(turns: list[dict], depth: int, seed: str, total: int) -> list[tuple]:
@@ -119,38 +138,80 @@ def _chain(turns: list[dict], depth: int, seed: str, total: int) -> list[tuple]:
     return prefixes
 
 
-def _screened(parts: DataFrame, max_sketch_bytes: int) -> DataFrame:
-    """Each part's leading prefixes that may be `shared`, and the `tail` that is proved its own."""
+def _paths(parts: DataFrame) -> DataFrame:
+    """The `prefixes` that end in each part."""
 
     @F.arrow_udf(from_arrow_type(_PREFIXES))
     def chain_digests(rows: pa.Array) -> pa.Array:
         return pa.array([_chain(**row) for row in rows.to_pylist()], _PREFIXES)
 
-    chained = chain_digests(F.struct("turns", "depth", "seed", "total")).alias("prefixes")
-    paths = store_phase(parts.select("conv_id", "n_turns", chained), n=F.sum(F.size("prefixes")))
-    digests = paths.rows.select("prefixes.digest")
-    sketch = build_sketch(digests, paths.metrics["n"] or 0, max_sketch_bytes)
-    shared_sketch = parts.sparkSession.sparkContext.broadcast(sketch)
+    chained = chain_digests(F.struct("turns", "depth", "seed", "total"))
+    return parts.select("sheaf", "conv_id", "n_turns", chained.alias("prefixes"))
+
+
+def _n_unproved(lists: pa.Array, is_single: np.ndarray) -> pa.Array:
+    """How many prefixes of each list come before the first that `is_single`."""
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    singles = np.append(np.flatnonzero(is_single), offsets[-1])
+    firsts = np.minimum(singles[np.searchsorted(singles, offsets[:-1])], offsets[1:])
+    return pa.array(firsts - offsets[:-1], pa.int32())
 
-    @F.arrow_udf("int")
-    def count_unproved(rows: pa.Array) -> pa.Array:
-        offsets = offsets_of(rows.value_lengths().to_numpy())
-        is_single = estimates(shared_sketch.value, rows.flatten()) == 1
-        singles = np.append(np.flatnonzero(is_single), offsets[-1])
-        firsts = np.minimum(singles[np.searchsorted(singles, offsets[:-1])], offsets[1:])
-        return pa.array(firsts - offsets[:-1], pa.int32())
 
+def _cut(paths: DataFrame) -> DataFrame:
+    """Store the first `n_unproved` prefixes of each part as `shared`, and the rest as `tail`."""
     n = F.col("n_unproved")
     tail = F.slice("prefixes", n + 1, F.size("prefixes") - n)
-    cut = paths.rows.withColumn("n_unproved", count_unproved("prefixes.digest")).select(
+    cut = paths.select(
         "conv_id",
         "n_turns",
         F.slice("prefixes", 1, n).alias("shared"),
         F.transform(tail, lambda prefix: prefix.dropFields("digest", "total")).alias("tail"),
     )
-    screened = store_phase(cut).rows
+    return store_phase(cut).rows
+
+
+def _digests(paths: Stored) -> DataFrame:
+    return paths.rows.select("sheaf", F.col("prefixes.digest").alias("digests"))
+
+
+def _cut_by_broadcast(paths: Stored, sketch: Sketch) -> DataFrame:
+    bits = paths.rows.sparkSession.sparkContext.broadcast(sketch.gather(_digests(paths)))
+
+    @F.arrow_udf("int")
+    def count_unproved(digests: pa.Array) -> pa.Array:
+        return _n_unproved(digests, sketch.proves_single(bits.value, digests.flatten()))
+
+    screened = _cut(paths.rows.withColumn("n_unproved", count_unproved("prefixes.digest")))
+    bits.unpersist()
+    return screened
+
+
+def _with_answers(paths: Stored, sketch: Sketch) -> DataFrame:
+    """Add `n_unproved` to paths in buckets of sheaves. They stay where they are; answers move."""
+
+    def count_unproved(sheaf: pa.Table, answers: pa.Table) -> pa.Table:
+        prefixes = sheaf["prefixes"].combine_chunks()
+        is_single = answered_single(answers, prefixes.flatten().field("digest"))
+        return sheaf.append_column("n_unproved", _n_unproved(prefixes, is_single))
+
+    answered = paths.rows.groupBy("sheaf").cogroup(sketch.answers(_digests(paths)).groupBy("sheaf"))
+    schema = paths.rows.withColumn("n_unproved", F.lit(None).cast("int")).schema
+    return answered.applyInArrow(count_unproved, schema)
+
+
+def _screened(hashed: Stored, part_turns: int, max_broadcast_bytes: int) -> DataFrame:
+    """Each part's leading prefixes that may be `shared`, and the `tail` that is proved its own."""
+    sketch = Sketch.sized_for(hashed.count + hashed.metrics["n_convs"])
+    chained = _paths(_parts(hashed, part_turns))
+    if sketch.n_bytes <= max_broadcast_bytes:
+        paths = store_phase(chained)
+        screened = _cut_by_broadcast(paths, sketch)
+    else:
+        with freeing_shuffles(chained.sparkSession):
+            paths = store_bucketed(chained, "sheaf")
+        screened = _cut(_with_answers(paths, sketch))
+    hashed.discard()
     paths.discard()
-    shared_sketch.unpersist()
     return screened
 
 
@@ -231,23 +292,23 @@ def build_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     *,
-    max_sketch_bytes: int = MAX_SKETCH_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     part_turns: int = PART_TURNS,
 ) -> Trie:
     """The trie of the conversations in `turns` (`conv_id`, `turn`, `role`, `text`).
 
     Each distinct sequence of first turns, compared by a 128-bit digest of all roles and whole
     texts, is a node. The root has no text. `conversations` may list further `conv_id` values, which
-    end at the root if they have no turns. Neither of the two sizes changes the result: what the
-    sketch cannot prove within `max_sketch_bytes` is grouped exactly.
+    end at the root if they have no turns. Neither of the two sizes changes the result, and a sketch
+    beyond `max_broadcast_bytes` proves the same tails without being gathered.
 
     Turns are ordered by `turn`, null first, and ties by their digests; repeated rows are turns of
     their own. A null role or text is empty, and rows without a `conv_id` are left out. Other
     columns are ignored. Without conversations there are no nodes, not even a root.
     """
-    if min(max_sketch_bytes, part_turns) < 1:
-        raise ValueError("max_sketch_bytes and part_turns must be positive")
-    screened = _screened(_parts(turns, conversations, part_turns), max_sketch_bytes)
+    if min(max_broadcast_bytes, part_turns) < 1:
+        raise ValueError("max_broadcast_bytes and part_turns must be positive")
+    screened = _screened(_hashed(turns, conversations), part_turns, max_broadcast_bytes)
     members = _grouped(screened)
     forks = _forks(members)
 

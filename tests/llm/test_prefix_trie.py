@@ -7,8 +7,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pageweave.llm import prefix_trie
+from pageweave.llm import count_min, prefix_trie
 from pageweave.llm.prefix_trie import build_trie, with_end_digests
+from pageweave.sources.scratch import store_bucketed
 from tests.llm.support import prose
 from tests.support.compare import assert_rows, rows
 
@@ -54,8 +55,13 @@ def assert_nodes(trie, conversations):
     assert_rows(found, brute_force_nodes(conversations))
 
 
-@pytest.mark.parametrize("options", [{}, {"max_sketch_bytes": 150, "part_turns": 3}])
-def test_a_bushy_trie_whatever_the_sketch_proves(spark, no_broadcast, many_partitions, options):
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 1, "part_turns": 3}])
+@pytest.mark.usefixtures("no_broadcast", "many_partitions")
+def test_a_bushy_trie_whatever_the_sketch_proves(spark, monkeypatch, options):
+    if options:
+        # A crowded sketch of about 150 bytes leaves many singletons to the exact grouping.
+        monkeypatch.setattr(count_min, "MIN_STRIPES", 2)
+        monkeypatch.setattr(count_min, "COUNTERS_PER_DIGEST", 0.25)
     chance, said = random.Random(0), [("user", "hi"), ("user", "héllo"), ("assistant", "hi")]
     conversations = {7 * i - 50: chance.choices(said, k=chance.randrange(9)) for i in range(200)}
     conversations |= {10**12 + i: [("system", "be brief"), *said] for i in range(100)}
@@ -73,17 +79,38 @@ def test_a_bushy_trie_whatever_the_sketch_proves(spark, no_broadcast, many_parti
     assert_rows(trie.branches, branches)
 
 
-def test_tails_are_not_grouped(spark):
+def own_ways(spark):
+    """The hashed turns of 1,000 conversations that share their first of 20, and nothing else."""
     turns = spark.range(20_000).selectExpr(
         "id div 20 AS conv_id", "id % 20 AS turn", "'user' AS role", "string(id * sign(turn)) text"
     )
-    screened = prefix_trie._screened(prefix_trie._parts(turns, None, 1024), 2**20)
-    n_grouped, n_local = screened.agg(F.sum(F.size("shared")), F.sum(F.size("tail"))).first()
-    # All 1,000 conversations share the root and their first turn, and nothing else.
-    assert 2000 <= n_grouped < 2050 and n_grouped + n_local == 21_000
+    return prefix_trie._hashed(turns, None)
 
 
-def test_odd_rows(spark):
+def test_tails_are_not_grouped_on_either_side_of_the_broadcast_limit(spark):
+    cuts = []
+    for limit in (2**20, 1):
+        screened = prefix_trie._screened(own_ways(spark), 1024, limit)
+        n_grouped, n_local = screened.agg(F.sum(F.size("shared")), F.sum(F.size("tail"))).first()
+        assert 2000 <= n_grouped < 2050 and n_grouped + n_local == 21_000
+        cuts.append(sorted(screened.select("conv_id", F.size("shared")).collect()))
+    assert cuts[0] == cuts[1]
+
+
+def test_a_sketch_that_is_not_broadcast_shuffles_only_questions_and_answers(spark):
+    paths = store_bucketed(prefix_trie._paths(prefix_trie._parts(own_ways(spark), 1024)), "sheaf")
+    answered = prefix_trie._with_answers(paths, count_min.Sketch.sized_for(21_000))
+    assert answered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_the_sketch_grows_by_stripes_that_one_task_can_add_up():
+    sketch = count_min.Sketch.sized_for(10**11)
+    assert sketch.stripes * sketch.width >= count_min.COUNTERS_PER_DIGEST * 10**11
+    assert sketch.n_bytes / sketch.stripes <= 3 * 2**20
+
+
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 1}])
+def test_odd_rows(spark, options):
     long = prose(100_000, 0)
     data = [(1, 5, "ab", "c"), (1, None, None, None), (2, 0, "", ""), (2, 1, "a", "bc")]
     data += [(3, 0, "user", long), (3, 0, "user", long), (4, 9, "user", long), (None, 0, "a", "b")]
@@ -91,9 +118,9 @@ def test_odd_rows(spark):
     conversations = {1: [("", ""), ("ab", "c")], 2: [("", ""), ("a", "bc")]}
     conversations |= {3: [("user", long)] * 2, 4: [("user", long)], 5: [("user", f"{long}!")]}
     turns = spark.createDataFrame([(*row, "x") for row in data], TURNS)
-    assert_nodes(build_trie(turns), conversations)
-    assert_nodes(build_trie(turns.where("conv_id = 1")), {1: conversations[1]})
-    assert_nodes(build_trie(turns.limit(0)), {})
+    assert_nodes(build_trie(turns, **options), conversations)
+    assert_nodes(build_trie(turns.where("conv_id = 1"), **options), {1: conversations[1]})
+    assert_nodes(build_trie(turns.limit(0), **options), {})
 
 
 def test_tied_turns_are_ordered_alike_and_ids_may_be_text(spark):
