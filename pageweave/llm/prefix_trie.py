@@ -99,7 +99,8 @@ def _hashed(turns: DataFrame, conversations: DataFrame | None) -> Stored:
     turn = F.struct("turn", content.alias("content"), F.octet_length(text).alias("n_bytes"))
     rows = turns.select("conv_id", turn.alias("turn"))
     if conversations is not None:
-        rows = rows.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+        listed = conversations.select("conv_id").distinct()
+        rows = rows.unionByName(listed, allowMissingColumns=True)
     named = rows.where(F.col("conv_id").isNotNull())
     return store_phase(named, n_convs=F.approx_count_distinct("conv_id"))
 
