@@ -123,6 +123,7 @@ PARAMETER_HELP = {
     "output": "folder for the result",
     "page_topics": "Parquet table of the editors' topics",
     "recrawl_lines": "Parquet recrawled lines",
+    "remember": "forget ids after this long, such as '30 days'; older rows then count as copies",
     "requests": "Parquet table of search requests",
     "rosters": "Parquet table of all leagues' lines",
     "runs": "folder of count files in run_id=.../key_kind=... subfolders",

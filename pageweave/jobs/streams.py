@@ -2,6 +2,7 @@
 
 A job works through the files that are there and ends, so it can run on a schedule. With `every`,
 such as "1 minute", it keeps running instead. `files_per_batch` bounds the size of a batch.
+`remember` bounds the ids kept to tell copies by; a folder is followed always with it or never.
 """
 
 from __future__ import annotations
@@ -55,10 +56,12 @@ def follow_daily_top_titles(
     stop_list: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    remember: str | None = None,
 ) -> None:
     """Keep each day's top words in arriving Parquet files of titles."""
     rows = stream_table(spark, "title_lines", titles, files_per_batch)
-    DailyTopWords(spark, folder).run(rows, read_stop_list(spark, stop_list), every=every)
+    stop_words = read_stop_list(spark, stop_list)
+    DailyTopWords(spark, folder).run(rows, stop_words, every=every, remember=remember)
 
 
 def follow_orphan_pages(
@@ -109,10 +112,11 @@ def follow_trending_pages(
     *,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    remember: str | None = None,
 ) -> None:
     """Keep the pages that gain links quickly as Parquet files of edits arrive."""
     edits = stream_table(spark, "link_edits", link_edits, files_per_batch)
-    TrendingPages(spark, folder).run(edits, every=every)
+    TrendingPages(spark, folder).run(edits, every=every, remember=remember)
 
 
 def follow_edit_sessions(

@@ -23,11 +23,12 @@ def _flaw() -> Column:
     )
 
 
-def usable_edits(edits: DataFrame) -> DataFrame:
+def usable_edits(edits: DataFrame, *carried: str) -> DataFrame:
     """The dated adds and removes of known links, with `is_add`. Repeated rows are still there."""
     complete = edits.dropna(subset=["src", "dst", "edited_at"])
-    return complete.where(F.col("edit_kind").isin("add", "remove")).select(
-        "edit_id", "src", "dst", "edited_at", (F.col("edit_kind") == "add").alias("is_add")
+    kind = F.col("edit_kind")
+    return complete.where(kind.isin("add", "remove")).select(
+        "edit_id", "src", "dst", "edited_at", (kind == "add").alias("is_add"), *carried
     )
 
 

@@ -42,12 +42,12 @@ class TrendingPages(LiveTable):
     window_slide = "6 hours"
     min_gain = 5
 
-    def sinks(self, edits: DataFrame) -> list[DataStreamWriter]:
-        """Follow a stream of link edits."""
+    def sinks(self, edits: DataFrame, remember: str | None = None) -> list[DataStreamWriter]:
+        """Follow a stream of link edits. For `remember`, see `drop_copies`."""
         window = F.window("edited_at", self.window_length, self.window_slide)
         is_add = F.col("is_add")
         windows = (
-            drop_copies(usable_edits(edits), "edit_id")
+            drop_copies(usable_edits(edits, "received_at"), "edit_id", remember)
             .groupBy(window["start"].alias("window_start"), F.col("dst").alias("page"))
             .agg(F.count_if(is_add).alias("n_adds"), F.count_if(~is_add).alias("n_removes"))
             .withColumn("gain", F.col("n_adds") - F.col("n_removes"))

@@ -58,11 +58,19 @@ def replay_lines(rows: DataFrame, batches: int = 3) -> DataFrame:
     return stream_lines(rows.sparkSession, folder, files_per_batch)
 
 
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per `key`, however far apart its copies arrive.
+def drop_copies(stream: DataFrame, key: str, remember: str | None = None) -> DataFrame:
+    """Keep one row per `key`, however far apart its copies arrive, and without its `received_at`.
+
+    By default every key stays in the state, so files may arrive in any order. With `remember`, such
+    as "30 days", the state holds only the keys first received that long before the newest row. An
+    older row is taken for a copy, which is right if no row is that long on its way to the folder.
 
     Streaming deduplication has no partial phase, so a flood of copies would meet in one task.
     A first pass within lanes of input partitions leaves at most one copy per lane.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    if remember:
+        rows, keys = stream.withWatermark("received_at", remember), [key, "received_at"]
+    else:
+        rows, keys = stream.drop("received_at"), [key]
+    laned = rows.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
+    return laned.dropDuplicates([*keys, "_lane"]).dropDuplicates(keys).drop("_lane", "received_at")

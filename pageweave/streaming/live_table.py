@@ -51,15 +51,16 @@ class LiveTable(ABC):
         """The input rows that the job could not use, each with its `reason`."""
         return self.spark.read.parquet(f"{self.folder}/set_aside")
 
-    def run(self, *inputs: DataFrame, every: str | None = None) -> None:
+    def run(self, *inputs: DataFrame, every: str | None = None, **options: object) -> None:
         """Work through the files that have arrived and return.
 
         With `every`, such as "1 minute", keep looking for new files until a query fails.
+        The `inputs` and `options` are those of `sinks`.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = where_unset(self.spark, STATE_SETTINGS)
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
-        sinks = self.sinks(*inputs)
+        sinks = self.sinks(*inputs, **options)
         with ExitStack() as running:
             queries = []
             with session_settings(self.spark, settings):

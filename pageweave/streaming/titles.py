@@ -55,14 +55,17 @@ class DailyTopWords(LiveTable):
     list_length = 10
     allowed_delay_hours = 24
 
-    def sinks(self, titles: DataFrame, stop_words: DataFrame) -> list[DataStreamWriter]:
-        """Follow a stream of title rows."""
+    def sinks(
+        self, titles: DataFrame, stop_words: DataFrame, remember: str | None = None
+    ) -> list[DataStreamWriter]:
+        """Follow a stream of title rows. For `remember`, see `drop_copies`."""
         delay = F.unix_micros("received_at") - F.unix_micros("created_at")
         is_late = delay > self.allowed_delay_hours * MICROS_PER_HOUR
         reason = F.when(is_late, "late").when(F.col("created_at").isNull(), "undated")
 
         day = utc_day(F.col("created_at")).alias("created_day")
-        pages = drop_copies(titles.where(reason.isNull()).select("page_id", "line", day), "page_id")
+        in_time = titles.where(reason.isNull()).select("page_id", "line", "received_at", day)
+        pages = drop_copies(in_time, "page_id", remember)
         counts = count_words(pages, stop_words, by=["created_day"])
         return [
             self._each_batch(counts, self._update_lists),

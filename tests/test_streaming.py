@@ -152,6 +152,39 @@ def test_a_late_remove_withdraws_the_windows_that_it_falls_in(spark, inbox):
     assert_rows(TrendingPages(spark, inbox.state).read(), [(at(DAY), 7, 5, 0, 5)])
 
 
+def remembered_ids(spark, folder, key):
+    """The ids in each of a live table's states that tell copies apart."""
+    checkpoint = f"{folder}/checkpoints/table"
+    operators = spark.read.load(checkpoint, "state-metadata").where("operatorName = 'dedupe'")
+    states = [
+        spark.read.load(checkpoint, "statestore", operatorId=operator.operatorId)
+        for operator in operators.collect()
+    ]
+    return [sorted(row.key[key] for row in state.collect()) for state in states]
+
+
+def test_old_edit_ids_are_forgotten_and_their_copies_still_count_once(spark, inbox):
+    old = [(number, number, 7, "add", at(DAY), at(DAY)) for number in range(5)]
+    recent = (8, 8, 7, "add", at(DAY), at(9 * DAY))
+    overtaken = (9, 9, 7, "add", at(DAY), at(8 * DAY))
+    for edits in [*old, recent], [old[0], recent, overtaken]:
+        arrived = inbox.rows("link_edits", edits)
+        streams.follow_trending_pages(spark, arrived, inbox.state, remember="2 days")
+    assert_rows(TrendingPages(spark, inbox.state).read().select("page", "n_adds"), [(7, 7)] * 4)
+    assert remembered_ids(spark, inbox.state, "edit_id") == [[8, 9]] * 2
+
+
+def test_old_page_ids_are_forgotten_and_their_copies_still_count_once(spark, inbox):
+    old, recent = (1, "fox", at(), at()), (2, "owl", at(9 * DAY), at(9 * DAY))
+    for titles in [old, recent], [old]:
+        streams.follow_daily_top_titles(
+            spark, inbox.titles(*titles), inbox.state, stop_list=inbox.stop_list, remember="2 days"
+        )
+    counts = DailyTopWords(spark, inbox.state).read().select("word", "cnt")
+    assert_rows(counts, [("fox", 1), ("owl", 1)])
+    assert remembered_ids(spark, inbox.state, "page_id") == [[2]] * 2
+
+
 def test_a_late_edit_joins_two_sessions(spark, inbox):
     table, apart = EditSessions(spark, inbox.state), at(90, micros=1)
     edits = [(1, 1, 2, "add", at(0)), (2, 1, 2, "remove", at(60)), (3, 1, 2, "add", apart)]
