@@ -1,5 +1,12 @@
 """Algorithms that follow links over many steps.
 
-Each step is a join with the links and an aggregation by page. Pages and links never leave the
-executors, and progress is kept in the shared scratch folder.
+Each step is one shuffle: of rows after a join with the links, or of arrays between blocks of pages.
+Pages and links never leave the executors, and progress is kept in the shared scratch folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks bring this package's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageweave.graph.link_graph import LinkGraph
+from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import own
 from pageweave.graph.propagation import Rule, propagate
 from pageweave.graph.smoothing import smooth_labels
 from pageweave.learning.holdout import TopicLabels, is_held_out
 from pageweave.learning.word_model import WordModel
+from pageweave.operators.joins import side_join
 from pageweave.operators.words import distinct_title_words, distinct_titles
 from pageweave.session import shuffle_partitions
+from pageweave.sources.scratch import materialize
 
 
 def fit_title_topics(titles: DataFrame, stop_words: DataFrame, labels: TopicLabels) -> WordModel:
@@ -44,15 +46,19 @@ def spread_topics(graph: LinkGraph, labels: TopicLabels, voting_steps: int = 3)
     editors' topic, and only a page that is not connected to any gets the commonest.
     """
     seeds = labels.training.toDF("page", "label")
-    voted = smooth_labels(graph, seeds, voting_steps).withColumn("active", F.lit(True))
+    voted, open_pairs = smooth_labels(graph, seeds, voting_steps)
+    links = both_ways(open_pairs.rows).select("src", "dst")
+    pages = materialize(links.select(F.col("src").alias("page")).distinct())
+    rim = side_join(voted, pages, ["page"], "left_semi").withColumn("active", F.lit(True))
     adopt = Rule(
         received=[own("label").alias("known"), F.min_by("label", "src").alias("offered")],
         updated=[F.coalesce("known", "offered").alias("label"), F.isnull("known").alias("active")],
     )
-    spread = propagate(adopt, voted, graph.neighbours, graph.degrees, 2 * graph.size, 2)
-    answers = graph.degrees.join(seeds.toDF("page", "given"), "page", "left")
+    spread = propagate(adopt, rim, links, pages, 2 * open_pairs.count, 2)
+    answers = graph.pages.join(seeds.toDF("page", "given"), "page", "left")
+    answers = answers.join(voted.toDF("page", "voted").hint("merge"), "page", "left")
     return answers.join(spread, "page", "left").select(
         "page",
         is_held_out("page").alias("held_out"),
-        F.coalesce("given", "label", F.lit(labels.commonest)).alias("predicted_topic"),
+        F.coalesce("given", "voted", "label", F.lit(labels.commonest)).alias("predicted_topic"),
     )
