@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -82,3 +83,19 @@ def test_blocks_stay_bounded_as_the_graph_grows():
     for size in 10**8, 10**10:
         assert size / blocks._block_count(size, 1, 12) <= blocks.MAX_LINKS_PER_BLOCK
         assert 32 * size / blocks._block_count(size, 32, 12) <= blocks.MAX_VALUES_PER_BLOCK
+
+
+def test_features_are_smoothed_in_groups_that_leave_no_shuffle_files(spark, web, monkeypatch):
+    monkeypatch.setattr(smoothing, "MAX_VALUES_PER_STEP", 12 * web.graph.size)
+    values = np.random.default_rng(0).random((N_PAGES, 32))
+    schema = ", ".join(["page bigint", *(f"f{n} double" for n in range(32))])
+    features = frame(spark, schema, [(page, *row) for page, row in enumerate(values.tolist())])
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("*.data")}
+
+    earlier = shuffle_files()
+    result = smoothing.smooth(web.graph, features, 3)
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < values.nbytes
+    assert np.allclose([row[1:] for row in sorted(result.collect())], smoothed(web, values))
