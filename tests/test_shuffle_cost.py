@@ -10,6 +10,7 @@ import pytest
 
 from pageweave.graph import blocks, smoothing
 from pageweave.learning.holdout import TopicLabels
+from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
 from tests import test_graph
 from tests.support.compare import by_key
@@ -99,3 +100,13 @@ def test_features_are_smoothed_in_groups_that_leave_no_shuffle_files(spark, web,
     result = smoothing.smooth(web.graph, features, 3)
     assert sum(file.stat().st_size for file in shuffle_files() - earlier) < values.nbytes
     assert np.allclose([row[1:] for row in sorted(result.collect())], smoothed(web, values))
+
+
+def test_a_pass_over_titles_does_not_shuffle_their_words(spark, logged):
+    rng = random.Random(0)
+    lines = ["_".join(f"w{n}x{page % 2}" for n in rng.sample(range(20), 10)) for page in range(300)]
+    titles = frame(spark, "page_id bigint, line string", list(enumerate(lines)))
+    with logged() as read:
+        themes = find_themes(titles, frame(spark, "word string", []), n_themes=2)
+    found = by_key(themes.titles.select("page_id", "theme"))
+    assert found == {page: (page + found[0]) % 2 for page in range(300)} and sum(read) < 5 * 3000
