@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pageweave.graph import blocks, smoothing
+from pageweave.graph import blocks, scores, smoothing
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
@@ -110,3 +110,9 @@ def test_a_pass_over_titles_does_not_shuffle_their_words(spark, logged):
         themes = find_themes(titles, frame(spark, "word string", []), n_themes=2)
     found = by_key(themes.titles.select("page_id", "theme"))
     assert found == {page: (page + found[0]) % 2 for page in range(300)} and sum(read) < 5 * 3000
+
+
+def test_page_rank_shuffles_no_row_per_link_or_page(web, logged):
+    with logged() as read:
+        found = by_key(scores.page_rank(web.graph))
+    assert found == pytest.approx(web.truth.page_rank(), rel=0.001) and sum(read) < 2 * N_PAGES
