@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
+from pageweave.graph.blocks import (
+    BOTH,
+    STEPS_PER_SAVE,
+    Block,
+    Blocks,
+    count_neighbours,
+    in_blocks,
+    pack,
+    unpack,
+)
 from pageweave.graph.link_graph import LinkGraph
-from pageweave.graph.messages import Progress, own
-from pageweave.graph.propagation import Rule, propagate
+from pageweave.graph.messages import Progress
 from pageweave.operators.joins import salted_join
 from pageweave.operators.links import label_ends
 from pageweave.operators.statistics import count_by_key
@@ -45,33 +55,57 @@ def page_triangles(graph: LinkGraph) -> DataFrame:
     )
 
 
-def _peel(pages: DataFrame, links: DataFrame, size: int, tests: int) -> DataFrame:
+def _peel(blocks: Blocks, tests: int) -> DataFrame:
     """Peel the graph at the thresholds `low + j * stride`, for j from 1 to `tests`, all at once.
 
-    A page's `level` is the number of thresholds that it survives. `slack_j` is how many more
-    neighbours it may lose at threshold j; `spare` is the slack at its own level, null at level 0.
+    A page's `level` is the number of thresholds that it survives. Its slack at a threshold is how
+    many more neighbours it may lose there; `spare` is the slack at its own level, null at level 0.
+    Between two saves only the neighbours `lost` since the first are carried, which are soon few.
     """
-    names = [f"slack_{j}" for j in range(1, tests + 1)]
-    level, former = F.col("level"), F.col("former")
 
-    def remaining(j: int, name: str) -> Column:
-        dropped_out = ((level < j) & (former >= j)).cast("bigint")
-        return F.sum(F.when(F.col("own"), F.col(name)).otherwise(-dropped_out)).alias(name)
-
-    received = [remaining(j, name) for j, name in enumerate(names, 1)]
-    survived = sum((F.col(name) >= 0).cast("int") for name in names)
-    updated = [*map(F.col, names), former, survived.alias("level")]
-    updated.append((survived < former).alias("active"))
-
-    room = F.col("support") - F.col("low")
-    slacks = {name: room - j * F.col("stride") for j, name in enumerate(names, 1)}
-    start = pages.withColumns({**slacks, "former": F.lit(tests)}).select("page", *updated)
-    rule = Rule([*received, own("level").alias("former")], updated)
-    final = propagate(rule, start, links, pages, size, steps_per_check=8)
-    return final.select("page", "level", F.get(F.array(*names), level - 1).alias("spare"))
-
-
-def _narrow_ranges(pages: DataFrame, levels: DataFrame, tests: int) -> DataFrame:
+    def start(block: Block) -> None:
+        thresholds = block["low"] + np.arange(1, tests + 1)[:, None] * block["stride"]
+        slack = np.maximum(block["support"] - thresholds, -1)
+        kind = np.min_scalar_type(-int(block["support"].max()) - 2)
+        block.update(slack=slack.astype(kind), leaving=slack < 0, lost={})
+
+    def tell(block: Block) -> None:
+        for test, leaving in enumerate(block["leaving"]):
+            if leaving.any():
+                block.send(test, leaving.astype(np.int32), BOTH)
+
+    def hear(block: Block) -> None:
+        block["leaving"], lost = np.zeros(block["slack"].shape, bool), block["lost"]
+        for test in block.subjects():
+            slack = block["slack"][test]
+            before = unpack(lost[test], block.zeros(slack.dtype)) if test in lost else 0
+            after = np.minimum(before + block.receive(test, np.int64), slack + 1)
+            block["leaving"][test] = (before <= slack) & (after > slack)
+            lost[test] = pack(after.astype(slack.dtype))
+
+    def settle(block: Block) -> None:
+        for test in list(block["lost"]):
+            slack = block["slack"][test]
+            slack -= unpack(block["lost"].pop(test), block.zeros(slack.dtype))
+
+    def grade(block: Block) -> None:
+        level = block["level"] = np.sum(block["slack"] >= 0, axis=0)
+        block["spare"] = block["slack"][level - 1, np.arange(len(level))]
+
+    blocks.then(start)
+    blocks.save("slack", "leaving", "lost")
+    moving = [True]
+    while any(moving):
+        for _ in range(STEPS_PER_SAVE):
+            blocks.step(tell, hear, "lost")
+        blocks.then(settle)
+        moving = blocks.save("slack", "leaving", "lost", report=lambda it: it["leaving"].any())
+    blocks.then(grade)
+    final = blocks.table("low bigint, stride bigint, unbounded boolean, level bigint, spare bigint")
+    return final.rows.withColumn("spare", F.when(F.col("level") > 0, F.col("spare")))
+
+
+def _narrow_ranges(levels: DataFrame, tests: int) -> DataFrame:
     """Move each page to the part of its range that its level points to; stride 0 means exact.
 
     A page that survived all thresholds of an unbounded range gets wider strides instead.
@@ -79,7 +113,7 @@ def _narrow_ranges(pages: DataFrame, levels: DataFrame, tests: int) -> DataFrame
     low = F.col("low") + F.col("level") * F.col("stride")
     unbounded = F.col("unbounded") & (F.col("level") == tests)
     wider, finer = F.col("stride") * (tests + 1), quotient(F.col("stride"), F.lit(tests + 1))
-    return pages.join(levels, "page").select(
+    return levels.select(
         "page",
         F.coalesce(low + F.col("spare"), "support").alias("support"),
         low.alias("low"),
@@ -99,13 +133,19 @@ def core_numbers(graph: LinkGraph, tests: int = 11) -> DataFrame:
     if tests < 1:
         raise ValueError("tests must be positive")
     whole_range = {"low": F.lit(0), "stride": F.lit(1).cast("bigint"), "unbounded": F.lit(True)}
-    pages = graph.degrees.toDF("page", "support").withColumns(whole_range)
-    links, size = graph.neighbours, 2 * graph.size
+    pages = graph.pages.select("page").withColumns(whole_range)
+    links, size = graph.pairs, graph.size
     is_exact = F.col("stride") == 0
     exact, progress = [], Progress()
     while True:
-        levels = _peel(pages, links, size, tests)
-        ranges = store(_narrow_ranges(pages, levels, tests), pending=F.count_if(~is_exact))
+        with in_blocks(links, pages, size, graph.hubs) as blocks:
+            if exact:
+                levels = _peel(blocks, tests).join(pages.select("page", "support"), "page")
+            else:
+                count_neighbours(blocks, "support")
+                # Only a page without neighbours fails the very first threshold.
+                levels = _peel(blocks, tests).withColumn("support", F.lit(0))
+        ranges = store(_narrow_ranges(levels, tests), pending=F.count_if(~is_exact))
         exact.append(ranges.rows.where(is_exact).select("page", F.col("low").alias("core_number")))
         if not ranges.metrics["pending"]:
             return reduce(DataFrame.union, exact)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pageweave.graph import blocks, scores, smoothing
+from pageweave.graph import blocks, density, scores, smoothing
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
@@ -116,3 +116,9 @@ def test_page_rank_shuffles_no_row_per_link_or_page(web, logged):
     with logged() as read:
         found = by_key(scores.page_rank(web.graph))
     assert found == pytest.approx(web.truth.page_rank(), rel=0.001) and sum(read) < 2 * N_PAGES
+
+
+def test_peeling_shuffles_no_row_per_page_and_step(web, logged):
+    with logged() as read:
+        found = by_key(density.core_numbers(web.graph, tests=60))
+    assert found == web.truth.core_numbers() and sum(read) < N_LINKS
