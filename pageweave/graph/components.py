@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import Progress, own, routing, with_own_routes
 from pageweave.graph.propagation import Rule, propagate
+from pageweave.graph.traversal import spread_marks
 from pageweave.operators.joins import lookup_join, side_join
 from pageweave.operators.links import label_ends
 from pageweave.sources.scratch import materialize, store
@@ -105,26 +105,44 @@ def _first_ancestor_and_descendant(
     return propagate(rule, start, both_ways(links), pages, 2 * size)
 
 
-def _strong_labels(graph: LinkGraph) -> DataFrame:
+def _split_off_core(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+    """Whether each `page` is `in_core`, the most linked page's component, and the other links.
+
+    That component most likely holds most links, and two searches of one bit each find it. A link
+    `may_cycle` only if the same searches reach both its ends.
+    """
+    downstream, upstream = 1, 2
+    core = downstream | upstream
+    with graph.blocks(graph.links) as blocks:
+        spread_marks(blocks, graph.most_linked, downstream, upstream)
+        pages = blocks.table("marks int").rows
+        links = blocks.links("marks", lambda src, dst: (src & dst) != core).rows
+    return (
+        pages.select("page", (F.col("marks") == core).alias("in_core")),
+        links.select("src", "dst", (F.col("src_marks") == F.col("dst_marks")).alias("may_cycle")),
+    )
+
+
+def _strong_labels(marked: DataFrame, undecided: DataFrame, favourite: int | None) -> DataFrame:
     """Every page with a `label` that it shares with exactly the pages of its strong component."""
-    pages, links, size = graph.pages.select("page"), graph.links, graph.size
     is_settled = F.col("ancestor") == F.col("descendant")
     same_labels = (F.col("src_ancestor") == F.col("dst_ancestor")) & (
         F.col("src_descendant") == F.col("dst_descendant")
     )
-    settled, progress = [], Progress()
+    first_place = F.lit(-(2**63)).alias("ancestor")
+    settled, progress = [marked.where("in_core").select("page", first_place)], Progress()
     while True:
-        firsts = _first_ancestor_and_descendant(pages, links, size, graph.most_linked)
-        settled.append(firsts.where(is_settled).select("page", "ancestor"))
-        undecided = label_ends(links, firsts.where(~is_settled)).where(same_labels)
         rest = progress.save(undecided.select("src", "dst"))
         passable = store(_linked_pages(rest.rows).where("passable").select("page"))
         if not passable.count:
             break
-        pages, links, size = passable.rows, label_ends(rest.rows, passable.rows), rest.count
+        links = label_ends(rest.rows, passable.rows)
+        firsts = _first_ancestor_and_descendant(passable.rows, links, rest.count, favourite)
+        settled.append(firsts.where(is_settled).select("page", "ancestor"))
+        undecided = label_ends(links, firsts.where(~is_settled)).where(same_labels)
     # A page that dropped out before it was settled is a component of its own.
-    label = F.coalesce("ancestor", _priority(graph.most_linked)).alias("label")
-    labelled = graph.pages.join(reduce(DataFrame.union, settled), "page", "left")
+    label = F.coalesce("ancestor", _priority(favourite)).alias("label")
+    labelled = marked.join(reduce(DataFrame.union, settled).hint("merge"), "page", "left")
     return materialize(labelled.select("page", label))
 
 
@@ -135,8 +153,9 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     between pages that differ in either lies on no cycle and is dropped, which splits the rest of
     the graph like the pivots of a quicksort.
     """
-    labels = _strong_labels(graph)
-    leaving = label_ends(graph.links, labels).where(F.col("src_label") != F.col("dst_label"))
+    marked, links = _split_off_core(graph)
+    labels = _strong_labels(marked, links.where("may_cycle"), graph.most_linked)
+    leaving = label_ends(links, labels).where(F.col("src_label") != F.col("dst_label"))
     open_labels = leaving.select(F.col("src_label").alias("label"), F.lit(True).alias("leaves"))
     named = name_groups(labels, "component")
     marked = lookup_join(named, open_labels.distinct(), ["label"], "left")

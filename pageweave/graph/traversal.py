@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame, functions as F, Column
 
 from pageweave.functions.integers import quotient
+from pageweave.graph.blocks import AGAINST, ALONG, STEPS_PER_SAVE, Block, Blocks
 from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import own, repeat, routing, with_own_routes
 from pageweave.graph.propagation import Rule, propagate
@@ -19,6 +20,10 @@ SEARCHES_PER_MASK = 64
 _ATTACHED, _DOWNSTREAM, _UPSTREAM = 1, 2, 4
 
 
+def _mask_and_bit(search: Column) -> tuple[Column, Column]:
+    return quotient(search, F.lit(SEARCHES_PER_MASK)), (search % SEARCHES_PER_MASK).cast("int")
+
+
 def _most_linked(graph: LinkGraph) -> DataFrame:
     centre = graph.pages.where(F.col("page") == F.lit(graph.most_linked))
     return centre.select("page", F.lit(True).alias("active"))
@@ -45,6 +50,31 @@ def click_depth(graph: LinkGraph) -> DataFrame:
     return graph.pages.select("page").join(reached, "page", "left")
 
 
+def spread_marks(blocks: Blocks, centre: int | None, along: int, against: int) -> None:
+    """Save each page's `marks`: the bits of the searches from `centre` that reach it.
+
+    The searches in `along` follow links, and those in `against` follow them backwards.
+    """
+
+    def start(block: Block) -> None:
+        block["marks"] = block["fresh"] = (block["page"] == centre) * np.uint8(along | against)
+
+    def tell(block: Block) -> None:
+        for way, passing in (ALONG, along), (AGAINST, against):
+            block.send("marks", block["fresh"] & passing, way, np.bitwise_or)
+
+    def hear(block: Block) -> None:
+        block["fresh"] = block.receive("marks", np.uint8, np.bitwise_or) & ~block["marks"]
+        block["marks"] = block["marks"] | block["fresh"]
+
+    blocks.then(start)
+    moving = [True]
+    while any(moving):
+        for _ in range(STEPS_PER_SAVE):
+            blocks.step(tell, hear, "marks")
+        moving = blocks.save("marks", "fresh", report=lambda block: block["fresh"].any())
+
+
 def bow_tie_regions(graph: LinkGraph) -> DataFrame:
     """Every page's `region` around the most linked page: core, in, out, attached or apart.
 
@@ -96,10 +126,6 @@ def orphan_cascade(graph: LinkGraph) -> DataFrame:
     return final.where(F.col("wave").isNotNull()).select("page", "wave")
 
 
-def _mask_and_bit(search: Column) -> tuple[Column, Column]:
-    return quotient(search, F.lit(SEARCHES_PER_MASK)), (search % SEARCHES_PER_MASK).cast("int")
-
-
 def _arrivals_at_members(graph: LinkGraph, members: DataFrame, n_masks: int) -> DataFrame:
     """For each member `page` and `mask`: the `bits` of the searches that arrive after `hops`."""
     mask, bit = _mask_and_bit(F.col("search"))

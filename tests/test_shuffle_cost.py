@@ -8,12 +8,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pageweave.graph import blocks, density, scores, smoothing
+from pageweave.graph import blocks, components, density, scores, smoothing
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
 from tests import test_graph
-from tests.support.compare import by_key
+from tests.support.compare import assert_rows, by_key
 from tests.support.datasets import frame
 
 N_PAGES, N_LINKS = 500, 15_000
@@ -122,3 +122,13 @@ def test_peeling_shuffles_no_row_per_page_and_step(web, logged):
     with logged() as read:
         found = by_key(density.core_numbers(web.graph, tests=60))
     assert found == web.truth.core_numbers() and sum(read) < N_LINKS
+
+
+def test_the_links_of_the_core_are_not_joined_for_strong_components(web, logged):
+    with logged() as read:
+        assert_rows(components.strong_components(web.graph), whole_graph(True))
+    assert sum(read) < N_LINKS / 2
+
+
+def whole_graph(*more):
+    return [(page, 0, N_PAGES, *more) for page in range(N_PAGES)]
