@@ -4,24 +4,90 @@ A page's guards all lie on its shortest paths, so a breadth-first search first g
 few that those have in common. A guard is then struck out wherever a link comes from a page that
 does not have it, and that news spreads until it dies out. What is left is exact. The work follows
 the number of pairs of a page and one of its possible guards.
+
+Most pages of a well linked graph have no guard but the start. They are found first, and the search
+then runs only over the links into the other pages.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.functions.lists import common_length
+from pageweave.graph.blocks import ALONG, Block
 from pageweave.graph.link_graph import LinkGraph
 from pageweave.graph.messages import own
 from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import side_join
 from pageweave.operators.links import label_ends
 from pageweave.operators.statistics import count_by_key
-from pageweave.sources.scratch import Stored, store
+from pageweave.sources.scratch import Stored, materialize, store
+
+# The depths of the successive searches for free pages. They decide the work, never the result.
+CLAIM_STEPS = (7, 3, 2)
+
+
+class _Remainder(NamedTuple):
+    """A smaller graph whose pages have the same guards as in the whole one."""
+
+    pages: DataFrame
+    links: DataFrame
+    size: int
+    most_linked: int | None
+
+
+def _free_pages(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+    """Whether each `page` is known to be `free` of inner guards, and the links into the others.
+
+    The start and its targets are free. Each free page claims the pages that it reaches first. If
+    the claims of two meet at a page, then no single page blocks both ways, so it is free as well.
+    """
+    top = np.iinfo(np.int64).max
+
+    def start(block: Block) -> None:
+        names = np.arange(len(block["page"])) * block.n_blocks + block.number + 1
+        block["owner"] = block["fresh"] = names * block["free"]
+
+    def tell(block: Block) -> None:
+        fresh = block["fresh"]
+        block.send("greatest", fresh, ALONG, np.maximum)
+        block.send("least", (top - fresh) * (fresh > 0), ALONG, np.maximum)
+
+    def hear(block: Block) -> None:
+        greatest = block.receive("greatest", np.int64, np.maximum)
+        least = top - block.receive("least", np.int64, np.maximum)
+        block["fresh"] = greatest * (block["owner"] == 0)
+        owner = block["owner"] = block["owner"] + block["fresh"]
+        block["free"] |= (greatest > 0) & ((greatest != owner) | (least != owner))
+
+    centre = graph.most_linked
+
+    def free_targets(block: Block) -> None:
+        block["free"] = block.receive("free", bool) | (block["page"] == centre)
+
+    with graph.blocks(graph.links, width=2) as blocks:
+        blocks.step(lambda block: block.send("free", block["page"] == centre), free_targets)
+        for steps in CLAIM_STEPS:
+            blocks.then(start)
+            for _ in range(steps):
+                blocks.step(tell, hear, "owner", "free")
+        blocks.save("free")
+        return blocks.table("free boolean").rows, blocks.links("free", lambda _, dst: ~dst).rows
+
+
+def _remainder(links: DataFrame, centre: int | None) -> _Remainder:
+    """The links into pages that may have guards, and one from the start to each free source."""
+    entries = links.where(F.col("src_free") == 1).select(F.lit(centre).cast("bigint"), "src")
+    kept = store(links.select("src", "dst").union(entries.distinct()))
+    pages = materialize(kept.rows.select(F.explode(F.array("src", "dst")).alias("page")).distinct())
+    return _Remainder(pages, kept.rows, kept.count, centre)
 
 
-def _shortest_path_guards(graph: LinkGraph) -> DataFrame:
+def _shortest_path_guards(graph: _Remainder) -> DataFrame:
     """Each reachable `page` with the `guards` on all its shortest paths, from the start on."""
     offer = F.when(~F.col("own"), F.array_append("guards", F.col("src")))
     received = [own("guards").alias("known"), F.min(offer).alias("low"), F.max(offer).alias("high")]
@@ -33,7 +99,7 @@ def _shortest_path_guards(graph: LinkGraph) -> DataFrame:
     return propagate(rule, start, graph.links, graph.pages, graph.size)
 
 
-def _checked_against_sources(graph: LinkGraph, reached: DataFrame) -> Stored:
+def _checked_against_sources(graph: _Remainder, reached: DataFrame) -> Stored:
     """Add `n_upheld`: how many of a page's `guards` all its reachable sources have or are."""
     offer = F.array_append("guards", F.col("src"))
     offers = side_join(graph.links, reached.withColumnRenamed("page", "src"), ["src"])
@@ -42,7 +108,7 @@ def _checked_against_sources(graph: LinkGraph, reached: DataFrame) -> Stored:
     return store(reached.join(agreed.hint("merge"), "page", "left"))
 
 
-def _inner_guards(graph: LinkGraph, checked: DataFrame) -> DataFrame:
+def _inner_guards(graph: _Remainder, checked: DataFrame) -> DataFrame:
     """Each `page` and `guard` other than the start; the nearer guard has the greater `rank`."""
     guarded = checked.where(F.size("guards") > 1)
     pairs = guarded.select("page", "n_upheld", F.posexplode("guards").alias("rank", "guard"))
@@ -67,15 +133,19 @@ def gateway_pages(graph: LinkGraph) -> DataFrame:
     A page guards another if every path from the start to the other passes it, and `n_guarded` pages
     would be cut off without it. The gateway is a page's nearest guard; the start has none.
     """
-    checked = _checked_against_sources(graph, _shortest_path_guards(graph))
-    inner = _inner_guards(graph, checked.rows)
+    pages, links = _free_pages(graph)
+    rest = _remainder(links, graph.most_linked)
+    checked = _checked_against_sources(rest, _shortest_path_guards(rest))
+    inner = _inner_guards(rest, checked.rows)
+    free = pages.where("free").select("page")
+    reached = store(free.union(checked.rows.select("page")).distinct())
     nearest = inner.groupBy("page").agg(F.max_by("guard", "rank").alias("nearest"))
     wards = count_by_key(inner, "guard").withColumnRenamed("guard", "page")
     start = F.lit(graph.most_linked).cast("bigint")
     is_start = F.col("page") == start
-    n_guarded = F.when(is_start, checked.count - 1).otherwise(F.coalesce("cnt", F.lit(0)))
+    n_guarded = F.when(is_start, reached.count - 1).otherwise(F.coalesce("cnt", F.lit(0)))
     return (
-        checked.rows.join(nearest.hint("merge"), "page", "left")
+        reached.rows.join(nearest.hint("merge"), "page", "left")
         .join(wards.hint("merge"), "page", "left")
         .select(
             "page",

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pageweave.graph import blocks, components, density, scores, smoothing
+from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
@@ -132,3 +133,11 @@ def test_the_links_of_the_core_are_not_joined_for_strong_components(web, logged)
 
 def whole_graph(*more):
     return [(page, 0, N_PAGES, *more) for page in range(N_PAGES)]
+
+
+def test_well_linked_pages_are_not_searched_for_gateways(web, logged):
+    centre = web.truth.centre
+    with logged() as read:
+        found = by_key(gateway_pages(web.graph))
+    assert found == dict.fromkeys(range(N_PAGES), (centre, 0)) | {centre: (None, N_PAGES - 1)}
+    assert sum(read) < N_LINKS / 2
