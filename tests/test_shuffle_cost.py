@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pageweave.graph import blocks, components, density, scores, smoothing
+from pageweave.graph import blocks, components, density, link_graph, scores, smoothing
 from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
@@ -141,3 +141,17 @@ def test_well_linked_pages_are_not_searched_for_gateways(web, logged):
         found = by_key(gateway_pages(web.graph))
     assert found == dict.fromkeys(range(N_PAGES), (centre, 0)) | {centre: (None, N_PAGES - 1)}
     assert sum(read) < N_LINKS / 2
+
+
+def test_hub_scores_shuffle_no_row_per_link_or_page(web, logged):
+    with logged() as read:
+        test_graph.test_hubs_and_authorities(web)
+    assert sum(read) < N_PAGES
+
+
+@pytest.mark.parametrize("check", ["test_hubs_and_authorities", "test_gateway_pages"])
+def test_links_held_at_their_targets_give_the_same_results(spark, monkeypatch, check):
+    monkeypatch.setattr(link_graph, "HUB_TARGETS", 2)
+    case = test_graph.build(spark, test_graph.mixed_adjacency())
+    assert case.graph.hubs
+    getattr(test_graph, check)(case)
