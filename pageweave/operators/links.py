@@ -15,6 +15,7 @@ from pageweave.functions.link_fields import format_link_line
 from pageweave.operators.joins import lookup_join, measure, side_join
 from pageweave.operators.ordering import number_rows
 from pageweave.operators.statistics import count_by_key, inequality_summary
+from pageweave.sources.sizing import partitions_for
 
 
 def explode_links(adjacency: DataFrame, *carried: str) -> DataFrame:
@@ -63,13 +64,21 @@ def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled
 
 
+def by_source(adjacency: DataFrame) -> DataFrame:
+    """The lines, partitioned by `page` so that grouping their links needs no further shuffle.
+
+    Whole lines are smaller than their links as rows, and no task groups a whole input split.
+    """
+    return adjacency.select("page", "links").repartition(partitions_for(adjacency), "page")
+
+
 def link_tally(adjacency: DataFrame) -> DataFrame:
     """The edge table, plus a row per source whose `dst` is null and whose `cnt` counts its lines.
 
     Unlike the edge table it knows the pages without links, so it can stand in for the dump.
     """
     marked = F.concat(F.array(F.lit(None).cast("bigint")), "links")
-    return edge_table(adjacency.withColumn("links", marked))
+    return edge_table(by_source(adjacency).withColumn("links", marked))
 
 
 def page_profile(tally: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
+from pageweave.operators import links
+from pageweave.sources.scratch import materialize
 from tests import test_graph
 from tests.support.compare import assert_rows, by_key
 from tests.support.datasets import frame
@@ -60,6 +62,11 @@ def web(spark):
     return case
 
 
+@pytest.fixture(scope="module")
+def adjacency(spark, web):
+    return materialize(frame(spark, "page bigint, links array<bigint>", web.truth.adjacency))
+
+
 def test_topics_spread_without_a_row_per_link(spark, web, logged):
     given = [(page, f"t{page % 4}") for page in range(1, N_PAGES, 10)]
     labels = TopicLabels(frame(spark, "page_id bigint, topic string", given))
@@ -155,3 +162,9 @@ def test_links_held_at_their_targets_give_the_same_results(spark, monkeypatch, c
     case = test_graph.build(spark, test_graph.mixed_adjacency())
     assert case.graph.hubs
     getattr(test_graph, check)(case)
+
+
+def test_profiles_shuffle_lines_instead_of_links(web, adjacency, logged):
+    with logged() as read:
+        found = by_key(links.page_profile(links.link_tally(adjacency)).select("page", "in_links"))
+    assert found == dict(web.truth.in_links) and sum(read) < N_LINKS / 4
