@@ -12,6 +12,7 @@ from pageweave.operators.ranking import top_n_per_group
 from pageweave.operators.statistics import count_by_key
 from pageweave.operators.words import distinct_title_words, distinct_titles
 from pageweave.sources.scratch import materialize
+from pageweave.sources.sizing import tasks_sized_for
 
 
 def _pages(titles: DataFrame, *columns: str) -> DataFrame:
@@ -115,13 +116,14 @@ def site_link_matrix(titles: DataFrame, adjacency: DataFrame) -> DataFrame:
 
     After the first count, a source page and a source site each have one row per site at most.
     """
-    sites = materialize(_pages(titles, "site"))
-    targets = side_join(explode_links(adjacency), sites.toDF("dst", "dst_site"), ["dst"], "left")
-    matrix = (
-        count_by_key(targets, "src", "dst_site")
-        .join(sites.toDF("src", "src_site"), "src", "left")
-        .groupBy("src_site", "dst_site")
-        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_sources"))
-    )
+    with tasks_sized_for(adjacency):
+        sites, links = materialize(_pages(titles, "site")), explode_links(adjacency)
+        targets = side_join(links, sites.toDF("dst", "dst_site"), ["dst"], "left")
+        matrix = materialize(
+            count_by_key(targets, "src", "dst_site")
+            .join(sites.toDF("src", "src_site"), "src", "left")
+            .groupBy("src_site", "dst_site")
+            .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_sources"))
+        )
     sent = F.sum("cnt").over(Window.partitionBy("src_site"))
     return matrix.withColumn("link_share", F.col("cnt") / sent)

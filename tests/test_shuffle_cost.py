@@ -13,7 +13,8 @@ from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
-from pageweave.operators import links
+from pageweave.operators import links, titled_pages
+from pageweave.sources import sizing
 from pageweave.sources.scratch import materialize
 from tests import test_graph
 from tests.support.compare import assert_rows, by_key
@@ -67,6 +68,11 @@ def adjacency(spark, web):
     return materialize(frame(spark, "page bigint, links array<bigint>", web.truth.adjacency))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch, many_partitions):
+    monkeypatch.setattr(sizing, "BYTES_PER_PARTITION", 2000)
+
+
 def test_topics_spread_without_a_row_per_link(spark, web, logged):
     given = [(page, f"t{page % 4}") for page in range(1, N_PAGES, 10)]
     labels = TopicLabels(frame(spark, "page_id bigint, topic string", given))
@@ -168,3 +174,11 @@ def test_profiles_shuffle_lines_instead_of_links(web, adjacency, logged):
     with logged() as read:
         found = by_key(links.page_profile(links.link_tally(adjacency)).select("page", "in_links"))
     assert found == dict(web.truth.in_links) and sum(read) < N_LINKS / 4
+
+
+def test_the_site_matrix_gets_more_tasks_for_more_links(spark, adjacency, logged, as_if_large):
+    titles = spark.range(N_PAGES).selectExpr("id AS page_id", "'a' AS site")
+    with logged() as read:
+        matrix = titled_pages.site_link_matrix(titles, adjacency)
+        assert_rows(matrix, [("a", "a", N_LINKS, N_PAGES, 1.0)])
+    assert max(read) < N_LINKS / 5
