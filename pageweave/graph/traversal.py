@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F, Column
 
 from pageweave.functions.integers import quotient
 from pageweave.graph.blocks import AGAINST, ALONG, STEPS_PER_SAVE, Block, Blocks
-from pageweave.graph.link_graph import LinkGraph, both_ways
+from pageweave.graph.link_graph import LinkGraph
 from pageweave.graph.messages import own, repeat, routing, with_own_routes
 from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import side_join
@@ -81,18 +81,9 @@ def bow_tie_regions(graph: LinkGraph) -> DataFrame:
     The searches along, against and regardless of the links' direction run together.
     """
     everything = _ATTACHED | _DOWNSTREAM | _UPSTREAM
-    passes = (
-        F.when(F.col("own"), everything)
-        .when(F.col("forward"), _ATTACHED | _DOWNSTREAM)
-        .otherwise(_ATTACHED | _UPSTREAM)
-    )
-    marks = F.col("marks")
-    received = [F.bit_or(marks.bitwiseAND(passes)).alias("marks"), own("marks").alias("known")]
-    updated = [marks, (~marks.eqNullSafe(F.col("known"))).alias("active")]
-
-    start = _most_linked(graph).withColumn("marks", F.lit(everything))
-    links = both_ways(graph.links)
-    reached = propagate(Rule(received, updated), start, links, graph.pages, 2 * graph.size)
+    with graph.blocks(graph.links) as blocks:
+        spread_marks(blocks, graph.most_linked, _ATTACHED | _DOWNSTREAM, _ATTACHED | _UPSTREAM)
+        reached, marks = blocks.table("marks int").rows, F.col("marks")
     region = (
         F.when(marks == everything, "core")
         .when(marks == _ATTACHED | _UPSTREAM, "in")
@@ -100,7 +91,7 @@ def bow_tie_regions(graph: LinkGraph) -> DataFrame:
         .when(marks == _ATTACHED, "attached")
         .otherwise("apart")
     )
-    return graph.pages.join(reached, "page", "left").select("page", region.alias("region"))
+    return reached.select("page", region.alias("region"))
 
 
 def orphan_cascade(graph: LinkGraph) -> DataFrame:

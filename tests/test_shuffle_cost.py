@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pageweave.graph import blocks, components, density, link_graph, scores, smoothing
+from pageweave.graph import blocks, components, density, link_graph, scores, smoothing, traversal
 from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
@@ -182,3 +182,9 @@ def test_the_site_matrix_gets_more_tasks_for_more_links(spark, adjacency, logged
         matrix = titled_pages.site_link_matrix(titles, adjacency)
         assert_rows(matrix, [("a", "a", N_LINKS, N_PAGES, 1.0)])
     assert max(read) < N_LINKS / 5
+
+
+def test_regions_shuffle_no_row_per_link_or_page(web, logged):
+    with logged() as read:
+        found = by_key(traversal.bow_tie_regions(web.graph))
+    assert found == dict.fromkeys(range(N_PAGES), "core") and sum(read) < N_PAGES
