@@ -16,6 +16,13 @@ MATCH_KINDS = ("words", "phrase")
 SPELLING_PREFIX = 10
 
 
+def _signature(group: str) -> Column:
+    """Two of 64 bits for each `word` of a group. A title has all bits of a request that it fits."""
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.hash("word", F.lit(seed))) for seed in (0, 1)]
+    return F.bit_or(bits[0].bitwiseOR(bits[1])).over(Window.partitionBy(group))
+
+
 def _terms(requests: DataFrame, index: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The words of the requests all of whose words are indexed, each with its request's figures."""
     as_titles = requests.select(F.col("request_id").alias("page_id"), "line")
@@ -31,6 +38,7 @@ def _terms(requests: DataFrame, index: DataFrame, stop_words: DataFrame) -> Data
         (position == rarest["position"]).alias("is_rarest"),
         (rarest["n_pages"] > 0).alias("can_match"),
         F.count("*").over(request).alias("n_terms"),
+        _signature("request_id").alias("wanted"),
     )
     kinds = requests.select("request_id", (F.col("match_kind") == "phrase").alias("is_phrase"))
     return materialize(terms.where("can_match").drop("can_match").join(kinds, "request_id"))
@@ -42,6 +50,8 @@ def search_index(requests: DataFrame, index: DataFrame, stop_words: DataFrame) -
     A request of `match_kind` "words" needs all its words in a title, and a "phrase" needs them at
     their distances, in which stop words count. `index` is that of `word_index`. Equal requests are
     answered once, and only the pages of a request's rarest word are tested for its other words.
+    Most of those that lack one are told by their signature, before they are shuffled. A request of
+    one word needs no test at all.
     """
     asked = materialize(requests.where(F.col("match_kind").isin(*MATCH_KINDS)).dropna().distinct())
     same = ["match_kind", "line"]
@@ -50,9 +60,15 @@ def search_index(requests: DataFrame, index: DataFrame, stop_words: DataFrame) -
     postings = materialize(
         lookup_join(index.drop("n_pages"), terms.select("word").distinct(), ["word"], "left_semi")
     )
-    rarest = terms.where("is_rarest").select("request_id", "word")
-    candidates = many_to_many_join(postings.drop("positions"), rarest, ["word"]).drop("word")
-    tests = side_join(candidates, terms.drop("is_rarest"), ["request_id"])
+    several = terms.where(F.col("n_terms") > 1)
+    rarest = several.where("is_rarest").select("request_id", "word", "wanted")
+    signed = materialize(postings.select("word", "page_id", _signature("page_id").alias("held")))
+    candidates = (
+        many_to_many_join(signed, rarest, ["word"])
+        .where(F.col("held").bitwiseAND(F.col("wanted")) == F.col("wanted"))
+        .select("request_id", "page_id")
+    )
+    tests = side_join(materialize(candidates), several.drop("is_rarest", "wanted"), ["request_id"])
 
     start = F.col("position") - F.col("offset")
     matches = (
@@ -67,9 +83,14 @@ def search_index(requests: DataFrame, index: DataFrame, stop_words: DataFrame) -
         .groupBy(F.col("request_id").alias("answered"), "page_id")
         .agg(F.min("start").alias("first_pos"))
     )
-    askers = side_join(asked, distinct.withColumnRenamed("request_id", "answered"), same)
-    answers = many_to_many_join(askers.drop(*same), materialize(matches), ["answered"])
-    return answers.select("request_id", "page_id", "first_pos")
+    answered = distinct.withColumnRenamed("request_id", "answered")
+    askers = materialize(side_join(asked, answered, same).drop(*same))
+    alone = terms.where(F.col("n_terms") == 1).select(F.col("request_id").alias("answered"), "word")
+    firsts = postings.select("word", "page_id", F.array_min("positions").alias("first_pos"))
+    one_word = materialize(side_join(askers, alone, ["answered"]))
+    direct = many_to_many_join(firsts, one_word, ["word"])
+    tested = many_to_many_join(askers, materialize(matches), ["answered"])
+    return tested.unionByName(direct.drop("word")).select("request_id", "page_id", "first_pos")
 
 
 def _deletions(word: Column, most: int) -> Column:

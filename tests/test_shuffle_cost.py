@@ -14,6 +14,8 @@ from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
 from pageweave.operators import links, titled_pages
+from pageweave.operators.phrases import word_index
+from pageweave.operators.search import search_index
 from pageweave.sources import sizing
 from pageweave.sources.scratch import materialize
 from tests import test_graph
@@ -188,3 +190,15 @@ def test_regions_shuffle_no_row_per_link_or_page(web, logged):
     with logged() as read:
         found = by_key(traversal.bow_tie_regions(web.graph))
     assert found == dict.fromkeys(range(N_PAGES), "core") and sum(read) < N_PAGES
+
+
+def test_titles_that_lack_a_searched_word_are_not_shuffled(spark, logged):
+    # Each of 40 words has 100 titles, and only the last title holds two of them.
+    lines = [(page, f"w{page % 40}") for page in range(4000)] + [(4000, "w2_w1")]
+    stop_words = frame(spark, "word string", [])
+    index = materialize(word_index(frame(spark, "page_id bigint, line string", lines), stop_words))
+    asked = [(40 * a + b, "words", f"w{a} w{b}") for a in range(40) for b in range(a + 1, 40)]
+    requests = frame(spark, "request_id bigint, match_kind string, line string", asked)
+    with logged() as read:
+        assert_rows(search_index(requests, index, stop_words), [(42, 4000, 2)])
+    assert sum(read) < 100 * len(asked)
