@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F, Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pageweave.functions.integers import quotient
 from pageweave.graph.blocks import AGAINST, ALONG, STEPS_PER_SAVE, Block, Blocks
 from pageweave.graph.link_graph import LinkGraph
 from pageweave.graph.messages import own, repeat, routing, with_own_routes
@@ -20,10 +20,6 @@ SEARCHES_PER_MASK = 64
 _ATTACHED, _DOWNSTREAM, _UPSTREAM = 1, 2, 4
 
 
-def _mask_and_bit(search: Column) -> tuple[Column, Column]:
-    return quotient(search, F.lit(SEARCHES_PER_MASK)), (search % SEARCHES_PER_MASK).cast("int")
-
-
 def _most_linked(graph: LinkGraph) -> DataFrame:
     centre = graph.pages.where(F.col("page") == F.lit(graph.most_linked))
     return centre.select("page", F.lit(True).alias("active"))
@@ -119,34 +115,44 @@ def orphan_cascade(graph: LinkGraph) -> DataFrame:
 
 def _arrivals_at_members(graph: LinkGraph, members: DataFrame, n_masks: int) -> DataFrame:
     """For each member `page` and `mask`: the `bits` of the searches that arrive after `hops`."""
-    mask, bit = _mask_and_bit(F.col("search"))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    # Only members keep a history; appending to the null array of any other page leaves it null.
-    start = members.withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit(n_masks - 1)))).select(
-        "page",
-        "mask",
-        F.when(mask == F.col("mask"), own_bit).otherwise(0).alias("seen"),
-        F.lit(0).cast("bigint").alias("hops"),
-        F.array().cast("array<struct<bits: bigint, hops: bigint>>").alias("history"),
-        F.lit(True).alias("active"),
-    )
-    received = [
-        F.bit_or("seen").alias("seen"),
-        F.coalesce(own("seen"), F.lit(0)).alias("known"),
-        (F.max("hops") + 1).alias("hops"),
-        own("history").alias("history"),
-    ]
-    arrived = F.col("seen").bitwiseXOR(F.col("known"))
-    longer = F.array_append("history", F.struct(arrived.alias("bits"), "hops"))
-    updated = [
-        F.col("seen"),
-        F.when(arrived != 0, F.col("hops")).alias("hops"),
-        F.when(arrived != 0, longer).otherwise(F.col("history")).alias("history"),
-        (arrived != 0).alias("active"),
-    ]
-    rule = Rule(received, updated, ["mask"])
-    final = propagate(rule, start, graph.links, graph.pages, graph.size)
-    return final.select("page", "mask", F.inline("history"))
+
+    def note_arrivals(block: Block) -> None:
+        bits = block["fresh"][:, block["members"]].view(np.int64)
+        mask, member = np.nonzero(bits)
+        page, hops = block["page"][block["members"][member]], np.full(len(mask), block["hops"])
+        block["history"].append((page, mask, bits[mask, member], hops))
+
+    def start(block: Block) -> None:
+        places = np.flatnonzero(block["is_member"])
+        mask, bit = np.divmod(block["search"][places], SEARCHES_PER_MASK)
+        seen = np.zeros((n_masks, len(block["page"])), np.uint64)
+        seen[mask, places] = np.uint64(1) << bit.astype(np.uint64)
+        block.update(members=places, seen=seen, fresh=seen, hops=0, history=[])
+        note_arrivals(block)
+
+    def tell(block: Block) -> None:
+        for mask, fresh in enumerate(block["fresh"]):
+            block.send(mask, fresh, ALONG, np.bitwise_or)
+
+    def hear(block: Block) -> None:
+        heard = [block.receive(mask, np.uint64, np.bitwise_or) for mask in range(n_masks)]
+        fresh = np.stack(heard) & ~block["seen"]
+        block.update(fresh=fresh, seen=block["seen"] | fresh, hops=block["hops"] + 1)
+        if fresh[:, block["members"]].any():
+            note_arrivals(block)
+
+    state, moving = ["members", "seen", "hops", "history"], [True]
+    with graph.blocks(graph.links, width=n_masks) as blocks:
+        blocks.load(members.withColumn("is_member", F.lit(True)))
+        blocks.then(start)
+        while any(moving):
+            for _ in range(STEPS_PER_SAVE):
+                blocks.step(tell, hear, *state)
+            moving = blocks.save(*state, "fresh", report=lambda block: block["fresh"].any())
+        return blocks.rows(
+            lambda block: [np.concatenate(column) for column in zip(*block["history"])],
+            "page bigint, mask bigint, bits bigint, hops bigint",
+        ).rows
 
 
 def league_distances(graph: LinkGraph, league: DataFrame) -> DataFrame:

@@ -202,3 +202,9 @@ def test_titles_that_lack_a_searched_word_are_not_shuffled(spark, logged):
     with logged() as read:
         assert_rows(search_index(requests, index, stop_words), [(42, 4000, 2)])
     assert sum(read) < 100 * len(asked)
+
+
+def test_league_distances_shuffle_no_row_per_link(spark, web, logged):
+    with logged() as read:
+        test_graph.test_league_distances(spark, web)
+    assert sum(read) < N_LINKS / 4
