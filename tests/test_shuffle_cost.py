@@ -208,3 +208,9 @@ def test_league_distances_shuffle_no_row_per_link(spark, web, logged):
     with logged() as read:
         test_graph.test_league_distances(spark, web)
     assert sum(read) < N_LINKS / 4
+
+
+def test_league_page_rank_shuffles_no_row_per_link(spark, web, logged):
+    with logged() as read:
+        test_graph.test_league_page_rank(spark, web)
+    assert sum(read) < N_LINKS / 4
