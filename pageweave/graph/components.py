@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pageweave.graph.blocks import BOTH, Block
 from pageweave.graph.link_graph import LinkGraph, both_ways
 from pageweave.graph.messages import Progress, own, routing, with_own_routes
 from pageweave.graph.propagation import Rule, propagate
@@ -79,10 +82,39 @@ def connected_labels(
         pages, links, size = None, merged.rows.toDF("src", "dst"), merged.count
 
 
+def _first_contraction(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+    """The first `label` within a few hops of each `page`, and the links between different labels.
+
+    This is the first pass of `connected_labels`, the only one over the whole graph, on blocks.
+    """
+
+    def start(block: Block) -> None:
+        # Blocks keep the greatest of several unsigned values, so the order is reversed.
+        block["label"] = block["fresh"] = block["priority"].view(np.uint64) ^ np.uint64(2**63 - 1)
+
+    def tell(block: Block) -> None:
+        block.send("label", block["fresh"], BOTH, np.maximum)
+
+    def hear(block: Block) -> None:
+        heard, known = block.receive("label", np.uint64, np.maximum), block["label"]
+        block.update(fresh=heard * (heard > known), label=np.maximum(heard, known))
+
+    with graph.blocks(graph.links) as blocks:
+        blocks.load(graph.pages.select("page", _priority(graph.most_linked).alias("priority")))
+        blocks.then(start)
+        for _ in range(HOPS_PER_CONTRACTION):
+            blocks.step(tell, hear, "label")
+        blocks.then(lambda block: block.update(label=block["label"].view(np.int64)))
+        blocks.save("label")
+        return blocks.table("label bigint").rows, blocks.links("label", np.not_equal).rows
+
+
 def weak_components(graph: LinkGraph) -> DataFrame:
     """Every page's `component`, whatever the links' directions, and the `component_size`."""
-    pages = graph.pages.select("page")
-    labels = connected_labels(graph.links, graph.size, pages, graph.most_linked)
+    labels, crossing = _first_contraction(graph)
+    merged = store(crossing.select("src_label", "dst_label").toDF("src", "dst").distinct())
+    if merged.count:
+        labels = follow_labels([labels, connected_labels(merged.rows, merged.count)])
     return name_groups(labels, "component").drop("label")
 
 

@@ -214,3 +214,9 @@ def test_league_page_rank_shuffles_no_row_per_link(spark, web, logged):
     with logged() as read:
         test_graph.test_league_page_rank(spark, web)
     assert sum(read) < N_LINKS / 4
+
+
+def test_the_first_contraction_shuffles_no_row_per_link(web, logged):
+    with logged() as read:
+        assert_rows(components.weak_components(web.graph), whole_graph())
+    assert sum(read) < N_LINKS / 4
