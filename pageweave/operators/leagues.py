@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageweave.operators.joins import aggregate_matching, lookup_join, many_to_many_join, side_join
-from pageweave.operators.links import explode_links, label_ends, page_weights, sum_weights
+from pageweave.operators.links import (
+    by_source,
+    explode_links,
+    label_ends,
+    page_weights,
+    sum_weights,
+)
 from pageweave.operators.ranking import (
     competition_rank,
     competition_rank_as_written,
@@ -19,6 +25,7 @@ from pageweave.operators.ranking import (
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.line_formats import parse_league_lines
 from pageweave.sources.scratch import materialize
+from pageweave.sources.sizing import tasks_sized_for
 
 
 def keep_league_pages(rows: DataFrame, league: DataFrame) -> DataFrame:
@@ -114,9 +121,10 @@ def related_pages(adjacency: DataFrame, league: DataFrame, n: int = 10) -> DataF
 
     A link meets only the members that its own source lists, never the source's other links.
     """
-    links = materialize(explode_links(adjacency).distinct())
-    citations = keep_league_pages(links.toDF("src", "page"), league)
-    together = lookup_join(links.toDF("src", "related_page"), citations, ["src"])
-    others = together.where(F.col("page") != F.col("related_page"))
-    counts = count_by_key(others, "page", "related_page", name="n_sources")
-    return top_n_per_group(counts, n, ["page"], ["n_sources", "related_page"])
+    with tasks_sized_for(adjacency):
+        links = materialize(explode_links(by_source(adjacency)).distinct())
+        citations = keep_league_pages(links.toDF("src", "page"), league)
+        together = lookup_join(links.toDF("src", "related_page"), citations, ["src"])
+        others = together.where(F.col("page") != F.col("related_page"))
+        counts = count_by_key(others, "page", "related_page", name="n_sources")
+        return materialize(top_n_per_group(counts, n, ["page"], ["n_sources", "related_page"]))

@@ -13,7 +13,7 @@ from pageweave.graph.gateways import gateway_pages
 from pageweave.learning.holdout import TopicLabels
 from pageweave.learning.themes import find_themes
 from pageweave.learning.topics import spread_topics
-from pageweave.operators import links, titled_pages
+from pageweave.operators import leagues, links, titled_pages
 from pageweave.operators.phrases import word_index
 from pageweave.operators.search import search_index
 from pageweave.sources import sizing
@@ -220,3 +220,9 @@ def test_the_first_contraction_shuffles_no_row_per_link(web, logged):
     with logged() as read:
         assert_rows(components.weak_components(web.graph), whole_graph())
     assert sum(read) < N_LINKS / 4
+
+
+def test_related_pages_get_more_tasks_for_more_links(spark, adjacency, logged, as_if_large):
+    with logged() as read:
+        found = leagues.related_pages(adjacency, spark.range(3).toDF("page")).collect()
+    assert len(found) == 30 and max(read) < N_LINKS / 5
