@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageweave.functions.integers import quotient
@@ -15,10 +15,10 @@ from pageweave.operators.joins import (
     salted_join,
     side_join,
 )
-from pageweave.operators.links import explode_links
-from pageweave.operators.ordering import number_rows
+from pageweave.operators.links import by_source, explode_links
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import materialize, store
+from pageweave.sources.sizing import tasks_sized_for
 
 # A list of up to so many targets is held in one row. Longer ones are compared target by target.
 MAX_ARRAY_TARGETS = 10_000
@@ -35,6 +35,17 @@ def _classes(links: DataFrame, min_size: int) -> DataFrame:
     return materialize(lookup_join(lists, leaders, same).select("page", "size", "src"))
 
 
+def _ordered_lists(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The shared targets of each class, rarest first; `left` counts a target and those after it."""
+    leaders = members.where(F.col("page") == F.col("src")).drop("page")
+    distinct = materialize(side_join(links, leaders, ["src"]))
+    # A target of one list only is shared with none, and would come first in it.
+    shared = count_by_key(distinct, "dst").where(F.col("cnt") > 1)
+    entries = lookup_join(distinct, shared, ["dst"])
+    left = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("cnt"), "dst"))
+    return materialize(entries.withColumn("left", left.cast("bigint")).drop("cnt"))
+
+
 def _shared_counts(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """`n_shared` for the `candidates`, whose second list is never the shorter one."""
     is_long = F.col("size_b") > MAX_ARRAY_TARGETS
@@ -89,28 +100,25 @@ def similar_link_lists(
         above, below = share.as_integer_ratio()
         return F.greatest(quotient(size * above + below - 1, F.lit(below)), F.lit(min_shared))
 
-    links = materialize(explode_links(adjacency).distinct())
-    members = _classes(links, min_shared)
-    leaders = members.where(F.col("page") == F.col("src")).drop("page")
-    distinct = side_join(links, leaders, ["src"])
-    # A target of one list only is shared with none, and would come first in it.
-    entries = lookup_join(distinct, count_by_key(distinct, "dst").where(F.col("cnt") > 1), ["dst"])
-    # `left` counts a target and those after it.
-    lists = materialize(number_rows(entries, [F.desc("cnt"), "dst"], ["src"], "left").drop("cnt"))
-
-    def early(share: Fraction, side: str) -> DataFrame:
+    def early(lists: DataFrame, share: Fraction, side: str) -> DataFrame:
         leading = lists.where(F.col("left") >= at_least(share, F.col("size")))
         return leading.withColumnsRenamed({n: f"{n}_{side}" for n in ("src", "size", "left")})
 
     of_both = min_similarity / (1 + min_similarity)
     needed = at_least(of_both, F.col("size_a") + F.col("size_b"))
-    candidates = (
-        many_to_many_join(early(2 * of_both, "a"), early(min_similarity, "b"), ["dst"])
-        .where("size_a < size_b OR (size_a = size_b AND src_a < src_b)")
-        .where(F.least("left_a", "left_b") >= needed)
-        .select(_PAIR)
-        .distinct()
-    )
-    similar = _shared_counts(candidates, lists).where(F.col("n_shared") >= needed)
-    copied = members.where(F.col("page") != F.col("src")).drop("page").distinct()
-    return _page_pairs(similar.union(copied.select("src", "src", "size", "size", "size")), members)
+    with tasks_sized_for(adjacency):
+        links = materialize(explode_links(by_source(adjacency)).distinct())
+        members = _classes(links, min_shared)
+        lists = _ordered_lists(links, members)
+        shorter, longer = early(lists, 2 * of_both, "a"), early(lists, min_similarity, "b")
+        candidates = (
+            many_to_many_join(shorter, longer, ["dst"])
+            .where("size_a < size_b OR (size_a = size_b AND src_a < src_b)")
+            .where(F.least("left_a", "left_b") >= needed)
+            .select(_PAIR)
+            .distinct()
+        )
+        similar = _shared_counts(candidates, lists).where(F.col("n_shared") >= needed)
+        copied = members.where(F.col("page") != F.col("src")).drop("page").distinct()
+        within = copied.select("src", "src", "size", "size", "size")
+        return _page_pairs(similar.union(within), members)

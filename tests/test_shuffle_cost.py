@@ -16,6 +16,7 @@ from pageweave.learning.topics import spread_topics
 from pageweave.operators import leagues, links, titled_pages
 from pageweave.operators.phrases import word_index
 from pageweave.operators.search import search_index
+from pageweave.operators.similar_lists import similar_link_lists
 from pageweave.sources import sizing
 from pageweave.sources.scratch import materialize
 from tests import test_graph
@@ -226,3 +227,9 @@ def test_related_pages_get_more_tasks_for_more_links(spark, adjacency, logged, a
     with logged() as read:
         found = leagues.related_pages(adjacency, spark.range(3).toDF("page")).collect()
     assert len(found) == 30 and max(read) < N_LINKS / 5
+
+
+def test_lists_are_shuffled_few_times_to_find_similar_ones(adjacency, logged):
+    with logged() as read:
+        assert_rows(similar_link_lists(adjacency, min_shared=30), [])
+    assert sum(read) < 5.5 * N_LINKS
