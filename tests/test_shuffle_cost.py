@@ -107,7 +107,8 @@ def test_features_are_smoothed_in_groups_that_leave_no_shuffle_files(spark, web,
     monkeypatch.setattr(smoothing, "MAX_VALUES_PER_STEP", 12 * web.graph.size)
     values = np.random.default_rng(0).random((N_PAGES, 32))
     schema = ", ".join(["page bigint", *(f"f{n} double" for n in range(32))])
-    features = frame(spark, schema, [(page, *row) for page, row in enumerate(values.tolist())])
+    rows = [(page, *row) for page, row in enumerate(values.tolist())]
+    features = spark.createDataFrame(rows, schema)
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
 
     def shuffle_files():
