@@ -7,21 +7,28 @@ the share of its members that list them, and a link is as likely as its best sha
 A source's best new links are therefore at the top of its circles' rankings. It reads down each one
 only while that can still beat what it has (Fagin, Lotem and Naor, 2003). The result is that of
 scoring every two-click path, but the readers of a hub are never paired with all its targets.
+
+Sources lie in blocks with their links. A ranking is shuffled once to each block that has readers
+of it, and what they read there is not shuffled at all.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageweave.functions.arrays import combine_by, distinct, find, ranges, row_codes, runs
+from pageweave.graph.exchange import Columns, Exchange, Mailbox
 from pageweave.graph.link_graph import LinkGraph
-from pageweave.operators.joins import lookup_join, many_to_many_join, salted_join, side_join
-from pageweave.operators.links import explode_links, label_ends
+from pageweave.operators.joins import lookup_join, side_join
+from pageweave.operators.links import explode_links
 from pageweave.operators.ordering import number_rows
-from pageweave.operators.ranking import top_n_per_group
+from pageweave.operators.ranking import check_top_size
 from pageweave.operators.statistics import count_by_key
 from pageweave.sources.scratch import materialize, store
 
@@ -31,6 +38,10 @@ PRIOR_MEMBERS = 10
 FIRST_DEPTH, DEPTH_GROWTH = 2, 8
 # A long stretch of one ranking is joined in parts of so many places, which many tasks can share.
 _PART_PLACES = 4096
+# A task looks at about so many places of lists or rankings at once.
+_PLACES_AT_ONCE = 1_000_000
+# So many places of the lists that a block receives take the memory of one of its own links.
+_PLACES_PER_LINK = 3
 
 
 class Hits(NamedTuple):
@@ -40,80 +51,252 @@ class Hits(NamedTuple):
     baseline: int
 
 
+def _stretches(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+    """Yield the owner and the place of every element of some ranges, in portions."""
+    for first, count in zip(*runs(np.cumsum(lengths) // _PLACES_AT_ONCE)):
+        part = slice(first, first + count)
+        yield np.repeat(owners[part], lengths[part]), ranges(starts[part], lengths[part])
+
+
+class _Lists:
+    """Numbered lists of ascending targets, `dst`, one after the other."""
+
+    def __init__(self, lengths: np.ndarray, dst: np.ndarray) -> None:
+        self.starts, self.lengths, self.dst = np.cumsum(lengths) - lengths, lengths, dst
+        self.owner = np.repeat(np.arange(len(lengths)), lengths)
+        self.targets, self.target = np.unique(dst, return_inverse=True)
+        self._keys = self.owner * len(self.targets) + self.target
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        """The places in `dst` of some of the lists."""
+        return ranges(self.starts[numbers], self.lengths[numbers])
+
+    def find(self, numbers: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the targets that their lists hold, and their places in `dst`."""
+        known, target = find(self.targets, dst)
+        found, places = find(self._keys, numbers[known] * len(self.targets) + target)
+        return known[found], places
+
+
+class _Sources(_Lists):
+    """The list of each `page` of a block that has links or is among the `others`."""
+
+    def __init__(self, box: Mailbox, *others: np.ndarray) -> None:
+        src, dst = box.read("links", 2)
+        self.page, order = distinct(src, *others), np.argsort(row_codes(src, dst))
+        ends = np.searchsorted(src[order], self.page, "right")
+        super().__init__(np.diff(ends, prepend=0), dst[order])
+
+    def numbers(self, pages: np.ndarray) -> np.ndarray:
+        """The numbers of these pages' lists."""
+        return np.searchsorted(self.page, pages)
+
+
+class _Best:
+    """The `n` best unlisted targets so far of each source of a block. An empty place rates -1."""
+
+    def __init__(self, sources: _Sources, n: int) -> None:
+        self._sources, self._n, shape = sources, n, (len(sources.page), max(n, 1))
+        self._dst, self._rate = np.zeros(shape, np.int64), np.full(shape, -1.0)
+
+    def _clears_bar(self, source: np.ndarray, dst: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        bar = self._rate[source, -1]
+        return (rate > bar) | (rate == bar) & (dst > self._dst[source, -1])
+
+    def offer(self, source: np.ndarray, dst: np.ndarray, rate: np.ndarray) -> None:
+        """Let each source take those of its offers that beat what it has."""
+        good = self._clears_bar(source, dst, rate) & (dst != self._sources.page[source])
+        good = np.delete(np.flatnonzero(good), self._sources.find(source[good], dst[good])[0])
+        takers = distinct(source[good])
+        rows, places = np.nonzero(self._rate[takers] >= 0)
+        held = takers[rows], places
+        keys = np.concatenate([source[good], held[0]]), np.concatenate([dst[good], self._dst[held]])
+        rates = np.concatenate([rate[good], self._rate[held]])
+        source, dst, rate = combine_by(keys, rates, combine=np.maximum)
+        order = np.argsort(row_codes(source, rate, ranges(0, runs(source)[1])))[::-1]
+        places = ranges(0, runs(source[order])[1])
+        order, places = order[places < self._n], places[places < self._n]
+        self._dst[source[order], places] = dst[order]
+        self._rate[source[order], places] = rate[order]
+
+    def read(self, source, starts, lengths, dst: np.ndarray, rate: np.ndarray) -> None:
+        """Let each source read down a ranking, a stretch of `dst` and `rate`, while that pays."""
+        depth, next_depth, reading = 0, FIRST_DEPTH, np.flatnonzero(lengths)
+        while len(reading):
+            top = starts[reading] + depth
+            reading = reading[self._clears_bar(source[reading], dst[top], rate[top])]
+            taken = np.minimum(lengths[reading], next_depth) - depth
+            for readers, places in _stretches(source[reading], starts[reading] + depth, taken):
+                self.offer(readers, dst[places], rate[places])
+            reading = reading[lengths[reading] > next_depth]
+            depth, next_depth = next_depth, next_depth * DEPTH_GROWTH
+
+    def read_circles(self, box: Mailbox) -> None:
+        """Let the block's members of circles read what `_deal_rankings` sent."""
+        members, circles = box.read("members", 2)
+        _, place, circle, dst, rate = box.read("rankings", 5)
+        order = np.argsort(row_codes(circle, place))
+        starts, ends = (np.searchsorted(circle[order], circles, end) for end in ("left", "right"))
+        self.read(self._sources.numbers(members), starts, ends - starts, dst[order], rate[order])
+
+    def columns(self) -> Columns:
+        """The source, the target and the position of every suggestion."""
+        source, places = np.nonzero(self._rate >= 0)
+        return self._sources.page[source], self._dst[source, places], places + 1
+
+
+def _deal_rankings(exchange: Exchange, rates: DataFrame, n: int, links: RDD, members: RDD) -> RDD:
+    """Send each block the ranking of every `circle`, as far as its members there could read it.
+
+    A member passes over no more than itself and its own targets before it has `n` new ones.
+    """
+
+    def depths(box: Mailbox) -> Columns:
+        pages, circles = box.read("members", 2)
+        sources = _Sources(box, pages)
+        depth = sources.lengths[sources.numbers(pages)] + n + 1
+        circles, depth = combine_by([circles], depth, combine=np.maximum)
+        return np.repeat(sources.page[:1], len(circles)), circles, depth
+
+    schema = "asker bigint, circle bigint, depth bigint"
+    asked = store(exchange.table(depths, schema, links, members), deepest=F.max("depth"))
+    ranked = number_rows(rates, [F.desc("rate"), F.desc("dst")], ["circle"], "place")
+    needed = materialize(ranked.where(F.col("place") <= F.lit(asked.metrics["deepest"] or 0)))
+    parts = asked.rows.withColumn("part", F.expr(f"explode(sequence(0, depth div {_PART_PLACES}))"))
+    keyed = needed.withColumn("part", F.expr(f"place div {_PART_PLACES}"))
+    sent = side_join(keyed, parts, ["circle", "part"]).where(F.col("place") <= F.col("depth"))
+    return exchange.deal("rankings", sent.select("asker", "place", "circle", "dst", "rate"))
+
+
+def _suggestions(exchange: Exchange, choose, *mail: RDD) -> DataFrame:
+    return materialize(exchange.table(choose, "src bigint, dst bigint, pos bigint", *mail))
+
+
+def _choose_popular(n: int, box: Mailbox) -> Columns:
+    best = _Best(_Sources(box, box.read("members", 2)[0]), n)
+    best.read_circles(box)
+    return best.columns()
+
+
 def popular_unlisted(graph: LinkGraph, n: int = 5) -> DataFrame:
-    """The baseline: for each source, the `n` most linked other pages that it does not list.
+    """The baseline: for each source, the `n` most linked other pages that it does not list."""
+    check_top_size(n)
+    n, everyone = min(n, graph.n_pages), F.lit(0).cast("bigint").alias("circle")
+    exchange = Exchange(graph.links.sparkSession, graph.size + n * graph.n_pages)
+    sources = graph.pages.where(F.col("n_lines") > 0).select("page", everyone)
+    mail = exchange.deal("links", graph.links), exchange.deal("members", sources)
+    rates = graph.pages.select(everyone, "page", F.col("in_links").cast("double"))
+    rankings = _deal_rankings(exchange, rates.toDF("circle", "dst", "rate"), n, *mail)
+    return _suggestions(exchange, partial(_choose_popular, n), rankings, *mail)
 
-    In the ranking of all pages, these are the first gaps between the places that the source has
-    taken, so only the `n` places after each taken place are looked at.
-    """
-    pages = graph.pages.select("page", "in_links", "out_pages")
-    places = materialize(number_rows(pages, [F.desc("in_links"), F.desc("page")], name="place"))
-    sources = graph.pages.where(F.col("n_lines") > 0).select(F.col("page").alias("src"))
-    taken = (
-        label_ends(graph.links.union(sources.select("src", "src")), places.drop("in_links"))
-        .where(F.col("dst_place") <= F.col("src_out_pages") + n + 1)
-        .select("src", "dst_place")
-        .union(sources.select("src", F.lit(0)))
-    )
-    free = (
-        taken.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n))))
-        .groupBy("src", (F.col("dst_place") + F.col("step")).alias("place"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
-    )
-    first_free = top_n_per_group(free, n, ["src"], [-F.col("place")])
-    named = side_join(first_free, places.select("place", F.col("page").alias("dst")), ["place"])
-    return materialize(named.select("src", "dst", "pos"))
-
-
-def _shared_readers(graph: LinkGraph) -> DataFrame:
-    """For the links whose two ends have readers in common, their number, `cnt`.
-
-    The readers of the less linked end are looked up at the other, so a hub costs its links no more
-    than their far ends do (Chiba and Nishizeki, 1985).
-    """
 
-    def in_order(first: str, second: str) -> list[Column]:
-        pairs = (first, second), (second, first)
-        return [F.when(F.col("forward"), F.col(a)).otherwise(F.col(b)) for a, b in pairs]
+def _ask_for_lists(box: Mailbox) -> None:
+    box.post("asked", distinct(box.read("links", 2)[1]))
+
 
-    sized = label_ends(graph.links, graph.pages.select("page", "in_pages"))
-    turned = sized.withColumn("forward", F.col("src_in_pages") <= F.col("dst_in_pages"))
-    ends = materialize(turned.select(*in_order("src", "dst"), "forward").toDF("a", "b", "forward"))
-    asked = many_to_many_join(ends, graph.links.toDF("reader", "a"), ["a"])
-    both = salted_join(asked, graph.links.toDF("reader", "b"), ["reader", "b"], "left_semi")
-    return count_by_key(both.select(*in_order("a", "b")).toDF("src", "dst"), "src", "dst")
+def _send_lists(box: Mailbox) -> None:
+    sources = _Sources(box, box.read("pages", 3)[0])
+    for asker, (pages,) in box.letters("asked"):
+        numbers = sources.numbers(pages)
+        box.send("lists", asker, sources.lengths[numbers], sources.dst[sources.places(numbers)])
 
 
-def _reader_rates(graph: LinkGraph) -> DataFrame:
-    """For the `circle` of each page's readers, the `rate` at which they list each of its targets.
+def _received_numbers(box: Mailbox, sources: _Sources) -> np.ndarray:
+    """For each of the block's links, the number of its target's list among those received."""
+    return np.argsort(box.order(sources.targets))[sources.target]
+
+
+def _count_shared_readers(box: Mailbox) -> None:
+    """For each link of the received lists, tell how many sources here list both of its ends.
+
+    The shorter of two lists is looked up in the other, so a hub costs its links no more than their
+    far ends do (Chiba and Nishizeki, 1985).
+    """
+    sources, lists = _Sources(box), _Lists(*box.read("lists", 2))
+    reader, via = sources.owner, _received_numbers(box, sources)
+    counts = np.zeros(len(lists.dst), np.int64)
+    is_shorter = sources.lengths[reader] < lists.lengths[via]
+    own, other = reader[is_shorter], via[is_shorter]
+    for numbers, places in _stretches(other, sources.starts[own], sources.lengths[own]):
+        np.add.at(counts, lists.find(numbers, sources.dst[places])[1], 1)
+    own, other = reader[~is_shorter], via[~is_shorter]
+    for numbers, places in _stretches(own, lists.starts[other], lists.lengths[other]):
+        np.add.at(counts, places[sources.find(numbers, lists.dst[places])[0]], 1)
+    for sender, (_, dst) in box.letters("lists"):
+        box.send("shared", sender, counts[: len(dst)])
+        counts = counts[len(dst) :]
+
+
+def _sum_shared_readers(box: Mailbox) -> None:
+    """Follow up each list that was sent with the figures that its rates are made of."""
+    pages, in_pages, out_pages = box.read("pages", 3)
+    sources, order = _Sources(box, pages), np.argsort(pages)
+    asked = {asker: sources.numbers(wanted) for asker, (wanted,) in box.letters("asked")}
+    totals = np.zeros(len(sources.dst), np.int64)
+    for asker, (counts,) in box.letters("shared"):
+        totals[sources.places(asked[asker])] += counts
+    for asker, numbers in asked.items():
+        rows = order[numbers]
+        box.send("figures", asker, in_pages[rows], out_pages[rows], totals[sources.places(numbers)])
+
+
+def _reader_rankings(box: Mailbox) -> Columns:
+    """The received lists' lengths, and their targets and rates in the circle of each one's readers.
 
     One more reader is taken to pick a target at random, so that every link counts for something.
     """
-    counted = graph.links.join(_shared_readers(graph).hint("merge"), ["src", "dst"], "left")
-    read = graph.pages.where(F.col("in_pages") > 0).withColumnRenamed("page", "src")
-    sizes = read.select("src", "in_pages", "out_pages")
-    listers = F.coalesce("cnt", F.lit(0)) + 1 / F.col("out_pages")
-    rate = listers / (F.col("in_pages") + PRIOR_MEMBERS)
-    sized = side_join(counted, sizes, ["src"], origin=graph.links)
-    return sized.select(F.xxhash64("src").alias("circle"), "dst", rate.alias("rate"))
+    lengths, dst = box.read("lists", 2)
+    in_pages, out_pages, counts = box.read("figures", 3)
+    via = np.repeat(np.arange(len(lengths)), lengths)
+    order = np.argsort(row_codes(via, -counts, -ranges(0, lengths)))
+    listers = counts[order] + 1 / out_pages[via]
+    return lengths, dst[order], listers / (in_pages[via] + PRIOR_MEMBERS)
 
 
-def _site_rates(graph: LinkGraph, members: DataFrame) -> DataFrame:
+def _site_rates(exchange: Exchange, members: DataFrame, *mail: RDD) -> DataFrame:
     """For the `circle` of each site's pages, the `rate` at which they list each target."""
-    listings = count_by_key(side_join(graph.links, members, ["src"]), "circle", "dst")
+
+    def count(box: Mailbox) -> None:
+        pages, circles = box.read("members", 2)
+        sources = _Sources(box, pages)
+        numbers = sources.numbers(pages)
+        keys = np.repeat(circles, sources.lengths[numbers]), sources.dst[sources.places(numbers)]
+        circle, dst, counts = combine_by(keys, np.ones_like(keys[0]))
+        box.post("listings", dst, circle, counts)
+
+    def total(box: Mailbox) -> Columns:
+        *keys, counts = box.read("listings", 3)
+        return combine_by(keys, counts)
+
+    schema = "dst bigint, circle bigint, cnt bigint"
+    listings = exchange.table(total, schema, exchange.step(count, *mail))
     sized = lookup_join(listings, count_by_key(members, "circle", name="size"), ["circle"])
     rate = F.col("cnt") / (F.col("size") + PRIOR_MEMBERS)
     return sized.select("circle", "dst", rate.alias("rate"))
 
 
-def _read_on(reading: DataFrame, rankings: DataFrame, first: int, last: int) -> DataFrame:
-    """The places `first` to `last` of its circle's ranking, for each source that is `reading`."""
-    stretch = rankings.where(F.col("place").between(first, last))
-    parts = F.sequence(F.lit(first // _PART_PLACES), F.lit(last // _PART_PLACES))
-    asked = reading.withColumn("part", F.explode(parts))
-    keyed = stretch.withColumn("part", F.expr(f"place div {_PART_PLACES}"))
-    return side_join(asked, keyed, ["circle", "part"]).drop("part")
+def _choose_likeliest(n: int, n_pages: int, box: Mailbox) -> Columns:
+    src, dst, in_links = box.read("popular", 3)
+    sources = _Sources(box, src, box.read("members", 2)[0])
+    best = _Best(sources, n)
+    best.offer(sources.numbers(src), dst, in_links / n_pages)
+    best.read_circles(box)
+    lengths, dst, rate = _reader_rankings(box)
+    via = _received_numbers(box, sources)
+    best.read(sources.owner, (np.cumsum(lengths) - lengths)[via], lengths[via], dst, rate)
+    return best.columns()
+
+
+def _exchange_for_lists(graph: LinkGraph, n: int) -> Exchange:
+    """Enough blocks to hold the lists that they receive too, of which more blocks need more."""
+    spark, size = graph.links.sparkSession, graph.size + n * graph.n_pages // _PLACES_PER_LINK
+    exchange, n_blocks = Exchange(spark, size), 0
+    while exchange.n_blocks > n_blocks:
+        n_blocks = exchange.n_blocks
+        copies = F.sum(F.least("in_pages", F.lit(n_blocks)) * F.col("out_pages"))
+        places = graph.pages.agg(copies).first()[0] or 0
+        exchange = Exchange(spark, size + places // _PLACES_PER_LINK)
+    return exchange
 
 
 def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int = 5) -> DataFrame:
@@ -122,44 +305,48 @@ def suggest_links(graph: LinkGraph, sites: DataFrame, popular: DataFrame, n: int
     `sites` has the `site` of each source `page`. `popular`, the result of `popular_unlisted`, is
     what the circle of all pages suggests.
     """
+    check_top_size(n)
+    n = min(n, graph.n_pages)
+    exchange = _exchange_for_lists(graph, n)
+    links = exchange.deal("links", graph.links)
+    pages = exchange.deal("pages", graph.pages.select("page", "in_pages", "out_pages"))
+    asked = exchange.step(_ask_for_lists, links)
+    lists = exchange.step(_send_lists, links, pages, asked)
+    shared = exchange.step(_count_shared_readers, links, lists)
+    figures = exchange.step(_sum_shared_readers, links, pages, asked, shared)
+
+    counts = graph.pages.select(F.col("page").alias("dst"), "in_links")
+    named = lookup_join(counts, popular.groupBy("dst").agg(F.max("pos").alias("pos")), ["dst"])
+    favourites = store(named, fewest=F.min("in_links"), last=F.max("pos"))
+    rated = side_join(popular, favourites.rows.drop("pos"), ["dst"])
+    first = exchange.deal("popular", rated.select("src", "dst", "in_links"))
+    # With `n` popular targets each, a rate below all of theirs changes no source's suggestions.
+    floor = favourites.metrics["fewest"] / graph.n_pages if favourites.metrics["last"] == n else 0
+
     in_sites = materialize(sites.dropna().select("page", F.xxhash64("site")).toDF("src", "circle"))
-    rates = materialize(_reader_rates(graph).union(_site_rates(graph, in_sites)))
-    rankings = materialize(number_rows(rates, [F.desc("rate"), F.desc("dst")], ["circle"], "place"))
-    shares = graph.pages.select("page", F.col("in_links") / graph.n_pages).toDF("dst", "rate")
-    best = materialize(side_join(popular, shares, ["dst"]))
-
-    def with_bars(rows: DataFrame) -> DataFrame:
-        """Add what an offer must beat: the source's `n`th suggestion so far, if it has as many."""
-        bars = best.where(F.col("pos") == n).select("src", F.struct("rate", "dst").alias("bar"))
-        return side_join(rows, bars, ["src"], "left")
-
-    clears_bar = F.col("bar").isNull() | (F.struct("rate", "dst") > F.col("bar"))
-    reading = with_bars(in_sites.union(graph.links.select("src", F.xxhash64("dst"))))
-    depth, next_depth, settled = 0, FIRST_DEPTH, []
-    while True:
-        offers = store(_read_on(reading, rankings, depth + 1, next_depth).where(clears_bar))
-        others = offers.rows.where(F.col("src") != F.col("dst"))
-        unlisted = others.join(graph.links.hint("merge"), ["src", "dst"], "left_anti")
-        pooled = unlisted.unionByName(best, allowMissingColumns=True).groupBy("src", "dst")
-        rated = pooled.agg(F.max("rate").alias("rate"))
-        best = materialize(top_n_per_group(rated, n, ["src"], ["rate", "dst"]))
-
-        last_seen = with_bars(offers.rows.where(F.col("place") == next_depth).drop("bar"))
-        hopeful = store(last_seen.where(clears_bar).select("src", "circle", "bar"))
-        offers.discard()
-        if not hopeful.count:
-            return reduce(DataFrame.union, [*settled, best]).select("src", "dst", "pos")
-        unsettled = hopeful.rows.select("src").distinct().hint("merge")
-        settled.append(best.join(unsettled, "src", "left_anti"))
-        best = best.join(unsettled, "src", "left_semi")
-        reading, depth, next_depth = hopeful.rows, next_depth, next_depth * DEPTH_GROWTH
+    members = exchange.deal("members", in_sites, _by_circle)
+    rates = _site_rates(exchange, in_sites, links, members).where(F.col("rate") >= floor)
+    rankings = _deal_rankings(exchange, materialize(rates), n, links, members)
+    choose = partial(_choose_likeliest, n, graph.n_pages)
+    return _suggestions(exchange, choose, links, lists, figures, first, members, rankings)
+
+
+def _by_circle(pages: np.ndarray, circles: np.ndarray) -> Columns:
+    order = np.argsort(row_codes(circles, pages))
+    return pages[order], circles[order]
 
 
 def count_hits(suggestions: DataFrame, baseline: DataFrame, recrawled: DataFrame) -> Hits:
     """Measure two tables of suggestions against the adjacency rows of later recrawls."""
-    is_baseline = F.col("is_baseline")
-    both = suggestions.withColumn("is_baseline", F.lit(False)).unionByName(
-        baseline.withColumn("is_baseline", F.lit(True))
-    )
-    hits = both.join(explode_links(recrawled).distinct(), ["src", "dst"], "left_semi")
-    return Hits(*hits.agg(F.count_if(~is_baseline), F.count_if(is_baseline)).first())
+
+    def hits(box: Mailbox) -> list[int]:
+        guesses = [box.read(subject, 2) for subject in Hits._fields]
+        later = _Sources(box, *(src for src, _ in guesses))
+        return [len(later.find(later.numbers(src), dst)[0]) for src, dst in guesses]
+
+    listed = explode_links(recrawled)
+    size = suggestions.count() + baseline.count() + listed.count()
+    exchange = Exchange(listed.sparkSession, size)
+    tables = zip((*Hits._fields, "links"), (suggestions, baseline, listed.distinct()))
+    mail = [exchange.deal(subject, rows.select("src", "dst").dropna()) for subject, rows in tables]
+    return Hits(*map(sum, zip(*exchange.report(hits, *mail))))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pageweave.functions.hashing import uniform, uniform_array
 from pageweave.graph import communities, exchange
+from pageweave.learning import new_links
 from tests import test_graph, test_shuffle_cost
-from tests.support.compare import by_key
+from tests.support.compare import assert_rows, by_key
 from tests.support.datasets import MAX_ID, MIN_ID, frame
 
 N_PAGES, N_LINKS = 4000, 32_000
@@ -119,3 +120,44 @@ def test_communities_do_not_depend_on_blocks_or_hubs(spark, small_blocks):
     graph, truth = test_graph.build(spark, test_graph.mixed_adjacency())
     assert communities_of(graph) == plain_louvain(truth)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def scored_one_by_one(truth, sites, sources, n):
+    """The suggestions for some sources, from the rate of every page in every circle."""
+    members = Counter(sites.values())
+    listings = Counter((sites[src], dst) for src in sites for dst in truth.targets[src] - {src})
+    for src in sources:
+        rates, site = {}, sites[src]
+        for dst in truth.pages:
+            in_site = listings[site, dst] / (members[site] + 10) if site else 0
+            rates[dst] = max(truth.in_links[dst] / len(truth.pages), in_site)
+        for via in truth.targets[src] - {src}:
+            for dst in truth.targets[via] - {via}:
+                both = len((truth.sources[via] & truth.sources[dst]) - {via, dst})
+                rate = (both + 1 / len(truth.targets[via])) / (len(truth.sources[via]) + 10)
+                rates[dst] = max(rates[dst], rate)
+        unlisted = sorted(rates.keys() - truth.targets[src] - {src}, key=lambda p: (-rates[p], -p))
+        yield from ((src, dst, pos) for pos, dst in enumerate(unlisted[:n], 1))
+
+
+def suggestions_of(spark, graph, sites, n):
+    table = frame(spark, "page bigint, site string", list(sites.items()))
+    return new_links.suggest_links(graph, table, new_links.popular_unlisted(graph, n), n)
+
+
+def test_link_suggestions_cost_few_bytes_per_link(spark, web, bytes_per_link):
+    sites = {page: f"site{page // 200}" for page in range(N_PAGES)}
+    found, cost = bytes_per_link(lambda: suggestions_of(spark, web.graph, sites, 5))
+    expected = scored_one_by_one(web.truth, sites, range(0, N_PAGES, 25), 5)
+    assert_rows(found.where("src % 25 = 0"), list(expected))
+    assert found.count() == 5 * N_PAGES
+    assert cost < 150
+
+
+@pytest.mark.parametrize("n", [0, 3, 500])
+def test_link_suggestions_do_not_depend_on_blocks(spark, small_blocks, monkeypatch, n):
+    monkeypatch.setattr(exchange, "MAX_ROWS_PER_BLOCK", 100 + 4 * n)
+    graph, truth = test_graph.build(spark, lines := test_graph.mixed_adjacency())
+    sites = {page: [None, "a", "b"][page % 3] for page, _ in lines}
+    expected = list(scored_one_by_one(truth, sites, sites, n))
+    assert_rows(suggestions_of(spark, graph, sites, n), expected)
