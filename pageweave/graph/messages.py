@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageweave.operators.joins import hot_key_slices, replicate, scatter
@@ -48,9 +48,20 @@ def own(name: str) -> Column:
     return F.max(F.when(F.col("own"), F.col(name)))
 
 
-def _partition_count(size: int, cores: int) -> int:
-    useful = min(cores, math.ceil(size / MIN_ROUTES_PER_PARTITION))
-    return max(2, useful, size // MAX_ROUTES_PER_PARTITION)
+@contextmanager
+def iterating(spark: SparkSession, size: int, most_per_partition: int) -> Iterator[int]:
+    """Yield the number of partitions for `size` routes, which plans keep while the block runs."""
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_ROUTES_PER_PARTITION))
+    partitions = max(2, useful, size // most_per_partition)
+    settings = {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, settings):
+        yield partitions
+
+
+def hot_sources(routes: DataFrame, keys: Sequence[str], size: int) -> Column | None:
+    """The `hot_key_slices` of sources that have more routes than a partition should."""
+    # Salting costs every step a second shuffle, so only a grave imbalance is worth it.
+    return None if size < MIN_ROUTES_PER_PARTITION else hot_key_slices(routes, keys, max_load=1)
 
 
 @contextmanager
@@ -64,14 +75,9 @@ def routing(routes: DataFrame, size: int, match: Sequence[str] = ()) -> Iterator
 
     While the block runs, the session's plans keep that partitioning instead of adapting it.
     """
-    spark = routes.sparkSession
-    partitions = _partition_count(size, spark.sparkContext.defaultParallelism)
-    settings = {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(spark, settings):
+    with iterating(routes.sparkSession, size, MAX_ROUTES_PER_PARTITION) as partitions:
         keys = ["src", *match]
-        # Salting costs every step a second shuffle, so only a grave imbalance is worth it.
-        is_small = size < MIN_ROUTES_PER_PARTITION
-        slices = None if is_small else hot_key_slices(routes, keys, max_load=1)
+        slices = hot_sources(routes, keys, size)
         if slices is not None:
             routes, keys = scatter(routes, slices, "_salt"), [*keys, "_salt"]
         arranged = routes.withColumnRenamed("dst", "page").repartition(partitions, *keys)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from pageweave.graph.blocks import AGAINST, ALONG, STEPS_PER_SAVE, Block, Blocks
 from pageweave.graph.link_graph import LinkGraph
-from pageweave.graph.messages import own, repeat, routing, with_own_routes
+from pageweave.graph.messages import own
+from pageweave.graph.parcels import source_sketches
 from pageweave.graph.propagation import Rule, propagate
 from pageweave.operators.joins import side_join
 from pageweave.operators.leagues import keep_league_pages
 from pageweave.operators.ordering import number_rows
 from pageweave.sources.scratch import materialize, store
+from pageweave.sources.sizing import tasks_sized_for
 
 SEARCHES_PER_MASK = 64
 # How a page is connected to the centre, as bits.
@@ -185,9 +187,8 @@ def approx_page_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 9) -
     Every page merges the HyperLogLog sketches of its sources once per click (Boldi, Rosa and
     Vigna, 2011). With 9 bits a sketch takes about 500 bytes and has a standard error of 4.6%.
     """
-    start = graph.pages.groupBy("page").agg(F.hll_sketch_agg("page", sketch_bits).alias("sketch"))
-    merged = F.hll_union_agg("sketch").alias("sketch")
-    with routing(with_own_routes(graph.links, graph.pages), graph.size) as send:
-        reached = repeat(lambda state: send(state).groupBy("page").agg(merged), start, clicks)
-        estimate = F.hll_sketch_estimate("sketch").alias("approx_reach")
-        return materialize(reached.select("page", estimate))
+    ends = graph.links_and_loops.select(F.explode(F.array("src", "dst")).alias("page"))
+    with tasks_sized_for(ends):
+        pages = materialize(ends.distinct())
+    estimate = F.hll_sketch_estimate("sketch").alias("approx_reach")
+    return source_sketches(graph.links, pages, graph.size, clicks, sketch_bits, estimate)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageweave.functions.hashing import uniform, uniform_array
-from pageweave.graph import communities, exchange
+from pageweave.graph import communities, exchange, messages, traversal
 from pageweave.learning import new_links
 from tests import test_graph, test_shuffle_cost
 from tests.support.compare import assert_rows, by_key
@@ -161,3 +161,25 @@ def test_link_suggestions_do_not_depend_on_blocks(spark, small_blocks, monkeypat
     sites = {page: [None, "a", "b"][page % 3] for page, _ in lines}
     expected = list(scored_one_by_one(truth, sites, sites, n))
     assert_rows(suggestions_of(spark, graph, sites, n), expected)
+
+
+def reach_by_plain_shuffles(graph, clicks=3, bits=9):
+    state = graph.pages.groupBy("page").agg(F.hll_sketch_agg("page", bits).alias("sketch"))
+    with messages.routing(messages.with_own_routes(graph.links, graph.pages), graph.size) as send:
+        for _ in range(clicks):
+            state = send(state).groupBy("page").agg(F.hll_union_agg("sketch").alias("sketch"))
+        return by_key(state.select("page", F.hll_sketch_estimate("sketch")))
+
+
+def test_packed_sketches_cost_less_and_give_the_same_reach(web, bytes_per_link):
+    found, cost = bytes_per_link(lambda: by_key(traversal.approx_page_reach(web.graph)))
+    assert found == reach_by_plain_shuffles(web.graph)
+    assert cost < 90
+
+
+@pytest.mark.parametrize("lines", [test_graph.star_adjacency(), test_graph.mixed_adjacency()])
+def test_reach_with_a_salted_source_or_extreme_ids(spark, monkeypatch, lines):
+    monkeypatch.setattr(messages, "MIN_ROUTES_PER_PARTITION", 1)
+    graph, _ = test_graph.build(spark, lines)
+    found = by_key(traversal.approx_page_reach(graph, clicks=2, sketch_bits=12))
+    assert found == reach_by_plain_shuffles(graph, 2, 12)
