stream_first_in_link: stop shuffling pages and links that cannot meet

Symptom: Every batch shuffled all stored pages and all its new links, whatever their dates, and sorted or deduplicated its keys again just to choose which files to open.
Evidence: the profiler shows 15.2 MB shuffled on the small input and 150.5 MB on ten times the rows, with 26.7 million rows read; the event log puts most of it in the page lookup and the match.
Fix: Filter pages and links by day before the shuffle, read a batch's own links once, and choose files from the first keys or a broadcast of at most 256 bucket bounds instead of shuffling the keys.
Effect: at 1 GB of input CPU 2029 -> 1186 s, shuffle 2.90 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 189 MB; at 6 GB of input CPU 8418 -> 5014 s, shuffle 17.42 -> 11.75 GB, spill 0.23 -> 0.00 GB, read 27.69 -> 25.26 GB, longest task 100 -> 66 s, peak JVM execution memory of a task 1712 -> 805 MB; with hot keys, at 1 GB of input CPU 1918 -> 1168 s, shuffle 2.84 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.26 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 187 MB.

@@ -98,17 +98,22 @@ class KeyedTable:
         """The rows as they are now, or as they were after commit number `version`."""
         return self._merged(self._manifest(version).folders)
 
-    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+    def lookup(
+        self, keys: DataFrame, version: int | None = None, *, where: Column | None = None
+    ) -> DataFrame:
         """The rows that match `keys`, a table of the leading key columns without nulls.
 
         Only the buckets that the keys touch are read. Keys within the broadcast limit go to those
-        files, so that no stored row is shuffled but the matching ones.
+        files, so that no stored row is shuffled but the matching ones. Rows that fail `where` are
+        left out before any shuffle, so an update must never make a row fail it that passed before.
         """
         folders = self._manifest(version).folders
         if not folders:
             return self._merged(folders)
         wanted = store(keys.distinct(), size=total_bytes(keys))
         near = read_near(list(map(self._folder, folders)), self._file_schema, wanted.rows)
+        if where is not None:
+            near = near.where(where | F.col(_DELETED))
         rows = side_join(near, wanted.rows, keys.columns, "left_semi", size=wanted.metrics["size"])
         return self._live(self._latest(rows) if len(folders) > 1 else rows)
 

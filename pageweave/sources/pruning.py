@@ -25,6 +25,8 @@ BUCKET_INDEX = "_buckets"
 PAGE_ROWS = 2048
 # More keys than this would make a plan large, and leave few pages to skip.
 MAX_PUSHED_KEYS = 256
+# Holding a key against this many buckets costs less than sorting it among their bounds.
+MAX_BROADCAST_BUCKETS = 256
 
 
 def _write_pages(rows: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -67,12 +69,40 @@ def may_match(keys: DataFrame, name: str) -> Column:
     It does not replace the join, since for many keys it keeps everything. It is a chain of
     equalities because Parquet tests an IN list only by its least and greatest value.
     """
-    values = keys.select(name).distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(values) > MAX_PUSHED_KEYS:
+    # The first rows mostly show that there are too many values, or are all the rows there are.
+    values = keys.select(name).take(n_first := 16 * MAX_PUSHED_KEYS)
+    if len(values) == n_first and len(set(values)) <= MAX_PUSHED_KEYS:
+        values = keys.select(name).distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(values := list(dict.fromkeys(values))) > MAX_PUSHED_KEYS:
         return F.lit(True)
     return _any_of([F.col(name) == value for (value,) in values])
 
 
+def may_overlap(ranges: Sequence[tuple[int, int]], low: Column, high: Column) -> Column:
+    """A filter that keeps at least the rows whose `low` to `high` meets one of the sorted `ranges`.
+
+    All ends are included. Too many ranges are taken as a single one.
+    """
+    if len(ranges) > MAX_PUSHED_KEYS:
+        ranges = [(ranges[0][0], ranges[-1][1])]
+    return _any_of([(high >= start) & (low <= end) for start, end in ranges])
+
+
+def _touched_buckets(buckets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each `bucket` that has a wanted `key` from its `low` to its `high` end."""
+    if buckets.count() <= MAX_BROADCAST_BUCKETS:
+        is_inside = F.col("key").between(F.col("low"), F.col("high"))
+        return wanted.join(F.broadcast(buckets), is_inside).select("bucket").distinct()
+    bounds = buckets.select("bucket", F.posexplode(F.array("low", "high")).alias("end", "key"))
+    # Sorted among the keys, a touched bucket has more of them before its high end than its low.
+    between = wanted.distinct().withColumn("end", F.lit(0.5))
+    both = bounds.unionByName(between, allowMissingColumns=True)
+    passed = running_total(both, F.col("bucket").isNull().cast("int"), ["key", "end"])
+    within = (F.max("total") - F.min("total")).alias("n_keys")
+    counted = passed.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(within)
+    return counted.where(F.col("n_keys") > 0).select("bucket")
+
+
 def _touched_paths(folders: Sequence[str], keys: DataFrame) -> list[str]:
     """The folders without buckets, and the others' buckets whose range holds one of the `keys`."""
     spark = keys.sparkSession
@@ -84,15 +114,10 @@ def _touched_paths(folders: Sequence[str], keys: DataFrame) -> list[str]:
     index = spark.read.parquet(*(f"{home}/{BUCKET_INDEX}/{name}" for name, home in homes.items()))
     ends = [F.struct(*(f"{end}.{name}" for name in keys.columns)) for end in ("low", "high")]
     bucket = F.struct("_metadata.file_name", "file").alias("bucket")
-    bounds = index.select(bucket, F.posexplode(F.array(*ends)).alias("end", "key"))
-    # Sorted among the keys, a touched bucket has more of them before its high end than its low.
-    wanted = keys.distinct().select(F.struct(*keys.columns).alias("key"), F.lit(0.5).alias("end"))
-    both = bounds.unionByName(wanted, allowMissingColumns=True)
+    buckets = index.select(bucket, *ends).toDF("bucket", "low", "high")
     with scratch_scope(spark):
-        passed = running_total(both, F.col("bucket").isNull().cast("int"), ["key", "end"])
-        within = (F.max("total") - F.min("total")).alias("n_keys")
-        counted = passed.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(within)
-        touched = counted.where(F.col("n_keys") > 0).select("bucket.*").collect()
+        wanted = keys.select(F.struct(*keys.columns).alias("key"))
+        touched = _touched_buckets(buckets, wanted).select("bucket.*").collect()
     return whole + [f"{homes[name]}/{file}" for name, file in touched]
 
 

@@ -9,13 +9,14 @@ from pageweave.functions.dates import MICROS_PER_HOUR
 from pageweave.functions.integers import quotient
 from pageweave.sources.files import Location, is_complete, staged
 from pageweave.sources.keyed_table import Batch
-from pageweave.sources.pruning import read_near, write_sorted
+from pageweave.sources.pruning import may_overlap, read_near, write_sorted
 
 _SCHEMA = "edit_id bigint, src bigint, dst bigint, is_add boolean, micros bigint, day bigint"
+_MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def _day(micros: Column) -> Column:
-    return quotient(micros, F.lit(24 * MICROS_PER_HOUR))
+    return quotient(micros, F.lit(_MICROS_PER_DAY))
 
 
 def days_between(first: Column, last: Column) -> Column:
@@ -23,6 +24,19 @@ def days_between(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(_day(first), _day(last))).alias("day")
 
 
+def on_days_of(periods: DataFrame, first: Column, last: Column) -> Column:
+    """A filter: does the time from `first` to `last` touch a day of one of the `periods`?
+
+    The periods have a `first` and `last` time too. Only their distinct days are collected.
+    """
+    days = periods.select(days_between(F.col("first"), F.col("last"))).distinct()
+    runs: list[tuple[int, int]] = []
+    for (day,) in sorted(days.collect()):
+        start = runs.pop()[0] if runs and runs[-1][1] == day - 1 else day
+        runs.append((start, day))
+    return may_overlap(runs, _day(first), _day(last))
+
+
 class EditLog:
     """The usable edits so far, one folder per batch, timed in `micros` since the epoch.
 
@@ -36,7 +50,7 @@ class EditLog:
 
     def append(self, edits: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's edits unless they are there, and return them as they are stored."""
-        folder = f"{self._path}/batch={batch.number}"
+        folder = self._folder(batch)
         if not is_complete(self._spark, folder):
             micros = F.unix_micros("edited_at")
             timed = edits.select(
@@ -46,11 +60,18 @@ class EditLog:
                 write_sorted(timed, staging, ["day", self._key])
         return self._spark.read.schema(_SCHEMA).parquet(folder)
 
-    def around(self, periods: DataFrame) -> DataFrame:
+    def around(self, periods: DataFrame, without: Batch | None = None) -> DataFrame:
         """At least the edits in the stored `periods`: a key with a `first` and `last` time.
 
-        Repeated rows are included.
+        Repeated rows are included. The edits that came in the batch `without` are not.
         """
         days = periods.select(days_between(F.col("first"), F.col("last")), self._key)
         batches = [f"{self._path}/{name}" for name in Location(self._spark, self._path).names()]
+        if without is not None:
+            batches.remove(self._folder(without))
+        if not batches:
+            return self._spark.createDataFrame([], _SCHEMA).limit(0).drop("day")
         return read_near(batches, _SCHEMA, days).drop("day")
+
+    def _folder(self, batch: Batch) -> str:
+        return f"{self._path}/batch={batch.number}"

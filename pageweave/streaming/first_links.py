@@ -10,8 +10,8 @@ from pageweave.functions.dates import MICROS_PER_HOUR
 from pageweave.operators.edits import usable_edits
 from pageweave.operators.joins import side_join, total_bytes
 from pageweave.sources.keyed_table import Batch
-from pageweave.sources.scratch import store
-from pageweave.streaming.edit_log import EditLog
+from pageweave.sources.scratch import materialize, store
+from pageweave.streaming.edit_log import EditLog, on_days_of
 from pageweave.streaming.live_table import LiveTable
 
 
@@ -21,6 +21,7 @@ class FirstInLinks(LiveTable):
     Either side may arrive first and no row is too late. A stream-stream join would therefore hold
     all adds for ever, those of a popular page in one task. They go to a log instead, which is read
     only for new pages and their first days. Known pages are held against the new adds alone.
+    Pages and adds whose days cannot meet are left out before they are shuffled.
     """
 
     schema = (
@@ -41,12 +42,22 @@ class FirstInLinks(LiveTable):
         """The table as of the last finished batch, without the ids that decide ties."""
         return super().read().drop("edit_id")
 
+    def _known_pages(self, arrived: DataFrame, adds: DataFrame) -> DataFrame:
+        """The stored pages that have arrived again, or that a new add may be in time for."""
+        if not self.table.version():
+            return self.table.read()
+        created, micros = F.unix_micros("created_at"), F.col("micros")
+        copied = arrived.select("page_id", created.alias("first"), created.alias("last"))
+        wanted = copied.union(adds.select("dst", micros - self.horizon_micros, micros))
+        is_recent = on_days_of(wanted, created, created)
+        return self.table.lookup(wanted.select("page_id"), where=is_recent)
+
     def _match_pages(self, events: DataFrame, batch: Batch) -> None:
         log = EditLog(self.spark, f"{self.folder}/adds", "dst")
         adds = log.append(events.where(F.col("edit_id").isNotNull()), batch)
         columns = ["page_id", "created_at"]
-        arrived = events.select(columns).dropna()
-        known = self.table.lookup(arrived.select("page_id").union(adds.select("dst")))
+        arrived = materialize(events.select(columns).dropna())
+        known = self._known_pages(arrived, adds)
 
         link = F.struct("linked_at", "edit_id", "first_src")
         best = F.min(F.when(F.col("edit_id").isNotNull(), link)).alias("best")
@@ -58,15 +69,16 @@ class FirstInLinks(LiveTable):
         if not pages.count:
             return
 
-        created = F.unix_micros("created_at")
+        created, micros = F.unix_micros("created_at"), F.col("micros")
         deadline = created + self.horizon_micros
+        wait = F.col("page_id").alias("dst"), created.alias("first"), deadline.alias("last")
+        adds = adds.where(on_days_of(pages.rows.select(*wait), micros, micros)).drop("day")
         if pages.metrics["n_new"]:
-            waits = pages.rows.where("is_new").select("page_id", created, deadline)
-            adds = adds.drop("day").union(log.around(waits.toDF("dst", "first", "last")))
+            adds = adds.union(log.around(pages.rows.where("is_new").select(*wait), without=batch))
         offers = adds.withColumnsRenamed({"dst": "page_id", "src": "first_src"})
         matches = (
             side_join(offers, pages.rows.select(columns), ["page_id"], size=pages.metrics["size"])
-            .where(F.col("micros").between(created, deadline))
+            .where(micros.between(created, deadline))
             .withColumn("linked_at", F.timestamp_micros("micros"))
             .groupBy("page_id")
             .agg(F.min(link).alias("offered"))

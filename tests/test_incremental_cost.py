@@ -22,6 +22,7 @@ from tests.support.compare import assert_rows, by_key
 from tests.support.datasets import at, frame
 
 LARGE = 200_000
+MONTH = 30 * 24 * 60
 HISTORY, BATCH = 600_000, range(100_000, 110_000)
 FIRST, SECOND = Batch("stream", 0), Batch("stream", 1)
 
@@ -95,6 +96,24 @@ def test_a_late_edit_of_one_session(spark, tmp_path, scanned):
     assert_rows(table.read().where("src = 1"), [(1, at(5), at(9), 2, 0, 1)])
 
 
+def test_links_to_old_pages_shuffle_only_their_targets(spark, tmp_path, no_broadcast, request):
+    table, pages = FirstInLinks(spark, str(tmp_path)), range(20_000)
+    table._match_pages(events(pages, adds(spark, pages, 9)), FIRST)
+    targets = adds(spark, pages, MONTH).where("dst % 10 = 0")
+    shuffled = request.getfixturevalue("shuffled")
+    request.getfixturevalue("scanned")
+    table._match_pages(events(range(0), targets), SECOND)
+    assert max(shuffled) <= len(pages) / 10
+    assert table.read().where("linked_at = created_at + INTERVAL 9 MINUTES").count() == len(pages)
+
+
+def test_the_links_of_a_batch_are_shuffled_once(spark, tmp_path, no_broadcast, scanned, shuffled):
+    table, links = FirstInLinks(spark, str(tmp_path)), adds(spark, range(5000), 9)
+    too_late = adds(spark, range(5000), MONTH)
+    table._match_pages(events(range(2500), links.union(too_late)), FIRST)
+    assert max(shuffled) <= 5000 and table.read().dropna().count() == 2500
+
+
 @pytest.mark.parametrize("of_league", [False, True])
 def test_one_recrawled_page(spark, tmp_path, scanned, of_league):
     league = spark.range(3).toDF("page") if of_league else None
@@ -161,6 +180,34 @@ def test_scattered_keys_open_few_buckets_and_a_hot_key_many(spark, tmp_path, mon
     assert hot.count() == LARGE // 3 + 1 and n_buckets / 4 < len(hot.inputFiles()) < n_buckets / 2
 
 
+@pytest.mark.parametrize("most", [0, 256], ids=["sorted", "broadcast"])
+def test_a_bucket_is_found_by_the_keys_at_its_ends(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(pruning, "BUCKET_BYTES", 2**15)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_BUCKETS", most)
+    table = spark.range(50_000).selectExpr("id div 7000 AS day", "id % 7000 AS key")
+    pruning.write_sorted(table, folder := f"{tmp_path}/table", ["day", "key"])
+    index = spark.read.parquet(f"{folder}/{pruning.BUCKET_INDEX}").orderBy("low").collect()
+    ends = [tuple(index[1].low), tuple(index[3].high), tuple(index[3].high), (99, 0)]
+    keys = frame(spark, "day bigint, key bigint", ends).withColumn("day", F.col("day").cast("int"))
+    near = pruning.read_near([folder], table.schema, keys)
+    assert {path.rpartition("/")[2] for path in near.inputFiles()} == {index[1].file, index[3].file}
+
+
+def test_many_keys_find_their_buckets_without_being_sorted(spark, tmp_path, monkeypatch, request):
+    monkeypatch.setattr(pruning, "BUCKET_BYTES", 2**15)
+    table = spark.range(50_000).toDF("key")
+    pruning.write_sorted(table, folder := f"{tmp_path}/table", ["key"])
+    shuffled = request.getfixturevalue("shuffled")
+    request.getfixturevalue("scanned")
+    near = pruning.read_near([folder], table.schema, table.where("key < 10000"))
+    assert not shuffled and 10_000 <= near.count() < 25_000
+
+
+def test_a_rare_key_behind_many_repeats_is_still_read(spark):
+    keys = spark.range(10_000, numPartitions=1).selectExpr("id div 9999 AS key")
+    assert_rows(spark.range(5).toDF("key").where(pruning.may_match(keys, "key")), [(0,), (1,)])
+
+
 def test_the_readers_of_a_hub_are_not_paired_with_its_targets(spark, scanned, shuffled):
     size = 20_000
     lines = spark.range(1, size + 1).selectExpr("stack(2, id, array(0L), 0L, array(-id))")

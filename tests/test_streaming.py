@@ -205,3 +205,18 @@ def test_a_page_and_its_first_link_may_arrive_in_either_order(spark, inbox):
     follow([2], [(4, 9, 1, "add", at(0)), (5, 3, 3, "add", at(1))])
     expected = [(1, at(), 9, at(0)), (2, at(), 8, at(DAY)), (3, at(), None, None)]
     assert_rows(FirstInLinks(spark, inbox.state).read(), expected)
+
+
+def test_first_links_across_midnight_with_copies_and_nulls(spark, inbox, no_broadcast):
+    def follow(pages, edits):
+        titles = inbox.titles(*[(page, None, created, at()) for page, created in pages])
+        streams.follow_first_in_links(spark, titles, inbox.edits(*edits), inbox.state)
+
+    table, late, old = FirstInLinks(spark, inbox.state), at(DAY - 1), at(-20_000 * DAY)
+    follow([], [(1, 8, 3, "add", at(9 * DAY)), (2, None, 1, "add", late), (3, 8, 1, "add", None)])
+    follow([(1, late), (1, late), (2, old), (4, None)], [(4, 8, None, "add", late)])
+    follow([(3, at(8 * DAY))], [(6, 7, 1, "add", at(2 * DAY - 1)), (7, 7, 2, "add", old)] * 2)
+    follow([(2, old)], [(5, 9, 1, "add", at(2 * DAY - 1)), (8, 9, 1, None, late)])
+    expected = [(1, late, 9, at(2 * DAY - 1)), (2, old, 7, old), (3, at(8 * DAY), 8, at(9 * DAY))]
+    assert_rows(table.read(), expected)
+    assert_rows(table.table.written_by(table.table.version()).select("page_id"), [(1,)])
