stream_edit_sessions: shuffle only the sessions that a batch can change

Symptom: Every batch shuffled all stored sessions of the edited pages, however old, and sent even sessions of one edit through a join and two aggregations.
Evidence: the profiler shows 18.6 MB shuffled on the small input and 209.7 MB on ten times the rows; in the event log the recount takes over half of it and the search for stored sessions most of the rest.
Fix: Filter stored sessions by the batch's days before the shuffle, which replaces a semi-join and two distincts, and write a session of one new edit straight from its slot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2254 -> 1753 s, shuffle 3.28 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.09 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 294 -> 262 MB; at 6 GB of input CPU 8612 -> 6118 s, shuffle 19.52 -> 15.47 GB, spill 0.00 -> 0.00 GB, read 22.78 -> 22.48 GB, longest task 84 -> 90 s, peak JVM execution memory of a task 906 -> 856 MB; with hot keys, at 1 GB of input CPU 2192 -> 2076 s, shuffle 3.04 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.89 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 394 -> 321 MB.

@@ -11,7 +11,7 @@ from pageweave.operators.edits import usable_edits
 from pageweave.operators.joins import side_join
 from pageweave.sources.keyed_table import Batch
 from pageweave.sources.scratch import store
-from pageweave.streaming.edit_log import EditLog, days_between
+from pageweave.streaming.edit_log import EditLog, on_days_of
 from pageweave.streaming.live_table import LiveTable
 
 
@@ -21,7 +21,7 @@ class EditSessions(LiveTable):
     Spark's own session windows need a watermark, which would drop late edits, and they sort all of
     a page's edits in one task. Here time is cut into slots as long as the gap. The edits of a slot
     are always in one session, so only slots are sorted, however busy a page is. A batch recounts
-    just the sessions that it touches.
+    just the sessions that it touches, and takes a session of a single new edit as it is.
     """
 
     schema = (
@@ -41,44 +41,70 @@ class EditSessions(LiveTable):
     def _update_sessions(self, edits: DataFrame, batch: Batch) -> None:
         log = EditLog(self.spark, f"{self.folder}/edits", "src")
         spans = self._touched_spans(log.append(edits, batch))
-        touched = store(spans)
+        is_lone = F.col("lone_is_add").isNotNull()
+        touched = store(spans, n_lone=F.count_if(is_lone))
         if not touched.count:
             return
-        recounted = self._recount(log.around(touched.rows), touched.rows)
+        counted = self._lone_sessions(touched.rows.where(is_lone))
+        if touched.metrics["n_lone"] < touched.count:
+            longer = touched.rows.where(~is_lone)
+            counted = counted.unionByName(self._recount(log.around(longer), longer))
         absorbed = touched.rows.where(~F.col("is_new") & (F.col("first") != F.col("session")))
         gone = absorbed.select("src", F.timestamp_micros("first").alias("started_at"))
-        changes = recounted.unionByName(gone, allowMissingColumns=True)
+        changes = counted.unionByName(gone, allowMissingColumns=True)
         self.table.upsert(changes, batch, deleted=F.col("ended_at").isNull())
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored sessions on the days that new edits of their page can reach, and no others."""
-        reach = F.col("micros") - self.gap_micros, F.col("micros") + self.gap_micros
-        reached = arrived.select("src", days_between(*reach)).distinct()
-        ends = F.unix_micros("started_at").alias("first"), F.unix_micros("ended_at").alias("last")
-        stored = self.table.lookup(arrived.select("src")).select("src", *ends)
-        by_day = stored.select("*", days_between(F.col("first"), F.col("last")))
-        return by_day.join(reached, ["src", "day"], "left_semi").drop("day").distinct()
+        """The edited pages' stored sessions on the days that the batch can reach.
+
+        A session only ever grows, so its days can be tested before its versions are merged.
+        """
+        first, last = F.unix_micros("started_at"), F.unix_micros("ended_at")
+        stored = self.table.read()
+        if self.table.version():
+            reach = F.col("micros") - self.gap_micros, F.col("micros") + self.gap_micros
+            is_near = on_days_of(arrived.select(*reach).toDF("first", "last"), first, last)
+            stored = self.table.lookup(arrived.select("src"), where=is_near)
+        return stored.select("src", first.alias("first"), last.alias("last"))
 
     def _touched_spans(self, arrived: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions that they reach, with their new `session` start."""
+        """The new slots and the stored sessions that they reach, with their new `session` start.
+
+        `lone_is_add` is null unless the whole session is one new edit.
+        """
+        lone_is_add = F.when(F.count("*") == 1, F.bool_or("is_add")).alias("lone_is_add")
         slots = (
             arrived.groupBy("src", self._slot("micros"))
-            .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-            .select("src", "first", "last", F.lit(True).alias("is_new"))
+            .agg(F.min("micros").alias("first"), F.max("micros").alias("last"), lone_is_add)
+            .select("src", "first", "last", "lone_is_add", F.lit(True).alias("is_new"))
         )
-        spans = slots.union(self._sessions_near(arrived).withColumn("is_new", F.lit(False)))
+        stored = self._sessions_near(arrived).withColumn("is_new", F.lit(False))
+        spans = slots.unionByName(stored, allowMissingColumns=True)
         in_time = Window.partitionBy("src").orderBy("first")
         reach = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = reach.isNull() | (F.col("first") - reach > self.gap_micros)
-        is_touched = F.bool_or("is_new").over(Window.partitionBy("src", "session"))
+        in_session = Window.partitionBy("src", "session")
+        is_touched = F.bool_or("is_new").over(in_session)
+        if_alone = F.when(F.count("*").over(in_session) == 1, F.col("lone_is_add"))
         return (
             spans.withColumn("session", F.when(opens, F.col("first")))
             .withColumn("session", F.max("session").over(in_time))
-            .withColumn("is_touched", is_touched)
+            .withColumns({"is_touched": is_touched, "lone_is_add": if_alone})
             .where("is_touched")
             .drop("is_touched")
         )
 
+    def _lone_sessions(self, spans: DataFrame) -> DataFrame:
+        edited_at, n_adds = F.timestamp_micros("first"), F.col("lone_is_add").cast("bigint")
+        return spans.select(
+            "src",
+            edited_at.alias("started_at"),
+            edited_at.alias("ended_at"),
+            n_adds.alias("n_adds"),
+            (1 - n_adds).alias("n_removes"),
+            F.lit(1).alias("n_targets"),
+        )
+
     def _recount(self, edits: DataFrame, spans: DataFrame) -> DataFrame:
         covered = F.sequence(self._slot("first"), self._slot("last"), F.lit(self.gap_micros))
         slots = spans.select("src", "session", F.explode(covered).alias("slot"))

@@ -114,6 +114,22 @@ def test_the_links_of_a_batch_are_shuffled_once(spark, tmp_path, no_broadcast, s
     assert max(shuffled) <= 5000 and table.read().dropna().count() == 2500
 
 
+def test_new_edits_do_not_shuffle_old_sessions(spark, tmp_path, no_broadcast, request):
+    table, pages = EditSessions(spark, str(tmp_path)), range(20_000)
+    table._update_sessions(adds(spark, pages, 9), FIRST)
+    shuffled = request.getfixturevalue("shuffled")
+    request.getfixturevalue("scanned")
+    table._update_sessions(adds(spark, pages, MONTH).where("dst % 10 = 0"), SECOND)
+    assert max(shuffled) <= len(pages) / 10 and table.read().count() == 22_000
+
+
+def test_single_edits_are_not_recounted(spark, tmp_path, no_broadcast, scanned, shuffled):
+    table = EditSessions(spark, str(tmp_path))
+    table._update_sessions(adds(spark, range(5000), 9).union(adds(spark, range(10), 5)), FIRST)
+    assert sum(shuffled) < 4 * 5000
+    assert by_key(table.read().groupBy("n_adds").count()) == {1: 4990, 2: 10}
+
+
 @pytest.mark.parametrize("of_league", [False, True])
 def test_one_recrawled_page(spark, tmp_path, scanned, of_league):
     league = spark.range(3).toDF("page") if of_league else None

@@ -195,6 +195,25 @@ def test_a_late_edit_joins_two_sessions(spark, inbox):
     assert_rows(table.read(), [(1, at(0), at(60), 2, 1, 2), (1, apart, apart, 1, 0, 1)])
 
 
+def test_sessions_across_midnight_with_copies_and_nulls(spark, inbox, no_broadcast):
+    def follow(*edits):
+        streams.follow_edit_sessions(spark, inbox.edits(*edits), inbox.state)
+
+    old, lone = at(-20_000 * DAY), (4, 2, 5, "remove", at(9 * DAY))
+    follow((1, None, 2, "add", at()), (2, 1, None, "add", at()), (3, 1, 2, None, at()))
+    follow(lone, (5, 1, 2, "add", at(DAY - 20)), (6, 1, 3, "add", at(DAY + 40)))
+    follow((7, 1, 2, "remove", at(DAY + 10)), *[(8, 3, 3, "add", old)] * 2, (9, 3, 3, "add", None))
+    # The session that the last batch absorbed must stay deleted.
+    follow(lone, (10, 1, 4, "add", at(DAY + 70)), (11, 2, 5, "remove", at()))
+    expected = [
+        (1, at(DAY - 20), at(DAY + 70), 3, 1, 3),
+        (2, at(), at(), 0, 1, 1),
+        (2, at(9 * DAY), at(9 * DAY), 0, 1, 1),
+        (3, old, old, 1, 0, 1),
+    ]
+    assert_rows(EditSessions(spark, inbox.state).read(), expected)
+
+
 def test_a_page_and_its_first_link_may_arrive_in_either_order(spark, inbox):
     def follow(pages, edits):
         titles = inbox.titles(*[(page, "x", at(), at()) for page in pages])
