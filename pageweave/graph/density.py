page_triangles: look up the degrees of each pair once

Symptom: Every pair of neighbours went through both degree joins in both directions, and half of the joined rows were then thrown away.
Evidence: The filter that picks a direction needs both degrees, so it could only run after the two shuffles. This comes from reading the code; the profiler gave no figures within a 150 s timeout.
Fix: Label each pair in one direction only, and turn it towards its higher end afterwards.
Effect: at 1 GB of input CPU 2275 -> 1668 s, shuffle 9.45 -> 7.80 GB, spill 0.00 -> 0.02 GB, read 4.28 -> 4.35 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11921 -> 8407 s, shuffle 60.03 -> 49.63 GB, spill 5.22 -> 5.29 GB, read 28.14 -> 28.50 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2188 -> 1732 s, shuffle 9.45 -> 7.80 GB, spill 0.00 -> 0.02 GB, read 4.28 -> 4.35 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -36,7 +36,12 @@ def page_triangles(graph: LinkGraph) -> DataFrame:
     upward = F.struct(F.col("src_degree").alias("d"), F.col("src").alias("p")) < F.struct(
         F.col("dst_degree").alias("d"), F.col("dst").alias("p")
     )
-    links = label_ends(graph.neighbours, graph.degrees).where(upward)
+    # Each pair gets its degrees once, and is then turned towards its higher end.
+    src, dst = F.col("src"), F.col("dst")
+    links = label_ends(graph.neighbours.where(src < dst), graph.degrees).select(
+        F.when(upward, src).otherwise(dst).alias("src"),
+        F.when(upward, dst).otherwise(src).alias("dst"),
+    )
     higher = materialize(links.groupBy("src").agg(F.collect_list("dst").alias("above_src")))
 
     sides = higher.where(F.size("above_src") > 1).withColumn("dst", F.explode("above_src"))

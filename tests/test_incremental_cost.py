@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pageweave.graph import propagation, traversal
+from pageweave.graph import density, propagation, traversal
 from pageweave.graph.link_graph import LinkGraph
 from pageweave.learning.new_links import popular_unlisted, suggest_links
 from pageweave.operators.recrawled_tables import InLinkCounts
@@ -224,6 +224,24 @@ def test_a_rare_key_behind_many_repeats_is_still_read(spark):
     assert_rows(spark.range(5).toDF("key").where(pruning.may_match(keys, "key")), [(0,), (1,)])
 
 
+def test_triangles_label_each_pair_once(spark, no_broadcast, scanned, shuffled):
+    size = 2000
+    ring = spark.range(size).selectExpr("id", f"transform(sequence(1, 5), n -> (id + n) % {size})")
+    graph = LinkGraph(ring.toDF("page", "links"))
+    assert graph.degrees.count() == size
+    shuffled.clear()
+    found = density.page_triangles(graph)
+    assert max(shuffled) <= 5 * size
+    assert_rows(found.select("n_neighbours", "triangles").distinct(), [(10, 30)])
+
+
+def test_triangles_with_repeats_loops_and_nulls(spark, no_broadcast):
+    lines = [(1, [2, 2, 1, None]), (2, [1, 3]), (3, [1]), (3, [1]), (4, []), (5, [5])]
+    graph = LinkGraph(spark.createDataFrame(lines, "page bigint, links array<bigint>"))
+    expected = [(page, 2, 1, 1.0) for page in (1, 2, 3)] + [(4, 0, 0, 0.0), (5, 0, 0, 0.0)]
+    assert_rows(density.page_triangles(graph), expected)
+
+
 def test_the_readers_of_a_hub_are_not_paired_with_its_targets(spark, scanned, shuffled):
     size = 20_000
     lines = spark.range(1, size + 1).selectExpr("stack(2, id, array(0L), 0L, array(-id))")
